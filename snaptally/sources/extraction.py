@@ -1,0 +1,68 @@
+"""Pulling the raw tables out of live databases, each of which may fail on its own."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snaptally.concurrency import for_each
+from snaptally.functions.clock import moment
+from snaptally.scratch import scratch_folder
+from snaptally.sources.fleet import Fleet
+from snaptally.sources.jdbc import Database
+from snaptally.sources.schemas import RAW_TABLES, SERVER_TABLES, SchemaError, conform
+
+
+@dataclass(frozen=True)
+class MonitoredServer:
+    """A server to poll. ``table_names`` maps raw tables to what its database calls them."""
+
+    name: str
+    database: Database
+    time_zone: str | None = None
+    table_names: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, table: str, collected_at: datetime) -> DataFrame:
+        """One raw table, labelled with the server and the UTC time of this poll."""
+        rows = self.database.read_table(spark, self.table_names.get(table, table))
+        labels = {"server": F.lit(self.name), "collected_at": moment(collected_at)}
+        return conform(rows.withColumns(labels), RAW_TABLES[table].schema, table)
+
+
+def extract_fleet(
+    spark: SparkSession, servers: Sequence[MonitoredServer], tables: Sequence[str] = SERVER_TABLES
+) -> Fleet:
+    """Poll all servers into the shared folder, and return what they gave as a fleet.
+
+    A server that fails on any table gives no rows at all. Its entry in ``servers`` has the error,
+    without credentials, and the other servers go on.
+    """
+    folder = scratch_folder(spark, "extract")
+    now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+    def extract(index: int) -> str:
+        server = servers[index]
+        try:
+            for table in tables:
+                server.read(spark, table, now).write.parquet(f"{folder}/{index}/{table}")
+        except Py4JJavaError as error:
+            return server.database.redact(error.java_exception.toString())
+        except (PySparkException, SchemaError) as error:
+            return server.database.redact(f"{type(error).__name__}: {error}")
+        return ""
+
+    errors = for_each(spark, extract, range(len(servers)))
+
+    def read(table: str) -> DataFrame:
+        paths = [f"{folder}/{index}/{table}" for index, error in enumerate(errors) if not error]
+        return spark.read.schema(RAW_TABLES[table].schema).parquet(*paths)
+
+    entries = [(server.name, server.time_zone, error) for server, error in zip(servers, errors)]
+    registry = spark.createDataFrame(entries, RAW_TABLES["servers"].schema)
+    return Fleet(read).with_tables(servers=registry)
