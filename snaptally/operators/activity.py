@@ -29,6 +29,7 @@ NOISE_FLOOR = 0.01
 
 _CHARTED = ["wait_class", "event", "status", "sessions"]
 ACTIVITY_COLUMNS = [*SNAPSHOT, "time", "elapsed_s", *_CHARTED]
+STORED_ACTIVITY_COLUMNS = [*ACTIVITY_COLUMNS, "snap_time", "startup_time"]
 WAIT_DELTA_COLUMNS = [*SNAPSHOT, "event", "wait_class", "time", "span_s", "waits", "waited_us"]
 
 # What tells the series of one run apart. A wait event may be named like a statistic.
@@ -118,7 +119,7 @@ def event_activity(fleet: Fleet, floor: float = NOISE_FLOOR) -> DataFrame:
     Besides :data:`ACTIVITY_COLUMNS`, rows keep their local ``snap_time`` and ``startup_time``.
     """
     samples = with_snapshot(time_samples(fleet), snapshot_intervals(fleet))
-    return difference_time(samples, floor).select(*ACTIVITY_COLUMNS, "snap_time", "startup_time")
+    return difference_time(samples, floor).select(STORED_ACTIVITY_COLUMNS)
 
 
 def event_activity_literal(fleet: Fleet, floor: float = NOISE_FLOOR) -> DataFrame:
@@ -176,4 +177,5 @@ def _snapshot_sum(value: Column, counted: Column) -> Column:
 
 def _sessions(micros_per_second: Column) -> Column:
     """Sessions to two places, halves up. Less than a microsecond cannot change the result."""
-    return from_hundredths(quotient(micros_per_second + MICROS_PER_CENTI // 2, F.lit(MICROS_PER_CENTI)))
+    hundredth = MICROS_PER_SECOND // 100
+    return from_hundredths(quotient(micros_per_second + hundredth // 2, F.lit(hundredth)))

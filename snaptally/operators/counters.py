@@ -29,25 +29,26 @@ def with_previous(samples: DataFrame, series: Sequence[str], columns: Sequence[s
     )
 
 
-def counter_deltas(samples: DataFrame, series: Sequence[str], counters: Sequence[str]) -> DataFrame:
+def growth_since_previous(paired: DataFrame, counters: Sequence[str]) -> DataFrame:
     """Replace running totals by their growth, and add the ``span_s`` seconds that it took.
 
-    The first sample of a series is only a baseline and gives no row. A counter that fell has
-    started again, so its growth is its current value. Growth next to a null value is null.
+    Rows come with the previous ``time`` and counters. A counter that fell has started again, so
+    its growth is its current value. Growth next to a null value is null.
     """
 
     def growth(name: str) -> Column:
         current = F.col(name)
         return F.when(current < previous(name), current).otherwise(current - previous(name))
 
-    lagged = ["time", *counters]
     span = seconds_between(previous("time"), "time")
-    return (
-        with_previous(samples, series, lagged)
-        .where(previous("time").isNotNull())
-        .withColumns({"span_s": span, **{name: growth(name) for name in counters}})
-        .drop(*[previous(name) for name in lagged])
-    )
+    grown = paired.withColumns({"span_s": span, **{name: growth(name) for name in counters}})
+    return grown.drop(*[previous(name) for name in ("time", *counters)])
+
+
+def counter_deltas(samples: DataFrame, series: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """The growth of counters from sample to sample. The first of a series is only a baseline."""
+    paired = with_previous(samples, series, ["time", *counters])
+    return growth_since_previous(paired.where(previous("time").isNotNull()), counters)
 
 
 def wide_counter_deltas(

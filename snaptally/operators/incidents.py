@@ -152,9 +152,14 @@ def _plan_switches(fleet: Fleet, spikes: DataFrame) -> DataFrame:
         F.struct("first_snap_id", "last_snap_id").alias("spike"),
     )
     so_far = Window.partitionBy(*INSTANCE).orderBy("snap_id")
+    latest_spikes = (
+        fleet.table("snapshots")
+        .join(openings, SNAPSHOT, "left")
+        .select(*SNAPSHOT, F.max("spike").over(so_far).alias("spike"))
+    )
     during_spikes = (
-        union_by_name([plan_changes(fleet), openings])
-        .withColumn("spike", F.max("spike").over(so_far))
+        plan_changes(fleet)
+        .join(latest_spikes, SNAPSHOT)
         .where(F.col("previous_snap_id") < F.col("spike.last_snap_id"))
         .select(
             *INSTANCE,

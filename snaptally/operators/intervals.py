@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.functions.clock import seconds_between, to_utc
+from snaptally.functions.clock import SECONDS_PER_HOUR, seconds_between, to_utc
+from snaptally.functions.numbers import ratio, wide_sum
 from snaptally.model import INSTANCE, SNAPSHOT
 from snaptally.operators.counters import previous, with_previous
+from snaptally.operators.unions import stacked
 from snaptally.sources.fleet import Fleet
+from snaptally.sources.schemas import POLLED_TABLES
 
 INTERVAL_COLUMNS = [*SNAPSHOT, "time", "previous_snap_id", "local_elapsed_s", "elapsed_s", "valid"]
 
@@ -60,6 +65,33 @@ def with_snapshot(samples: DataFrame, snapshots: DataFrame) -> DataFrame:
     return samples.join(snapshots, SNAPSHOT, "left")
 
 
+def collection_lag(
+    fleet: Fleet, tables: Sequence[str] = POLLED_TABLES, late_after_s: int = SECONDS_PER_HOUR
+) -> DataFrame:
+    """How long after their snapshot the rows of each server and table arrived.
+
+    Rows without a snapshot have no time to be measured against, and are counted as ``orphans``.
+    """
+    arrivals = {name: fleet.table(name).select(*SNAPSHOT, "collected_at") for name in tables}
+    polls = stacked(arrivals).groupBy(*SNAPSHOT, "dataset", "collected_at").count()
+    lag, rows = seconds_between("time", "collected_at"), F.col("count")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, rows).otherwise(0))
+
+    return (
+        with_snapshot(polls, timed_snapshots(fleet))
+        .groupBy("server", "dataset")
+        .agg(
+            F.sum(rows).alias("samples"),
+            rows_where(lag > late_after_s).alias("late"),
+            rows_where(lag.isNull()).alias("orphans"),
+            ratio(wide_sum(lag * rows), rows_where(lag.isNotNull())).alias("mean_lag_s"),
+            F.max(lag).alias("max_lag_s"),
+        )
+    )
+
+
 def snapshot_gaps(fleet: Fleet, tolerance: float = 1.5) -> DataFrame:
     """Intervals longer than ``tolerance`` times the median spacing of their instance."""
     instance = Window.partitionBy(*INSTANCE)

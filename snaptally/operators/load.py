@@ -25,13 +25,15 @@ def statistic_samples(fleet: Fleet) -> DataFrame:
     return fleet.table("stat_counters").select(*SNAPSHOT, "name", "value")
 
 
+def with_rate(grown: DataFrame) -> DataFrame:
+    """Name a statistic's grown ``value`` its ``delta``, and add its rate ``per_second``."""
+    deltas = grown.withColumnRenamed("value", "delta")
+    return deltas.withColumn("per_second", ratio("delta", "span_s"))
+
+
 def difference_statistics(samples: DataFrame) -> DataFrame:
     """Turn :func:`statistic_samples` that have been given their snapshots into deltas and rates."""
-    return (
-        counter_deltas(samples, [*RUN, *STATISTIC_SERIES], ["value"])
-        .withColumnRenamed("value", "delta")
-        .withColumn("per_second", ratio("delta", "span_s"))
-    )
+    return with_rate(counter_deltas(samples, [*RUN, *STATISTIC_SERIES], ["value"]))
 
 
 def statistic_deltas(fleet: Fleet) -> DataFrame:

@@ -108,8 +108,9 @@ def workload_clusters(activity: DataFrame, kinds: int = 4, seed: int = 1) -> Dat
         return profiles.withColumn("cluster", F.lit(0))
     shares = [name for name in profiles.columns if name not in INSTANCE]
     points = profiles.withColumn("features", array_to_vector(F.array(*shares)))
-    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails if there are fewer different profiles than clusters.
+    k_means = KMeans(k=kinds, seed=seed, maxIter=100, solver="row", predictionCol="cluster")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def statement_cost_model(deltas: DataFrame) -> DataFrame:

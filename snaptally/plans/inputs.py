@@ -62,6 +62,6 @@ class Inputs:
     def _dataset(
         self, name: str, derive: Callable[[Fleet], DataFrame], period: Period | None
     ) -> DataFrame:
-        if isinstance(self._source, FleetStore) and self._source.has_dataset(name):
+        if isinstance(self._source, FleetStore) and self._source.dataset(name).exists():
             return self._source.read_dataset(name, self._servers, period)
         return derive(self.fleet)

@@ -86,6 +86,11 @@ def snapshot_gaps(spark: SparkSession, source: Source, servers: Servers = None)
     return intervals.snapshot_gaps(open_fleet(spark, source, servers))
 
 
+def collection_lag(spark: SparkSession, source: Source, servers: Servers = None) -> DataFrame:
+    """How late each server's rows arrive: which collectors are slow, and how long to wait."""
+    return intervals.collection_lag(open_fleet(spark, source, servers))
+
+
 def fleet_overview(
     spark: SparkSession,
     source: Source,

@@ -15,8 +15,6 @@ from snaptally.sources.schemas import SERVER_TABLES
 from snaptally.sources.store import FleetStore
 from snaptally.sources.views import publish_views
 
-LOAD_LOG = "load_log"
-
 
 def refresh_views(store: FleetStore) -> list[str]:
     """Point the session's fleet views at what the store holds now."""
@@ -37,7 +35,7 @@ def ingest(store: FleetStore, source: Fleet, tables: Sequence[str] = SERVER_TABL
     entries = row_counts_of(servers, {name: stored.table(name) for name in tables}).select(
         "server", "dataset", F.col("row_count").alias("stored_rows"), "error_message"
     )
-    log = store.table(LOAD_LOG)
+    log = store.table("logs", "load")
     log.upsert(entries, ["server", "dataset"])
     return log.read().join(servers, "server", "left_semi")
 

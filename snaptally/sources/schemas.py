@@ -127,6 +127,9 @@ RAW_TABLES = {
 # What each monitored server supplies: everything but the registry of servers.
 SERVER_TABLES = [name for name in RAW_TABLES if name != "servers"]
 
+# Tables of samples, whose rows never change once they have been polled.
+POLLED_TABLES = [name for name, table in RAW_TABLES.items() if "collected_at" in table.schema.names]
+
 # Tables that are read whole rather than polled, and so never repeat a row.
 LOOKUP_TABLES = ["servers", "current_instance", "event_names", "command_names"]
 

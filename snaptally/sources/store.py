@@ -14,13 +14,11 @@ from snaptally.scratch import scratch_folder
 from snaptally.sources.fleet import Fleet, Servers
 from snaptally.sources.folders import Folder
 from snaptally.sources.landing import not_in, with_arrival_day
-from snaptally.sources.schemas import RAW_TABLES
+from snaptally.sources.schemas import POLLED_TABLES, RAW_TABLES
 from snaptally.sources.table import StoredTable
 
-
-def _is_polled(name: str) -> bool:
-    """Whether a table holds samples, which never change, rather than descriptions, which may."""
-    return "collected_at" in RAW_TABLES[name].schema.names
+# The folders of a store that hold tables.
+AREAS = ("raw", "datasets", "checked", "state", "logs")
 
 
 class FleetStore:
@@ -30,13 +28,26 @@ class FleetStore:
         self.spark = spark
         self.location = (location or scratch_folder(spark, "store")).rstrip("/")
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        """Any table of the store, by its path within it."""
-        return StoredTable(self.spark, f"{self.location}/{name}", partition_by)
+    def table(self, area: str, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+        """A table in one of the :data:`AREAS`."""
+        return StoredTable(self.spark, f"{self.location}/{area}/{name}", partition_by)
+
+    def tables(self) -> list[StoredTable]:
+        """All tables that have been written."""
+        found = [
+            self.table(area, name)
+            for area in AREAS
+            for name in Folder(self.spark, f"{self.location}/{area}").names()
+        ]
+        return [table for table in found if table.exists()]
 
     def raw(self, name: str) -> StoredTable:
         """A raw table. Samples are kept by the day on which they arrived."""
-        return self.table(f"raw/{name}", ["day"] if _is_polled(name) else [])
+        return self.table("raw", name, ["day"] if name in POLLED_TABLES else [])
+
+    def dataset(self, name: str, partition_by: Sequence[str] = ("day",)) -> StoredTable:
+        """A derived table."""
+        return self.table("datasets", name, partition_by)
 
     def raw_names(self) -> list[str]:
         """The raw tables that have been loaded."""
@@ -47,14 +58,14 @@ class FleetStore:
         return Fleet(lambda name: self.raw(name).read().drop("day"), frozenset(RAW_TABLES))
 
     def load(self, source: Fleet, tables: Sequence[str]) -> None:
-        """Add the samples that the store lacks and bring descriptions up to date.
+        """Add the samples that the store lacks, and bring the other tables up to date by key.
 
         Nothing is taken away, so the store keeps history that the sources have purged.
         """
 
         def load_table(name: str) -> None:
-            table, rows, key = self.raw(name), self._storable(source, name), RAW_TABLES[name].key
-            if _is_polled(name) and table.exists():
+            table, rows, key = self.raw(name), _storable(source, name), RAW_TABLES[name].key
+            if name in POLLED_TABLES and table.exists():
                 identity = [column for column in key if column != "collected_at"]
                 table.append(not_in(rows, table.read(), identity))
             else:
@@ -65,21 +76,23 @@ class FleetStore:
     def replace(self, servers: DataFrame, source: Fleet, tables: Sequence[str]) -> None:
         """Swap all that is stored for some servers for what ``source`` holds of them.
 
-        The rows of other servers are neither read nor rewritten.
+        Each raw table in ``tables`` changes in one step. From all other tables the servers are
+        deleted, so datasets must be derived again for them. The rows of other servers are neither
+        read nor rewritten.
         """
-        servers = servers.select("server")
-        source = source.among(servers)
-
-        def replace_in(name: str) -> None:
-            self.raw(name).replace(servers, self._storable(source, name))
-
-        for_each(self.spark, replace_in, tables)
+        servers, source = servers.select("server"), source.among(servers)
+        new_rows = {self.raw(name).location: _storable(source, name) for name in tables}
+        others = [table for table in self.tables() if table.location not in new_rows]
+        for_each(self.spark, lambda table: table.delete(servers), others)
+        for_each(
+            self.spark,
+            lambda table: table.replace(servers, new_rows[table.location]),
+            map(self.raw, tables),
+        )
 
     def drop(self, servers: DataFrame) -> None:
-        """Delete servers from the registry, the other raw tables and the stored datasets."""
-        datasets = Folder(self.spark, f"{self.location}/datasets").names()
-        tables = [*map(self.raw, self.raw_names()), *map(self._dataset, datasets)]
-        for_each(self.spark, lambda table: table.delete(servers.select("server")), tables)
+        """Delete servers from the registry and from every other table."""
+        for_each(self.spark, lambda table: table.delete(servers.select("server")), self.tables())
 
     def save_dataset(
         self, name: str, rows: DataFrame, servers: Servers = None, days: Period | None = None
@@ -88,32 +101,26 @@ class FleetStore:
 
         With ``servers`` or ``days``, only the rows of those servers and whole days are replaced.
         """
-        table = self._dataset(name)
+        table = self.dataset(name)
         rows = rows if "day" in rows.columns else rows.withColumn("day", day_of())
         rows = _slice(rows, servers, days)
-        scope = [column for column, chosen in (("server", servers), ("day", days)) if chosen is not None]
+        choices = {"server": servers, "day": days}
+        scope = [column for column, choice in choices.items() if choice is not None]
         if scope and table.exists():
             table.replace(_slice(table.read(), servers, days).select(scope).distinct(), rows)
         else:
             table.overwrite(rows)
 
-    def has_dataset(self, name: str) -> bool:
-        """Whether a dataset has been saved."""
-        return self._dataset(name).exists()
-
     def read_dataset(
         self, name: str, servers: Servers = None, days: Period | None = None
     ) -> DataFrame:
         """A stored dataset. The scan skips other servers and days."""
-        return _slice(self._dataset(name).read(), servers, days)
+        return _slice(self.dataset(name).read(), servers, days)
 
-    def _dataset(self, name: str) -> StoredTable:
-        return self.table(f"datasets/{name}", ["day"])
 
-    @staticmethod
-    def _storable(source: Fleet, name: str) -> DataFrame:
-        rows = source.table(name)
-        return with_arrival_day(rows) if _is_polled(name) else rows
+def _storable(source: Fleet, name: str) -> DataFrame:
+    rows = source.table(name)
+    return with_arrival_day(rows) if name in POLLED_TABLES else rows
 
 
 def _slice(rows: DataFrame, servers: Servers, days: Period | None) -> DataFrame:

@@ -49,12 +49,12 @@ class ActivityJob(SeriesJob):
         return activity.time_samples(fleet)
 
     def snapshots(self, fleet: Fleet) -> DataFrame:
-        return snapshot_intervals(fleet).select(
-            *SNAPSHOT, "startup_time", "time", "elapsed_s", "valid"
-        )
+        times = ["startup_time", "snap_time", "time"]
+        return snapshot_intervals(fleet).select(*SNAPSHOT, *times, "elapsed_s", "valid")
 
     def revise(self, samples: DataFrame, first_day: date, batch: Batch) -> None:
-        rows = activity.difference_time(samples).where("reopened").select(*self.columns, day_of())
+        sessions = activity.difference_time(samples).where("reopened")
+        rows = sessions.select(*activity.STORED_ACTIVITY_COLUMNS, day_of())
         self.output.replace(self.reopened_keys(samples).select(SNAPSHOT).distinct(), rows, batch)
 
 

@@ -48,7 +48,7 @@ class CompletenessJob(IncrementalJob):
                 for name, rows in arrivals.items()
             }
         )
-        seen, label = self.own_table("seen"), f"{batch.feed}/{batch.number}"
+        seen, label = self.state("seen"), f"{batch.feed}/{batch.number}"
         seen.append(unseen(keys, seen, keys.columns).withColumn("batch", F.lit(label)), batch)
         new = arrived_with(keys, seen).where(F.col("batch") == label)
 

@@ -45,7 +45,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class IncrementalJob(ABC):
-    """Keeps one table of a store current. ``fleet`` supplies the tables that are not streamed.
+    """Keeps the store's dataset ``name`` current. ``fleet`` has the tables that do not arrive.
 
     A job writes its output last, and every table remembers the batches it has applied. So a batch
     that was stopped midway is simply applied again.
@@ -59,15 +59,15 @@ class IncrementalJob(ABC):
     def __init__(self, store: FleetStore, fleet: Fleet | None = None) -> None:
         self.store = store
         self.fleet = fleet or store.fleet()
-        self.output = self.own_table("output", self.partition_by)
+        self.output = store.dataset(self.name, self.partition_by)
 
     @abstractmethod
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
         """Bring :attr:`output` up to date with one batch."""
 
-    def own_table(self, name: str, partition_by: Sequence[str] = ("day",)) -> StoredTable:
-        """A table that only this job writes."""
-        return self.store.table(f"jobs/{self.name}/{name}", partition_by)
+    def state(self, name: str) -> StoredTable:
+        """A table, by day, in which the job keeps what it must remember between batches."""
+        return self.store.table("state", f"{self.name}.{name}", ["day"])
 
     def result(self) -> DataFrame:
         """The stored result over all that has arrived."""
@@ -100,7 +100,7 @@ class IncrementalJob(ABC):
         return (
             stacked(streams)
             .writeStream.foreachBatch(apply_batch)
-            .option("checkpointLocation", f"{self.store.location}/jobs/{self.name}/checkpoint")
+            .option("checkpointLocation", f"{self.store.location}/checkpoints/{self.name}")
             .trigger(**trigger)
             .start()
         )

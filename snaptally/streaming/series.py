@@ -65,12 +65,12 @@ class SeriesJob(IncrementalJob):
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
         fleet, revised = self.fleet.with_tables(**arrivals), None
         if "snapshots" in arrivals:
-            landed = self.own_table("snapshots")
+            landed = self.state("snapshots")
             landed.append(unseen(arrivals["snapshots"], landed, SNAPSHOT), batch)
             fleet = fleet.with_tables(snapshots=landed.read())
             revised = _new_or_next(arrivals["snapshots"], fleet.table("snapshots"))
 
-        history, new = self.own_table("samples"), self.samples(fleet)
+        history, new = self.state("samples"), self.samples(fleet)
         snapshots = self.snapshots(fleet)
         first_day = _first_affected_day(new, revised, snapshots) if history.exists() else BEGINNING
         ends = self._series_ends(history, new, revised, first_day)

@@ -1,0 +1,96 @@
+"""Deltas as an append-only stream, for sinks in which a row cannot be revised.
+
+Samples wait in streaming state until all that could precede them should have arrived, and are then
+released in order. This trades the exactness of the other jobs for a bound on lateness.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from snaptally.functions.clock import epoch_seconds
+from snaptally.model import RUN, SNAPSHOT
+from snaptally.operators import load
+from snaptally.operators.counters import growth_since_previous, previous
+from snaptally.operators.intervals import timed_snapshots
+from snaptally.sources.fleet import Fleet
+
+# How far out of the order of collection the rows of a stream may come.
+FEED_DISORDER = timedelta(hours=1)
+
+_STATE = "last_id long, last_row string, ids array<long>, due_ms array<long>, rows array<string>"
+_RELEASED = "row string, previous_row string, too_late boolean"
+
+
+def with_settled_previous(
+    samples: DataFrame, series: Sequence[str], columns: Sequence[str], delay: timedelta
+) -> DataFrame:
+    """Add ``previous_<column>`` to a stream of samples that have been given their snapshots.
+
+    The watermark follows ``collected_at``, which copies share, so only repeats fall behind it. A
+    sample is released once collection has moved ``delay`` past its ``time``. One that arrives
+    after its successor was released is passed on as ``too_late``, without a predecessor; its
+    growth is already part of that successor's. A series keeps its waiting samples and one more.
+    """
+
+    def release(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        last_id, last_row, *held = state.getOption or (None, None, [], [], [])
+        waiting = {snap_id: (due, row) for snap_id, due, row in zip(*held)}
+        for part in parts:
+            waiting.update(zip(part.snap_id.tolist(), zip(part.due_ms.tolist(), part.row)))
+
+        now, released = state.getCurrentWatermarkMs(), []
+        for snap_id, (due, row) in sorted(waiting.items()):
+            if last_id is None or snap_id > last_id:
+                if due > now:
+                    state.setTimeoutTimestamp(due)
+                    break
+                released.append((row, last_row, False))
+                last_id, last_row = snap_id, row
+            elif snap_id < last_id:
+                released.append((row, None, True))
+            del waiting[snap_id]
+
+        dues, rows = zip(*waiting.values()) if waiting else ((), ())
+        state.update((last_id, last_row, list(waiting), list(dues), list(rows)))
+        if released:
+            yield pd.DataFrame(released, columns=["row", "previous_row", "too_late"])
+
+    # Rows pass through Python as JSON, because pandas would turn nullable integers into doubles.
+    due_s = epoch_seconds("time") + int(delay.total_seconds())
+    packed = samples.select(
+        *series,
+        "snap_id",
+        (due_s * 1_000).alias("due_ms"),
+        F.to_json(F.struct(samples.columns)).alias("row"),
+        F.timestamp_seconds(epoch_seconds("collected_at")).alias("collected"),
+    )
+    pairs = (
+        packed.withWatermark("collected", f"{FEED_DISORDER.seconds} seconds")
+        .groupBy(*series)
+        .applyInPandasWithState(
+            release, _RELEASED, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        )
+        .withColumns({name: F.from_json(name, samples.schema) for name in ("row", "previous_row")})
+    )
+    before = [F.col("previous_row")[name].alias(f"previous_{name}") for name in columns]
+    return pairs.select("row.*", *before, "too_late")
+
+
+def settled_statistic_deltas(stat_counters: DataFrame, fleet: Fleet, delay: timedelta) -> DataFrame:
+    """The growth and rate of every statistic as a stream in which each row is final.
+
+    If no sample is more than ``delay`` late, the rows are those of the batch report. A later one
+    gives a row marked ``too_late`` with a null delta.
+    """
+    samples = stat_counters.join(timed_snapshots(fleet).drop("snap_time"), SNAPSHOT)
+    paired = with_settled_previous(samples, [*RUN, *load.STATISTIC_SERIES], ["time", "value"], delay)
+    not_baselines = paired.where(previous("time").isNotNull() | F.col("too_late"))
+    deltas = load.with_rate(growth_since_previous(not_baselines, ["value"]))
+    return deltas.select(*load.STATISTIC_DELTA_COLUMNS, "too_late")

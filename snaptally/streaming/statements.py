@@ -80,7 +80,7 @@ class TopStatementsJob(_CursorJob):
     def revise(self, samples: DataFrame, first_day: date, batch: Batch) -> None:
         revised = statements.difference_cursors(samples, self._counters).where("reopened")
         revised = revised.select(*CURSOR_SAMPLE, "time", *self._counters, day_of())
-        deltas = self.own_table("deltas")
+        deltas = self.state("deltas")
         deltas.replace(self.reopened_keys(samples), revised, batch)
 
         days = samples.where("reopened").select("server", day_of()).dropna().distinct()
