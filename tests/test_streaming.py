@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from snaptally.model import SNAPSHOT
 from snaptally.operators import activity, load, statements
@@ -14,6 +15,7 @@ from snaptally.operators.statement_rankings import daily_top_statements
 from snaptally.plans.activity import hourly_activity
 from snaptally.sources.fleet import Fleet
 from snaptally.sources.schemas import POLLED_TABLES
+from snaptally.sources.store import FleetStore
 from snaptally.streaming.activity import ActivityJob, LoadAlertsJob, WaitDeltasJob
 from snaptally.streaming.arrivals import CompletenessJob, CountersJob
 from snaptally.streaming.job import read_streams
@@ -24,6 +26,7 @@ from snaptally.streaming.statements import (
     TopStatementsJob,
     TrackedStatementDeltasJob,
 )
+from tests.ahead import run_cases
 from tests.awkward_fleet import awkward_tables
 from tests.builders import (
     arrow_table,
@@ -35,7 +38,6 @@ from tests.builders import (
     snapshots_at,
 )
 from tests.compare import assert_same, rows
-from tests.stops import stopped_before_commit_to
 
 BATCH_REPORTS = {
     WaitDeltasJob: activity.wait_deltas,
@@ -72,14 +74,27 @@ def polled() -> dict[str, list[dict]]:
     return {name: tables[name] for name in POLLED_TABLES}
 
 
-def stream_in_random_order(job, inbox: Inbox, polled: dict) -> None:
-    """Feed three batches of shuffled rows. The second is stopped just before its output counts."""
-    for part in range(3):
-        streams = inbox.drop(**{name: polled[name][part::3] for name in job.streamed})
-        if part == 1:
-            with stopped_before_commit_to(f"datasets/{job.name}"):
-                job.drain(streams)
-        job.drain(streams)
+@pytest.fixture(scope="module")
+def drained(request, spark, tmp_path_factory, polled, awkward_folder):
+    """Results after three batches of shuffled rows, of which the second was stopped midway."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def stream(job_type):
+        inbox = Inbox(spark, root / job_type.name)
+        job = job_type(FleetStore(spark), Fleet.from_folder(spark, awkward_folder))
+        stop = Mock(side_effect=RuntimeError("stopped by the test"))
+        for part in range(3):
+            streams = inbox.drop(**{name: polled[name][part::3] for name in job.streamed})
+            if part == 1:
+                with (
+                    patch.multiple(job.output, append=stop, replace=stop, upsert=stop),
+                    pytest.raises(StreamingQueryException, match="stopped by the test"),
+                ):
+                    job.drain(streams)
+            job.drain(streams)
+        return job.result()
+
+    return run_cases(request, stream, "job_type")
 
 
 def deliver(job, number: int, **tables: list[dict]) -> None:
@@ -88,41 +103,34 @@ def deliver(job, number: int, **tables: list[dict]) -> None:
 
 
 @pytest.mark.parametrize("job_type", BATCH_REPORTS)
-def test_a_stream_ends_with_the_batch_result(spark, store, inbox, polled, awkward_folder, job_type):
+def test_a_stream_ends_with_the_batch_result(spark, drained, awkward_folder, job_type):
     fleet = Fleet.from_folder(spark, awkward_folder)
-    job = job_type(store, fleet)
-    stream_in_random_order(job, inbox, polled)
-
-    result = job.result().drop("changed_in")
+    result = drained[(job_type,)].result().drop("changed_in")
     assert_same(result, BATCH_REPORTS[job_type](fleet).select(result.columns))
 
 
-def test_samples_land_once_whichever_batches_their_copies_come_in(store, inbox, polled):
-    job = CountersJob(store)
-    stream_in_random_order(job, inbox, polled)
-
+@pytest.mark.parametrize("job_type", [CountersJob])
+def test_samples_land_once_whichever_batches_their_copies_come_in(drained, polled, job_type):
     def samples(table: str, kind: str, name: str, value: str) -> set[tuple]:
         return {(*map(row.get, SNAPSHOT), kind, row[name], row[value]) for row in polled[table]}
 
     expected = samples("wait_counters", "wait", "event", "time_waited_micro")
     expected |= samples("stat_counters", "statistic", "name", "value")
-    assert rows(job.result(), *SNAPSHOT, "kind", "name", "value") == sorted(expected)
-
+    assert rows(drained[(job_type,)].result(), *SNAPSHOT, "kind", "name", "value") == sorted(expected)
 
-def test_completeness_counts_every_row_once(store, inbox, polled):
-    job = CompletenessJob(store)
-    stream_in_random_order(job, inbox, polled)
 
+@pytest.mark.parametrize("job_type", [CompletenessJob])
+def test_completeness_counts_every_row_once(drained, polled, job_type):
     def distinct_rows(table: str) -> Counter:
         distinct = {tuple(row.items()): row for row in polled[table]}
         return Counter(tuple(map(row.get, SNAPSHOT)) for row in distinct.values())
 
-    parts = [distinct_rows(table) for table in job.streamed]
+    parts = [distinct_rows(table) for table in job_type.streamed]
     expected = [
         (*key, *[part[key] for part in parts], all(part[key] for part in parts))
         for key in sorted(set().union(*parts))
     ]
-    assert rows(job.result().drop("first_collected", "last_collected")) == expected
+    assert rows(drained[(job_type,)].result().drop("first_collected", "last_collected")) == expected
 
 
 def test_every_delivery_leaves_the_batch_result_of_all_so_far(spark, store):
