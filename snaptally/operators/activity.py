@@ -134,9 +134,9 @@ def event_activity_literal(fleet: Fleet, floor: float = NOISE_FLOOR) -> DataFram
     micros, elapsed = _in_micros(F.col("total") - previous("total")), F.col("elapsed_s")
     waited = _snapshot_sum(micros, ~F.col("is_statistic") & is_work())
     charted = F.when(_is_db_time(), waited).otherwise(micros)
+    paired = with_previous(time_samples(fleet), [*INSTANCE, *TIME_SERIES], ["total"])
     return (
-        with_previous(time_samples(fleet), [*INSTANCE, *TIME_SERIES], ["total"])
-        .join(intervals, SNAPSHOT)
+        with_snapshot(paired, intervals)
         .where((elapsed > 0) & (micros > _micros_per_second(floor) * elapsed))
         .withColumns({"status": _status(), "sessions": _sessions(quotient(charted, elapsed))})
         .select(ACTIVITY_COLUMNS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptally.scratch import materialize
@@ -58,7 +58,7 @@ def _distinct_edges(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _choose_leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
     """Each node's ``leader``: whichever of itself and its neighbours draws the lowest lot."""
 
-    def lot(end: str):
+    def lot(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name"))
 
     offers = edges.select(

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptally.functions.clock import (
     CENTIS_PER_SECOND,
-    MICROS_PER_CENTI,
     MICROS_PER_SECOND,
+    plus_seconds,
     seconds_between,
     to_utc,
 )
 from snaptally.functions.numbers import in_units, ratio
 from snaptally.functions.text import joined
-from snaptally.model import CPU_LABEL, CPU_STATISTIC, INSTANCE, SNAPSHOT
+from snaptally.model import CPU_LABEL, CPU_STATISTIC, INSTANCE, RUN, SNAPSHOT
 from snaptally.operators import load
 from snaptally.operators.activity import is_work, wait_deltas
-from snaptally.operators.intervals import with_time_zone
+from snaptally.operators.intervals import timed_snapshots, with_time_zone
 from snaptally.operators.plan_history import plan_changes
 from snaptally.operators.ranking import latest, top_n
 from snaptally.operators.statements import cursor_deltas, took_time
@@ -49,7 +49,8 @@ def incident_diagnosis(
     statistics = load.statistic_deltas(fleet)
     marked_loads = materialize(_mark_spikes(load.loads(statistics), factor, min_excess))
     spikes = materialize(_describe_spikes(marked_loads))
-    usage = _usage_per_spike(_time_consumers(fleet, statistics), marked_loads)
+    consumers = _time_consumers(fleet, statistics)
+    usage = _usage_per_spike(consumers, _measured_snapshots(fleet, marked_loads))
     suspects = union_by_name(
         [
             _heavier_than_usual(usage, spikes, _plan_switches(fleet, spikes)),
@@ -101,41 +102,50 @@ def _describe_spikes(marked_loads: DataFrame) -> DataFrame:
 
 
 def _time_consumers(fleet: Fleet, statistics: DataFrame) -> DataFrame:
-    """The microseconds that each wait event, the CPU and each cursor took per snapshot."""
-
-    def consumers(rows: DataFrame, kind: str, name, micros, *more: str) -> DataFrame:
-        return rows.select(
-            *SNAPSHOT,
-            F.lit(kind).alias("cause_kind"),
-            name.alias("cause"),
-            in_units(micros, MICROS_PER_SECOND).alias("busy_s"),
-            *more,
-        )
+    """The seconds that each wait event, the CPU and each cursor took per snapshot."""
+
+    def consumer(kind: str, name: Column, busy_s: Column) -> list[Column | str]:
+        named = [F.lit(kind).alias("cause_kind"), name.alias("cause"), busy_s.alias("busy_s")]
+        return [*SNAPSHOT, *named]
 
-    waits = wait_deltas(fleet).where(is_work())
-    cpu = statistics.where(F.col("name") == CPU_STATISTIC)
-    cursors = cursor_deltas(fleet).where(took_time())
+    wait = consumer("wait_event", F.col("event"), in_units("waited_us", MICROS_PER_SECOND))
+    cpu = consumer("cpu", F.lit(CPU_LABEL), in_units("delta", CENTIS_PER_SECOND))
+    statement = consumer("statement", F.col("sql_id"), in_units("elapsed_time", MICROS_PER_SECOND))
     return union_by_name(
         [
-            consumers(waits, "wait_event", F.col("event"), "waited_us"),
-            consumers(cpu, "cpu", F.lit(CPU_LABEL), F.col("delta") * MICROS_PER_CENTI),
-            consumers(cursors, "statement", F.col("sql_id"), "elapsed_time", "executions"),
+            wait_deltas(fleet).where(is_work()).select(wait),
+            statistics.where(F.col("name") == CPU_STATISTIC).select(cpu),
+            cursor_deltas(fleet).where(took_time()).select(*statement, "executions"),
         ]
     )
 
 
-def _usage_per_spike(consumers: DataFrame, marked_loads: DataFrame) -> DataFrame:
+def _measured_snapshots(fleet: Fleet, marked_loads: DataFrame) -> DataFrame:
+    """The snapshots that a load covers, with its spike if any. A load can span missed samples."""
+    covering = F.struct(plus_seconds("time", -F.col("span_s")).alias("start"), "first_snap_id")
+    backwards = Window.partitionBy(*RUN).orderBy(F.desc("snap_id"))
+    return (
+        timed_snapshots(fleet)
+        .join(marked_loads.select(*SNAPSHOT, covering.alias("load")), SNAPSHOT, "left")
+        .withColumn("load", F.last("load", ignorenulls=True).over(backwards))
+        .where(F.col("time") > F.col("load.start"))
+        .select(*SNAPSHOT, "load.first_snap_id")
+    )
+
+
+def _usage_per_spike(consumers: DataFrame, measured_snapshots: DataFrame) -> DataFrame:
     """What each consumer used in each spike, beside what it used outside all spikes."""
-    consumer = Window.partitionBy(*INSTANCE, *_CAUSE)
     is_calm = F.col("first_snap_id").isNull()
     measures = ["busy_s", "executions"]
+
+    def when_calm(measure: str) -> Column:
+        return F.max(F.when(is_calm, F.col(measure))).over(Window.partitionBy(*INSTANCE, *_CAUSE))
+
     return (
-        consumers.join(marked_loads.select(*SNAPSHOT, "first_snap_id"), SNAPSHOT)
+        consumers.join(measured_snapshots.hint("shuffle_hash"), SNAPSHOT)
         .groupBy(*_SPIKE, *_CAUSE)
         .agg(*[F.sum(name).alias(name) for name in measures])
-        .withColumns(
-            {f"calm_{name}": F.max(F.when(is_calm, F.col(name))).over(consumer) for name in measures}
-        )
+        .withColumns({f"calm_{name}": when_calm(name) for name in measures})
         .where(~is_calm)
     )
 

@@ -61,8 +61,11 @@ def with_snapshot(samples: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     A sample without a snapshot gets nulls. It then belongs to no run, so it is neither a delta
     nor the baseline of one.
+
+    Snapshots grow with the fleet, so they are not broadcast. They are unique and far fewer than
+    samples, so each task can hash its share of them, which spares sorting the samples.
     """
-    return samples.join(snapshots, SNAPSHOT, "left")
+    return samples.join(snapshots.hint("shuffle_hash"), SNAPSHOT, "left")
 
 
 def collection_lag(

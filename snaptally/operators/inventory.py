@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snaptally.functions.clock import days_between, moment, seconds_between, to_utc
@@ -19,7 +19,7 @@ from snaptally.sources.fleet import Fleet
 from snaptally.sources.schemas import SERVER_TABLES
 
 
-def _runs_in_order():
+def _runs_in_order() -> WindowSpec:
     return Window.partitionBy(*INSTANCE).orderBy("startup_time")
 
 
@@ -133,18 +133,11 @@ def version_history(fleet: Fleet) -> DataFrame:
     """The stretches of consecutive runs in which an instance kept version, platform and host."""
     in_order = _runs_in_order()
     setup = F.struct("version", "platform_name", "host_name")
+    runs_to_come = F.row_number().over(in_order.orderBy(F.desc("startup_time"))).cast("long")
     first_runs = (
         fleet.table("instances")
-        .withColumns(
-            {
-                "changed": ~setup.eqNullSafe(F.lag(setup).over(in_order)),
-                "runs_to_come": F.count("*").over(
-                    in_order.orderBy(F.desc("startup_time")).rowsBetween(
-                        Window.unboundedPreceding, Window.currentRow
-                    )
-                ),
-            }
-        )
+        .withColumn("runs_to_come", runs_to_come)
+        .withColumn("changed", ~setup.eqNullSafe(F.lag(setup).over(in_order)))
         .where("changed")
     )
     return first_runs.select(

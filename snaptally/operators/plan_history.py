@@ -20,9 +20,9 @@ _STATEMENT_ON_INSTANCE = ["sql_id", *INSTANCE]
 
 def plans_in_force(fleet: Fleet) -> DataFrame:
     """The plan that a statement followed last, at each snapshot that recorded any."""
-    usage = fleet.raw("plan_usage").select(*SNAPSHOT, "sql_id", "last_active_time", "plan_hash_value")
-    in_force = latest(usage, [*SNAPSHOT, "sql_id"], ["last_active_time", "plan_hash_value"])
-    return in_force.drop("last_active_time")
+    sighting, recency = ["sql_id", *SNAPSHOT], ["last_active_time", "plan_hash_value"]
+    usage = fleet.raw("plan_usage").select(*sighting, *recency)
+    return latest(usage, sighting, recency).drop("last_active_time")
 
 
 def plan_changes(fleet: Fleet) -> DataFrame:

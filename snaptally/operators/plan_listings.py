@@ -122,7 +122,7 @@ def _hint() -> Column:
 
 
 def _step_table() -> Column:
-    def table_row(cells) -> Column:
+    def table_row(cells: Column | dict[str, Column]) -> Column:
         padded = [
             pad(cells[title], F.col(f"{title}_width"), " ")
             for title, pad in _REPORT_COLUMNS.items()

@@ -2,58 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptally.functions.text import or_else
 from snaptally.model import FULL_SCAN, PLAN
 from snaptally.operators.unions import union_by_name
 from snaptally.scratch import materialize
 from snaptally.sources.fleet import Fleet
 
-PATH_SEPARATOR = " > "
+# Plans with up to this many steps are walked within one row, larger ones by joins.
+SMALL_PLAN_STEPS = 256
 
 
-def with_ancestry(steps: DataFrame) -> DataFrame:
-    """Add each step's ``lineage`` of step ids and ``path`` of operations, from its root down.
+def with_lineage(steps: DataFrame, small_plan_steps: int = SMALL_PLAN_STEPS) -> DataFrame:
+    """Add each step's ``lineage``: the steps from its root down to itself, as an array.
 
     A step whose parent is not stored is a root. Steps in or beneath a cycle give no row.
-
-    In every pass, a step takes over all that the step just ``above`` its known lineage has found,
-    so lineages double and a tree of depth n needs log2(n) joins. Finished steps leave the loop.
     """
-    reached = materialize(
-        steps.withColumns(
-            {
-                "lineage": F.array("step_id"),
-                "path": or_else("operation", "?"),
-                "above": F.col("parent_id"),
-                "cyclic": F.lit(False),
-            }
-        )
+    steps = steps.withColumn("lineage", F.array(F.struct("step_id", "parent_id", "operation")))
+    large = materialize(steps.groupBy(*PLAN).count().where(F.col("count") > small_plan_steps))
+    if large.isEmpty():
+        return _climb_within_rows(steps)
+    return _climb_within_rows(steps.join(large, PLAN, "left_anti")).unionByName(
+        _climb_by_doubling(steps.join(large, PLAN, "left_semi"))
     )
+
+
+def _climb_within_rows(steps: DataFrame) -> DataFrame:
+    """Gather each plan in one row, and let each step climb as often as the plan has steps."""
+    rest = [name for name in steps.columns if name not in PLAN]
+    plans = steps.groupBy(*PLAN).agg(F.collect_list(F.struct(rest)).alias("steps"))
+
+    def one_up(lineage: Column, _: Column) -> Column:
+        parent = F.try_element_at("by_id", lineage[0]["parent_id"])
+        return F.coalesce(F.concat(parent, lineage), lineage)
+
+    def climbed(step: Column) -> Column:
+        return step.withField("lineage", F.aggregate("steps", step["lineage"], one_up))
+
+    def reached_a_root(step: Column) -> Column:
+        return F.size(step["lineage"]) <= F.size("steps")
+
+    indexed = plans.withColumn("by_id", F.map_from_arrays("steps.step_id", "steps.lineage"))
+    return indexed.select(*PLAN, F.inline(F.filter(F.transform("steps", climbed), reached_a_root)))
+
+
+def _climb_by_doubling(steps: DataFrame) -> DataFrame:
+    """Let each step take over the lineage of the step just ``above`` its own, until none is left.
+
+    Lineages double with every join, so a tree of depth n needs about log2(n) of them.
+    """
+    reached = materialize(steps.withColumns({"above": F.col("parent_id"), "cyclic": F.lit(False)}))
     is_finished = F.col("above").isNull()
     finished = [reached.where(is_finished)]
     while not (climbing := reached.where(~is_finished)).isEmpty():
-        reached = materialize(_climb(climbing, union_by_name([*finished, climbing])))
+        reached = materialize(_double(climbing, union_by_name([*finished, climbing])))
         finished.append(reached.where(is_finished))
     return union_by_name(finished).where(~F.col("cyclic")).drop("above", "cyclic")
 
 
-def _climb(climbing: DataFrame, all_steps: DataFrame) -> DataFrame:
-    ancestors = all_steps.select(
-        *PLAN,
-        F.col("step_id").alias("above"),
-        F.struct("lineage", "path", "above", "cyclic").alias("upper"),
-    )
+def _double(climbing: DataFrame, all_steps: DataFrame) -> DataFrame:
+    progress = F.struct("lineage", "above", "cyclic")
+    ancestors = all_steps.select(*PLAN, F.col("step_id").alias("above"), progress.alias("upper"))
     upper, lineage = F.col("upper"), F.col("lineage")
-    cyclic = F.coalesce(upper["cyclic"] | F.arrays_overlap(upper["lineage"], lineage), F.lit(False))
+    meets_itself = F.arrays_overlap(upper["lineage"]["step_id"], lineage["step_id"])
+    cyclic = F.coalesce(upper["cyclic"] | meets_itself, F.lit(False))
     return (
         climbing.join(ancestors, [*PLAN, "above"], "left")
         .withColumns(
             {
                 "lineage": F.coalesce(F.concat(upper["lineage"], lineage), lineage),
-                "path": F.concat_ws(PATH_SEPARATOR, upper["path"], "path"),
                 "above": F.when(~cyclic, upper["above"]),
                 "cyclic": cyclic,
             }
@@ -62,25 +80,31 @@ def _climb(climbing: DataFrame, all_steps: DataFrame) -> DataFrame:
     )
 
 
-def plan_tree_rollup(fleet: Fleet) -> DataFrame:
+def plan_tree_rollup(fleet: Fleet, small_plan_steps: int = SMALL_PLAN_STEPS) -> DataFrame:
     """Each step's path from the root, the work beneath it and the cost that is its own."""
-    step = [*PLAN, "step_id"]
-    steps = with_ancestry(fleet.table("plan_steps").select(*step, "parent_id", "operation", "cost"))
-    is_child = F.col("parent_id") == F.col("step_id")
-    subtrees = (
-        steps.withColumn("step_id", F.explode("lineage"))
-        .groupBy(*step)
+    steps = fleet.table("plan_steps").select(*PLAN, "step_id", "parent_id", "operation", "cost")
+    ancestor = F.col("ancestor")
+    described = F.struct(
+        F.col("lineage")[0]["step_id"].alias("root_step_id"),
+        F.array_join("lineage.operation", " > ", null_replacement="?").alias("path"),
+        "cost",
+    )
+    return (
+        with_lineage(steps, small_plan_steps)
+        .withColumn("ancestor", F.explode("lineage.step_id"))
+        .select(
+            *PLAN,
+            ancestor.alias("step_id"),
+            "operation",
+            F.when(F.col("step_id") == ancestor, described).alias("own"),
+            F.when(F.col("parent_id") == ancestor, F.col("cost")).alias("child_cost"),
+        )
+        .groupBy(*PLAN, "step_id")
         .agg(
+            F.max("own")["root_step_id"].alias("root_step_id"),
+            F.max("own")["path"].alias("path"),
             F.count("*").alias("subtree_steps"),
             F.count_if(F.col("operation") == FULL_SCAN).alias("full_scans"),
-            F.coalesce(F.sum(F.when(is_child, F.col("cost"))), F.lit(0)).alias("children_cost"),
+            (F.max("own")["cost"] - F.coalesce(F.sum("child_cost"), F.lit(0))).alias("own_cost"),
         )
     )
-    return steps.join(subtrees, step).select(
-        *step,
-        F.col("lineage")[0].alias("root_step_id"),
-        "path",
-        "subtree_steps",
-        "full_scans",
-        (F.col("cost") - F.col("children_cost")).alias("own_cost"),
-    )

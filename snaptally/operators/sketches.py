@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from snaptally.functions.clock import MICROS_PER_MILLI, day_of
 from snaptally.functions.numbers import ratio
-from snaptally.model import SNAPSHOT
-from snaptally.operators.intervals import timed_snapshots
+from snaptally.operators.intervals import timed_snapshots, with_snapshot
 from snaptally.operators.statements import took_time
 from snaptally.sources.fleet import Fleet
 
@@ -63,9 +62,9 @@ def daily_statement_sketches(fleet: Fleet) -> DataFrame:
     # Sketches skip empty strings, so they are fed hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("sql_id"), DISTINCT_COUNT_PRECISION)
     return (
-        fleet.raw("sql_counters")
-        .join(timed_snapshots(fleet).select(*SNAPSHOT, day_of()), SNAPSHOT)
-        .groupBy("server", "day")
+        with_snapshot(fleet.raw("sql_counters"), timed_snapshots(fleet))
+        .dropna(subset="time")
+        .groupBy("server", day_of())
         .agg(sketch.alias("sketch"))
     )
 

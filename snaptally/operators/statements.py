@@ -109,7 +109,7 @@ def statement_deltas_literal(fleet: Fleet) -> DataFrame:
         .where(within_one_run() & (F.col("elapsed_s") > 0))
         .select(*SNAPSHOT, "time", "elapsed_s", "db_name", "host_name")
     )
-    samples = cursor_samples(fleet).join(intervals, SNAPSHOT)
+    samples = with_snapshot(cursor_samples(fleet), intervals).dropna(subset="elapsed_s")
     deltas = wide_counter_deltas(samples, [*INSTANCE, *CURSOR_SERIES], STATEMENT_COUNTERS)
     return with_command_names(deltas, fleet)
 

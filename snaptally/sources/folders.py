@@ -22,6 +22,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file."""
+        return self._files.exists(self._path_type(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a file."""
         stream = self._files.open(self._path_type(self._path, name))

@@ -47,16 +47,17 @@ def register_server(
     replace: bool = False,
     tables: Sequence[str] = SERVER_TABLES,
 ) -> DataFrame:
-    """Load one server, refresh the views and list what the store then holds.
+    """Load one server of the source's registry, refresh the views and list what is then stored.
 
     With ``replace``, all that was stored for the server goes, even from tables in which it has no
     new row. Other servers are left as they are.
     """
-    source, loaded = source.for_servers([server]), ["servers", *tables]
+    source = source.for_servers([server])
+    source, loaded = source.among(source.table("servers")), ["servers", *tables]
     if replace:
         store.replace(_named(store.spark, [server]), source, loaded)
     else:
-        store.load(source.among(source.table("servers")), loaded)
+        store.load(source, loaded)
     refresh_views(store)
     return holdings(store, tables).withColumn("added", F.col("server") == server)
 
@@ -94,7 +95,8 @@ def retire_servers(store: FleetStore, servers: Servers = None) -> DataFrame:
     before = materialize(stored_rows("rows_before"))
     if servers is None:
         healthy = registry(store.fleet()).where(is_readable())
-        retired = materialize(before.select("server").distinct().join(healthy, "server", "left_anti"))
+        stored = before.select("server").distinct()
+        retired = materialize(stored.join(healthy, "server", "left_anti"))
     else:
         retired = _named(store.spark, servers)
     store.drop(retired)

@@ -65,11 +65,13 @@ class FleetStore:
 
         def load_table(name: str) -> None:
             table, rows, key = self.raw(name), _storable(source, name), RAW_TABLES[name].key
-            if name in POLLED_TABLES and table.exists():
+            if not table.exists():
+                table.append(rows)
+            elif name in POLLED_TABLES:
                 identity = [column for column in key if column != "collected_at"]
                 table.append(not_in(rows, table.read(), identity))
             else:
-                table.upsert(rows, key)
+                table.upsert(not_in(rows, table.read(), rows.columns), key)
 
         for_each(self.spark, load_table, tables)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -56,7 +57,9 @@ class _Manifest:
 class StoredTable:
     """A table in ``location``, created by its first write with folders for ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.location = location
         self._partition_by = list(partition_by)
@@ -124,10 +127,18 @@ class StoredTable:
         ]
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        """The latest manifest. A stream leaves too many to list, but they count without gaps."""
+
+        def is_missing(version: int) -> bool:
+            return not self._manifests.has(f"{version}.json")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=is_missing)
+        if not latest:
             return _Manifest(partition_by=self._partition_by)
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        return _Manifest(**json.loads(self._manifests.read_text(f"{latest}.json")))
 
     def _folder(self, part: str, write: str) -> str:
         return f"{self.location}/{part}/write={write}"
@@ -172,7 +183,7 @@ class StoredTable:
             manifest.replaced_keys[write] = list(key)
         if batch:
             manifest.last_batches[batch.feed] = batch.number
-        self._manifests.publish_text(f"{manifest.version:010d}.json", json.dumps(asdict(manifest)))
+        self._manifests.publish_text(f"{manifest.version}.json", json.dumps(asdict(manifest)))
 
         if len(manifest.replaced_keys) >= REPLACEMENTS_BEFORE_COMPACTION:
             self.compact()

@@ -12,6 +12,8 @@ from snaptally.sources.schemas import RAW_TABLES
 from snaptally.sources.table import Batch
 from snaptally.streaming.job import Arrivals, IncrementalJob
 
+_COUNTS = {"wait_rows": "wait_counters", "stat_rows": "stat_counters", "sql_rows": "sql_counters"}
+
 
 class CountersJob(IncrementalJob):
     """Wait and statistic samples in one table, without the repeats of overlapping polls."""
@@ -37,8 +39,7 @@ class CompletenessJob(IncrementalJob):
 
     name = "snapshot_completeness"
     streamed = ("snapshots", "wait_counters", "stat_counters", "sql_counters")
-    _counts = {"wait_rows": "wait_counters", "stat_rows": "stat_counters", "sql_rows": "sql_counters"}
-    columns = (*SNAPSHOT, "has_snapshot", *_counts, "complete", "first_collected", "last_collected")
+    columns = (*SNAPSHOT, "has_snapshot", *_COUNTS, "complete", "first_collected", "last_collected")
     partition_by = ()
 
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
@@ -56,7 +57,7 @@ class CompletenessJob(IncrementalJob):
         parts = new.select(
             *SNAPSHOT,
             (source == "snapshots").alias("has_snapshot"),
-            *[(source == table).cast("long").alias(name) for name, table in self._counts.items()],
+            *[(source == table).cast("long").alias(name) for name, table in _COUNTS.items()],
             F.col("collected_at").alias("first_collected"),
             F.col("collected_at").alias("last_collected"),
         )
@@ -69,8 +70,8 @@ class CompletenessJob(IncrementalJob):
     def _combined(self, parts: DataFrame) -> DataFrame:
         status = parts.groupBy(*SNAPSHOT).agg(
             F.max("has_snapshot").alias("has_snapshot"),
-            *[F.sum(name).alias(name) for name in self._counts],
+            *[F.sum(name).alias(name) for name in _COUNTS],
             F.min("first_collected").alias("first_collected"),
             F.max("last_collected").alias("last_collected"),
         )
-        return status.withColumn("complete", F.col("has_snapshot") & (F.least(*self._counts) > 0))
+        return status.withColumn("complete", F.col("has_snapshot") & (F.least(*_COUNTS) > 0))

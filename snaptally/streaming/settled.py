@@ -21,7 +21,7 @@ from snaptally.operators.counters import growth_since_previous, previous
 from snaptally.operators.intervals import timed_snapshots
 from snaptally.sources.fleet import Fleet
 
-# How far out of the order of collection the rows of a stream may come.
+# A feed must bring new rows in the order of their collection, give or take this much.
 FEED_DISORDER = timedelta(hours=1)
 
 _STATE = "last_id long, last_row string, ids array<long>, due_ms array<long>, rows array<string>"
@@ -73,6 +73,7 @@ def with_settled_previous(
     )
     pairs = (
         packed.withWatermark("collected", f"{FEED_DISORDER.seconds} seconds")
+        .dropDuplicatesWithinWatermark([*series, "snap_id"])
         .groupBy(*series)
         .applyInPandasWithState(
             release, _RELEASED, _STATE, "append", GroupStateTimeout.EventTimeTimeout
@@ -90,7 +91,8 @@ def settled_statistic_deltas(stat_counters: DataFrame, fleet: Fleet, delay: time
     gives a row marked ``too_late`` with a null delta.
     """
     samples = stat_counters.join(timed_snapshots(fleet).drop("snap_time"), SNAPSHOT)
-    paired = with_settled_previous(samples, [*RUN, *load.STATISTIC_SERIES], ["time", "value"], delay)
+    series = [*RUN, *load.STATISTIC_SERIES]
+    paired = with_settled_previous(samples, series, ["time", "value"], delay)
     not_baselines = paired.where(previous("time").isNotNull() | F.col("too_late"))
     deltas = load.with_rate(growth_since_previous(not_baselines, ["value"]))
     return deltas.select(*load.STATISTIC_DELTA_COLUMNS, "too_late")

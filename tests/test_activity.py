@@ -48,7 +48,8 @@ def one_busy_hour(spark):
 
 
 @pytest.mark.parametrize(
-    "derive, residual, cpu_class", [(event_activity, 0.14, 0.89), (event_activity_literal, 0.6, 1.35)]
+    "derive, residual, cpu_class",
+    [(event_activity, 0.14, 0.89), (event_activity_literal, 0.6, 1.35)],
 )
 def test_sessions_per_event_and_class(one_busy_hour, derive, residual, cpu_class):
     activity = derive(one_busy_hour)
@@ -85,14 +86,16 @@ def test_only_literal_activity_spans_a_restart(spark):
 
 
 def test_a_missed_sample_widens_the_span(spark):
-    fleet = make_fleet(spark, snapshots=snapshots_at(10, 11, 12), wait_counters=waited([0, ..., 720]))
+    waits = waited([0, ..., 720])
+    fleet = make_fleet(spark, snapshots=snapshots_at(10, 11, 12), wait_counters=waits)
 
     assert rows(event_activity(fleet), "elapsed_s", "sessions") == [(3_600, 0.1)]
     assert rows(event_activity_literal(fleet), "elapsed_s", "sessions") == [(3_600, 0.2)]
 
 
 def test_samples_before_the_period_still_serve_as_baselines(spark):
-    fleet = make_fleet(spark, snapshots=snapshots_at(10, 11, 12), wait_counters=waited([0, 360, 1_080]))
+    waits = waited([0, 360, 1_080])
+    fleet = make_fleet(spark, snapshots=snapshots_at(10, 11, 12), wait_counters=waits)
     chart = reports.activity_by_wait_class(event_activity(fleet), Period(at(12), at(13)))
     assert rows(chart, "time", "sessions") == [(at(12), 0.2)]
 

@@ -100,9 +100,11 @@ def scanned_pattern(statement: str) -> str:
         else:
             kept.append(statement[position])
         position += 1
-    words = re.sub(
-        r"[A-Za-z0-9_.]+", lambda word: "?" if word[0][0].isdigit() else word[0].lower(), "".join(kept)
-    )
+
+    def plain(token: re.Match) -> str:
+        return "?" if token[0][0].isdigit() else token[0].lower()
+
+    words = re.sub(r"[A-Za-z0-9_.]+", plain, "".join(kept))
     return re.sub("[ \t\r\n]+", " ", words).strip(" ")
 
 

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from snaptally.operators.components import connected_groups
 from snaptally.operators.plan_trees import plan_tree_rollup
 from tests.builders import frame, make_fleet
@@ -14,7 +16,8 @@ def merged_by_hand(ties: list[tuple]) -> list[tuple]:
     first_member = {}
     for scope, member, link in ties:
         if link is not None:
-            merged = groups[scope, member] | groups[scope, first_member.setdefault((scope, link), member)]
+            partner = first_member.setdefault((scope, link), member)
+            merged = groups[scope, member] | groups[scope, partner]
             groups.update({(scope, name): merged for name in merged})
     return sorted((*node, min(group), len(group)) for node, group in groups.items())
 
@@ -61,7 +64,8 @@ def walked_by_hand(steps: list[dict]) -> list[tuple]:
     return sorted(map(summary, lineages))
 
 
-def test_trees_are_walked_whatever_their_shape(spark):
+@pytest.mark.parametrize("small_plan_steps", [0, 50, 1_000], ids=["joins", "both", "within rows"])
+def test_trees_are_walked_whatever_their_shape(spark, small_plan_steps):
     generator = random.Random(7)
     shapes = {
         "deep chain": [None, *range(130)],
@@ -82,5 +86,5 @@ def test_trees_are_walked_whatever_their_shape(spark):
         for plan, parents in enumerate(shapes.values())
         for step_id, parent_id in enumerate(parents)
     ]
-    rollup = plan_tree_rollup(make_fleet(spark, plan_steps=steps * 2))
+    rollup = plan_tree_rollup(make_fleet(spark, plan_steps=steps * 2), small_plan_steps)
     assert rows(rollup.drop("server")) == walked_by_hand(steps)

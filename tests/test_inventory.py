@@ -17,8 +17,8 @@ def status(spark):
         servers=[{}, {"server": "b"}, {"server": "c", "error_message": "unreachable"}],
         current_instance=[{"server": server} for server in "abc"],
         instances=[
-            {"server": server, "startup_time": at(hour), "version": version, "platform_name": "linux"}
-            for server, hour, version in runs
+            {"server": name, "startup_time": at(hour), "version": version, "platform_name": "linux"}
+            for name, hour, version in runs
         ],
     )
     return inventory.server_status(fleet)

@@ -43,7 +43,7 @@ def database(spark) -> Database:
     for name, held in HELD.items():
         table = raw_frame(spark, name, held)
         table = table.toDF(*map(str.upper, table.columns))
-        text = ", ".join(f"{column} VARCHAR(99)" for column, kind in table.dtypes if kind == "string")
+        text = ", ".join(f"{it} VARCHAR(99)" for it, kind in table.dtypes if kind == "string")
         table.write.option("createTableColumnTypes", text).jdbc(f"{URL};create=true", name.upper())
     return Database(URL, connections=4)
 

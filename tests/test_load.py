@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import pytest
 
+from snaptally.model import INSTANCE
 from snaptally.operators import load
 from snaptally.operators.incidents import incident_diagnosis
 from snaptally.sources.fleet import Fleet
@@ -49,25 +50,25 @@ def test_each_planted_cause_ranks_first_in_its_spike(spark):
         """Nineteen hours at one level, but for the hours that end at the given snapshots."""
         return [spikes.get(f"at{snap_id}", level) for snap_id in range(2, 21)]
 
+    db_time = totals(usual(2, at2=9, at6=9, at7=9, at8=9, at10=9, at14=9, at18=9), HOUR_CS)
     fleet = make_fleet(
         spark,
         snapshots=snapshots_at(*[8.25 + hour for hour in range(20)]),
-        stat_counters=series(
-            "value", totals(usual(2, at2=9, at6=9, at7=9, at10=9, at14=9, at18=9), HOUR_CS)
-        ),
+        stat_counters=[sample for sample in series("value", db_time) if sample["snap_id"] != 7],
         wait_counters=series("time_waited_micro", totals(usual(1), HOUR_US), event="always there")
-        + series("time_waited_micro", totals(usual(0, at6=7, at7=7), HOUR_US), event="lock"),
+        + series("time_waited_micro", totals(usual(0, at6=7, at7=7, at8=7), HOUR_US), event="lock"),
         sql_counters=cursor("popular", usual(10, at10=150), usual(0.5, at10=7.5))
         + cursor("replanned", usual(10), usual(0.5, at14=7.5)),
         plan_usage=[
             {"sql_id": sql_id, "snap_id": snap_id, "plan_hash_value": snap_id}
-            for sql_id, snap_id in [("replanned", 3), ("replanned", 15), ("popular", 3), ("popular", 10)]
+            for sql_id, sightings in {"replanned": (3, 15), "popular": (3, 10)}.items()
+            for snap_id in sightings
         ],
     )
     likeliest = incident_diagnosis(fleet).where("rank = 1")
     assert rows(likeliest, "first_snap_id", "last_snap_id", "cause_kind", "cause", "share") == [
         (2, 2, "restart", "2024-01-10 08:00:00", 0.875),
-        (6, 7, "wait_event", "lock", 1.0),
+        (6, 8, "wait_event", "lock", 1.0),
         (10, 10, "statement", "popular", 1.0),
         (14, 14, "plan_change", "replanned", 1.0),
         (18, 18, "unexplained", None, None),
@@ -76,7 +77,7 @@ def test_each_planted_cause_ranks_first_in_its_spike(spark):
 
 def test_every_spike_has_consecutive_ranks_in_order_of_excess(spark, awkward_folder):
     causes = incident_diagnosis(Fleet.from_folder(spark, awkward_folder)).toArrow().to_pandas()
-    spikes = causes.sort_values("rank").groupby(["server", "dbid", "instance_number", "first_snap_id"])
+    spikes = causes.sort_values("rank").groupby([*INSTANCE, "first_snap_id"])
 
     assert len(spikes) > 10
     assert (causes.mean_sessions > causes.usual_sessions).all()

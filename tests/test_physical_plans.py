@@ -67,7 +67,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_folder, explain
     assert "EqualTo(name,DB time)" in scan
 
 
-@pytest.mark.parametrize("report", [statements.top_statements, statements.top_statements_by_resource])
+@pytest.mark.parametrize(
+    "report", [statements.top_statements, statements.top_statements_by_resource]
+)
 def test_rankings_are_cut_before_a_hot_server_is_shuffled(spark, sample_folder, explain, report):
     assert re.search(r"WindowGroupLimit \[server.*Partial", explain(report(spark, sample_folder)))
 

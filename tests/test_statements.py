@@ -97,7 +97,8 @@ def test_each_cursor_adds_its_own_interval_to_the_hourly_rate(spark):
 def test_ties_in_the_top_hundred_go_to_the_lowest_sql_id(spark):
     names = [f"q{number:03}" for number in range(101)]
     deltas = one_hour_of(spark, [{"sql_id": name, "elapsed_time": 5} for name in reversed(names)])
-    assert rows(top_statements(deltas, WHOLE_DAY), "rank", "sql_id") == list(enumerate(names[:-1], 1))
+    top = top_statements(deltas, WHOLE_DAY)
+    assert rows(top, "rank", "sql_id") == list(enumerate(names[:-1], 1))
 
 
 @pytest.mark.parametrize("unknown_first, winner", [(False, "timed"), (True, "untimed")])

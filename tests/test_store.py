@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from snaptally.operators.intervals import timed_snapshots
 from snaptally.period import Period
 from snaptally.plans import activity, statements, storage
 from snaptally.plans.definitions import sql_definition
@@ -59,8 +60,9 @@ def test_later_loads_keep_history_and_update_descriptions(spark, store, two_serv
 def test_registering_a_server_again(spark, store, two_servers, replace, snap_ids, statistics):
     registration.ingest(store, two_servers, TABLES)
     now = [{"server": server, "snap_id": 9, "snap_time": at(20)} for server in "ab"]
+    source = make_fleet(spark, snapshots=now)
     for _ in range(2):
-        held = registration.register_server(store, make_fleet(spark, snapshots=now), "a", replace, TABLES)
+        held = registration.register_server(store, source, "a", replace, TABLES)
 
     viewed = spark.sql("SELECT server, snap_id FROM raw_snapshots")
     assert rows(viewed) == [*[("a", snap_id) for snap_id in snap_ids], ("b", 1)]
@@ -70,7 +72,7 @@ def test_registering_a_server_again(spark, store, two_servers, replace, snap_ids
 
 def test_a_retired_server_is_gone_from_every_table_and_view(spark, store, two_servers):
     registration.ingest(store, two_servers, TABLES)
-    store.save_dataset("times", two_servers.table("snapshots").withColumnRenamed("snap_time", "time"))
+    store.save_dataset("times", timed_snapshots(two_servers))
     report = registration.retire_servers(store, ["a", "never there"])
 
     assert ("a", "snapshots", 2, 0, True) in rows(report)
@@ -81,10 +83,13 @@ def test_a_retired_server_is_gone_from_every_table_and_view(spark, store, two_se
 
 def test_rejected_samples_are_quarantined_with_a_reason(spark, store):
     samples = series("value", [5, None, 7]) * 2 + series("value", [1], server="stray")
-    validation.validate(store, make_fleet(spark, snapshots=snapshots_at(10, 11), stat_counters=samples))
+    fleet = make_fleet(spark, snapshots=snapshots_at(10, 11), stat_counters=samples)
+    validation.validate(store, fleet)
+    accepted = validation.accepted(store, "stat_counters")
+    rejected = validation.quarantined(store, "stat_counters")
 
-    assert rows(validation.accepted(store, "stat_counters")) == [("a", 1, 1, 1, "DB time", 5, at(23))]
-    assert rows(validation.quarantined(store, "stat_counters"), "snap_id", "verdict", "repeats") == [
+    assert rows(accepted) == [("a", 1, 1, 1, "DB time", 5, at(23))]
+    assert rows(rejected, "snap_id", "verdict", "repeats") == [
         (1, "unregistered", 0),
         (2, "null_value", 1),
         (3, "no_snapshot", 1),
@@ -114,7 +119,11 @@ def test_a_purge_survives_a_stop_and_leaves_later_deltas_unchanged(spark, store,
     assert rows(storage.purge_history(spark, store, at(13))) == [("a", 8, 6, 2)]
     assert rows(storage.purge_history(spark, store, at(13))) == [("a", 6, 6, 2)]
     deltas = statements.statement_history(spark, store, period=Period(at(13), at(24)))
-    assert rows(deltas, "snap_id", "sql_id", "executions") == [(4, "q1", 7), (5, "q1", 5), (5, "rare", 7)]
+    assert rows(deltas, "snap_id", "sql_id", "executions") == [
+        (4, "q1", 7),
+        (5, "q1", 5),
+        (5, "rare", 7),
+    ]
 
 
 def test_reports_on_stored_datasets_equal_those_on_raw_tables(spark, store, awkward_folder):
@@ -135,8 +144,8 @@ def test_reports_on_stored_datasets_equal_those_on_raw_tables(spark, store, awkw
 
 def test_the_rollup_is_replaced_day_by_day(spark, store, tmp_path):
     def roll_up(name: str, totals: list, period: Period | None) -> None:
-        tables = {"snapshots": snapshots_at(9, 10, 34, 58), "sql_counters": series("executions", totals)}
-        source = write_fleet(tmp_path / name, **tables)
+        snapshots, samples = snapshots_at(9, 10, 34, 58), series("executions", totals)
+        source = write_fleet(tmp_path / name, snapshots=snapshots, sql_counters=samples)
         statements.daily_statement_rollup(spark, source, period=period, store=store.location)
 
     roll_up("first", [1, 2, 4, 8], None)

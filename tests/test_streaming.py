@@ -57,9 +57,10 @@ class Inbox:
 
     def drop(self, **tables: list[dict]) -> dict:
         for name, new_rows in tables.items():
-            (self.folder / name).mkdir(parents=True, exist_ok=True)
             self.files += 1
-            pq.write_table(arrow_table(name, new_rows), self.folder / name / f"{self.files}.parquet")
+            path = self.folder / name / f"{self.files}.parquet"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(name, new_rows), path)
         return read_streams(self.spark, str(self.folder), list(tables))
 
 
@@ -99,7 +100,8 @@ def drained(request, spark, tmp_path_factory, polled, awkward_folder):
 
 def deliver(job, number: int, **tables: list[dict]) -> None:
     spark = job.store.spark
-    job.deliver(number, {name: raw_frame(spark, name, tables.get(name, [])) for name in job.streamed})
+    arrivals = {name: raw_frame(spark, name, tables.get(name, [])) for name in job.streamed}
+    job.deliver(number, arrivals)
 
 
 @pytest.mark.parametrize("job_type", BATCH_REPORTS)
@@ -116,7 +118,8 @@ def test_samples_land_once_whichever_batches_their_copies_come_in(drained, polle
 
     expected = samples("wait_counters", "wait", "event", "time_waited_micro")
     expected |= samples("stat_counters", "statistic", "name", "value")
-    assert rows(drained[(job_type,)].result(), *SNAPSHOT, "kind", "name", "value") == sorted(expected)
+    landed = drained[(job_type,)].result()
+    assert rows(landed, *SNAPSHOT, "kind", "name", "value") == sorted(expected)
 
 
 @pytest.mark.parametrize("job_type", [CompletenessJob])
@@ -204,7 +207,10 @@ def test_the_plan_catalog_widens_its_ranges_and_ignores_replays(store):
     deliver(job, 3)
     deliver(job, 1, plan_usage=[{"sql_id": "q3"}])
 
-    assert rows(job.result()) == [("a", "q1", 7, at(9), at(12), 1, 2), ("a", "q2", 7, None, None, 1, 1)]
+    assert rows(job.result()) == [
+        ("a", "q1", 7, at(9), at(12), 1, 2),
+        ("a", "q2", 7, None, None, 1, 1),
+    ]
 
 
 def test_settled_deltas_wait_for_stragglers_and_flag_those_too_late(spark, inbox, tmp_path):
@@ -217,7 +223,8 @@ def test_settled_deltas_wait_for_stragglers_and_flag_those_too_late(spark, inbox
         new = [{**samples[snap_id], "collected_at": at(hour)} for snap_id, hour in arrivals]
         stream = inbox.drop(stat_counters=new)["stat_counters"]
         writer = settled_statistic_deltas(stream, fleet, timedelta(hours=3)).writeStream
-        writer.trigger(availableNow=True).start(sink, checkpointLocation=checkpoint).awaitTermination()
+        query = writer.trigger(availableNow=True).start(sink, checkpointLocation=checkpoint)
+        query.awaitTermination()
         return rows(spark.read.parquet(sink), "snap_id", "delta", "too_late")
 
     assert collect((1, 10), (3, 12)) == []

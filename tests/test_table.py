@@ -38,7 +38,12 @@ def test_changes_apply_in_order_and_leave_all_files_alone(spark, table, entries)
     table.append(entries(("b", 5, "back")))
     table.replace(frame(spark, server=["c"]), entries(("c", 9, "007")))
 
-    assert rows(table.read()) == [("a", 1, "old"), ("a", 2, "new"), ("b", 5, "back"), ("c", 9, "007")]
+    assert rows(table.read()) == [
+        ("a", 1, "old"),
+        ("a", 2, "new"),
+        ("b", 5, "back"),
+        ("c", 9, "007"),
+    ]
     assert rows(at_first) == [("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")]
     assert files.items() <= files_of(table).items()
 
