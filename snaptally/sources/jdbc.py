@@ -82,22 +82,30 @@ class Database:
         )
 
     def _scan(self, spark: SparkSession, relation: str, split_by: str | None) -> DataFrame:
-        rows = self._reader(spark, relation).load()
-        names = [name.lower() for name in rows.columns]
+        """Clock times travel as text, because JDBC would shift them by the zone of the JVM."""
+        reader = self._reader(spark, relation)
+        columns = reader.load().dtypes
+        times = [name for name, kind in columns if kind == "timestamp_ntz"]
+        reader = reader.option("customSchema", ", ".join(f"`{name}` string" for name in times))
+        names = [name.lower() for name, _ in columns]
         if split_by in names:
-            rows = self._scan_in_ranges(spark, relation, _identifier(split_by)) or rows
-        return rows.toDF(*names)
+            rows = self._load_in_ranges(spark, reader, relation, _identifier(split_by))
+        else:
+            rows = reader.load()
+        return rows.withColumns({name: F.to_timestamp_ntz(name) for name in times}).toDF(*names)
 
-    def _scan_in_ranges(self, spark: SparkSession, relation: str, column: str) -> DataFrame | None:
+    def _load_in_ranges(
+        self, spark: SparkSession, reader: DataFrameReader, relation: str, column: str
+    ) -> DataFrame:
         """Ranges are separate transactions, so all of them stop at the greatest value seen now."""
         bounds = f"(SELECT MIN({column}) lowest, MAX({column}) highest FROM {relation}) bounds"
         lowest, highest = self._reader(spark, bounds).load().first()
         if lowest is None:
-            return None
-        reader = self._reader(spark, relation).options(
+            return reader.load()
+        ranges = reader.options(
             partitionColumn=column,
             lowerBound=int(lowest),
             upperBound=int(highest),
             numPartitions=self.connections,
         )
-        return reader.load().where((F.col(column) <= highest) | F.isnull(column))
+        return ranges.load().where((F.col(column) <= highest) | F.isnull(column))

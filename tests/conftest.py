@@ -11,6 +11,10 @@ from snaptally.sources.store import FleetStore
 from tests.awkward_fleet import awkward_tables
 from tests.builders import write_fleet
 
+# Only a JVM in UTC writes clock times to the test database unchanged, and tests run too briefly
+# for the optimising compiler to pay off.
+JVM_OPTIONS = "-Duser.timezone=UTC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +25,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so it is one with summer time.
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.driver.memory": "4g",
-        # Tests run too briefly for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -65,6 +65,18 @@ def test_the_database_reduces_plan_usage_comparing_text_exactly(spark, database)
     ]
 
 
+def test_clock_times_ignore_the_zone_of_the_jvm(spark, database):
+    query = "SELECT TIMESTAMP('2024-01-10 10:00:00') AS seen FROM event_names"
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        found = rows(database.read_query(spark, query, StructType.fromDDL("seen timestamp_ntz")))
+    finally:
+        zones.setDefault(original)
+    assert found == [(at(10),)]
+
+
 def test_a_query_without_a_declared_column_fails_clearly(spark, database):
     declared = StructType.fromDDL("server string, cost long")
     with pytest.raises(SchemaError, match="lacks the declared columns cost"):
