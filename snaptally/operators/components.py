@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaptally.operators.joins import join_summary
 from snaptally.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def connected_groups(rows: DataFrame, scope: Sequence[str], member: str, link: s
 
     # A star around one member stands for a link, in place of all pairs of its members.
     hubs = ties.groupBy(*scope, link).agg(F.min("node").alias("neighbour"))
-    edges = _distinct_edges(ties.join(hubs, [*scope, link]), scope)
+    edges = _distinct_edges(join_summary(ties, hubs, [*scope, link]), scope)
 
     passes: list[DataFrame] = []
     while not edges.isEmpty():
@@ -41,7 +42,7 @@ def connected_groups(rows: DataFrame, scope: Sequence[str], member: str, link: s
     groups = labels.groupBy(*scope, "leader").agg(
         F.min("node").alias("group_name"), F.count("*").alias("group_size")
     )
-    return labels.join(groups, [*scope, "leader"]).select(
+    return join_summary(labels, groups, [*scope, "leader"]).select(
         *scope, F.col("node").alias(member), "group_name", "group_size"
     )
 

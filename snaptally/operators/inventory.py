@@ -13,6 +13,7 @@ from snaptally.functions.text import or_else
 from snaptally.model import INSTANCE, RUN
 from snaptally.operators.components import connected_groups
 from snaptally.operators.intervals import with_time_zone
+from snaptally.operators.joins import join_summary
 from snaptally.operators.ranking import latest
 from snaptally.operators.unions import row_counts_of
 from snaptally.sources.fleet import Fleet
@@ -181,6 +182,6 @@ def shared_host_groups(fleet: Fleet) -> DataFrame:
         .groupBy("group_name")
         .agg(F.count_distinct("host_name").alias("hosts"))
     )
-    return groups.join(hosts, "group_name").select(
+    return join_summary(groups, hosts, ["group_name"]).select(
         "server", "group_name", F.col("group_size").alias("servers"), "hosts"
     )

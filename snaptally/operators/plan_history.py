@@ -9,6 +9,7 @@ from snaptally.functions.clock import MICROS_PER_MILLI
 from snaptally.functions.numbers import in_units, wide_sum
 from snaptally.model import FULL_SCAN, INSTANCE, PLAN, SNAPSHOT, STATEMENT
 from snaptally.operators.components import connected_groups
+from snaptally.operators.joins import join_summary
 from snaptally.operators.plan_listings import STATEMENT_PLAN
 from snaptally.operators.ranking import latest
 from snaptally.operators.statements import took_time, was_executed
@@ -93,7 +94,7 @@ def plan_regressions(deltas: DataFrame, fleet: Fleet) -> DataFrame:
         .where(F.col("plans") >= 2)
     )
     slowdown = F.col("ms_per_exec") / F.col("best_ms")
-    return per_plan.join(best, STATEMENT).select(
+    return join_summary(per_plan, best, STATEMENT).select(
         *STATEMENT_PLAN, "executions", "ms_per_exec", slowdown.alias("slowdown")
     )
 
@@ -112,12 +113,10 @@ def full_scan_objects(deltas: DataFrame, fleet: Fleet) -> DataFrame:
     )
     usage = fleet.raw("plan_usage").select(STATEMENT_PLAN).distinct()
     reads = deltas.where(was_executed()).groupBy(*STATEMENT).agg(F.sum("disk_reads").alias("reads"))
-    plans = scans.join(usage.select(PLAN).distinct(), PLAN).groupBy(*scanned)
+    plans = join_summary(scans, usage.select(PLAN).distinct(), PLAN).groupBy(*scanned)
+    scanners = usage.join(scans, PLAN).select(*scanned, "sql_id").distinct()
     statements = (
-        usage.join(scans, PLAN)
-        .select(*scanned, "sql_id")
-        .distinct()
-        .join(reads, STATEMENT, "left")
+        join_summary(scanners, reads, STATEMENT, "left")
         .groupBy(*scanned)
         .agg(
             F.count("*").alias("statements"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snaptally.functions.text import joined, or_else
 from snaptally.model import FULL_SCAN, PLAN, STATEMENT
+from snaptally.operators.joins import join_summary
 from snaptally.sources.fleet import Fleet
 
 STATEMENT_PLAN = [*STATEMENT, "plan_hash_value"]
@@ -52,7 +53,7 @@ def used_plans(fleet: Fleet) -> DataFrame:
 
 def statement_plans(fleet: Fleet) -> DataFrame:
     """:func:`used_plans` with their listings, null where the server stores no steps."""
-    listed = used_plans(fleet).join(plan_text(fleet), PLAN, "left")
+    listed = join_summary(used_plans(fleet), plan_text(fleet), PLAN, "left")
     return listed.select(*STATEMENT_PLAN, "last_active_time", "plan")
 
 
@@ -100,7 +101,7 @@ def native_plan_report(fleet: Fleet) -> DataFrame:
         "\n\n",
         or_else("body", "No steps are stored for this plan."),
     )
-    reported = used_plans(fleet).join(bodies, PLAN, "left")
+    reported = join_summary(used_plans(fleet), bodies, PLAN, "left")
     return reported.select(*STATEMENT_PLAN, "last_active_time", report.alias("report"))
 
 

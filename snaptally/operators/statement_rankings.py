@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snaptally.functions.clock import MICROS_PER_MILLI, MICROS_PER_MINUTE, day_of
 from snaptally.functions.numbers import band, in_units, quotient, ratio, wide, wide_sum
 from snaptally.model import INSTANCE, SNAPSHOT, STATEMENT
+from snaptally.operators.joins import join_summary
 from snaptally.operators.ranking import top_n, top_n_with_share, with_position
 from snaptally.operators.statement_reports import WORK_MEASURES, work_totals
 from snaptally.operators.statements import took_time, was_executed
@@ -134,7 +135,7 @@ def statement_server_outliers(deltas: DataFrame, min_servers: int = 3) -> DataFr
         .agg(F.min(own).alias("lower"), F.max(own).alias("upper"))
     )
     lower, upper = F.col("lower"), F.col("upper")
-    return placed.join(middles, "sql_id").select(
+    return join_summary(placed, middles, ["sql_id"]).select(
         "sql_id",
         "server",
         "executions",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snaptally.functions.text import statement_pattern
 from snaptally.model import STATEMENT
+from snaptally.operators.joins import join_summary
 from snaptally.sources.fleet import Fleet
 
 
@@ -20,7 +21,7 @@ def _with_last_snap_time(pieces: DataFrame, fleet: Fleet) -> DataFrame:
         .groupBy("server", F.col("snap_id").alias("last_snap_id"))
         .agg(F.max("snap_time").alias("last_snap_time"))
     )
-    return pieces.join(sightings, ["server", "last_snap_id"])
+    return join_summary(pieces, sightings, ["server", "last_snap_id"])
 
 
 def statement_text_pieces(fleet: Fleet) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snaptally.functions.clock import day_of
 from snaptally.model import CURSOR, CURSOR_SAMPLE, SNAPSHOT
 from snaptally.operators import statements
+from snaptally.operators.joins import join_summary
 from snaptally.operators.plan_listings import STATEMENT_PLAN
 from snaptally.operators.statement_rankings import daily_top_statements
 from snaptally.sources.fleet import Fleet
@@ -85,7 +86,7 @@ class TopStatementsJob(_CursorJob):
 
         days = samples.where("reopened").select("server", day_of()).dropna().distinct()
         recent = deltas.read().where(F.col("day") >= first_day)
-        of_those_days = recent.join(days, ["server", "day"], "left_semi")
+        of_those_days = join_summary(recent, days, ["server", "day"], "left_semi")
         self.output.replace(days, daily_top_statements(of_those_days), batch)
 
 

@@ -8,6 +8,7 @@ import pytest
 from snaptally.plans import activity, execution_plans, load, statements
 from snaptally.scratch import materialize, scratch_folder
 from snaptally.sources.fleet import Fleet
+from tests.builders import snapshots_at, write_fleet
 
 
 @pytest.fixture
@@ -74,6 +75,23 @@ def test_rankings_are_cut_before_a_hot_server_is_shuffled(spark, sample_folder,
     assert re.search(r"WindowGroupLimit \[server.*Partial", explain(report(spark, sample_folder)))
 
 
+@pytest.mark.parametrize(
+    "report, table",
+    [(execution_plans.statement_plans, "plan_usage"), (statements.module_workload, "sql_counters")],
+    ids=["one plan for all statements", "all statements in one snapshot"],
+)
+def test_a_hot_join_key_is_split_over_tasks(spark, tmp_path, set_conf, explain, report, table):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    flood = [{"snap_id": 2, "sql_id": f"q{number}", "executions": 1} for number in range(5_000)]
+    tables = {table: flood, "snapshots": snapshots_at(10, 11), "plan_steps": [{"step_id": 0}]}
+    result = report(spark, write_fleet(tmp_path, **tables))
+
+    assert result.collect()
+    assert "skew=true" in explain(result)
+
+
 def test_copies_collapse_before_the_first_shuffle(spark, sample_folder, explain):
     plan = explain(Fleet.from_folder(spark, sample_folder).table("sql_counters"))
     assert re.findall(r"\w+Aggregate|Exchange|FileScan", plan) == [
