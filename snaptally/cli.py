@@ -6,7 +6,9 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from textwrap import indent
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptally.period import Period
@@ -40,6 +42,8 @@ JOBS = {
     )
 }
 
+_TEXT_COLUMNS = ("sql_text", "plan", "report")
+
 
 def utc_time(text: str) -> datetime:
     """Read ``now`` or an ISO time, which is in UTC unless it names an offset."""
@@ -116,7 +120,19 @@ def _run_report(spark: SparkSession, arguments: Namespace) -> None:
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
-        in_display_order(arguments.command, rows).show(arguments.show, truncate=False)
+        _print(in_display_order(arguments.command, rows), arguments.show)
+
+
+def _print(rows: DataFrame, count: int) -> None:
+    """Print the first rows as a table, or as records if they hold texts of several lines."""
+    texts = [name for name in rows.columns if name in _TEXT_COLUMNS]
+    if not texts:
+        rows.show(count, truncate=False)
+        return
+    for row in rows.take(count):
+        print(", ".join(f"{name}={row[name]}" for name in rows.columns if name not in texts))
+        for name in texts:
+            print(indent(row[name] or f"(no {name})", "    "), end="\n\n")
 
 
 def _follow(spark: SparkSession, arguments: Namespace) -> None:
@@ -141,4 +157,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = parser.parse_args(argv)
     if not (arguments.store or arguments.source):
         parser.error("give --source, --store or both")
-    arguments.run(spark or build_session(), arguments)
+    try:
+        arguments.run(spark or build_session(), arguments)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"{parser.prog}: {error}") from error

@@ -22,6 +22,7 @@ from snaptally.model import (
 )
 from snaptally.operators.counters import counter_deltas, previous, with_previous
 from snaptally.operators.intervals import snapshot_intervals, timed_snapshots, with_snapshot
+from snaptally.period import Period
 from snaptally.sources.fleet import Fleet
 
 # Rates of this many sessions or fewer are noise and give no row.
@@ -113,12 +114,15 @@ def difference_time(samples: DataFrame, floor: float = NOISE_FLOOR) -> DataFrame
     )
 
 
-def event_activity(fleet: Fleet, floor: float = NOISE_FLOOR) -> DataFrame:
+def event_activity(
+    fleet: Fleet, days: Period | None = None, floor: float = NOISE_FLOOR
+) -> DataFrame:
     """Average active sessions per valid interval and event. No delta spans a restart.
 
     Besides :data:`ACTIVITY_COLUMNS`, rows keep their local ``snap_time`` and ``startup_time``.
+    With ``days``, rows of other days may be left out.
     """
-    samples = with_snapshot(time_samples(fleet), snapshot_intervals(fleet))
+    samples = with_snapshot(time_samples(fleet), snapshot_intervals(fleet, days))
     return difference_time(samples, floor).select(STORED_ACTIVITY_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from snaptally.functions.text import joined
 from snaptally.model import CPU_LABEL, CPU_STATISTIC, INSTANCE, RUN, SNAPSHOT
 from snaptally.operators import load
 from snaptally.operators.activity import is_work, wait_deltas
-from snaptally.operators.intervals import timed_snapshots, with_time_zone
+from snaptally.operators.intervals import timed_snapshots, with_snapshot, with_time_zone
 from snaptally.operators.plan_history import plan_changes
 from snaptally.operators.ranking import latest, top_n
 from snaptally.operators.statements import cursor_deltas, took_time
@@ -142,7 +142,7 @@ def _usage_per_spike(consumers: DataFrame, measured_snapshots: DataFrame) -> Dat
         return F.max(F.when(is_calm, F.col(measure))).over(Window.partitionBy(*INSTANCE, *_CAUSE))
 
     return (
-        consumers.join(measured_snapshots.hint("shuffle_hash"), SNAPSHOT)
+        with_snapshot(consumers, measured_snapshots)
         .groupBy(*_SPIKE, *_CAUSE)
         .agg(*[F.sum(name).alias(name) for name in measures])
         .withColumns({f"calm_{name}": when_calm(name) for name in measures})

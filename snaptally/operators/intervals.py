@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from snaptally.functions.clock import SECONDS_PER_HOUR, seconds_between, to_utc
 from snaptally.functions.numbers import ratio, wide_sum
-from snaptally.model import INSTANCE, SNAPSHOT
+from snaptally.model import INSTANCE, RUN, SNAPSHOT
 from snaptally.operators.counters import previous, with_previous
 from snaptally.operators.unions import stacked
+from snaptally.period import Period
 from snaptally.sources.fleet import Fleet
 from snaptally.sources.schemas import POLLED_TABLES
 
@@ -51,21 +52,27 @@ def with_intervals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_intervals(fleet: Fleet) -> DataFrame:
-    """Every snapshot with its UTC time and the interval it closes."""
-    return with_intervals(timed_snapshots(fleet))
+def snapshot_intervals(fleet: Fleet, days: Period | None = None) -> DataFrame:
+    """Every snapshot with its UTC time and the interval it closes.
 
+    With ``days``, only those that the deltas of these days can depend on: the runs that reach into
+    them, each from its start, since a baseline can be of any age.
+    """
+    intervals = with_intervals(timed_snapshots(fleet))
+    if days is None:
+        return intervals
+    snap_id = F.col("snap_id")
+    last_needed = F.max(F.when(days.touches("time"), snap_id)).over(Window.partitionBy(*RUN))
+    return intervals.withColumn("needed", snap_id <= last_needed).where("needed").drop("needed")
 
-def with_snapshot(samples: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Give samples the run and times of their snapshot.
 
-    A sample without a snapshot gets nulls. It then belongs to no run, so it is neither a delta
-    nor the baseline of one.
+def with_snapshot(samples: DataFrame, snapshots: DataFrame, how: str = "inner") -> DataFrame:
+    """Give samples the run and times of their snapshot.
 
     Snapshots grow with the fleet, so they are not broadcast. They are unique and far fewer than
     samples, so each task can hash its share of them, which spares sorting the samples.
     """
-    return samples.join(snapshots.hint("shuffle_hash"), SNAPSHOT, "left")
+    return samples.join(snapshots.hint("shuffle_hash"), SNAPSHOT, how)
 
 
 def collection_lag(
@@ -83,7 +90,7 @@ def collection_lag(
         return F.sum(F.when(condition, rows).otherwise(0))
 
     return (
-        with_snapshot(polls, timed_snapshots(fleet))
+        with_snapshot(polls, timed_snapshots(fleet), "left")
         .groupBy("server", "dataset")
         .agg(
             F.sum(rows).alias("samples"),

@@ -63,7 +63,6 @@ def daily_statement_sketches(fleet: Fleet) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64("sql_id"), DISTINCT_COUNT_PRECISION)
     return (
         with_snapshot(fleet.raw("sql_counters"), timed_snapshots(fleet))
-        .dropna(subset="time")
         .groupBy("server", day_of())
         .agg(sketch.alias("sketch"))
     )

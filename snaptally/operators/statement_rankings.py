@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snaptally.functions.clock import MICROS_PER_MILLI, MICROS_PER_MINUTE, day_of
 from snaptally.functions.numbers import band, in_units, quotient, ratio, wide, wide_sum
 from snaptally.model import INSTANCE, SNAPSHOT, STATEMENT
+from snaptally.operators.intervals import with_snapshot
 from snaptally.operators.joins import join_summary
 from snaptally.operators.ranking import top_n, top_n_with_share, with_position
 from snaptally.operators.statement_reports import WORK_MEASURES, work_totals
@@ -81,7 +82,7 @@ def peak_interval_statements(deltas: DataFrame, loads: DataFrame, n: int = 5) ->
     """The ``n`` costliest statements in each instance's busiest interval of every day."""
     daily_loads = loads.select(*SNAPSHOT, day_of(), "sessions")
     peaks = top_n(daily_loads, [*INSTANCE, "day"], [F.desc("sessions"), "snap_id"], 1).drop("rank")
-    return _costliest(deltas.join(peaks, SNAPSHOT), peaks.columns, n).select(
+    return _costliest(with_snapshot(deltas, peaks), peaks.columns, n).select(
         *INSTANCE, "day", "rank", "snap_id", "sessions", "sql_id", "executions", "elapsed_us"
     )
 

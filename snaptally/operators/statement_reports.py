@@ -65,7 +65,7 @@ def execution_rate(deltas: DataFrame, period: Period) -> DataFrame:
     Only the recent part of the period is charted: its last day and the day before.
     """
     return (
-        deltas.where(was_executed() & period.recent())
+        deltas.where(was_executed() & period.recent().contains())
         .groupBy("server", "time", "command_name")
         .agg(F.sum("executions").alias("executions"), F.max("elapsed_s").alias("elapsed_s"))
         .where(F.col("executions") > F.col("elapsed_s"))

@@ -24,6 +24,7 @@ from snaptally.operators.intervals import (
     with_snapshot,
     within_one_run,
 )
+from snaptally.period import Period
 from snaptally.sources.fleet import Fleet
 
 STATEMENT_DELTA_COLUMNS = [
@@ -60,10 +61,10 @@ def cursor_samples(fleet: Fleet) -> DataFrame:
     return fleet.table("sql_counters").where(was_executed()).drop("collected_at")
 
 
-def intervals_of_known_runs(fleet: Fleet) -> DataFrame:
+def intervals_of_known_runs(fleet: Fleet, days: Period | None = None) -> DataFrame:
     """The intervals whose run is recorded, with its database and host names."""
-    intervals = snapshot_intervals(fleet).select(*RUN, "snap_id", "time", "elapsed_s", "valid")
-    return intervals.join(_named_runs(fleet), RUN)
+    kept = [*RUN, "snap_id", "time", "elapsed_s", "valid"]
+    return snapshot_intervals(fleet, days).select(kept).join(_named_runs(fleet), RUN)
 
 
 def difference_cursors(
@@ -77,9 +78,10 @@ def difference_cursors(
     return wide_counter_deltas(samples, series, counters, RELOAD_SIGNALS).where("valid")
 
 
-def cursor_deltas(fleet: Fleet) -> DataFrame:
+def cursor_deltas(fleet: Fleet, days: Period | None = None) -> DataFrame:
     """:func:`statement_deltas` without the lookup of command names, which few reports need."""
-    return difference_cursors(with_snapshot(cursor_samples(fleet), intervals_of_known_runs(fleet)))
+    intervals = intervals_of_known_runs(fleet, days)
+    return difference_cursors(with_snapshot(cursor_samples(fleet), intervals))
 
 
 def with_command_names(deltas: DataFrame, fleet: Fleet) -> DataFrame:
@@ -88,13 +90,13 @@ def with_command_names(deltas: DataFrame, fleet: Fleet) -> DataFrame:
     return named.fillna({"command_name": UNKNOWN}).select(STATEMENT_DELTA_COLUMNS)
 
 
-def statement_deltas(fleet: Fleet) -> DataFrame:
+def statement_deltas(fleet: Fleet, days: Period | None = None) -> DataFrame:
     """The growth of all 16 counters per cursor and valid interval.
 
     A cursor is differenced against its last sample in the same run, however old. One that is new
-    or was reloaded gives its whole totals.
+    or was reloaded gives its whole totals. With ``days``, rows of other days may be left out.
     """
-    return with_command_names(cursor_deltas(fleet), fleet)
+    return with_command_names(cursor_deltas(fleet, days), fleet)
 
 
 def statement_deltas_literal(fleet: Fleet) -> DataFrame:
@@ -109,7 +111,7 @@ def statement_deltas_literal(fleet: Fleet) -> DataFrame:
         .where(within_one_run() & (F.col("elapsed_s") > 0))
         .select(*SNAPSHOT, "time", "elapsed_s", "db_name", "host_name")
     )
-    samples = with_snapshot(cursor_samples(fleet), intervals).dropna(subset="elapsed_s")
+    samples = with_snapshot(cursor_samples(fleet), intervals)
     deltas = wide_counter_deltas(samples, [*INSTANCE, *CURSOR_SERIES], STATEMENT_COUNTERS)
     return with_command_names(deltas, fleet)
 

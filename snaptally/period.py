@@ -34,13 +34,13 @@ class Period:
         return F.col(column).between(moment(self.start), moment(self.end))
 
     def touches(self, column: str = "day") -> Column:
-        """Whether a date column names a day that the period reaches into."""
-        return F.col(column).between(self.start.date(), self.end.date())
+        """Whether a date or time column falls on a day that the period reaches into."""
+        return F.col(column).cast("date").between(self.start.date(), self.end.date())
 
-    def recent(self, column: str = "time") -> Column:
-        """Whether a time lies in the period and after the start of its last day but one."""
-        day_before = datetime.combine(self.end.date() - timedelta(days=1), time.min)
-        return self.contains(column) & (F.col(column) > moment(day_before))
+    def recent(self) -> Period:
+        """The part of the period strictly after the midnight that starts its last day but one."""
+        midnight = datetime.combine(self.end.date() - timedelta(days=1), time.min)
+        return Period(max(self.start, midnight + timedelta.resolution), self.end)
 
     def preceding(self) -> Period:
         """The period of the same length that ends where this one starts."""

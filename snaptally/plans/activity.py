@@ -16,13 +16,19 @@ from snaptally.sources.fleet import Servers
 
 
 def event_activity(
-    spark: SparkSession, source: Source, servers: Servers = None, store: str | None = None
+    spark: SparkSession,
+    source: Source,
+    servers: Servers = None,
+    period: Period | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Derive the active sessions per interval and event, and store them by day and server."""
+    """Derive the active sessions per interval and event, and store them by day and server.
+
+    With a period, only the days that it touches are derived and replaced.
+    """
     inputs = Inputs(spark, source, servers)
-    target = inputs.target(store)
-    target.save_dataset(ACTIVITY_DATASET, activity.event_activity(inputs.fleet), servers)
-    return target.read_dataset(ACTIVITY_DATASET, servers).select(activity.ACTIVITY_COLUMNS)
+    rows = activity.event_activity(inputs.fleet, period)
+    return inputs.save(ACTIVITY_DATASET, rows, store, period).select(activity.ACTIVITY_COLUMNS)
 
 
 def event_activity_literal(

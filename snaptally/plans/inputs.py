@@ -53,15 +53,21 @@ class Inputs:
         """The active sessions of every instance per interval."""
         return loads(statistic_deltas(self.fleet))
 
-    def target(self, location: str | None) -> FleetStore:
-        """Where results go: the store in ``location``, else the source store, else a new one."""
-        if location is None and isinstance(self._source, FleetStore):
-            return self._source
-        return FleetStore(self._spark, location)
+    def save(
+        self, name: str, rows: DataFrame, store: str | None, period: Period | None = None
+    ) -> DataFrame:
+        """Store a dataset for the chosen servers and the period's days, and read these back.
+
+        It goes to the store in the given location, else to the source store, else to a new one.
+        """
+        in_source = store is None and isinstance(self._source, FleetStore)
+        target = self._source if in_source else FleetStore(self._spark, store)
+        target.save_dataset(name, rows, self._servers, period)
+        return target.read_dataset(name, self._servers, period)
 
     def _dataset(
-        self, name: str, derive: Callable[[Fleet], DataFrame], period: Period | None
+        self, name: str, derive: Callable[[Fleet, Period | None], DataFrame], period: Period | None
     ) -> DataFrame:
         if isinstance(self._source, FleetStore) and self._source.dataset(name).exists():
             return self._source.read_dataset(name, self._servers, period)
-        return derive(self.fleet)
+        return derive(self.fleet, period)

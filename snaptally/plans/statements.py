@@ -22,13 +22,19 @@ def _of_statement(deltas: DataFrame, sql_id: str | None) -> DataFrame:
 
 
 def statement_deltas(
-    spark: SparkSession, source: Source, servers: Servers = None, store: str | None = None
+    spark: SparkSession,
+    source: Source,
+    servers: Servers = None,
+    period: Period | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Derive the work of every cursor per interval, and store it by day and server."""
+    """Derive the work of every cursor per interval, and store it by day and server.
+
+    With a period, only the days that it touches are derived and replaced.
+    """
     inputs = Inputs(spark, source, servers)
-    target = inputs.target(store)
-    target.save_dataset(STATEMENT_DATASET, statements.statement_deltas(inputs.fleet), servers)
-    return target.read_dataset(STATEMENT_DATASET, servers).drop("day")
+    deltas = statements.statement_deltas(inputs.fleet, period)
+    return inputs.save(STATEMENT_DATASET, deltas, store, period).drop("day")
 
 
 def statement_deltas_literal(
@@ -42,7 +48,8 @@ def execution_rate(
     spark: SparkSession, source: Source, servers: Servers = None, period: Period = LAST_30_DAYS
 ) -> DataFrame:
     """Executions per second by kind of command, over the last two dates of the period."""
-    return reports.execution_rate(Inputs(spark, source, servers).statement_deltas(period), period)
+    deltas = Inputs(spark, source, servers).statement_deltas(period.recent())
+    return reports.execution_rate(deltas, period)
 
 
 def peak_execution_rate(
@@ -160,10 +167,8 @@ def daily_statement_rollup(
 ) -> DataFrame:
     """Store each statement's daily totals. With a period, only the days it touches are replaced."""
     inputs = Inputs(spark, source, servers)
-    target = inputs.target(store)
     rollup = reports.daily_statement_rollup(inputs.cursor_deltas(period))
-    target.save_dataset(ROLLUP_DATASET, rollup, servers, period)
-    return target.read_dataset(ROLLUP_DATASET, servers, period)
+    return inputs.save(ROLLUP_DATASET, rollup, store, period)
 
 
 def module_workload(spark: SparkSession, source: Source, servers: Servers = None) -> DataFrame:
@@ -199,13 +204,16 @@ def approx_latency_percentiles(
 
 
 def approx_distinct_statements(
-    spark: SparkSession, source: Source, servers: Servers = None, store: str | None = None
+    spark: SparkSession,
+    source: Source,
+    servers: Servers = None,
+    period: Period | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Store a sketch of statements per server and day, and estimate distinct counts from them."""
     inputs = Inputs(spark, source, servers)
-    target = inputs.target(store)
-    target.save_dataset(SKETCH_DATASET, sketches.daily_statement_sketches(inputs.fleet), servers)
-    return sketches.distinct_statements(target.read_dataset(SKETCH_DATASET, servers))
+    daily = sketches.daily_statement_sketches(inputs.fleet)
+    return sketches.distinct_statements(inputs.save(SKETCH_DATASET, daily, store, period))
 
 
 def statement_text_pieces(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snaptally.concurrency import for_each
 from snaptally.model import RUN, SNAPSHOT
+from snaptally.operators.intervals import with_snapshot
 from snaptally.operators.unions import stacked
 from snaptally.sources.fleet import Fleet
 from snaptally.sources.store import FleetStore
@@ -43,8 +44,8 @@ def with_verdict(fleet: Fleet, name: str) -> DataFrame:
         samples.groupBy(samples.columns)
         .agg((F.count("*") - 1).alias("repeats"))
         .join(present("servers", ["server"], "registered"), "server", "left")
-        .join(snapshots, SNAPSHOT, "left")
     )
+    rows = with_snapshot(rows, snapshots, "left")
     verdict = (
         F.when(F.isnull("registered"), "unregistered")
         .when(F.isnull("has_snapshot"), "no_snapshot")

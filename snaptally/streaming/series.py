@@ -56,6 +56,7 @@ class SeriesJob(IncrementalJob):
         """Replace the results of the ``reopened`` samples; the others are their baselines.
 
         The samples have been given their snapshots, and no reopened one is before ``first_day``.
+        One that still waits for its snapshot has nulls there, and so belongs to no run.
         """
 
     def reopened_keys(self, samples: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ class SeriesJob(IncrementalJob):
         snapshots = self.snapshots(fleet)
         first_day = _first_affected_day(new, revised, snapshots) if history.exists() else BEGINNING
         ends = self._series_ends(history, new, revised, first_day)
-        with cached(self._with_successor(with_snapshot(ends, snapshots))) as samples:
+        with cached(self._with_successor(with_snapshot(ends, snapshots, "left"))) as samples:
             refiled = samples.where("refiled").select(*new.columns, "next_snap_id", "day")
             history.upsert(refiled, [*SNAPSHOT, *self.sample_key], batch)
             self.revise(samples.drop("next_snap_id", "day", "refiled"), first_day, batch)

@@ -31,6 +31,20 @@ def test_printed_reports_come_in_reading_order(spark, source, capsys):
     assert [line.split("|")[4].strip() for line in lines] == ["0.5", "1.0"]
 
 
+def test_plans_are_printed_line_by_line(spark, tmp_path, capsys):
+    steps = [{"step_id": n, "depth": n, "operation": it} for n, it in enumerate(["SORT", "SCAN"])]
+    source = write_fleet(tmp_path, plan_steps=steps)
+    main(["plan_text", "--source", source], spark)
+    assert "steps=2\n    SORT\n      SCAN\n" in capsys.readouterr().out
+
+
+def test_mistakes_end_in_a_message(spark, source, store):
+    with pytest.raises(SystemExit, match="no server named 'typo'"):
+        main(["register_server", "--source", source, "--server", "typo", "--replace"], spark)
+    with pytest.raises(SystemExit, match="there is no table"):
+        main(["uptime", "--store", store.location], spark)
+
+
 def test_following_an_inbox_and_compacting_the_store(spark, source, store, tmp_path, capsys):
     folder = tmp_path / "inbox" / "stat_counters"
     folder.mkdir(parents=True)

@@ -45,6 +45,21 @@ def test_deltas_over_a_restart_and_a_reload(spark, derive, executions, until_thr
     assert rows(top, "executions", "exec_per_hour") == [until_three]
 
 
+def test_a_period_needs_its_runs_from_their_start_but_nothing_else(spark):
+    snapshots = snapshots_at(10, 11, 35, 59, 83, 107)
+    for snapshot in snapshots[2:]:
+        snapshot["startup_time"] = at(30)
+    fleet = make_fleet(
+        spark,
+        snapshots=snapshots,
+        instances=[{}, {"startup_time": at(30)}],
+        sql_counters=series("executions", [1, 2, 5, ..., 9, 20]),
+    )
+    assert rows(statement_deltas(fleet, Period(at(80), at(90))), "time", "executions") == [
+        (at(83), 4)
+    ]
+
+
 def test_deltas_recover_the_work_that_was_added_up(spark):
     generator = random.Random(3)
     work = {name: [generator.randrange(1, 2**55) for _ in range(12)] for name in STATEMENT_COUNTERS}
@@ -83,7 +98,8 @@ def test_execution_rates_must_exceed_one_per_second(spark):
 
 def test_recent_times_begin_after_midnight_of_the_day_before(spark):
     times = frame(spark, time=[at(-24), at(-23), at(15), at(16)])
-    assert rows(times.where(Period.ending(at(15), days=30).recent())) == [(at(-23),), (at(15),)]
+    recent = Period.ending(at(15), days=30).recent()
+    assert rows(times.where(recent.contains())) == [(at(-23),), (at(15),)]
 
 
 def test_each_cursor_adds_its_own_interval_to_the_hourly_rate(spark):

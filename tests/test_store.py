@@ -8,10 +8,11 @@ import pytest
 from snaptally.operators.intervals import timed_snapshots
 from snaptally.period import Period
 from snaptally.plans import activity, statements, storage
+from snaptally.plans.defaults import LAST_DAY
 from snaptally.plans.definitions import sql_definition
 from snaptally.sources import registration, validation
 from snaptally.sources.schemas import SchemaError
-from tests.builders import at, make_fleet, series, snapshots_at, write_fleet
+from tests.builders import WHOLE_DAY, at, make_fleet, series, snapshots_at, write_fleet
 from tests.compare import assert_same, rows, run_sql
 from tests.stops import stopped_before_commit_to
 
@@ -70,6 +71,16 @@ def test_registering_a_server_again(spark, store, two_servers, replace, snap_ids
     assert set(rows(held, "server", "added")) == {("a", True), ("b", False)}
 
 
+def test_reports_show_a_replaced_server_as_it_is_now(spark, store, tmp_path):
+    def source(name: str, totals: list[int]) -> str:
+        samples = series("executions", totals)
+        return write_fleet(tmp_path / name, snapshots=snapshots_at(10, 11), sql_counters=samples)
+
+    statements.statement_deltas(spark, source("before", [1, 2]), store=store.location)
+    storage.register_server(spark, source("now", [1, 8]), "a", replace=True, store=store.location)
+    assert rows(statements.top_statements(spark, store, period=WHOLE_DAY), "executions") == [(7,)]
+
+
 def test_a_retired_server_is_gone_from_every_table_and_view(spark, store, two_servers):
     registration.ingest(store, two_servers, TABLES)
     store.save_dataset("times", timed_snapshots(two_servers))
@@ -130,6 +141,7 @@ def test_reports_on_stored_datasets_equal_those_on_raw_tables(spark, store, awkw
     activity.event_activity(spark, awkward_folder, store=store.location)
     statements.statement_deltas(spark, awkward_folder, store=store.location)
     statements.statement_deltas(spark, awkward_folder, ["db", ""], store=store.location)
+    activity.event_activity(spark, awkward_folder, period=LAST_DAY, store=store.location)
 
     for report in (
         activity.activity_by_wait_class,
