@@ -148,7 +148,8 @@ def _compact(spark: SparkSession, arguments: Namespace) -> None:
     """Rewrite a store's tables without their deleted rows, and print the folders now unused."""
     for table in FleetStore(spark, arguments.store).tables():
         table.compact()
-        print(*table.unused_folders(), sep="\n")
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

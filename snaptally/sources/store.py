@@ -28,7 +28,7 @@ class FleetStore:
         self.spark = spark
         self.location = (location or scratch_folder(spark, "store")).rstrip("/")
 
-    def table(self, area: str, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
+    def table(self, area: str, name: str, partition_by: str | None = None) -> StoredTable:
         """A table in one of the :data:`AREAS`."""
         return StoredTable(self.spark, f"{self.location}/{area}/{name}", partition_by)
 
@@ -43,9 +43,9 @@ class FleetStore:
 
     def raw(self, name: str) -> StoredTable:
         """A raw table. Samples are kept by the day on which they arrived."""
-        return self.table("raw", name, ["day"] if name in POLLED_TABLES else [])
+        return self.table("raw", name, "day" if name in POLLED_TABLES else None)
 
-    def dataset(self, name: str, partition_by: Sequence[str] = ("day",)) -> StoredTable:
+    def dataset(self, name: str, partition_by: str | None = "day") -> StoredTable:
         """A derived table."""
         return self.table("datasets", name, partition_by)
 

@@ -3,9 +3,9 @@
 Overwriting Parquet in place deletes before it writes, so a stop in between loses rows. Here every
 change goes to new folders and takes effect when a small manifest names them::
 
-    rows/write=<id>/        the rows of one change
-    replaced/write=<id>/    the keys whose earlier rows that change supersedes
-    manifests/<n>.json      the changes that count, and the batches they came from
+    rows/write=<id>/[<partition>/]    the rows of one change
+    replaced/write=<id>/              the keys whose earlier rows that change supersedes
+    manifests/<n>.json                the folders that count, and the batches applied so far
 
 A table has one writer at a time and any number of readers.
 """
@@ -15,11 +15,14 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaptally.model import SNAPSHOT
@@ -30,8 +33,8 @@ from snaptally.sources.schemas import check_schema
 # A folder per server would do the same with far too many small files.
 SORT_ORDER = [*SNAPSHOT, "sql_id", "plan_hash_value"]
 
-# Reading slows down as replaced keys pile up, so a table is rewritten after this many sets of them.
-REPLACEMENTS_BEFORE_COMPACTION = 100
+# Reading slows down as small folders and replaced keys pile up.
+CHANGES_BETWEEN_COMPACTIONS = 100
 
 
 class Batch(NamedTuple):
@@ -43,31 +46,33 @@ class Batch(NamedTuple):
 
 @dataclass
 class _Manifest:
+    partition_by: str | None
     version: int = 0
     schema: dict = field(default_factory=dict)
-    partition_by: list[str] = field(default_factory=list)
-    writes: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     replaced_keys: dict[str, list[str]] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.feed, -1) >= batch.number
 
+    def columns(self, names: Sequence[str] = ()) -> StructType:
+        schema = StructType.fromJson(self.schema)
+        return StructType([schema[name] for name in names or schema.names])
+
 
 class StoredTable:
-    """A table in ``location``, created by its first write with folders for ``partition_by``."""
+    """A table in ``location``, created by its first write with a folder per ``partition_by``."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.location = location
-        self._partition_by = list(partition_by)
+        self._partition_by = partition_by
         self._manifests = Folder(spark, f"{location}/manifests")
 
     def exists(self) -> bool:
         """Whether anything has been written, even no rows."""
-        return self._manifest().version > 0
+        return self._manifests.has("1.json")
 
     def has(self, batch: Batch) -> bool:
         """Whether a batch has been applied."""
@@ -75,42 +80,41 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned DataFrame."""
-        manifest = self._manifest()
-        if not manifest.version:
+        if not self.exists():
             raise FileNotFoundError(f"there is no table in {self.location}")
-        schema = StructType.fromJson(manifest.schema)
-        rows = self._scan("rows", manifest.writes, schema)
-        for key in sorted({tuple(key) for key in manifest.replaced_keys.values()}):
-            writes = [write for write, its in manifest.replaced_keys.items() if tuple(its) == key]
-            replaced = self._scan("replaced", writes, StructType([schema[name] for name in key]))
-            same_key = [rows[name] == replaced[name] for name in key]
-            rows = rows.join(replaced, [*same_key, rows["write"] < replaced["write"]], "left_anti")
-        return rows.select(schema.names)
+        return self._live_rows(self._manifest())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        self._change(rows, batch=batch)
+        self._change(self._manifest(), rows, batch=batch)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._change(rows, from_scratch=True)
+        self._change(replace(self._manifest(), schema={}, folders=[], replaced_keys={}), rows)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
         """Delete the rows that equal a row of ``keys`` in its columns, and add ``rows``."""
-        self._change(rows, keys.columns, keys, batch)
+        self._change(self._manifest(), rows, keys.columns, keys, batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         """Add rows in place of the stored ones with the same key, which is never null."""
-        self._change(rows, key, batch=batch)
+        self._change(self._manifest(), rows, key, batch=batch)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows that equal a row of ``keys`` in its columns."""
         if self.exists():
-            self._change(None, keys.columns, keys)
+            self._change(self._manifest(), None, keys.columns, keys)
 
     def compact(self) -> None:
-        """Rewrite the current rows, after which all earlier folders are unused."""
-        self.overwrite(self.read())
+        """Rewrite the partitions that are in pieces or hold deleted rows, and no others."""
+        manifest = self._manifest()
+        partitions = {folder: folder.partition("/")[2] for folder in manifest.folders}
+        untidy = {partition for partition, n in Counter(partitions.values()).items() if n > 1}
+        untidy.update(self._partitions_with_deleted_rows(manifest))
+        rewritten = [folder for folder in partitions if partitions[folder] in untidy]
+        kept = [folder for folder in partitions if partitions[folder] not in untidy]
+        rows = self._live_rows(replace(manifest, folders=rewritten)) if rewritten else None
+        self._change(replace(manifest, folders=kept, replaced_keys={}), rows)
 
     def unused_folders(self) -> list[str]:
         """What compactions and stopped writes have left behind.
@@ -118,13 +122,11 @@ class StoredTable:
         The owner of the store may remove these once no job is reading or writing the table.
         """
         manifest = self._manifest()
-        used = {f"write={write}" for write in (*manifest.writes, *manifest.replaced_keys)}
-        return [
-            f"{self.location}/{part}/{name}"
-            for part in ("rows", "replaced")
-            for name in Folder(self.spark, f"{self.location}/{part}").names()
-            if name not in used
-        ]
+        rows = {leaf for write in self._list("rows") for leaf in self._leaves(write, manifest)}
+        keys = set(self._list("replaced"))
+        unused = [f"rows/{folder}" for folder in rows.difference(manifest.folders)]
+        unused += [f"replaced/{folder}" for folder in keys.difference(manifest.replaced_keys)]
+        return sorted(f"{self.location}/{folder}" for folder in unused)
 
     def _manifest(self) -> _Manifest:
         """The latest manifest. A stream leaves too many to list, but they count without gaps."""
@@ -137,53 +139,78 @@ class StoredTable:
             beyond *= 2
         latest = bisect_left(range(1, beyond), True, key=is_missing)
         if not latest:
-            return _Manifest(partition_by=self._partition_by)
+            return _Manifest(self._partition_by)
         return _Manifest(**json.loads(self._manifests.read_text(f"{latest}.json")))
 
-    def _folder(self, part: str, write: str) -> str:
-        return f"{self.location}/{part}/write={write}"
+    def _list(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.location}/{folder}").names()
+        return [name for name in names if "=" in name]
 
-    def _scan(self, part: str, writes: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
-        folders = [self._folder(part, write) for write in writes]
-        return reader.option("basePath", f"{self.location}/{part}").parquet(*folders)
+    def _leaves(self, write: str, manifest: _Manifest) -> list[str]:
+        if not manifest.partition_by:
+            return [write]
+        return [f"{write}/{partition}" for partition in self._list(f"rows/{write}")]
 
-    def _write_rows(self, rows: DataFrame, write: str, partition_by: list[str]) -> None:
-        order = [*partition_by, *[name for name in SORT_ORDER if name in rows.columns]]
+    def _scan(self, part: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        base = f"{self.location}/{part}"
+        reader = self.spark.read.schema(schema.add("write", "string")).option("basePath", base)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders])
+
+    def _replacements(
+        self, rows: DataFrame, manifest: _Manifest
+    ) -> Iterator[tuple[DataFrame, list[Column]]]:
+        """Each kind of replaced keys, with the conditions under which one supersedes a row."""
+        for key in sorted({tuple(key) for key in manifest.replaced_keys.values()}):
+            writes = [write for write, its in manifest.replaced_keys.items() if tuple(its) == key]
+            keys = self._scan("replaced", writes, manifest.columns(key))
+            yield keys, [rows["write"] < keys["write"], *[rows[name] == keys[name] for name in key]]
+
+    def _live_rows(self, manifest: _Manifest) -> DataFrame:
+        live = stored = self._scan("rows", manifest.folders, manifest.columns())
+        for keys, supersedes in self._replacements(stored, manifest):
+            live = live.join(keys, supersedes, "left_anti")
+        return live.select(manifest.columns().names)
+
+    def _partitions_with_deleted_rows(self, manifest: _Manifest) -> Iterator[str]:
+        partition = F.regexp_extract("_metadata.file_path", r"/write=[^/]+/(?:([^/]+)/)?[^/]+$", 1)
+        stored = self._scan("rows", manifest.folders, manifest.columns())
+        stored = stored.withColumn("partition", partition)
+        for keys, supersedes in self._replacements(stored, manifest):
+            partitions = stored.join(keys, supersedes, "left_semi").select("partition").distinct()
+            yield from (unquote(name) for (name,) in partitions.collect())
+
+    def _write_rows(self, rows: DataFrame, write: str, partition_by: str | None) -> None:
+        partitions = [partition_by] if partition_by else []
+        order = [*partitions, *[name for name in SORT_ORDER if name in rows.columns]]
         sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        sorted_rows.write.partitionBy(partition_by).parquet(self._folder("rows", write))
+        sorted_rows.write.partitionBy(partitions).parquet(f"{self.location}/rows/{write}")
 
     def _change(
         self,
+        manifest: _Manifest,
         rows: DataFrame | None,
         key: Sequence[str] = (),
         keys: DataFrame | None = None,
         batch: Batch | None = None,
-        from_scratch: bool = False,
     ) -> None:
         """Write rows and replaced keys, which default to those of the rows, then publish both."""
-        manifest = self._manifest()
         if manifest.has(batch):
             return
         manifest.version += 1
-        write = f"{manifest.version:010d}-{uuid.uuid4().hex[:8]}"
-        if from_scratch or not manifest.writes:
-            manifest.schema = rows.schema.jsonValue()
-            manifest.writes, manifest.replaced_keys, key = [], {}, ()
-        schema = StructType.fromJson(manifest.schema)
-
+        write, added = f"write={manifest.version:010d}-{uuid.uuid4().hex[:8]}", []
         if rows is not None:
-            check_schema(rows.schema, schema, f"a change to {self.location}")
+            manifest.schema = manifest.schema or rows.schema.toNullable().jsonValue()
+            check_schema(rows.schema, manifest.columns(), f"a change to {self.location}")
             self._write_rows(rows, write, manifest.partition_by)
-            manifest.writes.append(write)
-        if key:
-            keys = self._scan("rows", [write], schema) if keys is None else keys
-            typed_keys = keys.to(StructType([schema[name] for name in key]).toNullable())
-            typed_keys.write.parquet(self._folder("replaced", write))
+            added = self._leaves(write, manifest)
+        if key and manifest.folders:
+            keys = self._scan("rows", added, manifest.columns()) if keys is None else keys
+            keys.to(manifest.columns(key)).write.parquet(f"{self.location}/replaced/{write}")
             manifest.replaced_keys[write] = list(key)
+        manifest.folders += added
         if batch:
             manifest.last_batches[batch.feed] = batch.number
         self._manifests.publish_text(f"{manifest.version}.json", json.dumps(asdict(manifest)))
 
-        if len(manifest.replaced_keys) >= REPLACEMENTS_BEFORE_COMPACTION:
+        if manifest.version % CHANGES_BETWEEN_COMPACTIONS == 0:
             self.compact()

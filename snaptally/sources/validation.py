@@ -61,7 +61,7 @@ def with_verdict(fleet: Fleet, name: str) -> DataFrame:
 
 
 def _checked(store: FleetStore, name: str) -> StoredTable:
-    return store.table("checked", name, ["outcome"])
+    return store.table("checked", name, "outcome")
 
 
 def validate(store: FleetStore, source: Fleet) -> DataFrame:

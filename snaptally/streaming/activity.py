@@ -68,7 +68,7 @@ class LoadAlertsJob(SeriesJob):
     name = "load_alerts"
     streamed = ("stat_counters",)
     columns = (*SNAPSHOT, "time", "state", "sessions")
-    partition_by = ()
+    partition_by = None
     sample_key = series_key = load.STATISTIC_SERIES
 
     def samples(self, fleet: Fleet) -> DataFrame:

@@ -40,7 +40,7 @@ class CompletenessJob(IncrementalJob):
     name = "snapshot_completeness"
     streamed = ("snapshots", "wait_counters", "stat_counters", "sql_counters")
     columns = (*SNAPSHOT, "has_snapshot", *_COUNTS, "complete", "first_collected", "last_collected")
-    partition_by = ()
+    partition_by = None
 
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
         keys = stacked(

@@ -54,7 +54,7 @@ class IncrementalJob(ABC):
     name: str
     streamed: Sequence[str]
     columns: Sequence[str]
-    partition_by: Sequence[str] = ("day",)
+    partition_by: str | None = "day"
 
     def __init__(self, store: FleetStore, fleet: Fleet | None = None) -> None:
         self.store = store
@@ -67,7 +67,7 @@ class IncrementalJob(ABC):
 
     def state(self, name: str) -> StoredTable:
         """A table, by day, in which the job keeps what it must remember between batches."""
-        return self.store.table("state", f"{self.name}.{name}", ["day"])
+        return self.store.table("state", f"{self.name}.{name}", "day")
 
     def result(self) -> DataFrame:
         """The stored result over all that has arrived."""

@@ -13,21 +13,24 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptally.functions.clock import day_of
 from snaptally.model import INSTANCE, RUN, SNAPSHOT
-from snaptally.operators.counters import previous, with_previous
+from snaptally.operators.counters import with_previous
 from snaptally.operators.intervals import timed_snapshots, with_snapshot
+from snaptally.operators.unions import union_by_name
 from snaptally.sources.fleet import Fleet
 from snaptally.sources.landing import unseen
-from snaptally.sources.table import Batch, StoredTable
+from snaptally.sources.table import Batch
 from snaptally.streaming.job import Arrivals, IncrementalJob, cached
 
 BEGINNING = date(1900, 1, 1)
 STILL_OPEN = date(9999, 12, 31)
 
+_MARKS = ("reopened", "stored", "next_snap_id")
+
 
 class SeriesJob(IncrementalJob):
     """A job whose result derives from the deltas of counter series.
@@ -64,82 +67,75 @@ class SeriesJob(IncrementalJob):
         return samples.where("reopened").select(*SNAPSHOT, *self.sample_key)
 
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
-        fleet, revised = self.fleet.with_tables(**arrivals), None
-        if "snapshots" in arrivals:
-            landed = self.state("snapshots")
-            landed.append(unseen(arrivals["snapshots"], landed, SNAPSHOT), batch)
-            fleet = fleet.with_tables(snapshots=landed.read())
-            revised = _new_or_next(arrivals["snapshots"], fleet.table("snapshots"))
-
+        arrived = union_by_name(rows.select(SNAPSHOT) for rows in arrivals.values())
+        first_changes = arrived.groupBy(*INSTANCE).agg(F.min("snap_id").alias("since"))
+        known = self._known_snapshots(arrivals, batch).join(first_changes, INSTANCE, "left_semi")
+        fleet = self.fleet.with_tables(**{**arrivals, "snapshots": known})
         history, new = self.state("samples"), self.samples(fleet)
-        snapshots = self.snapshots(fleet)
-        first_day = _first_affected_day(new, revised, snapshots) if history.exists() else BEGINNING
-        ends = self._series_ends(history, new, revised, first_day)
-        with cached(self._with_successor(with_snapshot(ends, snapshots, "left"))) as samples:
-            refiled = samples.where("refiled").select(*new.columns, "next_snap_id", "day")
-            history.upsert(refiled, [*SNAPSHOT, *self.sample_key], batch)
-            self.revise(samples.drop("next_snap_id", "day", "refiled"), first_day, batch)
-
-    def _series_ends(
-        self, history: StoredTable, new: DataFrame, revised: DataFrame | None, first_day: date
-    ) -> DataFrame:
-        """New samples and the stored ones around and after them, once each."""
-        ends = new.withColumns(
-            {
-                "reopened": F.lit(True),
-                "stored": F.lit(False),
-                "stored_next": F.lit(None).cast("long"),
-            }
-        )
-        if history.exists():
-            recent = history.read().where(F.col("day") >= first_day)
-            scope = INSTANCE if self.spans_series else [*INSTANCE, *self.sample_key]
-            touched = new.select(*scope, "snap_id")
-            if revised is not None:
-                moved = recent.join(revised, SNAPSHOT, "left_semi")
-                touched = touched.unionByName(moved.select(touched.columns))
-            changes = touched.groupBy(*scope).agg(F.min("snap_id").alias("since"))
-            since, successor = F.col("since"), F.col("next_snap_id")
-            stored = recent.join(changes, scope).where(successor.isNull() | (successor >= since))
-            ends = ends.unionByName(
-                stored.select(
-                    *new.columns,
-                    (F.col("snap_id") >= since).alias("reopened"),
-                    F.lit(True).alias("stored"),
-                    successor.alias("stored_next"),
-                )
-            )
-        marks = [F.max(name).alias(name) for name in ("reopened", "stored", "stored_next")]
-        return ends.groupBy(new.columns).agg(*marks)
-
-    def _with_successor(self, samples: DataFrame) -> DataFrame:
-        """Add where each sample is now filed, and whether that is news to the history."""
+
+        with cached(self.snapshots(fleet)) as snapshots:
+            first_day, ends = BEGINNING, _marked(new, reopened=F.lit(True), stored=False)
+            if history.exists():
+                first_day = _first_affected_day(snapshots, first_changes)
+                recent = history.read().where(F.col("day") >= first_day)
+                touched = new
+                if "snapshots" in arrivals:
+                    revised = _new_or_next(arrivals["snapshots"], known)
+                    touched = union_by_name([new, recent.join(revised, SNAPSHOT, "left_semi")])
+                ends = ends.unionByName(self._stored_ends(recent, touched))
+
+            once_each = ends.groupBy(new.columns).agg(*[F.max(it).alias(it) for it in _MARKS])
+            with cached(self._refiled(with_snapshot(once_each, snapshots, "left"))) as samples:
+                moved = samples.where("moved").select(*new.columns, "next_snap_id", "day")
+                history.upsert(moved, [*SNAPSHOT, *self.sample_key], batch)
+                self.revise(samples.drop("next_snap_id", "day", "moved"), first_day, batch)
+
+    def _known_snapshots(self, arrivals: Arrivals, batch: Batch) -> DataFrame:
+        if "snapshots" not in arrivals:
+            return self.fleet.table("snapshots")
+        landed = self.state("snapshots")
+        landed.append(unseen(arrivals["snapshots"], landed, SNAPSHOT), batch)
+        return landed.read()
+
+    def _stored_ends(self, recent: DataFrame, touched: DataFrame) -> DataFrame:
+        """The stored samples from the first touched one on, and the baseline before that."""
+        scope = INSTANCE if self.spans_series else [*INSTANCE, *self.sample_key]
+        changes = touched.groupBy(*scope).agg(F.min("snap_id").alias("since"))
+        since, successor = F.col("since"), F.col("next_snap_id")
+        ends = recent.join(changes, scope).where(successor.isNull() | (successor >= since))
+        return _marked(ends, reopened=F.col("snap_id") >= since, stored=True).drop("since", "day")
+
+    def _refiled(self, samples: DataFrame) -> DataFrame:
+        """Give each sample its successor and filing day, and say if it is new or has ``moved``."""
         in_order = Window.partitionBy(*self.series_key, *RUN).orderBy("snap_id")
         has_snapshot = F.col("time").isNotNull()
         successor = F.when(has_snapshot, F.lead("snap_id").over(in_order))
         return samples.withColumns(
             {
+                "moved": ~(F.col("stored") & successor.eqNullSafe(F.col("next_snap_id"))),
                 "next_snap_id": successor,
                 "day": F.coalesce(F.lead("time").over(in_order).cast("date"), F.lit(STILL_OPEN)),
-                "refiled": ~(F.col("stored") & successor.eqNullSafe(F.col("stored_next"))),
             }
-        ).drop("stored", "stored_next")
+        ).drop("stored")
+
+
+def _marked(samples: DataFrame, reopened: Column, stored: bool) -> DataFrame:
+    successor = F.col("next_snap_id") if stored else F.lit(None).cast("long")
+    return samples.withColumns(dict(zip(_MARKS, (reopened, F.lit(stored), successor))))
 
 
-def _new_or_next(arrived: DataFrame, all_snapshots: DataFrame) -> DataFrame:
+def _new_or_next(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The keys of the snapshots that arrived, and of those whose predecessor they now are."""
-    linked = with_previous(all_snapshots.select(SNAPSHOT), INSTANCE, ["snap_id"])
+    linked = with_previous(known.select(SNAPSHOT), INSTANCE, ["snap_id"])
     as_predecessors = arrived.select(*INSTANCE, F.col("snap_id").alias("previous_snap_id"))
     successors = linked.join(as_predecessors, as_predecessors.columns, "left_semi")
-    return arrived.select(SNAPSHOT).unionByName(successors.drop(previous("snap_id")))
+    return arrived.select(SNAPSHOT).union(successors.select(SNAPSHOT))
 
 
-def _first_affected_day(new: DataFrame, revised: DataFrame | None, snapshots: DataFrame) -> date:
+def _first_affected_day(snapshots: DataFrame, first_changes: DataFrame) -> date:
     """The earliest day of any snapshot from an instance's first change on.
 
     Clocks can be set back, so this need not be the day of the first changed snapshot itself.
     """
-    changed = new.select(SNAPSHOT) if revised is None else new.select(SNAPSHOT).union(revised)
-    firsts = changed.groupBy(*INSTANCE).agg(F.min("snap_id").alias("since"))
-    affected = snapshots.join(firsts, INSTANCE).where(F.col("snap_id") >= F.col("since"))
+    affected = snapshots.join(first_changes, INSTANCE).where(F.col("snap_id") >= F.col("since"))
     return affected.select(day_of()).agg(F.min("day")).first()[0] or STILL_OPEN

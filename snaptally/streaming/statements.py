@@ -102,7 +102,7 @@ class PlanCatalogJob(IncrementalJob):
         "first_delivery",
         "last_delivery",
     )
-    partition_by = ()
+    partition_by = None
 
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
         number = F.lit(batch.number)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,9 +21,9 @@ def entries(spark):
     return lambda *values: frame(spark, **dict(zip(("server", "id", "note"), zip(*values))))
 
 
-@pytest.fixture
-def table(spark, tmp_path, entries):
-    table = StoredTable(spark, str(tmp_path / "a table"), ["note"])
+@pytest.fixture(params=["note", None], ids=["partitioned", "flat"])
+def table(request, spark, tmp_path, entries):
+    table = StoredTable(spark, str(tmp_path / "a table"), request.param)
     table.append(entries(("a", 1, "old"), ("a", 2, "old"), ("b", 1, "old")))
     return table
 
@@ -69,14 +70,32 @@ def test_a_failed_write_changes_nothing(spark, table, entries):
 
 
 def test_many_replacements_end_in_a_compaction(table, entries, monkeypatch):
-    monkeypatch.setattr(table_module, "REPLACEMENTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(table_module, "CHANGES_BETWEEN_COMPACTIONS", 3)
     for note in ("second", "third"):
         table.upsert(entries(("a", 1, note)), ["server", "id"])
 
     assert rows(table.read()) == [("a", 1, "third"), ("a", 2, "old"), ("b", 1, "old")]
-    unused = {Path(folder).name for folder in table.unused_folders()}
-    assert len(unused) == 3
-    assert not any(name in file for name in unused for file in table.read().inputFiles())
+    assert not any("/replaced/" in file for file in table.read().inputFiles())
+
+
+def test_compaction_rewrites_only_untidy_partitions_and_frees_the_rest(spark, tmp_path, entries):
+    table = StoredTable(spark, str(tmp_path), "note")
+    notes = ["tidy", "in pieces", "hit: 100%/+", "hit: 100%/+", "emptied"]
+    table.append(entries(*[("a", number, note) for number, note in enumerate(notes)]))
+    table.append(entries(("a", 5, "in pieces")))
+    table.delete(frame(spark, id=[3, 4]))
+    expected, files = rows(table.read()), set(table.read().inputFiles())
+
+    table.compact()
+    (untouched,) = files.intersection(table.read().inputFiles())
+    assert "note=tidy" in untouched
+    assert rows(table.read()) == expected
+
+    def is_unused(path: Path) -> bool:
+        return any(path.is_relative_to(folder) for folder in table.unused_folders())
+
+    remaining = [path for path in tmp_path.rglob("*.parquet") if not is_unused(path)]
+    assert sorted(pq.read_table(remaining, columns=["id"])["id"].to_pylist()) == [0, 1, 2, 5]
 
 
 def test_an_emptied_table_keeps_its_columns(table):
