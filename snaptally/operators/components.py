@@ -31,7 +31,7 @@ def connected_groups(rows: DataFrame, scope: Sequence[str], member: str, link: s
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         passes.append(_choose_leaders(edges, scope, seed=len(passes)))
-        edges = _contract(edges, passes[-1], scope)
+        edges = _merge_into_leaders(edges, passes[-1], scope)
 
     passes.insert(0, ties.select(*scope, "node", F.col("node").alias("leader")).distinct())
     labels = passes.pop()
@@ -70,7 +70,7 @@ def _choose_leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFr
     return materialize(offers.groupBy(*scope, "node").agg(F.min("offer")["name"].alias("leader")))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _merge_into_leaders(edges: DataFrame, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
     moved = _follow(_follow(edges, "node", leaders, scope), "neighbour", leaders, scope)
     return _distinct_edges(moved, scope)
 

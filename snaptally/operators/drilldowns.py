@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaptally.functions.clock import MICROS_PER_MILLI
+from snaptally.functions.numbers import in_units
 from snaptally.model import PLAN, STATEMENT
 from snaptally.operators.intervals import timed_snapshots
 from snaptally.operators.inventory import server_status, uptime
 from snaptally.operators.plan_listings import plan_text, used_plans
 from snaptally.operators.ranking import top_n
-from snaptally.operators.statement_reports import statement_profile
+from snaptally.operators.statement_reports import work_totals
 from snaptally.operators.texts import statement_text
 from snaptally.period import Period
 from snaptally.sources.fleet import Fleet
@@ -44,18 +46,17 @@ def statement_detail(deltas: DataFrame, fleet: Fleet, sql_id: str, period: Perio
     deltas = deltas.where((F.col("sql_id") == sql_id) & period.contains())
     detail = _side_by_side(
         fleet.table("servers"),
-        statement_profile(deltas, period),
-        deltas.groupBy("server").agg(F.count("*").alias("history_rows")),
+        work_totals(deltas, ["server"]),
         statement_text(fleet),
         _plan_summaries(fleet),
     )
     return detail.select(
         "server",
-        "elapsed_ms",
+        in_units("elapsed_time", MICROS_PER_MILLI).alias("elapsed_ms"),
         "executions",
         "exec_per_hour",
         "gets_per_exec",
-        "history_rows",
+        F.col("samples").alias("history_rows"),
         "sql_text",
         "plans",
         "last_active_time",

@@ -14,6 +14,7 @@ from snaptally.operators.plan_listings import STATEMENT_PLAN
 from snaptally.operators.ranking import latest
 from snaptally.operators.statements import took_time, was_executed
 from snaptally.operators.unions import union_by_name
+from snaptally.scratch import materialize
 from snaptally.sources.fleet import Fleet
 
 _STATEMENT_ON_INSTANCE = ["sql_id", *INSTANCE]
@@ -82,7 +83,7 @@ def plan_regressions(deltas: DataFrame, fleet: Fleet) -> DataFrame:
     """The time per execution of each plan of statements that had several, against their best."""
     sums = [F.sum("executions").alias("executions"), wide_sum("elapsed_time").alias("elapsed_time")]
     work = deltas.where(took_time()).groupBy(*SNAPSHOT, "sql_id").agg(*sums)
-    per_plan = (
+    per_plan = materialize(
         with_plan_in_force(work, fleet)
         .groupBy(*STATEMENT_PLAN)
         .agg(*sums)

@@ -24,8 +24,8 @@ def top_n(
 ) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1. ``order`` must be total.
 
-    Spark applies the limit in every task before the shuffle, so a hot group sends only ``n`` rows
-    per task.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a hot group sends only
+    ``n`` rows per task.
     """
     if not group:
         rows = rows.orderBy(*order).limit(n)

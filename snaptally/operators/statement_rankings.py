@@ -31,7 +31,7 @@ def top_statements(
     ``display_order`` sorts the same rows by executions, as a table of them is shown.
     """
     identity = ["sql_id", "old_hash_value", "command_name", "text_subset"]
-    totals = work_totals(deltas.where(period.contains()), ["server", *identity])
+    totals = work_totals(deltas.where(was_executed() & period.contains()), ["server", *identity])
     costliest_first = F.desc_nulls_first if unknown_time_first else F.desc_nulls_last
     busiest_first = Window.partitionBy("server").orderBy(F.desc("executions"), "rank")
     return top_n(totals, ["server"], [costliest_first("elapsed_time"), *identity], n).select(

@@ -37,15 +37,19 @@ def work_totals(deltas: DataFrame, group: Sequence[str]) -> DataFrame:
     """The summed ``elapsed_time`` and the :data:`WORK_MEASURES` of each group.
 
     Only intervals with executions count, once per cursor, so ``exec_per_hour`` is the pace of one
-    cursor while it is in use.
+    cursor while it is in use. A group without any has nulls, and only its number of ``samples``.
     """
+
+    def counted(name: str) -> Column:
+        return F.when(was_executed(), F.col(name))
+
     summed = ["elapsed_time", "elapsed_s", "rows_processed", "buffer_gets", "disk_reads", "fetches"]
     return (
-        deltas.where(was_executed())
-        .groupBy(*group)
+        deltas.groupBy(*group)
         .agg(
-            F.sum("executions").alias("executions"),
-            *[wide_sum(name).alias(name) for name in summed],
+            F.count("*").alias("samples"),
+            F.sum(counted("executions")).alias("executions"),
+            *[wide_sum(counted(name)).alias(name) for name in summed],
         )
         .withColumns(
             {
@@ -95,7 +99,7 @@ def statement_header(deltas: DataFrame, period: Period) -> DataFrame:
 
 def statement_profile(deltas: DataFrame, period: Period) -> DataFrame:
     """Each statement's totals, rates and per-execution measures over the period."""
-    return work_totals(deltas.where(period.contains()), STATEMENT).select(
+    return work_totals(deltas.where(was_executed() & period.contains()), STATEMENT).select(
         *STATEMENT,
         in_units("elapsed_time", MICROS_PER_MILLI).alias("elapsed_ms"),
         *WORK_MEASURES,

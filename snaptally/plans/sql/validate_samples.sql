@@ -15,7 +15,7 @@ WITH samples AS (
            concat_ws(chr(0), sql_id, old_hash_value, address),
            NULL, executions IS NULL OR elapsed_time IS NULL
     FROM sql_counters
-), judged AS (
+), classified AS (
     SELECT server, dataset, dbid, instance_number, snap_id, item,
            CASE WHEN server NOT IN (SELECT server FROM servers) THEN 'unregistered'
                 WHEN snap_time IS NULL THEN 'no_snapshot'
@@ -32,4 +32,4 @@ WITH samples AS (
 SELECT server, dataset, verdict,
        count(DISTINCT (dbid, instance_number, snap_id, item)) AS samples,
        count(*) - count(DISTINCT (dbid, instance_number, snap_id, item)) AS repeats
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,10 @@ def extract_fleet(
         paths = [f"{folder}/{index}/{table}" for index, error in enumerate(errors) if not error]
         return spark.read.schema(RAW_TABLES[table].schema).parquet(*paths)
 
-    entries = [(server.name, server.time_zone, error) for server, error in zip(servers, errors)]
-    registry = spark.createDataFrame(entries, RAW_TABLES["servers"].schema)
+    entries = {
+        "server": [server.name for server in servers],
+        "time_zone": [server.time_zone for server in servers],
+        "error_message": errors,
+    }
+    registry = spark.createDataFrame(pa.table(entries), RAW_TABLES["servers"].schema)
     return Fleet(read).with_tables(servers=registry)

@@ -13,7 +13,7 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptally.functions.clock import day_of
@@ -29,8 +29,6 @@ from snaptally.streaming.job import Arrivals, IncrementalJob, cached
 BEGINNING = date(1900, 1, 1)
 STILL_OPEN = date(9999, 12, 31)
 
-_MARKS = ("reopened", "stored", "next_snap_id")
-
 
 class SeriesJob(IncrementalJob):
     """A job whose result derives from the deltas of counter series.
@@ -67,25 +65,21 @@ class SeriesJob(IncrementalJob):
         return samples.where("reopened").select(*SNAPSHOT, *self.sample_key)
 
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
-        arrived = union_by_name(rows.select(SNAPSHOT) for rows in arrivals.values())
-        first_changes = arrived.groupBy(*INSTANCE).agg(F.min("snap_id").alias("since"))
+        """Gather the new samples and their stored neighbours, file them, and revise the result."""
+        first_changes = _first_changes(union_by_name(arrivals.values()), INSTANCE)
         known = self._known_snapshots(arrivals, batch).join(first_changes, INSTANCE, "left_semi")
         fleet = self.fleet.with_tables(**{**arrivals, "snapshots": known})
         history, new = self.state("samples"), self.samples(fleet)
 
         with cached(self.snapshots(fleet)) as snapshots:
-            first_day, ends = BEGINNING, _marked(new, reopened=F.lit(True), stored=False)
+            first_day, stored = BEGINNING, None
             if history.exists():
                 first_day = _first_affected_day(snapshots, first_changes)
                 recent = history.read().where(F.col("day") >= first_day)
-                touched = new
-                if "snapshots" in arrivals:
-                    revised = _new_or_next(arrivals["snapshots"], known)
-                    touched = union_by_name([new, recent.join(revised, SNAPSHOT, "left_semi")])
-                ends = ends.unionByName(self._stored_ends(recent, touched))
-
-            once_each = ends.groupBy(new.columns).agg(*[F.max(it).alias(it) for it in _MARKS])
-            with cached(self._refiled(with_snapshot(once_each, snapshots, "left"))) as samples:
+                stored = self._stored_ends(recent, _touched(new, recent, arrivals, known))
+
+            ends = with_snapshot(_once_each(new, stored), snapshots, "left")
+            with cached(self._refiled(ends)) as samples:
                 moved = samples.where("moved").select(*new.columns, "next_snap_id", "day")
                 history.upsert(moved, [*SNAPSHOT, *self.sample_key], batch)
                 self.revise(samples.drop("next_snap_id", "day", "moved"), first_day, batch)
@@ -100,10 +94,12 @@ class SeriesJob(IncrementalJob):
     def _stored_ends(self, recent: DataFrame, touched: DataFrame) -> DataFrame:
         """The stored samples from the first touched one on, and the baseline before that."""
         scope = INSTANCE if self.spans_series else [*INSTANCE, *self.sample_key]
-        changes = touched.groupBy(*scope).agg(F.min("snap_id").alias("since"))
         since, successor = F.col("since"), F.col("next_snap_id")
-        ends = recent.join(changes, scope).where(successor.isNull() | (successor >= since))
-        return _marked(ends, reopened=F.col("snap_id") >= since, stored=True).drop("since", "day")
+        return (
+            recent.join(_first_changes(touched, scope), scope)
+            .where(successor.isNull() | (successor >= since))
+            .withColumn("reopened", F.col("snap_id") >= since)
+        )
 
     def _refiled(self, samples: DataFrame) -> DataFrame:
         """Give each sample its successor and filing day, and say if it is new or has ``moved``."""
@@ -119,17 +115,32 @@ class SeriesJob(IncrementalJob):
         ).drop("stored")
 
 
-def _marked(samples: DataFrame, reopened: Column, stored: bool) -> DataFrame:
-    successor = F.col("next_snap_id") if stored else F.lit(None).cast("long")
-    return samples.withColumns(dict(zip(_MARKS, (reopened, F.lit(stored), successor))))
+def _first_changes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*scope).agg(F.min("snap_id").alias("since"))
 
 
-def _new_or_next(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The keys of the snapshots that arrived, and of those whose predecessor they now are."""
+def _touched(new: DataFrame, recent: DataFrame, arrivals: Arrivals, known: DataFrame) -> DataFrame:
+    """The new samples, and the stored ones in a snapshot that arrived or in the one after it."""
+    if "snapshots" not in arrivals:
+        return new
+    arrived = arrivals["snapshots"].select(SNAPSHOT)
+    as_predecessors = arrived.withColumnRenamed("snap_id", "previous_snap_id")
     linked = with_previous(known.select(SNAPSHOT), INSTANCE, ["snap_id"])
-    as_predecessors = arrived.select(*INSTANCE, F.col("snap_id").alias("previous_snap_id"))
-    successors = linked.join(as_predecessors, as_predecessors.columns, "left_semi")
-    return arrived.select(SNAPSHOT).union(successors.select(SNAPSHOT))
+    successors = linked.join(as_predecessors, as_predecessors.columns, "left_semi").select(SNAPSHOT)
+    return union_by_name([new, recent.join(arrived.union(successors), SNAPSHOT, "left_semi")])
+
+
+def _once_each(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Merge new samples with their copies, among each other and in the history."""
+    marks = {
+        "reopened": F.lit(True),
+        "stored": F.lit(False),
+        "next_snap_id": F.lit(None).cast("long"),
+    }
+    samples = new.withColumns(marks)
+    if stored is not None:
+        samples = samples.union(stored.withColumn("stored", F.lit(True)).select(samples.columns))
+    return samples.groupBy(new.columns).agg(*[F.max(mark).alias(mark) for mark in marks])
 
 
 def _first_affected_day(snapshots: DataFrame, first_changes: DataFrame) -> date:

@@ -128,7 +128,7 @@ def test_an_unknown_statement_still_gives_a_detail_row_per_server(spark):
     assert rows(detail) == [("a", None, None, None, None, 0, None, 0, None)]
 
 
-def test_outliers_are_judged_more_finely_than_doubles_allow(spark):
+def test_outliers_are_told_apart_more_finely_than_doubles_allow(spark):
     many = 3 * 10**11
     deltas = frame(
         spark,
