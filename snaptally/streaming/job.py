@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +94,9 @@ class IncrementalJob(ABC):
             }
             # Batch numbers start again with a new checkpoint, and so does the id of the query.
             query_id = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self._apply(arrivals, Batch(f"stream-{query_id}", number))
+            # A filter cannot skip the files of other streams, so a mixed batch is read just once.
+            with cached(rows) if len(layouts) > 1 else nullcontext():
+                self._apply(arrivals, Batch(f"stream-{query_id}", number))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
