@@ -9,11 +9,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 CHUNK_BYTES = 256
 CHUNK_OVERLAP = 16
-PADDING = 256
+
+# The symbols besides bytes. A byte is an echo if the four bytes from it on occur shortly before
+# too. That lets narrow filters see a text stutter, whichever words it repeats.
+PADDING, ECHO = 256, 257
+SYMBOLS = 258
+ECHO_REACH = 24
 
 EMBEDDING_SIZE = 8
 FILTER_WIDTH = 8
-FILTERS = 48
+FILTERS = 32
 HIDDEN_UNITS = 16
 
 CHUNKS_AT_ONCE = 32
@@ -26,12 +31,21 @@ def byte_chunks(data: bytes) -> np.ndarray:
     """
     symbols = np.full(max(len(data), CHUNK_BYTES), PADDING, np.int16)
     symbols[: len(data)] = np.frombuffer(data, np.uint8)
+    symbols[_echoes(data)] = ECHO
     last_start = len(symbols) - CHUNK_BYTES
     steps = -(-last_start // (CHUNK_BYTES - CHUNK_OVERLAP))
     starts = np.arange(steps + 1) * last_start // max(steps, 1)
     return sliding_window_view(symbols, CHUNK_BYTES)[starts]
 
 
+def _echoes(data: bytes) -> np.ndarray:
+    quads = np.ndarray(max(len(data) - 3, 0), np.uint32, data, strides=1).copy()
+    found = np.zeros(len(quads), bool)
+    for distance in range(1, ECHO_REACH + 1):
+        found[distance:] |= quads[distance:] == quads[:-distance]
+    return np.flatnonzero(found)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds of any size."""
     return (1 + np.tanh(logits / 2)) / 2
@@ -53,7 +67,7 @@ class ByteNetwork(NamedTuple):
         """Random filters under an output layer that gives every chunk even odds."""
         window = FILTER_WIDTH * EMBEDDING_SIZE
         weights = (
-            random.normal(0, 0.3, (PADDING + 1, EMBEDDING_SIZE)),
+            random.normal(0, 0.3, (SYMBOLS, EMBEDDING_SIZE)),
             random.normal(0, window**-0.5, (window, FILTERS)),
             np.zeros(FILTERS),
             random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
@@ -69,7 +83,7 @@ class ByteNetwork(NamedTuple):
         for number, text in enumerate(texts):
             chunks = byte_chunks(text)
             for start in range(0, len(chunks), CHUNKS_AT_ONCE):
-                pooled = self._responses(chunks[start : start + CHUNKS_AT_ONCE]).max(axis=1)
+                pooled = self._responses(chunks[start : start + CHUNKS_AT_ONCE]).max(axis=2)
                 totals[number] += self._layers(pooled)[-1].sum(dtype=np.float64) / len(chunks)
         return sigmoid(totals)
 
@@ -77,7 +91,7 @@ class ByteNetwork(NamedTuple):
         """The gradient of the mean log loss. ``bags`` holds as many chunks for each label."""
         chunks = bags.reshape(-1, CHUNK_BYTES)
         responses = self._responses(chunks)
-        features, units, logits = self._layers(responses.max(axis=1))
+        features, units, logits = self._layers(responses.max(axis=2))
         errors = sigmoid(logits.reshape(len(labels), -1).mean(axis=1)) - labels
 
         at_logits = np.repeat(errors, bags.shape[1]) / len(chunks)
@@ -85,11 +99,11 @@ class ByteNetwork(NamedTuple):
         at_features = at_units @ self.hidden.T * (features > 0)
 
         # Pooling passes the error only to the window in which each filter peaked.
-        peaks = responses.argmax(axis=1)[:, :, None] + np.arange(FILTER_WIDTH)
+        peaks = responses.argmax(axis=2)[:, :, None] + np.arange(FILTER_WIDTH)
         symbols = chunks[np.arange(len(chunks))[:, None, None], peaks]
         windows = self.embedding[symbols].reshape(len(chunks), FILTERS, -1)
         at_windows = (at_features[:, :, None] * self.filters.T).reshape(-1, EMBEDDING_SIZE)
-        at_embedding = [np.bincount(symbols.ravel(), axis, PADDING + 1) for axis in at_windows.T]
+        at_embedding = [np.bincount(symbols.ravel(), axis, SYMBOLS) for axis in at_windows.T]
         return ByteNetwork(
             np.stack(at_embedding, axis=1),
             np.einsum("cfw,cf->wf", windows, at_features),
@@ -101,11 +115,11 @@ class ByteNetwork(NamedTuple):
         )
 
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
-        """Each filter's response at each position of each chunk."""
+        """The responses by chunk, filter and position."""
         embedded = self.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
         windows = sliding_window_view(embedded, len(self.filters), axis=1)[:, ::EMBEDDING_SIZE]
         windows = np.ascontiguousarray(windows).reshape(-1, len(self.filters))
-        return (windows @ self.filters).reshape(len(chunks), -1, FILTERS)
+        return (self.filters.T @ windows.T).reshape(FILTERS, len(chunks), -1).swapaxes(0, 1)
 
     def _layers(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         features = np.maximum(pooled + self.filter_bias, 0)

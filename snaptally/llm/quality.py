@@ -24,7 +24,7 @@ def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 8000,
-    steps: int = 800,
+    steps: int = 500,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) which texts are good.
