@@ -8,7 +8,8 @@ in a table that grows with the corpus, and having no frequent word, the join to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,7 @@ LONGEST_FREQUENT_WORD = 64
 
 SEGMENT_TOKENS = 256
 TOKENS_AT_ONCE = 250_000
-INITIAL_PERSISTENCE = 0.7
+BACKGROUND_WEIGHT = 0.2
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class LanguageModel:
 def fit_language_model(
     documents: DataFrame,
     states: int = 12,
-    passes: int = 6,
+    passes: int = 5,
     max_frequent_words: int = 60_000,
     seed: int = 0,
 ) -> LanguageModel:
@@ -153,43 +154,67 @@ def _segments(texts: DataFrame, frequent_words: list[str]) -> DataFrame:
 
 
 def _initial_hmm(segments: DataFrame, masses: np.ndarray, states: int, seed: int) -> Hmm:
-    """Break the symmetry of the states: each leans towards the words of one random segment."""
-    random = np.random.default_rng(seed)
-    emission = masses / masses.sum() * random.uniform(0.5, 1.5, (states, len(masses)))
-    drawn = segments.orderBy(F.xxhash64(F.lit(seed), "symbols")).limit(states).collect()
-    for state, segment in zip(emission, drawn):
-        np.add.at(state, np.frombuffer(segment.symbols, np.int32), 0.5 / SEGMENT_TOKENS)
-    moves = random.dirichlet(np.ones(states), states)
-    transition = INITIAL_PERSISTENCE * np.eye(states) + (1 - INITIAL_PERSISTENCE) * moves
-    return Hmm(*map(_normalize, (np.ones(states), transition, emission)))
+    """Break the symmetry of the states: each leans towards what follows one common word.
+
+    Such words tend to share both a language and a part of speech. The common words come from
+    random segments, so that every large part of the corpus supplies some.
+    """
+    anchors: list[int] = []
+    for segment in segments.orderBy(F.xxhash64(F.lit(seed), "symbols")).limit(states).collect():
+        ranked = Counter(np.frombuffer(segment.symbols, np.int32).tolist()).most_common()
+        anchors += [word for word, _ in ranked if word >= FIRST_WORD and word not in anchors][:1]
+    shape = states, len(masses)
+
+    def count_followers(symbols: np.ndarray, _: np.ndarray) -> np.ndarray:
+        followers = np.zeros(shape)
+        for state, anchor in zip(followers, anchors):
+            np.add.at(state, symbols[1:][symbols[:-1] == anchor], 1)
+        return followers
+
+    background = masses / masses.sum() * np.random.default_rng(seed).uniform(0.5, 1.5, shape)
+    leaning = _normalize(_add_up(segments, shape, count_followers) + background)
+    emission = leaning + BACKGROUND_WEIGHT * background
+    return Hmm(*map(_normalize, (np.ones(states), np.eye(states) + 1, emission)))
 
 
 def _expected_counts(segments: DataFrame, hmm: Hmm) -> Hmm:
-    """The expectation step. Each task adds up its own counts, and a shuffle adds up the tasks'.
+    """The expectation step, with the counts of starts, moves and emissions side by side."""
+    shared = segments.sparkSession.sparkContext.broadcast(tuple(hmm))
+
+    def count(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.column_stack(Hmm(*shared.value).expected_counts(symbols, lengths))
 
-    The counts travel as one table with a column per state: the start, then a row per state moved
-    to, then a row per symbol. Its size is that of the model, whatever the number of tasks.
+    totals = _add_up(segments, np.column_stack(hmm).shape, count)
+    shared.unpersist()
+    return Hmm(totals[:, 0], *np.hsplit(totals[:, 1:], [len(hmm.start)]))
+
+
+def _add_up(
+    segments: DataFrame,
+    shape: tuple[int, int],
+    count: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Sum ``count(symbols, lengths)``, a matrix with a row per state, over all segments.
+
+    Each task adds up its own and a shuffle adds up the tasks', so only one matrix is collected.
     """
-    shared = segments.sparkSession.sparkContext.broadcast(tuple(hmm))
-    shape = np.column_stack(hmm).shape
     names = [f"state_{state}" for state in range(shape[0])]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, totals = Hmm(*shared.value), np.zeros(shape)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
         for batch in batches:
             lengths = pc.binary_length(batch["symbols"]).to_numpy() // np.int32().nbytes
             for run in runs(lengths, TOKENS_AT_ONCE):
                 symbols = np.frombuffer(b"".join(batch["symbols"][run].to_pylist()), np.int32)
-                totals += np.column_stack(model.expected_counts(symbols, lengths[run]))
+                totals += count(symbols, lengths[run])
         used = np.flatnonzero(totals.any(axis=0))
         yield pa.record_batch([used, *totals.take(used, axis=1)], ["place", *names])
 
-    counted = segments.mapInArrow(count, ", ".join(["place long", *[f"{n} double" for n in names]]))
-    summed = counted.groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-    shared.unpersist()
+    parts = segments.mapInArrow(add_up, ", ".join(["place long", *[f"{n} double" for n in names]]))
+    summed = parts.groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
     totals = np.zeros(shape)
     totals[:, summed["place"].to_numpy()] = [summed[name].to_numpy() for name in names]
-    return Hmm(totals[:, 0], *np.hsplit(totals[:, 1:], [shape[0]]))
+    return totals
 
 
 def _maximize(counts: Hmm, masses: np.ndarray) -> Hmm:
