@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptally.llm.frames import annotate, document_key, settle
+from snaptally.llm.frames import document_key, settle
 from snaptally.llm.pii_detection import (
     PERSON_PATTERN,
     SHAPE_OR_WORD_PATTERN,
@@ -39,10 +39,13 @@ def pseudonymize(documents: DataFrame, key: bytes | None = None) -> DataFrame:
     order, which replace columns of those names; other columns pass through. Null and empty texts,
     and texts without entities, stay as they are. Texts may be of any length, ids may be null or
     repeated, repeated rows get the same result, and an empty table gives an empty table.
+
+    Only the texts in which something matches are ever shuffled or written down.
     """
     flagged = settle(_flagged(documents))
-    names = settle(name_words(flagged.where("has_people")).distinct())
-    mentions = settle(_mentions(flagged, names))
+    texts = flagged.select("key", "row.text", "has_people")
+    names = settle(name_words(texts.where("has_people")).distinct())
+    mentions = settle(_mentions(texts, names).distinct())
     found = mentions.dropna(subset="kind")
 
     roles = names.groupBy(F.lit("name").alias("kind"), "value").agg(
@@ -54,34 +57,39 @@ def pseudonymize(documents: DataFrame, key: bytes | None = None) -> DataFrame:
     surrogate = written_like(F.col("kind"), F.col("surrogate"), F.col("written"))
     piece = F.struct("place", "kind", "mention")
     replaced = found.join(surrogates, ["kind", "value"])
-    edits = settle(
+    edits = (
         replaced.withColumn("mention", F.concat("lead", surrogate))
         .unionByName(mentions.where(F.col("kind").isNull()), allowMissingColumns=True)
         .groupBy("key", "has_people")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     )
 
-    def rewritten(edit: Column) -> dict[str, Column]:
-        gaps = _by_pattern(edit["has_people"], lambda pattern: F.split("text", pattern))
-        text = interleave(gaps, edit["pieces"]["mention"])
-        kinds = F.coalesce(F.array_compact(edit["pieces"]["kind"]), F.array())
-        return {
-            "text": F.when(edit.isNull(), F.col("text")).otherwise(text),
-            "n_replaced": F.size(kinds),
-            "replaced_kinds": kinds,
-        }
+    gaps = _by_pattern(F.col("has_people"), lambda pattern: F.split("row.text", pattern))
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    columns["text"] = interleave(gaps, F.col("pieces.mention"))
+    columns |= _report(F.array_compact("pieces.kind"))
+    rewritten = flagged.join(edits, ["key", "has_people"]).select(
+        [value.alias(name) for name, value in columns.items()]
+    )
+    clean = documents.where(_verdict().isNull())
+    return clean.withColumns(_report(F.array().cast("array<string>"))).union(rewritten)
+
 
-    return annotate(documents, document_key(), edits, rewritten)
+def _report(kinds: Column) -> dict[str, Column]:
+    return {"n_replaced": F.size(kinds), "replaced_kinds": kinds}
 
 
-def _flagged(documents: DataFrame) -> DataFrame:
-    """The distinct texts in which anything matches. No other text is searched a second time."""
+def _verdict() -> Column:
+    """Null for a text in which nothing matches, else a list of whether it names people."""
     text = F.col("text")
-    verdict = F.when(text.rlike(PERSON_PATTERN), F.array(F.lit(True))).when(
-        text.rlike(SHAPE_PATTERN), F.array(F.lit(False))
-    )
-    has_people = F.explode(verdict).alias("has_people")
-    return documents.select(document_key().alias("key"), "text", has_people).distinct()
+    names_people = F.when(text.rlike(PERSON_PATTERN), F.lit([True]))
+    return names_people.when(text.rlike(SHAPE_PATTERN), F.lit([False]))
+
+
+def _flagged(documents: DataFrame) -> DataFrame:
+    """Exploding the verdict both filters by it and keeps it, with a single search."""
+    packed = documents.select(document_key().alias("key"), F.struct("*").alias("row"), "text")
+    return packed.select("key", "row", F.explode(_verdict()).alias("has_people"))
 
 
 def _by_pattern(has_people: Column, search: Callable[[str], Column]) -> Column:
@@ -89,7 +97,7 @@ def _by_pattern(has_people: Column, search: Callable[[str], Column]) -> Column:
     return F.when(has_people, search(SHAPE_OR_WORD_PATTERN)).otherwise(search(SHAPE_PATTERN))
 
 
-def _mentions(flagged: DataFrame, names: DataFrame) -> DataFrame:
+def _mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Every match by its ``place``. Those that are no entity have a null ``kind``."""
     matches = _by_pattern(
         F.col("has_people"), lambda pattern: F.regexp_extract_all("text", F.lit(pattern), 0)
@@ -97,7 +105,7 @@ def _mentions(flagged: DataFrame, names: DataFrame) -> DataFrame:
     introduced = names.select("key", F.col("value").alias("word"), F.lit("name").alias("role"))
     lead = F.coalesce("shape.lead", F.lit(""))
     return (
-        flagged.select("key", "has_people", F.posexplode(matches).alias("place", "mention"))
+        texts.select("key", "has_people", F.posexplode(matches).alias("place", "mention"))
         .withColumns({"shape": parse_mention(F.col("mention")), "word": F.lower("mention")})
         .join(introduced.distinct(), ["key", "word"], "left")
         .select(
