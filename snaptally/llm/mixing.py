@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptally.llm.frames import annotate, document_key, settle
+from snaptally.llm.frames import document_key, settle
 from snaptally.operators.ranking import with_position
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -77,14 +77,11 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``documents``, with all their columns, each as often as ``plan_mix`` says."""
     units = _rounded_units(documents, weights, total_ratio, max_repeats, seed, fan_in)
-    packed = documents.select(_unit_key().alias("unit"), F.struct("*").alias("row"))
-    counted = annotate(
-        packed, F.col("unit"), units.select("key", "copies"), lambda found: {"n": found["copies"]}
-    )
-    return counted.select(F.inline(F.array_repeat("row", F.col("n"))))
+    packed = documents.select(_unit_key().alias("key"), F.struct("*").alias("row"))
+    return packed.join(units, "key").select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
-def _unit_key():
+def _unit_key() -> Column:
     return F.struct(document_key().alias("document"), F.col("source").alias("source"))
 
 
