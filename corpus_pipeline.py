@@ -32,13 +32,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows a shortened text. Texts that were null or empty stay, as do repeated rows.
     """
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    row, untouched = F.col("row"), F.col("removed_chunks") == 0
-    shortened = row.withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("text"))
-    kept = cleaned.where(untouched | (F.col("removed_chars") < F.length("row.text")))
-    return kept.select(F.inline(F.array(F.when(untouched, row).otherwise(shortened))))
+    rest = F.struct("*").dropFields("text")
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", rest.alias("rest")))
+    untouched = F.col("removed_chunks") == 0
+    columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(F.length("text"))
+    kept = cleaned.where(untouched | (F.col("text") != ""))
+    return kept.select([value.alias(name) for name, value in columns.items()])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
