@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptally.model import FULL_SCAN, PLAN
@@ -10,48 +10,16 @@ from snaptally.operators.unions import union_by_name
 from snaptally.scratch import materialize
 from snaptally.sources.fleet import Fleet
 
-# Plans with up to this many steps are walked within one row, larger ones by joins.
-SMALL_PLAN_STEPS = 256
 
-
-def with_lineage(steps: DataFrame, small_plan_steps: int = SMALL_PLAN_STEPS) -> DataFrame:
+def with_lineage(steps: DataFrame) -> DataFrame:
     """Add each step's ``lineage``: the steps from its root down to itself, as an array.
 
     A step whose parent is not stored is a root. Steps in or beneath a cycle give no row.
-    """
-    steps = steps.withColumn("lineage", F.array(F.struct("step_id", "parent_id", "operation")))
-    large = materialize(steps.groupBy(*PLAN).count().where(F.col("count") > small_plan_steps))
-    if large.isEmpty():
-        return _climb_within_rows(steps)
-    return _climb_within_rows(steps.join(large, PLAN, "left_anti")).unionByName(
-        _climb_by_doubling(steps.join(large, PLAN, "left_semi"))
-    )
-
-
-def _climb_within_rows(steps: DataFrame) -> DataFrame:
-    """Gather each plan in one row, and let each step climb as often as the plan has steps."""
-    rest = [name for name in steps.columns if name not in PLAN]
-    plans = steps.groupBy(*PLAN).agg(F.collect_list(F.struct(rest)).alias("steps"))
-
-    def one_up(lineage: Column, _: Column) -> Column:
-        parent = F.try_element_at("by_id", lineage[0]["parent_id"])
-        return F.coalesce(F.concat(parent, lineage), lineage)
-
-    def climbed(step: Column) -> Column:
-        return step.withField("lineage", F.aggregate("steps", step["lineage"], one_up))
-
-    def reached_a_root(step: Column) -> Column:
-        return F.size(step["lineage"]) <= F.size("steps")
-
-    indexed = plans.withColumn("by_id", F.map_from_arrays("steps.step_id", "steps.lineage"))
-    return indexed.select(*PLAN, F.inline(F.filter(F.transform("steps", climbed), reached_a_root)))
-
-
-def _climb_by_doubling(steps: DataFrame) -> DataFrame:
-    """Let each step take over the lineage of the step just ``above`` its own, until none is left.
 
+    Each step takes over the lineage of the step just ``above`` its own, until none is left.
     Lineages double with every join, so a tree of depth n needs about log2(n) of them.
     """
+    steps = steps.withColumn("lineage", F.array(F.struct("step_id", "parent_id", "operation")))
     reached = materialize(steps.withColumns({"above": F.col("parent_id"), "cyclic": F.lit(False)}))
     is_finished = F.col("above").isNull()
     finished = [reached.where(is_finished)]
@@ -80,7 +48,7 @@ def _double(climbing: DataFrame, all_steps: DataFrame) -> DataFrame:
     )
 
 
-def plan_tree_rollup(fleet: Fleet, small_plan_steps: int = SMALL_PLAN_STEPS) -> DataFrame:
+def plan_tree_rollup(fleet: Fleet) -> DataFrame:
     """Each step's path from the root, the work beneath it and the cost that is its own."""
     steps = fleet.table("plan_steps").select(*PLAN, "step_id", "parent_id", "operation", "cost")
     ancestor = F.col("ancestor")
@@ -90,7 +58,7 @@ def plan_tree_rollup(fleet: Fleet, small_plan_steps: int = SMALL_PLAN_STEPS) ->
         "cost",
     )
     return (
-        with_lineage(steps, small_plan_steps)
+        with_lineage(steps)
         .withColumn("ancestor", F.explode("lineage.step_id"))
         .select(
             *PLAN,
