@@ -12,7 +12,7 @@ from snaptally.sources.fleet import Fleet
 
 STATEMENT_PLAN = [*STATEMENT, "plan_hash_value"]
 
-# The optimizer hints that pin a way to read an object and a way to join.
+# What an outline calls each way to read an object and each way to join.
 ACCESS_HINTS = {FULL_SCAN: "FULL", "INDEX SCAN": "INDEX"}
 JOIN_HINTS = {"HASH JOIN": "USE_HASH", "MERGE JOIN": "USE_MERGE", "LOOP JOIN": "USE_NL"}
 
@@ -71,8 +71,9 @@ def plan_lines(statement_plans: DataFrame) -> DataFrame:
 def native_plan_report(fleet: Fleet) -> DataFrame:
     """:func:`used_plans` with a full ``report``, laid out as a database prints it.
 
-    A report has a ruled table of the steps, then an outline: the hints for access order, access
-    paths and join methods that would reproduce the plan. It has no predicates.
+    A report has a ruled table of the steps, then an outline, and no predicates. The tables hold no
+    stored hints, so the outline only restates the steps' access order, access paths and join
+    methods in the style of hints. It says so, and cannot be used to pin a plan.
     """
     steps = _ordered_steps(
         fleet,
@@ -138,10 +139,8 @@ def _step_table() -> Column:
 def _outline() -> Column:
     objects = F.array_distinct(F.array_compact("steps.object"))
     leading = F.when(F.size(objects) > 1, joined("LEADING(", F.array_join(objects, " "), ")"))
-    hints = F.concat_ws(
-        "\n      ", F.lit("BEGIN_OUTLINE_DATA"), leading, "steps.hint", F.lit("END_OUTLINE_DATA")
-    )
-    return joined("Outline Data\n------------\n  /*+\n      ", hints, "\n  */")
+    title = "Outline (derived from the steps, not stored by the database)"
+    return F.concat_ws("\n  ", F.lit(f"{title}\n{'-' * len(title)}"), leading, "steps.hint")
 
 
 def _note() -> Column:

@@ -84,16 +84,12 @@ def test_the_full_report_has_a_table_an_outline_and_a_note_on_lost_steps(two_pla
         |  4 |    INDEX SCAN | ix     |     2 |
         ---------------------------------------
 
-        Outline Data
-        ------------
-          /*+
-              BEGIN_OUTLINE_DATA
-              LEADING("orders" "ix")
-              USE_HASH(@1)
-              FULL("orders")
-              INDEX("ix")
-              END_OUTLINE_DATA
-          */
+        Outline (derived from the steps, not stored by the database)
+        ------------------------------------------------------------
+          LEADING("orders" "ix")
+          USE_HASH(@1)
+          FULL("orders")
+          INDEX("ix")
 
         Note
         ----
