@@ -56,11 +56,13 @@ def wide_counter_deltas(
     series: Sequence[str],
     counters: Sequence[str],
     reset_signals: Sequence[str] = (),
+    remembered: Sequence[str] = (),
 ) -> DataFrame:
     """Difference counters that start together at zero, as those of one cursor do.
 
     A missing or null predecessor counts as zero, so a first sample gives its whole totals. If one
     of ``reset_signals`` fell, all counters have started again and keep their current values.
+    For the ``remembered`` columns, rows keep their predecessor's value as ``previous_<column>``.
     """
     was_reset = F.lit(False)
     for name in reset_signals:
@@ -71,7 +73,7 @@ def wide_counter_deltas(
         return F.col(name) - F.when(was_reset, zero).otherwise(F.coalesce(previous(name), zero))
 
     return (
-        with_previous(samples, series, counters)
+        with_previous(samples, series, [*counters, *remembered])
         .withColumns({name: growth(name) for name in counters})
-        .select(samples.columns)
+        .select(*samples.columns, *map(previous, remembered))
     )

@@ -56,23 +56,27 @@ def snapshot_intervals(fleet: Fleet, days: Period | None = None) -> DataFrame:
     """Every snapshot with its UTC time and the interval it closes.
 
     With ``days``, only those that the deltas of these days can depend on: the runs that reach into
-    them, each from its start, since a baseline can be of any age.
+    them, each from its start, since a baseline can be of any age. Snapshots that precede all of
+    their run in those days are marked ``before_days``.
     """
     intervals = with_intervals(timed_snapshots(fleet))
     if days is None:
         return intervals
-    snap_id = F.col("snap_id")
-    last_needed = F.max(F.when(days.touches("time"), snap_id)).over(Window.partitionBy(*RUN))
-    return intervals.withColumn("needed", snap_id <= last_needed).where("needed").drop("needed")
+    snap_id, run = F.col("snap_id"), Window.partitionBy(*RUN)
+    within = F.when(days.touches("time"), snap_id)
+    marks = {
+        "needed": snap_id <= F.max(within).over(run),
+        "before_days": snap_id < F.min(within).over(run),
+    }
+    return intervals.withColumns(marks).where("needed").drop("needed")
 
 
 def with_snapshot(samples: DataFrame, snapshots: DataFrame, how: str = "inner") -> DataFrame:
     """Give samples the run and times of their snapshot.
 
-    Snapshots grow with the fleet, so they are not broadcast. They are unique and far fewer than
-    samples, so each task can hash its share of them, which spares sorting the samples.
+    Snapshots grow with the fleet, so how to join them is left to Spark, which measures them.
     """
-    return samples.join(snapshots.hint("shuffle_hash"), SNAPSHOT, how)
+    return samples.join(snapshots, SNAPSHOT, how)
 
 
 def collection_lag(

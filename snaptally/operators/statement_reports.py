@@ -18,6 +18,7 @@ from snaptally.functions.numbers import band, in_units, ratio, rounded_ratio, wi
 from snaptally.model import CURSOR_SAMPLE, INSTANCE, STATEMENT, STATEMENT_COUNTERS, UNKNOWN
 from snaptally.operators.statements import was_executed
 from snaptally.period import Period
+from snaptally.scratch import materialize
 
 # The values at which executions per second and rows per execution move into the next alert band.
 EXECUTION_RATE_BANDS = (50, 200, 1_000)
@@ -110,21 +111,22 @@ def statement_profile(deltas: DataFrame, period: Period) -> DataFrame:
 def statement_history(deltas: DataFrame, period: Period) -> DataFrame:
     """Every delta in the period, with the ``recency`` of its time within its statement.
 
-    Only a statement's distinct times are ranked, and a period has no more of those than seconds.
+    Times are ranked within their day, and only a count per day meets in one task, so a statement
+    that holds much of the fleet's history is spread out. The deltas are computed once.
     """
-    rows = deltas.where(period.contains())
-    newest_first = Window.partitionBy(*STATEMENT).orderBy(F.desc("time"))
-    times = rows.select(*STATEMENT, "time").distinct()
-    ranked_times = times.withColumn("recency", F.row_number().over(newest_first))
+    measures = ["executions", "rows_processed", "buffer_gets", "disk_reads", "fetches"]
+    rows = materialize(deltas.where(period.contains()).select(*CURSOR_SAMPLE, "time", *measures))
+    days = rows.groupBy(*STATEMENT, day_of()).agg(F.collect_set("time").alias("times"))
+    newest_first = Window.partitionBy(*STATEMENT).orderBy(F.desc("day"))
+    counted = days.withColumn("times_from_day_on", F.sum(F.size("times")).over(newest_first))
+    ranked_times = counted.select(
+        *STATEMENT,
+        "times_from_day_on",
+        F.posexplode(F.sort_array("times")).alias("earlier_that_day", "time"),
+    )
+    recency = (F.col("times_from_day_on") - F.col("earlier_that_day")).cast("int")
     return rows.join(ranked_times, [*STATEMENT, "time"]).select(
-        *CURSOR_SAMPLE,
-        "time",
-        "recency",
-        "executions",
-        "rows_processed",
-        "buffer_gets",
-        "disk_reads",
-        "fetches",
+        *CURSOR_SAMPLE, "time", recency.alias("recency"), *measures
     )
 
 

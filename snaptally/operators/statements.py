@@ -58,13 +58,17 @@ def took_time() -> Column:
 
 def cursor_samples(fleet: Fleet) -> DataFrame:
     """The running totals of the cursors that have been executed."""
-    return fleet.table("sql_counters").where(was_executed()).drop("collected_at")
+    return fleet.table("sql_counters", was_executed()).drop("collected_at")
 
 
 def intervals_of_known_runs(fleet: Fleet, days: Period | None = None) -> DataFrame:
-    """The intervals whose run is recorded, with its database and host names."""
-    kept = [*RUN, "snap_id", "time", "elapsed_s", "valid"]
-    return snapshot_intervals(fleet, days).select(kept).join(_named_runs(fleet), RUN)
+    """The intervals whose run is recorded, with its database and host names.
+
+    Those from before a purge are not valid, since the samples left there are only baselines.
+    """
+    kept = [*RUN, "snap_id", "time", "elapsed_s", "valid", *(["before_days"] if days else [])]
+    intervals = snapshot_intervals(fleet, days).select(kept).join(_named_runs(fleet), RUN)
+    return _invalid_where_purged(intervals, fleet)
 
 
 def difference_cursors(
@@ -73,15 +77,19 @@ def difference_cursors(
     """Turn :func:`cursor_samples` that have been given their intervals into deltas.
 
     Invalid intervals go only afterwards, so that a run's first snapshot serves as its baseline.
+    A delta has the ``previous_time`` at which its cursor was sampled, or null for a new cursor.
     """
     series = [*RUN, *CURSOR_SERIES]
-    return wide_counter_deltas(samples, series, counters, RELOAD_SIGNALS).where("valid")
+    return wide_counter_deltas(samples, series, counters, RELOAD_SIGNALS, ["time"]).where("valid")
 
 
 def cursor_deltas(fleet: Fleet, days: Period | None = None) -> DataFrame:
     """:func:`statement_deltas` without the lookup of command names, which few reports need."""
     intervals = intervals_of_known_runs(fleet, days)
-    return difference_cursors(with_snapshot(cursor_samples(fleet), intervals))
+    if days is None:
+        return difference_cursors(with_snapshot(cursor_samples(fleet), intervals))
+    samples = with_snapshot(fleet.raw("sql_counters").where(was_executed()), intervals)
+    return difference_cursors(_with_one_baseline(samples.drop("collected_at")))
 
 
 def with_command_names(deltas: DataFrame, fleet: Fleet) -> DataFrame:
@@ -109,11 +117,34 @@ def statement_deltas_literal(fleet: Fleet) -> DataFrame:
         with_intervals(timed_snapshots(fleet).join(_named_runs(fleet), RUN))
         .withColumn("elapsed_s", F.col("local_elapsed_s"))
         .where(within_one_run() & (F.col("elapsed_s") > 0))
-        .select(*SNAPSHOT, "time", "elapsed_s", "db_name", "host_name")
+        .select(*SNAPSHOT, "time", "elapsed_s", "db_name", "host_name", F.lit(True).alias("valid"))
     )
-    samples = with_snapshot(cursor_samples(fleet), intervals)
+    samples = with_snapshot(cursor_samples(fleet), _invalid_where_purged(intervals, fleet))
     deltas = wide_counter_deltas(samples, [*INSTANCE, *CURSOR_SERIES], STATEMENT_COUNTERS)
-    return with_command_names(deltas, fleet)
+    return with_command_names(deltas.where("valid"), fleet)
+
+
+def _with_one_baseline(samples: DataFrame) -> DataFrame:
+    """Drop copies, and of each cursor's samples ``before_days`` all but the last.
+
+    One partial aggregate does both, so that the history is not shuffled again and never sorted.
+    Text columns join the key, because a string in the aggregation buffer would force a sort.
+    """
+    in_days = ~F.col("before_days")
+    slotted = samples.withColumns(
+        {"slot": F.when(in_days, F.col("snap_id")), "module": F.when(in_days, F.col("module"))}
+    ).drop("before_days")
+    key = [*RUN, *CURSOR_SERIES, "db_name", "host_name", "module", "slot"]
+    last = [F.max_by(name, "snap_id").alias(name) for name in slotted.columns if name not in key]
+    return slotted.groupBy(key).agg(*last).drop("slot")
+
+
+def _invalid_where_purged(intervals: DataFrame, fleet: Fleet) -> DataFrame:
+    if fleet.purges is None:
+        return intervals
+    whole = F.coalesce(F.col("time") >= F.col("cutoff"), F.lit(True))
+    marked = intervals.join(fleet.purges, "server", "left")
+    return marked.withColumn("valid", F.col("valid") & whole).drop("cutoff")
 
 
 def _named_runs(fleet: Fleet) -> DataFrame:

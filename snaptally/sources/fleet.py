@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptally.sources.schemas import LOOKUP_TABLES, RAW_TABLES, check_schema
@@ -14,16 +14,29 @@ from snaptally.sources.schemas import LOOKUP_TABLES, RAW_TABLES, check_schema
 Servers = Sequence[str] | None
 
 
+def named_servers(spark: SparkSession, servers: Sequence[str]) -> DataFrame:
+    """One row per distinct name."""
+    names = F.lit(sorted(set(servers))).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(names).alias("server"))
+
+
+def only_servers(rows: DataFrame, servers: Servers) -> DataFrame:
+    """The rows of some servers or all. The filter reaches the scan."""
+    return rows if servers is None else rows.where(F.col("server").isin(list(servers)))
+
+
 @dataclass(frozen=True)
 class Fleet:
     """Gives the raw tables by name. A table is opened only when a job asks for it.
 
     :meth:`table` has each row once. :attr:`raw` may hold the copies that overlapping polls cause,
-    and saves a shuffle for jobs to which copies make no difference.
+    and saves a shuffle for jobs to which copies make no difference. :attr:`purges` has the UTC
+    ``cutoff`` of each ``server`` whose earlier cursor samples have been cut down to baselines.
     """
 
     raw: Callable[[str], DataFrame]
     free_of_copies: frozenset[str] = frozenset(LOOKUP_TABLES)
+    purges: DataFrame | None = None
 
     @classmethod
     def from_folder(
@@ -47,9 +60,9 @@ class Fleet:
         """Use DataFrames that already have the declared schemas."""
         return cls(tables.__getitem__)
 
-    def table(self, name: str) -> DataFrame:
-        """A raw table with each row once."""
-        rows = self.raw(name)
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
+        """A raw table with each row once. ``where`` reaches the scan, whatever its columns."""
+        rows = self.raw(name) if where is None else self.raw(name).where(where)
         return rows if name in self.free_of_copies else RAW_TABLES[name].without_copies(rows)
 
     def with_tables(self, **tables: DataFrame) -> Fleet:
@@ -57,6 +70,7 @@ class Fleet:
         return Fleet(
             lambda name: tables[name] if name in tables else self.raw(name),
             self.free_of_copies.union(tables),
+            self.purges,
         )
 
     def for_servers(self, servers: Servers) -> Fleet:
