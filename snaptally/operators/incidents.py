@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snaptally.functions.clock import (
     CENTIS_PER_SECOND,
     MICROS_PER_SECOND,
-    plus_seconds,
+    epoch_seconds,
     seconds_between,
     to_utc,
 )
@@ -16,10 +16,10 @@ from snaptally.functions.numbers import in_units, ratio
 from snaptally.functions.text import joined
 from snaptally.model import CPU_LABEL, CPU_STATISTIC, INSTANCE, RUN, SNAPSHOT
 from snaptally.operators import load
-from snaptally.operators.activity import is_work, wait_deltas
+from snaptally.operators.activity import difference_waits, is_work, wait_samples
 from snaptally.operators.intervals import timed_snapshots, with_snapshot, with_time_zone
 from snaptally.operators.plan_history import plan_changes
-from snaptally.operators.ranking import latest, top_n
+from snaptally.operators.ranking import latest
 from snaptally.operators.statements import cursor_deltas, took_time
 from snaptally.operators.unions import union_by_name
 from snaptally.scratch import materialize
@@ -28,18 +28,20 @@ from snaptally.sources.fleet import Fleet
 # Cold caches explain less and less of a spike, and nothing this many seconds after a startup.
 WARM_UP_S = 7_200
 
+# An excess of fewer sessions than this is the noise of dividing doubles.
+LEAST_EXCESS = 1e-9
+
 _SPIKE = [*INSTANCE, "first_snap_id"]
 _CAUSE = ["cause_kind", "cause"]
 
 
-def incident_diagnosis(
-    fleet: Fleet, factor: float = 3.0, min_excess: float = 1.0, causes: int = 10
-) -> DataFrame:
-    """Find each instance's load spikes and rank the ``causes`` that explain most of each.
+def incident_diagnosis(fleet: Fleet, factor: float = 3.0, min_excess: float = 1.0) -> DataFrame:
+    """Find each instance's load spikes, and rank all causes by how much of a spike they explain.
 
     A spike is a stretch of loads above ``factor`` times the instance's median, and more than
     ``min_excess`` sessions above it. A cause is measured by its ``excess_sessions`` over what it
-    uses outside spikes; ``share`` relates that to the excess of the whole spike.
+    uses outside spikes; ``share`` relates that to the excess of the whole spike. A delta that spans
+    missed samples is spread evenly over its span, and a spike is charged only for its own part.
 
     ``cause_kind`` is ``wait_event``, ``cpu`` or ``statement``; ``plan_change`` for a statement
     whose excess comes mostly from slower executions after it switched plans; ``restart`` for a
@@ -49,15 +51,15 @@ def incident_diagnosis(
     statistics = load.statistic_deltas(fleet)
     marked_loads = materialize(_mark_spikes(load.loads(statistics), factor, min_excess))
     spikes = materialize(_describe_spikes(marked_loads))
-    consumers = _time_consumers(fleet, statistics)
-    usage = _usage_per_spike(consumers, _measured_snapshots(fleet, marked_loads))
+    usage = _usage_per_spike(_time_consumers(fleet, statistics), _timelines(marked_loads, spikes))
     suspects = union_by_name(
         [
             _heavier_than_usual(usage, spikes, _plan_switches(fleet, spikes)),
             _recent_restarts(spikes, fleet),
         ]
     )
-    ranked = top_n(suspects, _SPIKE, [F.desc("excess_sessions"), *_CAUSE], causes)
+    likeliest_first = Window.partitionBy(*_SPIKE).orderBy(F.desc("excess_sessions"), *_CAUSE)
+    ranked = suspects.withColumn("rank", F.row_number().over(likeliest_first))
     return (
         spikes.join(ranked, _SPIKE, "left")
         .fillna({"rank": 1, "cause_kind": "unexplained"})
@@ -84,14 +86,12 @@ def _mark_spikes(loads: DataFrame, factor: float, min_excess: float) -> DataFram
 
 
 def _describe_spikes(marked_loads: DataFrame) -> DataFrame:
-    """Each spike, with the length and the load of its instance's calm time."""
+    """Each spike, with the load of its instance's calm time."""
+    busy_s = in_units(F.sum("delta"), CENTIS_PER_SECOND)
     calm = (
         marked_loads.where(F.col("first_snap_id").isNull())
         .groupBy(*INSTANCE)
-        .agg(
-            F.sum("span_s").alias("calm_s"),
-            (in_units(F.sum("delta"), CENTIS_PER_SECOND) / F.sum("span_s")).alias("usual_sessions"),
-        )
+        .agg((busy_s / F.sum("span_s")).alias("usual_sessions"))
     )
     return (
         load.summarize_episodes(marked_loads)
@@ -102,50 +102,88 @@ def _describe_spikes(marked_loads: DataFrame) -> DataFrame:
 
 
 def _time_consumers(fleet: Fleet, statistics: DataFrame) -> DataFrame:
-    """The seconds that each wait event, the CPU and each cursor took per snapshot."""
+    """The seconds that each wait event, the CPU and each cursor took from ``start`` to ``end``."""
 
     def consumer(kind: str, name: Column, busy_s: Column) -> list[Column | str]:
         named = [F.lit(kind).alias("cause_kind"), name.alias("cause"), busy_s.alias("busy_s")]
-        return [*SNAPSHOT, *named]
+        return [*RUN, *named, *_span()]
 
+    waits = difference_waits(with_snapshot(wait_samples(fleet), timed_snapshots(fleet)))
+    cursor_span = F.coalesce(seconds_between("previous_time", "time"), "elapsed_s")
+    cursors = cursor_deltas(fleet).where(took_time()).withColumn("span_s", cursor_span)
     wait = consumer("wait_event", F.col("event"), in_units("waited_us", MICROS_PER_SECOND))
     cpu = consumer("cpu", F.lit(CPU_LABEL), in_units("delta", CENTIS_PER_SECOND))
     statement = consumer("statement", F.col("sql_id"), in_units("elapsed_time", MICROS_PER_SECOND))
     return union_by_name(
         [
-            wait_deltas(fleet).where(is_work()).select(wait),
+            waits.where(is_work()).select(wait),
             statistics.where(F.col("name") == CPU_STATISTIC).select(cpu),
-            cursor_deltas(fleet).where(took_time()).select(*statement, "executions"),
+            cursors.select(*statement, "executions"),
         ]
-    )
+    ).where(F.col("start") < F.col("end"))
 
 
-def _measured_snapshots(fleet: Fleet, marked_loads: DataFrame) -> DataFrame:
-    """The snapshots that a load covers, with its spike if any. A load can span missed samples."""
-    covering = F.struct(plus_seconds("time", -F.col("span_s")).alias("start"), "first_snap_id")
-    backwards = Window.partitionBy(*RUN).orderBy(F.desc("snap_id"))
+def _span() -> list[Column]:
+    end = epoch_seconds("time")
+    return [(end - F.col("span_s")).alias("start"), end.alias("end")]
+
+
+def _timelines(marked_loads: DataFrame, spikes: DataFrame) -> DataFrame:
+    """For each run of an instance with spikes: the stretch that is ``measured``, and its spikes."""
+    measured = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
+    spike = F.struct(
+        "first_snap_id",
+        epoch_seconds("start_time").alias("start"),
+        epoch_seconds("end_time").alias("end"),
+    )
     return (
-        timed_snapshots(fleet)
-        .join(marked_loads.select(*SNAPSHOT, covering.alias("load")), SNAPSHOT, "left")
-        .withColumn("load", F.last("load", ignorenulls=True).over(backwards))
-        .where(F.col("time") > F.col("load.start"))
-        .select(*SNAPSHOT, "load.first_snap_id")
+        marked_loads.select(*RUN, *_span())
+        .groupBy(*RUN)
+        .agg(measured.alias("measured"))
+        .join(spikes, INSTANCE, "left_semi")
+        .join(spikes.groupBy(*RUN).agg(F.collect_list(spike).alias("spikes")), RUN, "left")
+        .withColumn("spikes", F.coalesce("spikes", F.array()))
     )
 
 
-def _usage_per_spike(consumers: DataFrame, measured_snapshots: DataFrame) -> DataFrame:
-    """What each consumer used in each spike, beside what it used outside all spikes."""
+def _usage_per_spike(consumers: DataFrame, timelines: DataFrame) -> DataFrame:
+    """What each consumer used in each spike, beside what it used outside all spikes.
+
+    ``calm_s`` counts only the calm time between a consumer's first and last sample in each run.
+    Nothing is known about the rest, which must not make a rarely sampled one look idle.
+    """
+
+    def passed(stretch: Column, moment: str) -> Column:
+        return F.greatest(F.least(F.col(moment), stretch["end"]) - stretch["start"], F.lit(0))
+
+    def calm_until(moment: str) -> Column:
+        measured = passed(F.col("measured"), moment)
+        return F.aggregate("spikes", measured, lambda rest, spike: rest - passed(spike, moment))
+
+    def part(first_snap_id: Column, seconds: Column) -> Column:
+        return F.struct(first_snap_id.alias("first_snap_id"), seconds.alias("seconds"))
+
+    def overlap(spike: Column) -> Column:
+        return part(spike["first_snap_id"], passed(spike, "end") - passed(spike, "start"))
+
+    calm = part(F.lit(None).cast("long"), F.col("calm_to") - F.col("calm_from"))
+    parts = F.array_append(F.transform("spikes", overlap), calm)
+    share = F.col("seconds") / (F.col("end") - F.col("start"))
     is_calm = F.col("first_snap_id").isNull()
-    measures = ["busy_s", "executions"]
 
     def when_calm(measure: str) -> Column:
-        return F.max(F.when(is_calm, F.col(measure))).over(Window.partitionBy(*INSTANCE, *_CAUSE))
+        return F.sum(F.when(is_calm, F.col(measure))).over(Window.partitionBy(*INSTANCE, *_CAUSE))
 
     return (
-        with_snapshot(consumers, measured_snapshots)
-        .groupBy(*_SPIKE, *_CAUSE)
-        .agg(*[F.sum(name).alias(name) for name in measures])
-        .withColumns({f"calm_{name}": when_calm(name) for name in measures})
+        consumers.join(timelines, RUN)
+        .withColumns({"calm_from": calm_until("start"), "calm_to": calm_until("end")})
+        .select("*", F.inline(F.filter(parts, lambda found: found["seconds"] > 0)))
+        .groupBy(*RUN, "first_snap_id", *_CAUSE)
+        .agg(
+            *[F.sum(F.col(name) * share).alias(name) for name in ("busy_s", "executions")],
+            (F.max("calm_to") - F.min("calm_from")).alias("s"),
+        )
+        .withColumns({f"calm_{name}": when_calm(name) for name in ("busy_s", "executions", "s")})
         .where(~is_calm)
     )
 
@@ -196,7 +234,7 @@ def _heavier_than_usual(usage: DataFrame, spikes: DataFrame, switches: DataFrame
     ).otherwise(F.format_string("%.2f sessions, usually %.2f", during, usually))
     return (
         usage.join(spikes, _SPIKE)
-        .where(during > usually)
+        .where(during - usually > LEAST_EXCESS)
         .join(switches, [*_SPIKE, *_CAUSE], "left")
         .select(
             *_SPIKE,

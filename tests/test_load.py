@@ -84,3 +84,27 @@ def test_every_spike_has_consecutive_ranks_in_order_of_excess(spark, awkward_fol
     for _, spike in spikes:
         assert list(spike["rank"]) == list(range(1, len(spike) + 1))
         assert spike.excess_sessions.dropna().is_monotonic_decreasing
+
+
+def spike_at_snapshot_21(spark, **tables) -> list[tuple]:
+    """The causes of one hour at six sessions among 29 hours at one."""
+    db_time = series("value", totals([1] * 19 + [6] + [1] * 9, HOUR_CS))
+    fleet = make_fleet(spark, snapshots=snapshots_at(*range(10, 40)), stat_counters=db_time, **tables)
+    return rows(incident_diagnosis(fleet), "rank", "cause", "excess_sessions")
+
+
+def test_steady_work_that_is_rarely_sampled_is_not_blamed_for_the_spike_it_ends_in(spark):
+    def rarely(samples: list[dict]) -> list[dict]:
+        return [sample for sample in samples if sample["snap_id"] in (1, 21)]
+
+    planted = cursor("planted", [1] * 29, [0] * 19 + [5] + [0] * 9)
+    steady = rarely(cursor("steady", [1] * 29, [0.5] * 29))
+    waits = rarely(series("time_waited_micro", totals([0.3] * 29, HOUR_US)))
+    causes = spike_at_snapshot_21(spark, sql_counters=planted + steady, wait_counters=waits)
+    assert causes == [(1, "planted", 5.0)]
+
+
+def test_every_cause_is_ranked_however_many_there_are(spark):
+    many = [row for n in range(1, 31) for row in cursor(f"q{n}", [1] * 20, [0] * 19 + [n / 128])]
+    causes = spike_at_snapshot_21(spark, sql_counters=many)
+    assert causes == [(31 - n, f"q{n}", n / 128) for n in range(30, 0, -1)]
