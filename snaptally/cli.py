@@ -1,4 +1,4 @@
-"""The command line: one command per report, and two that look after a store."""
+"""The command line: one command per report, and a few that look after a store."""
 
 from __future__ import annotations
 
@@ -12,12 +12,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptally.period import Period
+from snaptally.plans import storage
 from snaptally.plans.catalog import REPORTS, in_display_order
 from snaptally.plans.defaults import LAST_DAY
 from snaptally.session import build_session
+from snaptally.sources import polling
+from snaptally.sources.connections import Connection
 from snaptally.sources.fleet import Fleet
+from snaptally.sources.schemas import SERVER_TABLES
 from snaptally.sources.store import FleetStore
-from snaptally.streaming.activity import ActivityJob, LoadAlertsJob, WaitDeltasJob
+from snaptally.sources.views import point_views
+from snaptally.streaming.activity import ActivityJob, LoadAlertsJob, StatisticFeedJob, WaitDeltasJob
 from snaptally.streaming.arrivals import CompletenessJob, CountersJob
 from snaptally.streaming.job import read_streams
 from snaptally.streaming.statements import (
@@ -36,6 +41,7 @@ JOBS = {
         LoadAlertsJob,
         PlanCatalogJob,
         StatementDeltasJob,
+        StatisticFeedJob,
         TopStatementsJob,
         TrackedStatementDeltasJob,
         WaitDeltasJob,
@@ -59,6 +65,9 @@ _OPTIONS = {
     "class_prefixes": {"nargs": "+", "metavar": "PREFIX", "help": "only these wait classes"},
     "sql_id": {"help": "only this statement"},
     "tag": {"help": "only this version or platform"},
+    "tags": {"nargs": "+", "metavar": "TAG", "help": "only these versions and platforms"},
+    "folder": {"required": True, "help": "the new folder to export to"},
+    "database": {"help": "the database of the catalog that gets the views"},
     "as_of": {"type": utc_time, "metavar": "TIME", "help": "when open runs end"},
     "cutoff": {"type": utc_time, "metavar": "TIME", "help": "where the past ends"},
 }
@@ -87,6 +96,27 @@ def build_parser() -> ArgumentParser:
     follow.add_argument("--every", help='keep running, with a pause such as "5 minutes"')
     follow.add_argument("--files-per-batch", type=int, help="the most files of a table per batch")
 
+    connect = add_command("connect", _connect, _connect)
+    connect.add_argument("server")
+    connect.add_argument("url", help="a JDBC URL without a password, or a folder of exports")
+    connect.add_argument("--store", required=True)
+    connect.add_argument("--user")
+    connect.add_argument("--password-variable", help="the environment variable to take it from")
+    connect.add_argument("--time-zone", help="the zone of the server's clock, if not UTC")
+    connect.add_argument(
+        "--query",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "SQL"),
+        help="how to select a raw table that the source keeps in another layout",
+    )
+
+    poll = add_command("poll", _poll, _poll)
+    poll.add_argument("--store", required=True)
+    poll.add_argument("--tables", nargs="+", choices=SERVER_TABLES, default=SERVER_TABLES)
+    poll.add_argument("--inbox", help="also put the new samples here, for jobs that follow it")
+
     add_command("compact", _compact, _compact).add_argument("--store", required=True)
     return parser
 
@@ -95,7 +125,11 @@ def _add_report_options(command: ArgumentParser, report: Callable[..., DataFrame
     parameters = inspect.signature(report, eval_str=True).parameters
     needs_folder = parameters["source"].annotation is str
     command.add_argument("--source", required=needs_folder, help="a folder of raw Parquet tables")
-    command.add_argument("--store", help="the store to write to, and to read without --source")
+    command.add_argument(
+        "--store",
+        required=report.__module__ == storage.__name__,
+        help="the store to write to, and to read without --source",
+    )
     command.add_argument("--output", help="write all rows to this new folder instead of printing")
     command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     if "period" in parameters:
@@ -144,10 +178,28 @@ def _follow(spark: SparkSession, arguments: Namespace) -> None:
     job.start(streams, arguments.every).awaitTermination()
 
 
+def _connect(spark: SparkSession, arguments: Namespace) -> None:
+    """Register how to reach a server, so that every later poll includes it."""
+    connection = Connection(
+        arguments.url, arguments.user, arguments.password_variable, queries=dict(arguments.query)
+    )
+    store = FleetStore(spark, arguments.store)
+    polling.register_source(store, arguments.server, connection, arguments.time_zone)
+
+
+def _poll(spark: SparkSession, arguments: Namespace) -> None:
+    """Add the new rows of all connected servers to a store, and print the log, failures first."""
+    log = polling.poll(FleetStore(spark, arguments.store), arguments.tables, arguments.inbox)
+    log.orderBy(log["failed"].desc(), "server", "dataset").show(200, truncate=False)
+
+
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
     """Rewrite a store's tables without their deleted rows, and print the folders now unused."""
-    for table in FleetStore(spark, arguments.store).tables():
+    store = FleetStore(spark, arguments.store)
+    for table in store.tables():
         table.compact()
+    point_views(store)
+    for table in store.tables():
         for folder in table.unused_folders():
             print(folder)
 

@@ -11,7 +11,8 @@ from snaptally.operators import activity, activity_reports, models
 from snaptally.period import Period
 from snaptally.plans import inventory
 from snaptally.plans.defaults import LAST_30_DAYS
-from snaptally.plans.inputs import ACTIVITY_DATASET, Inputs, Source, open_fleet
+from snaptally.plans.inputs import Inputs, Source, open_fleet
+from snaptally.sources.datasets import ACTIVITY_DATASET
 from snaptally.sources.fleet import Servers
 
 
@@ -26,9 +27,8 @@ def event_activity(
 
     With a period, only the days that it touches are derived and replaced.
     """
-    inputs = Inputs(spark, source, servers)
-    rows = activity.event_activity(inputs.fleet, period)
-    return inputs.save(ACTIVITY_DATASET, rows, store, period).select(activity.ACTIVITY_COLUMNS)
+    rows = Inputs(spark, source, servers).derive(ACTIVITY_DATASET, store, period)
+    return rows.select(activity.ACTIVITY_COLUMNS)
 
 
 def event_activity_literal(
@@ -52,9 +52,10 @@ def activity_by_wait_class(
     servers: Servers = None,
     period: Period = LAST_30_DAYS,
     class_prefixes: Sequence[str] | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
     """The main report: active sessions per server, time and wait class."""
-    rows = Inputs(spark, source, servers).activity(period)
+    rows = Inputs(spark, source, servers, tag).activity(period)
     return activity_reports.activity_by_wait_class(rows, period, class_prefixes)
 
 
@@ -71,10 +72,15 @@ def activity_by_wait_class_literal(
 
 
 def peak_activity(
-    spark: SparkSession, source: Source, servers: Servers = None, period: Period = LAST_30_DAYS
+    spark: SparkSession,
+    source: Source,
+    servers: Servers = None,
+    period: Period = LAST_30_DAYS,
+    tag: str | None = None,
 ) -> DataFrame:
     """The highest activity of each wait class on each server, and when it came."""
-    return activity_reports.peak_activity(activity_by_wait_class(spark, source, servers, period))
+    by_class = activity_by_wait_class(spark, source, servers, period, tag=tag)
+    return activity_reports.peak_activity(by_class)
 
 
 def business_hours_activity(

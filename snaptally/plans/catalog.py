@@ -8,11 +8,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptally.plans import activity, execution_plans, inventory, load, statements, storage
+from snaptally.plans import (
+    activity,
+    dashboards,
+    execution_plans,
+    inventory,
+    load,
+    statements,
+    storage,
+)
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (storage, inventory, activity, load, statements, execution_plans)
+    for module in (storage, inventory, activity, load, statements, execution_plans, dashboards)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

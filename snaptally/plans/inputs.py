@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptally.operators.activity import event_activity
+from snaptally.operators.inventory import server_status, servers_by_tag
 from snaptally.operators.load import loads, statistic_deltas
 from snaptally.operators.statements import cursor_deltas, statement_deltas
 from snaptally.period import Period
+from snaptally.scratch import materialize
+from snaptally.sources.datasets import ACTIVITY_DATASET, STATEMENT_DATASET, Derivation
 from snaptally.sources.fleet import Fleet, Servers
 from snaptally.sources.store import FleetStore
+from snaptally.sources.views import refresh_views
 
 Source = str | FleetStore
 
-ACTIVITY_DATASET = "event_activity"
-STATEMENT_DATASET = "statement_deltas"
-
 
 def open_fleet(spark: SparkSession, source: Source, servers: Servers = None) -> Fleet:
     """The raw tables of a source, for some servers or all."""
@@ -26,16 +25,27 @@ def open_fleet(spark: SparkSession, source: Source, servers: Servers = None) ->
 
 
 class Inputs:
-    """The inputs of one report.
+    """The inputs of one report, for the servers with the given names and tag.
 
     If the source is a store in which a dataset has been saved, the report scans only the days it
-    needs of that. Otherwise the dataset is derived from the whole history of the raw tables,
-    because the sample before a period can be of any age.
+    needs of that, and derives what the dataset lacks. Otherwise the dataset is derived from the
+    whole history of the raw tables, because the sample before a period can be of any age.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, servers: Servers = None) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, servers: Servers = None, tag: str | None = None
+    ) -> None:
         self._spark, self._source, self._servers = spark, source, servers
+        self._choices: list[DataFrame] = []
         self.fleet = open_fleet(spark, source, servers)
+        if tag is not None:
+            self.among(materialize(servers_by_tag(server_status(self.fleet), tag)))
+
+    def among(self, servers: DataFrame) -> Inputs:
+        """Narrow the inputs to the servers in a DataFrame, however many those are."""
+        self._choices.append(servers)
+        self.fleet = self.fleet.among(servers)
+        return self
 
     def activity(self, period: Period | None = None) -> DataFrame:
         """Sessions per interval and event, for at least the period."""
@@ -53,21 +63,32 @@ class Inputs:
         """The active sessions of every instance per interval."""
         return loads(statistic_deltas(self.fleet))
 
-    def save(
-        self, name: str, rows: DataFrame, store: str | None, period: Period | None = None
-    ) -> DataFrame:
-        """Store a dataset for the chosen servers and the period's days, and read these back.
+    def derive(self, name: str, store: str | None, period: Period | None) -> DataFrame:
+        """Store one of the two datasets for the chosen servers and the period's days, and read it.
 
         It goes to the store in the given location, else to the source store, else to a new one.
         """
-        in_source = store is None and isinstance(self._source, FleetStore)
-        target = self._source if in_source else FleetStore(self._spark, store)
-        target.save_dataset(name, rows, self._servers, period)
+        target = self._target(store)
+        target.derived(name).derive(open_fleet(self._spark, self._source), self._servers, period)
+        refresh_views(target)
         return target.read_dataset(name, self._servers, period)
 
-    def _dataset(
-        self, name: str, derive: Callable[[Fleet, Period | None], DataFrame], period: Period | None
+    def save(
+        self, name: str, rows: DataFrame, store: str | None, period: Period | None = None
     ) -> DataFrame:
-        if isinstance(self._source, FleetStore) and self._source.dataset(name).exists():
-            return self._source.read_dataset(name, self._servers, period)
-        return derive(self.fleet, period)
+        """Store a daily summary in the same way, and read it back."""
+        target = self._target(store)
+        target.save_dataset(name, rows, self._servers, period)
+        return target.read_dataset(name, self._servers, period)
+
+    def _target(self, store: str | None) -> FleetStore:
+        in_source = store is None and isinstance(self._source, FleetStore)
+        return self._source if in_source else FleetStore(self._spark, store)
+
+    def _dataset(self, name: str, derive: Derivation, period: Period | None) -> DataFrame:
+        if not (isinstance(self._source, FleetStore) and self._source.dataset(name).exists()):
+            return derive(self.fleet, period)
+        rows = self._source.derived(name).read(self._servers, period)
+        for chosen in self._choices:
+            rows = rows.join(chosen, "server", "left_semi")
+        return rows

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptally.operators import activity_reports, drilldowns, intervals, inventory
+from snaptally.operators import activity_reports, counter_health, drilldowns, intervals, inventory
 from snaptally.operators.statement_rankings import top_statements
 from snaptally.period import Period
 from snaptally.plans.defaults import LAST_30_DAYS, UPTIME_AS_OF
@@ -91,6 +91,11 @@ def collection_lag(spark: SparkSession, source: Source, servers: Servers = None)
     return intervals.collection_lag(open_fleet(spark, source, servers))
 
 
+def counter_resets(spark: SparkSession, source: Source, servers: Servers = None) -> DataFrame:
+    """Counters that fell within a run. Each hides the work between its last sample and the fall."""
+    return counter_health.counter_resets(open_fleet(spark, source, servers))
+
+
 def fleet_overview(
     spark: SparkSession,
     source: Source,

@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptally.operators import drilldowns, load, models, sketches, statements, texts
+from snaptally.operators import (
+    counter_health,
+    drilldowns,
+    load,
+    models,
+    sketches,
+    statements,
+    texts,
+)
 from snaptally.operators import statement_rankings as rankings
 from snaptally.operators import statement_reports as reports
 from snaptally.period import Period
 from snaptally.plans.defaults import DETAIL_SQL_ID, LAST_30_DAYS, LAST_DAY, LAST_SIX_MONTHS
-from snaptally.plans.inputs import STATEMENT_DATASET, Inputs, Source, open_fleet
+from snaptally.plans.inputs import Inputs, Source, open_fleet
+from snaptally.sources.datasets import STATEMENT_DATASET
 from snaptally.sources.fleet import Servers
 
 ROLLUP_DATASET = "daily_statement_rollup"
@@ -32,9 +41,7 @@ def statement_deltas(
 
     With a period, only the days that it touches are derived and replaced.
     """
-    inputs = Inputs(spark, source, servers)
-    deltas = statements.statement_deltas(inputs.fleet, period)
-    return inputs.save(STATEMENT_DATASET, deltas, store, period).drop("day")
+    return Inputs(spark, source, servers).derive(STATEMENT_DATASET, store, period).drop("day")
 
 
 def statement_deltas_literal(
@@ -45,25 +52,38 @@ def statement_deltas_literal(
 
 
 def execution_rate(
-    spark: SparkSession, source: Source, servers: Servers = None, period: Period = LAST_30_DAYS
+    spark: SparkSession,
+    source: Source,
+    servers: Servers = None,
+    period: Period = LAST_30_DAYS,
+    tag: str | None = None,
 ) -> DataFrame:
     """Executions per second by kind of command, over the last two dates of the period."""
-    deltas = Inputs(spark, source, servers).statement_deltas(period.recent())
+    deltas = Inputs(spark, source, servers, tag).statement_deltas(period.recent())
     return reports.execution_rate(deltas, period)
 
 
 def peak_execution_rate(
-    spark: SparkSession, source: Source, servers: Servers = None, period: Period = LAST_30_DAYS
+    spark: SparkSession,
+    source: Source,
+    servers: Servers = None,
+    period: Period = LAST_30_DAYS,
+    tag: str | None = None,
 ) -> DataFrame:
     """The highest recent execution rate of each command on each server, with its alert band."""
-    return reports.peak_execution_rate(execution_rate(spark, source, servers, period))
+    return reports.peak_execution_rate(execution_rate(spark, source, servers, period, tag))
 
 
 def top_statements(
-    spark: SparkSession, source: Source, servers: Servers = None, period: Period = LAST_DAY
+    spark: SparkSession,
+    source: Source,
+    servers: Servers = None,
+    period: Period = LAST_DAY,
+    tag: str | None = None,
 ) -> DataFrame:
     """Each server's 100 costliest statements, with their rates and per-execution measures."""
-    return rankings.top_statements(Inputs(spark, source, servers).statement_deltas(period), period)
+    deltas = Inputs(spark, source, servers, tag).statement_deltas(period)
+    return rankings.top_statements(deltas, period)
 
 
 def top_statements_literal(
@@ -116,9 +136,10 @@ def statement_header(
     servers: Servers = None,
     period: Period = LAST_SIX_MONTHS,
     sql_id: str | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
     """The hashes and opening words by which each statement is known on each server."""
-    deltas = _of_statement(Inputs(spark, source, servers).cursor_deltas(period), sql_id)
+    deltas = _of_statement(Inputs(spark, source, servers, tag).cursor_deltas(period), sql_id)
     return reports.statement_header(deltas, period)
 
 
@@ -128,9 +149,10 @@ def statement_profile(
     servers: Servers = None,
     period: Period = LAST_SIX_MONTHS,
     sql_id: str | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
     """The totals, rates and per-execution measures of each statement on each server."""
-    deltas = _of_statement(Inputs(spark, source, servers).cursor_deltas(period), sql_id)
+    deltas = _of_statement(Inputs(spark, source, servers, tag).cursor_deltas(period), sql_id)
     return reports.statement_profile(deltas, period)
 
 
@@ -140,9 +162,10 @@ def statement_history(
     servers: Servers = None,
     period: Period = LAST_SIX_MONTHS,
     sql_id: str | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
     """The work of each statement interval by interval, numbered from the newest."""
-    deltas = _of_statement(Inputs(spark, source, servers).cursor_deltas(period), sql_id)
+    deltas = _of_statement(Inputs(spark, source, servers, tag).cursor_deltas(period), sql_id)
     return reports.statement_history(deltas, period)
 
 
@@ -191,6 +214,11 @@ def captured_time_share(spark: SparkSession, source: Source, servers: Servers =
     return reports.captured_time_share(inputs.cursor_deltas(), db_time)
 
 
+def cursor_churn(spark: SparkSession, source: Source, servers: Servers = None) -> DataFrame:
+    """Statements whose cursors are reloaded, invalidated or parsed far more than they need be."""
+    return counter_health.cursor_churn(open_fleet(spark, source, servers))
+
+
 def statement_cost_model(spark: SparkSession, source: Source, servers: Servers = None) -> DataFrame:
     """What a memory read and a disk read cost on each server, fitted to elapsed times."""
     return models.statement_cost_model(Inputs(spark, source, servers).cursor_deltas())

@@ -6,11 +6,11 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaptally.sources.schemas import conform
+from snaptally.sources.schemas import INTEGER, conform
 
 ROWS_PER_FETCH = 1_000
 
@@ -26,6 +26,12 @@ def _identifier(name: str) -> str:
     return name
 
 
+def passwords_in(url: str) -> list[str]:
+    """The passwords that a JDBC URL spells out."""
+    found = re.findall(r"(?i)(?:password|pwd)=([^;&]+)|[:/]([^:/@]+)@", url)
+    return [secret for groups in found for secret in groups if secret]
+
+
 @dataclass(frozen=True)
 class Database:
     """How to reach one database, with at most ``connections`` at once per table.
@@ -54,19 +60,62 @@ class Database:
         return {table.lower(): self.read_table(spark, table) for table in allowed}
 
     def read_query(
-        self, spark: SparkSession, query: str, schema: StructType, split_by: str | None = None
+        self,
+        spark: SparkSession,
+        query: str,
+        schema: StructType,
+        split_by: str | None = None,
+        bounds_from: str | None = None,
     ) -> DataFrame:
         """The result of a query that the database evaluates itself, with a declared schema.
 
-        Raises ``SchemaError`` if the result lacks a declared column.
+        Taking the bounds of ``split_by`` from the table ``bounds_from`` spares the database one
+        whole evaluation. Raises ``SchemaError`` if the result lacks a declared column.
         """
-        return conform(self._scan(spark, f"({query}) q", split_by), schema, "the remote query")
+        rows = self._scan(spark, f"({query}) q", split_by, bounds_from and _identifier(bounds_from))
+        return conform(rows, schema, "the remote query")
+
+    def query(self, spark: SparkSession, query: str) -> DataFrame:
+        """The result of a query as the database reports it, over one connection."""
+        return self._scan(spark, f"({query}) q", None)
+
+    def summarize(
+        self, spark: SparkSession, query: str, group: Sequence[str], columns: StructType
+    ) -> DataFrame:
+        """One row per group, with a ``checksum`` of its rows' ``columns``.
+
+        SQL has no portable hash, so the database counts the rows, adds up the integers and takes
+        the extremes of the rest.
+        """
+        measures = ["COUNT(*)"]
+        for column in columns:
+            total = [f"SUM(CAST({column.name} AS DECIMAL(28, 0)))"]
+            extremes = [f"MIN({column.name})", f"MAX({column.name})"]
+            measures += total if column.dataType == INTEGER else extremes
+        keys, named = ", ".join(group), {f"m{n}": measure for n, measure in enumerate(measures)}
+        listed = ", ".join(f"{measure} AS {name}" for name, measure in named.items())
+        rows = self.query(spark, f"SELECT {keys}, {listed} FROM ({query}) r GROUP BY {keys}")
+        return rows.select(*group, F.xxhash64(*named).alias("checksum"))
+
+    def query_snapshots(self, spark: SparkSession, query: str, snapshots: DataFrame) -> DataFrame:
+        """At least the rows of the given snapshots, asked for as a few ranges per instance.
+
+        Ranges may double in length with their age, so a late row does not bring all that followed.
+        """
+        instance = ["dbid", "instance_number"]
+        age = F.max("snap_id").over(Window.partitionBy(*instance)) - F.col("snap_id")
+        ranges = snapshots.withColumn("era", F.floor(F.log2(age + 1))).groupBy(*instance, "era")
+        wanted = [
+            f"dbid = {dbid} AND instance_number = {number} AND snap_id BETWEEN {first} AND {last}"
+            for dbid, number, _, first, last in ranges.agg(F.min("snap_id"), F.max("snap_id")).collect()
+        ]
+        chosen = f"(SELECT * FROM ({query}) r WHERE {' OR '.join(wanted) or '1 = 0'}) q"
+        return self._scan(spark, chosen, "snap_id")
 
     def redact(self, message: str) -> str:
         """A message without the URL and the credentials, fit for a log."""
-        in_url = re.findall(r"(?i)(?:password|pwd)=([^;&]+)|[:/]([^:/@]+)@", self.url)
         secrets = {self.url, self.user, self.password, self.options.get("password")}
-        secrets.update(secret for groups in in_url for secret in groups)
+        secrets.update(passwords_in(self.url))
         for secret in sorted(filter(None, secrets), key=len, reverse=True):
             message = message.replace(secret, "***")
         return message
@@ -81,7 +130,9 @@ class Database:
             .option("dbtable", relation)
         )
 
-    def _scan(self, spark: SparkSession, relation: str, split_by: str | None) -> DataFrame:
+    def _scan(
+        self, spark: SparkSession, relation: str, split_by: str | None, bounds: str | None = None
+    ) -> DataFrame:
         """Clock times travel as text, because JDBC would shift them by the zone of the JVM."""
         reader = self._reader(spark, relation)
         columns = reader.load().dtypes
@@ -89,7 +140,7 @@ class Database:
         reader = reader.option("customSchema", ", ".join(f"`{name}` string" for name in times))
         names = [name.lower() for name, _ in columns]
         if split_by in names:
-            rows = self._load_in_ranges(spark, reader, relation, _identifier(split_by))
+            rows = self._load_in_ranges(spark, reader, bounds or relation, _identifier(split_by))
         else:
             rows = reader.load()
         return rows.withColumns({name: F.to_timestamp_ntz(name) for name in times}).toDF(*names)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptally.functions.clock import day_of
+from snaptally.model import INSTANCE
 from snaptally.period import Period
+from snaptally.scratch import materialize
 from snaptally.sources.table import StoredTable
 
 
@@ -17,6 +19,19 @@ def not_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
 
 
+def near(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows that lie within the range of snapshots that ``rows`` has for their instance.
+
+    Files of older snapshots are skipped, and the other rows go before they are shuffled.
+    """
+    ends = F.min("snap_id").alias("first_snap_id"), F.max("snap_id").alias("last_snap_id")
+    ranges = materialize(rows.groupBy(*INSTANCE).agg(*ends))
+    (first,) = ranges.agg(F.min("first_snap_id")).first()
+    within = stored["snap_id"].between(ranges["first_snap_id"], ranges["last_snap_id"])
+    matches = [within, *[stored[name] == ranges[name] for name in INSTANCE]]
+    return stored.where(F.col("snap_id") >= F.lit(first)).join(ranges, matches, "left_semi")
+
+
 def with_arrival_day(rows: DataFrame) -> DataFrame:
     """Add the ``day`` under which a polled row is stored."""
     return rows.withColumn("day", day_of("collected_at"))

@@ -4,21 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptally.operators.inventory import is_readable, registry
 from snaptally.operators.unions import row_counts, row_counts_of, stacked
 from snaptally.scratch import materialize
-from snaptally.sources.fleet import Fleet, Servers
+from snaptally.sources.fleet import Fleet, Servers, named_servers
 from snaptally.sources.schemas import SERVER_TABLES
 from snaptally.sources.store import FleetStore
-from snaptally.sources.views import publish_views
-
-
-def refresh_views(store: FleetStore) -> list[str]:
-    """Point the session's fleet views at what the store holds now."""
-    return publish_views(store.fleet(), store.raw_names())
+from snaptally.sources.views import publish_views, refresh_views
 
 
 def ingest(store: FleetStore, source: Fleet, tables: Sequence[str] = SERVER_TABLES) -> DataFrame:
@@ -30,6 +25,7 @@ def ingest(store: FleetStore, source: Fleet, tables: Sequence[str] = SERVER_TABL
     servers = registry(source)
     readable = source.among(servers.where(is_readable()))
     store.load(readable.with_tables(servers=source.table("servers")), ["servers", *tables])
+    refresh_views(store)
 
     stored = store.fleet()
     entries = row_counts_of(servers, {name: stored.table(name) for name in tables}).select(
@@ -55,10 +51,10 @@ def register_server(
     source = source.for_servers([server])
     source, loaded = source.among(source.table("servers")), ["servers", *tables]
     if replace:
-        store.replace(_named(store.spark, [server]), source, loaded)
+        store.replace(named_servers(store.spark, [server]), source, loaded)
     else:
         store.load(source, loaded)
-    refresh_views(store)
+    publish_views(store)
     return holdings(store, tables).withColumn("added", F.col("server") == server)
 
 
@@ -98,16 +94,11 @@ def retire_servers(store: FleetStore, servers: Servers = None) -> DataFrame:
         stored = before.select("server").distinct()
         retired = materialize(stored.join(healthy, "server", "left_anti"))
     else:
-        retired = _named(store.spark, servers)
+        retired = named_servers(store.spark, servers)
     store.drop(retired)
-    refresh_views(store)
+    publish_views(store)
     return (
         before.join(stored_rows("rows_after"), ["server", "dataset"], "left")
         .join(retired.withColumn("dropped", F.lit(True)), "server", "left")
         .fillna({"rows_after": 0, "dropped": False})
     )
-
-
-def _named(spark: SparkSession, servers: Sequence[str]) -> DataFrame:
-    names = F.lit(sorted(set(servers))).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(names).alias("server"))

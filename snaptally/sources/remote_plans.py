@@ -27,5 +27,5 @@ LAST_PLAN_USE_SCHEMA = (
 def last_plan_use(spark: SparkSession, database: Database) -> DataFrame:
     """The local date on which each statement last used each plan."""
     return database.read_query(
-        spark, LAST_PLAN_USE_QUERY, LAST_PLAN_USE_SCHEMA, split_by="plan_hash_value"
+        spark, LAST_PLAN_USE_QUERY, LAST_PLAN_USE_SCHEMA, "plan_hash_value", "plan_usage"
     )

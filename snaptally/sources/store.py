@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from snaptally.concurrency import for_each
 from snaptally.functions.clock import day_of
 from snaptally.period import Period
-from snaptally.scratch import scratch_folder
-from snaptally.sources.fleet import Fleet, Servers
+from snaptally.scratch import materialize, scratch_folder
+from snaptally.sources.datasets import DEFINITIONS, DerivedDataset
+from snaptally.sources.fleet import Fleet, Servers, only_servers
 from snaptally.sources.folders import Folder
-from snaptally.sources.landing import not_in, with_arrival_day
+from snaptally.sources.landing import near, not_in, with_arrival_day
 from snaptally.sources.schemas import POLLED_TABLES, RAW_TABLES
 from snaptally.sources.table import StoredTable
 
@@ -53,53 +54,106 @@ class FleetStore:
         """The raw tables that have been loaded."""
         return [name for name in RAW_TABLES if self.raw(name).exists()]
 
+    def derived(self, name: str) -> DerivedDataset:
+        """A dataset that the store keeps in step with its raw tables."""
+        return DerivedDataset(self, name)
+
+    def derived_datasets(self) -> list[DerivedDataset]:
+        """All such datasets, whether or not they have been stored yet."""
+        return [self.derived(name) for name in DEFINITIONS]
+
+    def purges(self) -> StoredTable:
+        """The ``cutoff`` up to which each server's cursor samples have been purged."""
+        return self.table("state", "purges")
+
     def fleet(self) -> Fleet:
         """The stored raw tables. They hold no copies, which saves every report a shuffle."""
-        return Fleet(lambda name: self.raw(name).read().drop("day"), frozenset(RAW_TABLES))
+        purges = self.purges().read() if self.purges().exists() else None
+        return Fleet(lambda name: self.raw(name).read().drop("day"), frozenset(RAW_TABLES), purges)
 
     def load(self, source: Fleet, tables: Sequence[str]) -> None:
         """Add the samples that the store lacks, and bring the other tables up to date by key.
 
         Nothing is taken away, so the store keeps history that the sources have purged.
         """
+        self.add(self.missing(source, tables))
+
+    def missing(self, source: Fleet, tables: Sequence[str]) -> dict[str, DataFrame]:
+        """The rows of a source that are not stored. Only samples near them are searched."""
 
-        def load_table(name: str) -> None:
-            table, rows, key = self.raw(name), _storable(source, name), RAW_TABLES[name].key
+        def missing_rows(name: str) -> DataFrame:
+            table, rows = self.raw(name), _storable(source, name)
             if not table.exists():
+                return rows
+            if name not in POLLED_TABLES:
+                return materialize(not_in(rows, table.read(), rows.columns))
+            identity = [column for column in RAW_TABLES[name].key if column != "collected_at"]
+            return materialize(not_in(rows, near(table.read(), source.raw(name)), identity))
+
+        return dict(zip(tables, for_each(self.spark, missing_rows, tables)))
+
+    def add(self, missing: Mapping[str, DataFrame]) -> None:
+        """Store what :meth:`missing` has found."""
+
+        def add_rows(name: str) -> None:
+            table, rows = self.raw(name), missing[name]
+            if name in POLLED_TABLES or not table.exists():
                 table.append(rows)
-            elif name in POLLED_TABLES:
-                identity = [column for column in key if column != "collected_at"]
-                table.append(not_in(rows, table.read(), identity))
-            else:
-                table.upsert(not_in(rows, table.read(), rows.columns), key)
+            elif not rows.isEmpty():
+                table.upsert(rows, RAW_TABLES[name].key)
+
+        self._expect(missing)
+        for_each(self.spark, add_rows, missing)
 
-        for_each(self.spark, load_table, tables)
+    def correct(self, source: Fleet, tables: Sequence[str]) -> None:
+        """Give the servers that a source's lookup tables name exactly their rows in those."""
+
+        def differences(name: str) -> DataFrame:
+            given = source.table(name)
+            stored = self.raw(name).read().join(given, "server", "left_semi")
+            return materialize(given.exceptAll(stored).union(stored.exceptAll(given)))
+
+        def take_over(name: str) -> None:
+            servers = changes[name].select("server").distinct()
+            if not servers.isEmpty():
+                self.raw(name).replace(servers, source.among(servers).table(name))
+
+        changes = dict(zip(tables, for_each(self.spark, differences, tables)))
+        self._expect(changes)
+        for_each(self.spark, take_over, tables)
 
     def replace(self, servers: DataFrame, source: Fleet, tables: Sequence[str]) -> None:
         """Swap all that is stored for some servers for what ``source`` holds of them.
 
         Each raw table in ``tables`` changes in one step. From all other tables the servers are
-        deleted, so datasets must be derived again for them. The rows of other servers are neither
-        read nor rewritten.
+        deleted, and datasets record that they must be derived again. The rows of other servers
+        are neither read nor rewritten.
         """
         servers, source = servers.select("server"), source.among(servers)
         new_rows = {self.raw(name).location: _storable(source, name) for name in tables}
-        others = [table for table in self.tables() if table.location not in new_rows]
-        for_each(self.spark, lambda table: table.delete(servers), others)
+        spared = {*new_rows, *[dataset.gaps.location for dataset in self.derived_datasets()]}
+        others = [table for table in self.tables() if table.location not in spared]
+        for_each(self.spark, lambda dataset: dataset.forget(servers), self.derived_datasets())
         for_each(
             self.spark,
             lambda table: table.replace(servers, new_rows[table.location]),
             map(self.raw, tables),
         )
+        for_each(self.spark, lambda table: table.delete(servers), others)
 
     def drop(self, servers: DataFrame) -> None:
-        """Delete servers from the registry and from every other table."""
-        for_each(self.spark, lambda table: table.delete(servers.select("server")), self.tables())
+        """Delete servers from every table, and rewrite the days that held them."""
+
+        def drop_from(table: StoredTable) -> None:
+            table.delete(servers.select("server"))
+            table.compact()
+
+        for_each(self.spark, drop_from, self.tables())
 
     def save_dataset(
         self, name: str, rows: DataFrame, servers: Servers = None, days: Period | None = None
     ) -> None:
-        """Store a dataset by UTC day and server. Rows have a ``day`` or a ``time``.
+        """Store a summary by UTC day and server. Rows have a ``day`` or a ``time``.
 
         With ``servers`` or ``days``, only the rows of those servers and whole days are replaced.
         """
@@ -119,6 +173,13 @@ class FleetStore:
         """A stored dataset. The scan skips other servers and days."""
         return _slice(self.dataset(name).read(), servers, days)
 
+    def _expect(self, changes: Mapping[str, DataFrame]) -> None:
+        """Tell the datasets of coming changes. In the registry, only time zones concern them."""
+        if "servers" in changes and self.raw("servers").exists():
+            zones = not_in(changes["servers"], self.raw("servers").read(), ["server", "time_zone"])
+            changes = {**changes, "servers": zones}
+        for_each(self.spark, lambda dataset: dataset.expect(changes), self.derived_datasets())
+
 
 def _storable(source: Fleet, name: str) -> DataFrame:
     rows = source.table(name)
@@ -126,6 +187,5 @@ def _storable(source: Fleet, name: str) -> DataFrame:
 
 
 def _slice(rows: DataFrame, servers: Servers, days: Period | None) -> DataFrame:
-    if servers is not None:
-        rows = rows.where(F.col("server").isin(list(servers)))
+    rows = only_servers(rows, servers)
     return rows if days is None else rows.where(days.touches())

@@ -45,7 +45,9 @@ class Batch(NamedTuple):
 
 
 @dataclass
-class _Manifest:
+class Manifest:
+    """One version of a table."""
+
     partition_by: str | None
     version: int = 0
     schema: dict = field(default_factory=dict)
@@ -76,38 +78,42 @@ class StoredTable:
 
     def has(self, batch: Batch) -> bool:
         """Whether a batch has been applied."""
-        return self._manifest().has(batch)
+        return self.manifest().has(batch)
+
+    def has_feed(self) -> bool:
+        """Whether any batch has been applied."""
+        return bool(self.manifest().last_batches)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned DataFrame."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table in {self.location}")
-        return self._live_rows(self._manifest())
+        return self._live_rows(self.manifest())
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        self._change(self._manifest(), rows, batch=batch)
+        self._change(self.manifest(), rows, batch=batch)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._change(replace(self._manifest(), schema={}, folders=[], replaced_keys={}), rows)
+        self._change(replace(self.manifest(), schema={}, folders=[], replaced_keys={}), rows)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
         """Delete the rows that equal a row of ``keys`` in its columns, and add ``rows``."""
-        self._change(self._manifest(), rows, keys.columns, keys, batch)
+        self._change(self.manifest(), rows, keys.columns, keys, batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         """Add rows in place of the stored ones with the same key, which is never null."""
-        self._change(self._manifest(), rows, key, batch=batch)
+        self._change(self.manifest(), rows, key, batch=batch)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows that equal a row of ``keys`` in its columns."""
         if self.exists():
-            self._change(self._manifest(), None, keys.columns, keys)
+            self._change(self.manifest(), None, keys.columns, keys)
 
     def compact(self) -> None:
         """Rewrite the partitions that are in pieces or hold deleted rows, and no others."""
-        manifest = self._manifest()
+        manifest = self.manifest()
         partitions = {folder: folder.partition("/")[2] for folder in manifest.folders}
         untidy = {partition for partition, n in Counter(partitions.values()).items() if n > 1}
         untidy.update(self._partitions_with_deleted_rows(manifest))
@@ -121,14 +127,14 @@ class StoredTable:
 
         The owner of the store may remove these once no job is reading or writing the table.
         """
-        manifest = self._manifest()
+        manifest = self.manifest()
         rows = {leaf for write in self._list("rows") for leaf in self._leaves(write, manifest)}
         keys = set(self._list("replaced"))
         unused = [f"rows/{folder}" for folder in rows.difference(manifest.folders)]
         unused += [f"replaced/{folder}" for folder in keys.difference(manifest.replaced_keys)]
         return sorted(f"{self.location}/{folder}" for folder in unused)
 
-    def _manifest(self) -> _Manifest:
+    def manifest(self) -> Manifest:
         """The latest manifest. A stream leaves too many to list, but they count without gaps."""
 
         def is_missing(version: int) -> bool:
@@ -139,14 +145,14 @@ class StoredTable:
             beyond *= 2
         latest = bisect_left(range(1, beyond), True, key=is_missing)
         if not latest:
-            return _Manifest(self._partition_by)
-        return _Manifest(**json.loads(self._manifests.read_text(f"{latest}.json")))
+            return Manifest(self._partition_by)
+        return Manifest(**json.loads(self._manifests.read_text(f"{latest}.json")))
 
     def _list(self, folder: str) -> list[str]:
         names = Folder(self.spark, f"{self.location}/{folder}").names()
         return [name for name in names if "=" in name]
 
-    def _leaves(self, write: str, manifest: _Manifest) -> list[str]:
+    def _leaves(self, write: str, manifest: Manifest) -> list[str]:
         if not manifest.partition_by:
             return [write]
         return [f"{write}/{partition}" for partition in self._list(f"rows/{write}")]
@@ -157,7 +163,7 @@ class StoredTable:
         return reader.parquet(*[f"{base}/{folder}" for folder in folders])
 
     def _replacements(
-        self, rows: DataFrame, manifest: _Manifest
+        self, rows: DataFrame, manifest: Manifest
     ) -> Iterator[tuple[DataFrame, list[Column]]]:
         """Each kind of replaced keys, with the conditions under which one supersedes a row."""
         for key in sorted({tuple(key) for key in manifest.replaced_keys.values()}):
@@ -165,13 +171,13 @@ class StoredTable:
             keys = self._scan("replaced", writes, manifest.columns(key))
             yield keys, [rows["write"] < keys["write"], *[rows[name] == keys[name] for name in key]]
 
-    def _live_rows(self, manifest: _Manifest) -> DataFrame:
+    def _live_rows(self, manifest: Manifest) -> DataFrame:
         live = stored = self._scan("rows", manifest.folders, manifest.columns())
         for keys, supersedes in self._replacements(stored, manifest):
             live = live.join(keys, supersedes, "left_anti")
         return live.select(manifest.columns().names)
 
-    def _partitions_with_deleted_rows(self, manifest: _Manifest) -> Iterator[str]:
+    def _partitions_with_deleted_rows(self, manifest: Manifest) -> Iterator[str]:
         partition = F.regexp_extract("_metadata.file_path", r"/write=[^/]+/(?:([^/]+)/)?[^/]+$", 1)
         stored = self._scan("rows", manifest.folders, manifest.columns())
         stored = stored.withColumn("partition", partition)
@@ -180,14 +186,15 @@ class StoredTable:
             yield from (unquote(name) for (name,) in partitions.collect())
 
     def _write_rows(self, rows: DataFrame, write: str, partition_by: str | None) -> None:
+        """Rebalancing splits a large server, and needs no sampling pass as a range sort would."""
         partitions = [partition_by] if partition_by else []
         order = [*partitions, *[name for name in SORT_ORDER if name in rows.columns]]
-        sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        sorted_rows = rows.hint("rebalance", *partitions, "server").sortWithinPartitions(*order)
         sorted_rows.write.partitionBy(partitions).parquet(f"{self.location}/rows/{write}")
 
     def _change(
         self,
-        manifest: _Manifest,
+        manifest: Manifest,
         rows: DataFrame | None,
         key: Sequence[str] = (),
         keys: DataFrame | None = None,

@@ -1,61 +1,145 @@
-"""The fleet's datasets as SQL views, each covering all registered servers."""
+"""A store's tables as views in the catalog, each covering all registered servers.
+
+The views last as long as the catalog does, and any session that shares it and the storage can
+query them. They read stored rows only, and a filter on ``day`` skips the folders of other days.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from typing import NamedTuple
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snaptally.concurrency import for_each
+from snaptally.model import RUN, SNAPSHOT
+from snaptally.operators.activity import ACTIVITY_COLUMNS
+from snaptally.operators.unions import stacked
+from snaptally.sources.datasets import ACTIVITY_DATASET, DEFINITIONS, checked_amount
+from snaptally.sources.folders import Folder
+from snaptally.sources.store import FleetStore
+from snaptally.sources.table import StoredTable
 
-from pyspark.sql import DataFrame
+BY_HOST_VIEW = "event_activity_by_host"
+SAMPLES_VIEW = "sql_counters"
+FLEET_VIEWS = [*DEFINITIONS, BY_HOST_VIEW]
 
-from snaptally.operators.activity import ACTIVITY_COLUMNS, event_activity, event_activity_by_host
-from snaptally.operators.inventory import all_instances, instance_history
-from snaptally.operators.plan_listings import statement_plans
-from snaptally.operators.statements import statement_deltas
-from snaptally.operators.texts import statement_text_pieces
-from snaptally.sources.fleet import Fleet
-from snaptally.sources.schemas import RAW_TABLES
 
+def publish_views(store: FleetStore, database: str | None = None) -> str:
+    """Bring every dataset that can be derived up to date, and create or replace the views.
 
-class View(NamedTuple):
-    """How a dataset is derived, and from which raw tables."""
+    Each raw table gives a view ``raw_<table>``, and each dataset one of its own name. Returns
+    their database, which defaults to where the store last published, else to the current one.
+    """
+    database = database or published_database(store) or store.spark.catalog.currentDatabase()
+    if database != published_database(store):
+        record = _record(store)
+        record.publish_text(f"{len(record.names()):06d}", database)
+    datasets = [dataset for dataset in store.derived_datasets() if dataset.can_be_derived()]
+    for_each(store.spark, lambda dataset: dataset.refresh(), datasets)
+    point_views(store)
+    return database
 
-    derive: Callable[[Fleet], DataFrame]
-    needs: set[str]
 
+def refresh_views(store: FleetStore) -> None:
+    """Publish again after a change, if the store has ever published."""
+    if published_database(store):
+        publish_views(store)
 
-_ACTIVITY_TABLES = {"snapshots", "wait_counters", "event_names", "stat_counters"}
 
-FLEET_VIEWS = {
-    "instance_history": View(instance_history, {"instances", "current_instance"}),
-    "all_instances": View(all_instances, {"instances"}),
-    "event_activity": View(
-        lambda fleet: event_activity(fleet).select(ACTIVITY_COLUMNS), _ACTIVITY_TABLES
-    ),
-    "event_activity_by_host": View(
-        lambda fleet: event_activity_by_host(event_activity(fleet), fleet),
-        {*_ACTIVITY_TABLES, "instances"},
-    ),
-    "statement_deltas": View(
-        statement_deltas, {"snapshots", "sql_counters", "instances", "command_names"}
-    ),
-    "statement_plans": View(statement_plans, {"plan_usage", "plan_steps"}),
-    "statement_text_pieces": View(statement_text_pieces, {"text_pieces", "snapshots"}),
-}
+def published_database(store: FleetStore) -> str | None:
+    """The database that holds the store's views, if any."""
+    entries = [name for name in _record(store).names() if name.isdigit()]
+    return _record(store).read_text(entries[-1]) if entries else None
 
 
-def publish_views(fleet: Fleet, available: Collection[str] = tuple(RAW_TABLES)) -> list[str]:
-    """Create or replace the session's views, and return their names.
+def point_views(store: FleetStore, datasets: Collection[str] | None = None) -> None:
+    """Point the published views, or only those of some datasets, at the tables as they are now.
 
-    Every available raw table gives a view ``raw_<table>``, and every dataset that can be derived
-    from them a view of its own name. Each is then resolved through SQL, so that a broken view
-    fails here rather than in a dashboard.
+    Spark resolves a view when it is created, so a broken one fails here and not in a dashboard.
     """
-    registered = fleet.among(fleet.table("servers"))
-    views = {f"raw_{name}": registered.table(name) for name in available}
-    for name, view in FLEET_VIEWS.items():
-        if view.needs.issubset(available):
-            views[name] = view.derive(registered)
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-        rows.sparkSession.sql("SELECT server FROM IDENTIFIER(:view)", {"view": name})
-    return list(views)
+    if not (database := published_database(store)):
+        return
+    spark, location = store.spark, _text(f"{store.location}/database")
+    if not spark.catalog.databaseExists(_name(database)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {location}")
+    registered = f"server IN (SELECT server FROM ({_live_rows(store.raw('servers'))}))"
+
+    def create(view: tuple[str, str]) -> None:
+        name, rows = view
+        target = f"{_name(database)}.{name}"
+        spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM ({rows}) WHERE {registered}")
+
+    for_each(spark, create, _view_texts(store, datasets).items())
+
+
+def view_summary(spark: SparkSession, database: str) -> DataFrame:
+    """What a session sees in each view, by server and, for the two main datasets, by day."""
+
+    def counted(name: str) -> DataFrame:
+        rows, amount = spark.table(f"{_name(database)}.{name}"), checked_amount(name)
+        return rows.select("server") if amount is None else rows.select("server", "day", amount)
+
+    views = stacked({name: counted(name) for name in (*FLEET_VIEWS, SAMPLES_VIEW)})
+    return views.groupBy(F.col("dataset").alias("view_name"), "server", "day").agg(
+        F.count("*").alias("row_count"), F.sum("amount").alias("total")
+    )
+
+
+def _record(store: FleetStore) -> Folder:
+    return Folder(store.spark, f"{store.location}/published")
+
+
+def _view_texts(store: FleetStore, datasets: Collection[str] | None) -> dict[str, str]:
+    chosen = [it for it in store.derived_datasets() if datasets is None or it.name in datasets]
+    texts = {it.name: _live_rows(it.table) for it in chosen if it.table.exists()}
+    if datasets is None:
+        texts |= {f"raw_{name}": _live_rows(store.raw(name)) for name in store.raw_names()}
+    if samples := texts.get(f"raw_{SAMPLES_VIEW}"):
+        texts[SAMPLES_VIEW] = samples
+    if activity := texts.get(ACTIVITY_DATASET):
+        texts[ACTIVITY_DATASET] = f"SELECT {', '.join(ACTIVITY_COLUMNS)}, day FROM ({activity})"
+        if store.raw("instances").exists():
+            texts[BY_HOST_VIEW] = f"""
+                SELECT {", ".join(SNAPSHOT)}, snap_time AS time, db_name, host_name,
+                       wait_class, event, status, sessions
+                FROM ({activity}) AS activity
+                JOIN ({_live_rows(store.raw("instances"))}) AS runs USING ({", ".join(RUN)})"""
+    return texts
+
+
+def _live_rows(table: StoredTable) -> str:
+    """:meth:`StoredTable.read` as SQL."""
+    manifest = table.manifest()
+    fields = manifest.columns().fields
+    if not manifest.folders:
+        nulls = [f"CAST(NULL AS {it.dataType.simpleString()}) AS {it.name}" for it in fields]
+        return f"SELECT {', '.join(nulls)} WHERE false"
+
+    levels = ["write", *filter(None, [manifest.partition_by])]
+    folder = " || '/' || ".join(f"'{level}=' || kept.{level}" for level in levels)
+    conditions = [f"{folder} IN ({', '.join(map(_text, manifest.folders))})"]
+    for key in sorted({tuple(key) for key in manifest.replaced_keys.values()}):
+        replaced = " UNION ALL ".join(
+            f"SELECT *, {_text(write)} AS folder FROM {_files(table, f'replaced/{write}')}"
+            for write, its_key in manifest.replaced_keys.items()
+            if tuple(its_key) == key
+        )
+        supersedes = ["'write=' || kept.write < gone.folder", *[f"kept.{n} = gone.{n}" for n in key]]
+        conditions.append(
+            f"NOT EXISTS (SELECT 1 FROM ({replaced}) AS gone WHERE {' AND '.join(supersedes)})"
+        )
+    columns = ", ".join(it.name for it in fields)
+    return f"SELECT {columns} FROM {_files(table, 'rows')} AS kept WHERE {' AND '.join(conditions)}"
+
+
+def _files(table: StoredTable, folder: str) -> str:
+    return f"parquet.{_name(f'{table.location}/{folder}')}"
+
+
+def _name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,15 +1,17 @@
-"""Keeping wait deltas, activity and load alerts current."""
+"""Keeping wait deltas, activity, statistics and load alerts current."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snaptally.functions.clock import day_of
 from snaptally.model import INSTANCE, SNAPSHOT
 from snaptally.operators import activity, load
 from snaptally.operators.intervals import snapshot_intervals
+from snaptally.operators.ranking import latest
 from snaptally.sources.fleet import Fleet
 from snaptally.sources.table import Batch
 from snaptally.streaming.series import SeriesJob
@@ -58,6 +60,40 @@ class ActivityJob(SeriesJob):
         self.output.replace(self.reopened_keys(samples).select(SNAPSHOT).distinct(), rows, batch)
 
 
+class StatisticFeedJob(SeriesJob):
+    """The growth of every statistic as an append-only feed, for sinks that cannot revise a row.
+
+    When a late sample changes the delta after it, that is appended again with the next
+    ``revision``. Its ``correction`` is what it adds to the revisions before, so a sink that only
+    sums corrections always has the right totals.
+    """
+
+    name = "statistic_feed"
+    streamed = ("stat_counters",)
+    columns = (*load.STATISTIC_DELTA_COLUMNS, "revision", "correction")
+    sample_key = series_key = load.STATISTIC_SERIES
+
+    def samples(self, fleet: Fleet) -> DataFrame:
+        return load.statistic_samples(fleet)
+
+    def revise(self, samples: DataFrame, first_day: date, batch: Batch) -> None:
+        key, measured = [*SNAPSHOT, *self.sample_key], F.struct("span_s", "delta")
+        deltas = load.difference_statistics(samples).where("reopened")
+        sent = deltas.limit(0).withColumn("revision", F.lit(0))
+        if self.output.exists():
+            sent = self.output.read().where(F.col("day") >= first_day)
+            sent = sent.join(self.reopened_keys(samples), key, "left_semi")
+        last = latest(sent.select(*key, "revision", measured.alias("sent")), key, ["revision"])
+        news = deltas.join(last, key, "left").where(~measured.eqNullSafe(F.col("sent")))
+        numbered = news.withColumns(
+            {
+                "revision": F.zeroifnull("revision") + 1,
+                "correction": F.zeroifnull("delta") - F.zeroifnull("sent.delta"),
+            }
+        )
+        self.output.append(numbered.select(*self.columns, day_of()), batch)
+
+
 class LoadAlertsJob(SeriesJob):
     """The moments at which an instance became overloaded, and at which it recovered.
 

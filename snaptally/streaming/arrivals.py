@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snaptally.model import SNAPSHOT
 from snaptally.operators.unions import stacked
-from snaptally.sources.landing import arrived_with, unseen
+from snaptally.sources.landing import arrived_with, near, unseen
 from snaptally.sources.schemas import RAW_TABLES
 from snaptally.sources.table import Batch
 from snaptally.streaming.job import Arrivals, IncrementalJob
@@ -63,7 +63,7 @@ class CompletenessJob(IncrementalJob):
         )
         status = self._combined(parts)
         if self.output.exists():
-            known = self.output.read().join(status, SNAPSHOT, "left_semi")
+            known = near(self.output.read(), keys).join(status, SNAPSHOT, "left_semi")
             status = self._combined(status.unionByName(known))
         self.output.upsert(status, SNAPSHOT, batch)
 

@@ -15,6 +15,7 @@ from snaptally.sources.fleet import Fleet
 from snaptally.sources.schemas import RAW_TABLES
 from snaptally.sources.store import FleetStore
 from snaptally.sources.table import Batch, StoredTable
+from snaptally.sources.views import point_views
 
 # New rows by the name of their raw table. They may repeat each other or rows seen before.
 Arrivals = Mapping[str, DataFrame]
@@ -65,9 +66,9 @@ class IncrementalJob(ABC):
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
         """Bring :attr:`output` up to date with one batch."""
 
-    def state(self, name: str) -> StoredTable:
-        """A table, by day, in which the job keeps what it must remember between batches."""
-        return self.store.table("state", f"{self.name}.{name}", "day")
+    def state(self, name: str, partition_by: str | None = "day") -> StoredTable:
+        """A table in which the job keeps what it must remember between batches."""
+        return self.store.table("state", f"{self.name}.{name}", partition_by)
 
     def result(self) -> DataFrame:
         """The stored result over all that has arrived."""
@@ -114,3 +115,4 @@ class IncrementalJob(ABC):
     def _apply(self, arrivals: Arrivals, batch: Batch) -> None:
         if not self.output.has(batch):
             self.merge(arrivals, batch)
+        point_views(self.store, [self.name])

@@ -1,10 +1,11 @@
 """Incremental differencing that reopens only the ends of the series that a batch touches.
 
 Every stored sample names the next one of its series and is filed under the day of that next
-sample. The last sample of a series is filed under a day far in the future. The folders from any
-day on therefore hold all samples since that day and exactly the baselines that those need,
-however old. A batch reads no further back than its oldest row, and differences only a baseline
-and what follows it.
+sample. The last sample of a series is filed under the day on which its run ended, or under a day
+far in the future while the run goes on. The folders from any day on therefore hold all samples
+since that day and the baselines that those need, however old. A batch reads no further back than
+its oldest row, does so only for the servers with late rows, and differences only a baseline and
+what follows it.
 """
 
 from __future__ import annotations
@@ -16,25 +17,29 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptally.functions.clock import day_of
+from snaptally.concurrency import for_each
 from snaptally.model import INSTANCE, RUN, SNAPSHOT
 from snaptally.operators.counters import with_previous
 from snaptally.operators.intervals import timed_snapshots, with_snapshot
 from snaptally.operators.unions import union_by_name
-from snaptally.sources.fleet import Fleet
+from snaptally.scratch import materialize
+from snaptally.sources.fleet import Fleet, only_servers
 from snaptally.sources.landing import unseen
-from snaptally.sources.table import Batch
+from snaptally.sources.table import Batch, StoredTable
 from snaptally.streaming.job import Arrivals, IncrementalJob, cached
 
 BEGINNING = date(1900, 1, 1)
 STILL_OPEN = date(9999, 12, 31)
 
+# So many of a batch's most belated servers are looked up by name, apart from all the others.
+LATE_SERVERS = 200
+
 
 class SeriesJob(IncrementalJob):
     """A job whose result derives from the deltas of counter series.
 
-    Snapshots come from the fleet, unless they arrive with the samples. Then a sample waits for its
-    snapshot, and a late snapshot revises the interval after it.
+    Snapshots come from the fleet, unless they arrive with the samples. Either way a sample waits
+    for its snapshot. A snapshot that arrives late also revises the interval after it.
     """
 
     # What tells samples apart within a snapshot, and series within a run.
@@ -57,7 +62,6 @@ class SeriesJob(IncrementalJob):
         """Replace the results of the ``reopened`` samples; the others are their baselines.
 
         The samples have been given their snapshots, and no reopened one is before ``first_day``.
-        One that still waits for its snapshot has nulls there, and so belongs to no run.
         """
 
     def reopened_keys(self, samples: DataFrame) -> DataFrame:
@@ -66,23 +70,32 @@ class SeriesJob(IncrementalJob):
 
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
         """Gather the new samples and their stored neighbours, file them, and revise the result."""
-        first_changes = _first_changes(union_by_name(arrivals.values()), INSTANCE)
-        known = self._known_snapshots(arrivals, batch).join(first_changes, INSTANCE, "left_semi")
+        known = self._known_snapshots(arrivals, batch)
         fleet = self.fleet.with_tables(**{**arrivals, "snapshots": known})
-        history, new = self.state("samples"), self.samples(fleet)
-
-        with cached(self.snapshots(fleet)) as snapshots:
+        arrived, history = self.samples(fleet), self.state("samples")
+        waiting = _WaitingRoom(self.state("waiting", None), batch, arrived, self.snapshots(fleet))
+        new = arrived.unionByName(waiting.released)
+
+        first_changes = _first_changes(union_by_name([*arrivals.values(), waiting.released]), INSTANCE)
+        known = known.join(first_changes, INSTANCE, "left_semi")
+        snapshots = _with_run_end(self.snapshots(fleet.with_tables(snapshots=known)))
+        with cached(snapshots):
             first_day, stored = BEGINNING, None
             if history.exists():
-                first_day = _first_affected_day(snapshots, first_changes)
-                recent = history.read().where(F.col("day") >= first_day)
+                first_day, recent = _affected_history(history.read(), snapshots, first_changes)
                 stored = self._stored_ends(recent, _touched(new, recent, arrivals, known))
+                stored = stored.unionByName(_open_in_ended_runs(recent, snapshots))
 
             ends = with_snapshot(_once_each(new, stored), snapshots, "left")
             with cached(self._refiled(ends)) as samples:
-                moved = samples.where("moved").select(*new.columns, "next_snap_id", "day")
-                history.upsert(moved, [*SNAPSHOT, *self.sample_key], batch)
-                self.revise(samples.drop("next_snap_id", "day", "moved"), first_day, batch)
+                placed = samples.dropna(subset="time")
+                moved = placed.where("moved").select(*new.columns, "next_snap_id", "day")
+                writes = [
+                    lambda: history.upsert(moved, [*SNAPSHOT, *self.sample_key], batch),
+                    lambda: waiting.admit(samples.where(F.col("time").isNull())),
+                ]
+                for_each(self.store.spark, lambda write: write(), writes)
+                self.revise(placed.drop("next_snap_id", "day", "moved"), first_day, batch)
 
     def _known_snapshots(self, arrivals: Arrivals, batch: Batch) -> DataFrame:
         if "snapshots" not in arrivals:
@@ -99,20 +112,61 @@ class SeriesJob(IncrementalJob):
             recent.join(_first_changes(touched, scope), scope)
             .where(successor.isNull() | (successor >= since))
             .withColumn("reopened", F.col("snap_id") >= since)
+            .drop("since")
         )
 
     def _refiled(self, samples: DataFrame) -> DataFrame:
         """Give each sample its successor and filing day, and say if it is new or has ``moved``."""
         in_order = Window.partitionBy(*self.series_key, *RUN).orderBy("snap_id")
-        has_snapshot = F.col("time").isNotNull()
-        successor = F.when(has_snapshot, F.lead("snap_id").over(in_order))
-        return samples.withColumns(
-            {
-                "moved": ~(F.col("stored") & successor.eqNullSafe(F.col("next_snap_id"))),
-                "next_snap_id": successor,
-                "day": F.coalesce(F.lead("time").over(in_order).cast("date"), F.lit(STILL_OPEN)),
-            }
-        ).drop("stored")
+        next_day = F.lead("time").over(in_order).cast("date")
+        successor = F.lead("snap_id").over(in_order)
+        day = F.coalesce(next_day, "run_end", F.lit(STILL_OPEN))
+        stays = successor.eqNullSafe(F.col("next_snap_id")) & day.eqNullSafe(F.col("day"))
+        filing = {"moved": ~stays, "next_snap_id": successor, "day": day}
+        return samples.withColumns(filing).drop("run_end")
+
+
+class _WaitingRoom:
+    """The samples whose snapshot or run is not known yet. Every batch tries them again.
+
+    Those that a batch has ``released`` stay until the next one, in case it must be applied again.
+    """
+
+    def __init__(
+        self, table: StoredTable, batch: Batch, like: DataFrame, snapshots: DataFrame
+    ) -> None:
+        self._table, self._label = table, f"{batch.feed}/{batch.number}"
+        self._held = like.limit(0).withColumn("released_in", F.lit(self._label))
+        if table.exists():
+            held = table.read().where(F.coalesce("released_in", F.lit(self._label)) == self._label)
+            known = snapshots.select(*SNAPSHOT, F.lit(self._label).alias("released_in"))
+            self._held = materialize(with_snapshot(held.drop("released_in"), known, "left"))
+        self.released = self._held.dropna(subset="released_in").select(like.columns)
+
+    def admit(self, samples: DataFrame) -> None:
+        """Add the samples that this batch could not place."""
+        waiting = union_by_name([self._held, samples.select(self.released.columns)])
+        self._table.overwrite(waiting.distinct())
+
+
+def _with_run_end(snapshots: DataFrame) -> DataFrame:
+    """Add ``run_end``: the earliest day of any snapshot from the first of another run on.
+
+    Further snapshots can only make it earlier, even if clocks are set back or a run resumes. So a
+    search from a run's end on always finds the samples that were filed under it.
+    """
+    backwards = Window.partitionBy(*INSTANCE).orderBy(F.desc("snap_id"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    interrupted = F.lag("startup_time").over(backwards) != F.col("startup_time")
+    ends = snapshots.withColumn("run_end", F.when(interrupted, F.min("time").over(later)))
+    return ends.withColumn("run_end", F.min("run_end").over(Window.partitionBy(*RUN)).cast("date"))
+
+
+def _open_in_ended_runs(recent: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The last samples of runs that have ended since. They come along only to be filed away."""
+    still_open = recent.where(F.col("day") == STILL_OPEN)
+    ended = with_snapshot(still_open, snapshots.dropna(subset="run_end"), "left_semi")
+    return ended.withColumn("reopened", F.lit(False))
 
 
 def _first_changes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -120,33 +174,42 @@ def _first_changes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _touched(new: DataFrame, recent: DataFrame, arrivals: Arrivals, known: DataFrame) -> DataFrame:
-    """The new samples, and the stored ones in a snapshot that arrived or in the one after it."""
+    """The new samples, and the stored ones in the snapshot after one that arrived."""
     if "snapshots" not in arrivals:
         return new
     arrived = arrivals["snapshots"].select(SNAPSHOT)
     as_predecessors = arrived.withColumnRenamed("snap_id", "previous_snap_id")
     linked = with_previous(known.select(SNAPSHOT), INSTANCE, ["snap_id"])
     successors = linked.join(as_predecessors, as_predecessors.columns, "left_semi").select(SNAPSHOT)
-    return union_by_name([new, recent.join(arrived.union(successors), SNAPSHOT, "left_semi")])
+    return union_by_name([new, recent.join(successors, SNAPSHOT, "left_semi")])
 
 
 def _once_each(new: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Merge new samples with their copies, among each other and in the history."""
     marks = {
         "reopened": F.lit(True),
-        "stored": F.lit(False),
         "next_snap_id": F.lit(None).cast("long"),
+        "day": F.lit(None).cast("date"),
     }
     samples = new.withColumns(marks)
     if stored is not None:
-        samples = samples.union(stored.withColumn("stored", F.lit(True)).select(samples.columns))
+        samples = samples.union(stored.select(samples.columns))
     return samples.groupBy(new.columns).agg(*[F.max(mark).alias(mark) for mark in marks])
 
 
-def _first_affected_day(snapshots: DataFrame, first_changes: DataFrame) -> date:
-    """The earliest day of any snapshot from an instance's first change on.
+def _affected_history(
+    history: DataFrame, snapshots: DataFrame, first_changes: DataFrame
+) -> tuple[date, DataFrame]:
+    """The first day that a batch affects, and the stored samples from each server's own first on.
 
-    Clocks can be set back, so this need not be the day of the first changed snapshot itself.
+    That is the earliest day of any snapshot from an instance's first change on. Clocks can be set
+    back, so it need not be the day of the first changed snapshot itself.
     """
     affected = snapshots.join(first_changes, INSTANCE).where(F.col("snap_id") >= F.col("since"))
-    return affected.select(day_of()).agg(F.min("day")).first()[0] or STILL_OPEN
+    first_day = F.min(F.least(F.col("time").cast("date"), "run_end")).alias("day")
+    earliest = affected.groupBy("server").agg(first_day).orderBy("day").take(LATE_SERVERS + 1)
+    if not earliest:
+        return STILL_OPEN, history.limit(0)
+    day, first, usual = F.col("day"), earliest[0].day, earliest[-1].day
+    late = only_servers(history, [row.server for row in earliest if row.day < usual])
+    return first, history.where(day >= usual).union(late.where((day >= first) & (day < usual)))

@@ -40,7 +40,7 @@ def test_plans_are_printed_line_by_line(spark, tmp_path, capsys):
 
 def test_mistakes_end_in_a_message(spark, source, store):
     with pytest.raises(SystemExit, match="no server named 'typo'"):
-        main(["register_server", "--source", source, "--server", "typo", "--replace"], spark)
+        main(["register_server", "--source", source, "--server", "typo", "--store", "x"], spark)
     with pytest.raises(SystemExit, match="there is no table"):
         main(["uptime", "--store", store.location], spark)
 
@@ -58,9 +58,19 @@ def test_following_an_inbox_and_compacting_the_store(spark, source, store, tmp_p
     assert f"{store.location}/datasets/load_alerts/replaced/" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("argv", [["uptime"], ["ingest_fleet", "--store", "x"], ["nothing"]])
+def test_a_connected_server_is_polled(spark, source, store):
+    query = ["--query", "snapshots", "SELECT * FROM snapshots WHERE snap_id > 1"]
+    main(["connect", "hr", source, "--store", store.location, *query], spark)
+    main(["poll", "--store", store.location, "--tables", "snapshots"], spark)
+    assert rows(store.raw("snapshots").read(), "server", "snap_id") == [("hr", 2), ("hr", 3)]
+
+
+@pytest.mark.parametrize(
+    "argv",
+    [["uptime"], ["ingest_fleet", "--store", "x"], ["ingest_fleet", "--source", "x"], ["nothing"]],
+)
 def test_incomplete_commands_are_refused(argv):
-    with pytest.raises(SystemExit):
+    with pytest.raises(SystemExit, match="^2$"):
         main(argv)
 
 

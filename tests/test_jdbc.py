@@ -2,17 +2,21 @@
 
 import os
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.types import StructType
 
-from snaptally.sources.extraction import MonitoredServer, extract_fleet
+from snaptally.sources.connections import Connection
 from snaptally.sources.jdbc import Database
-from snaptally.sources.registration import ingest
+from snaptally.sources.polling import ingest_sources, poll, register_source
 from snaptally.sources.remote_plans import last_plan_use
 from snaptally.sources.schemas import SchemaError
+from snaptally.streaming.arrivals import CountersJob
+from snaptally.streaming.job import read_streams
 from tests.builders import at, raw_frame, snapshots_at
 from tests.compare import assert_same, rows
+from tests.stops import stopped_before_commit_to
 
 URL = "jdbc:derby:memory:monitored"
 
@@ -94,27 +98,62 @@ def test_passwords_stay_out_of_messages(url):
         assert PASSWORD not in repr(database) + database.redact(f"{url} refused {PASSWORD}")
 
 
-def test_failing_servers_are_logged_while_the_others_load(spark, store, database):
-    servers = [
-        MonitoredServer("unreachable", Database(f"jdbc:derby:memory:gone;password={PASSWORD}")),
-        MonitoredServer("healthy", database, "Europe/Lisbon"),
-        MonitoredServer("half", database, table_names={"event_names": "snapshots"}),
-    ]
-    tables = ["snapshots", "event_names"]
+def test_failing_servers_are_logged_while_the_others_load(store, database, monkeypatch):
+    monkeypatch.setenv("MADE_UP_PASSWORD", PASSWORD)
+    register_source(store, "unreachable", Connection("jdbc:derby:memory:gone", "me", "MADE_UP_PASSWORD"))
+    register_source(store, "healthy", Connection(URL), "Europe/Lisbon")
+    register_source(store, "half", Connection(URL, queries={"event_names": "SELECT * FROM snapshots"}))
     for _ in range(2):
-        log = rows(ingest(store, extract_fleet(spark, servers, tables), tables))
-
-    assert [(server, count, bool(error)) for server, _, count, error in log] == [
-        ("half", 0, True),
-        ("half", 0, True),
-        ("healthy", 1, False),
-        ("healthy", 40, False),
-        ("unreachable", 0, True),
-        ("unreachable", 0, True),
-    ]
-    assert PASSWORD not in str(log)
+        log = poll(store, ["snapshots", "event_names"])
 
-
-def test_a_fleet_in_which_every_server_fails_still_loads(spark, store):
-    fleet = extract_fleet(spark, [MonitoredServer("a", Database("jdbc:nothing"))], ["snapshots"])
-    assert rows(ingest(store, fleet, ["snapshots"]), "server", "stored_rows") == [("a", 0)]
+    assert rows(log, "server", "new_rows", "stored_rows", "failed") == [
+        *[("half", 0, 0, True)] * 2,
+        *[("healthy", 0, 1, False), ("healthy", 0, 40, False)],
+        *[("unreachable", 0, 0, True)] * 2,
+    ]
+    assert "lacks the declared columns event_id" in log.where("server = 'half'").first().error_message
+    assert not any(PASSWORD in str(rows(table.read())) for table in store.tables())
+
+
+def test_a_fleet_in_which_every_server_fails_still_loads(store):
+    register_source(store, "a", Connection("jdbc:nothing"))
+    assert rows(poll(store, ["snapshots"]), "server", "stored_rows") == [("a", 0)]
+
+
+def test_a_connection_with_a_password_cannot_be_registered():
+    with pytest.raises(ValueError, match="password_variable"):
+        Connection(f"jdbc:x://h?password={PASSWORD}")
+
+
+def test_a_mapped_source_that_lacks_a_column_fails_a_load_clearly(store, database):
+    register_source(store, "a", Connection(URL, queries={"event_names": "SELECT * FROM snapshots"}))
+    with pytest.raises(SchemaError, match="event_names lacks the declared columns"):
+        ingest_sources(store, ["event_names"])
+
+
+def test_later_polls_of_another_layout_move_only_changed_snapshots(spark, store, database, tmp_path):
+    statement = spark._jvm.java.sql.DriverManager.getConnection(URL).createStatement()
+    statement.execute("CREATE TABLE totals (snap DECIMAL(20), label VARCHAR(9), amount DECIMAL(20))")
+    for number in range(50):
+        statement.execute(f"INSERT INTO totals VALUES ({number}, 'x', {number})")
+    query = "SELECT 1 dbid, 1 instance_number, snap snap_id, label name, amount value FROM totals"
+    register_source(store, "a", Connection(URL, queries={"stat_counters": query}))
+    inbox = str(tmp_path / "inbox")
+    poll(store, ["stat_counters", "wait_counters"], inbox)
+
+    # The source purges, takes a new snapshot, and gets late rows for two old ones.
+    statement.execute("DELETE FROM totals WHERE snap < 10")
+    statement.execute("INSERT INTO totals VALUES (50, 'x', 50), (20, 'late', 1), (3, 'late', 3)")
+    with stopped_before_commit_to("raw/stat_counters"):
+        poll(store, ["stat_counters"], inbox)
+    moved, query_snapshots = [], Database.query_snapshots
+    with patch.object(
+        Database, "query_snapshots", lambda *given: moved.append(query_snapshots(*given)) or moved[-1]
+    ):
+        log = poll(store, ["stat_counters"], inbox)
+
+    assert rows(log, "poll", "new_rows", "stored_rows") == [(2, 3, 53)]
+    assert rows(moved[0], "snap_id") == [(3,), (20,), (20,), (50,)]
+    job = CountersJob(store)
+    job.drain(read_streams(spark, inbox, job.streamed, files_per_batch=1))
+    assert job.result().count() == 53

@@ -4,11 +4,15 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from snaptally.operators import statements as deltas
+from snaptally.period import Period
 from snaptally.plans import activity, execution_plans, load, statements
 from snaptally.scratch import materialize, scratch_folder
 from snaptally.sources.fleet import Fleet
-from tests.builders import snapshots_at, write_fleet
+from tests.builders import at, make_fleet, series, snapshots_at, write_fleet
+from tests.compare import rows
 
 
 @pytest.fixture
@@ -52,6 +56,34 @@ def test_reports_stay_in_the_jvm_force_no_broadcast_and_scan_counters_once(
         assert len(scans(plan, table)) <= 1
 
 
+def test_the_history_of_statements_reads_its_deltas_from_one_computation(spark, sample_folder, explain):
+    plan = explain(statements.statement_history(spark, sample_folder))
+    assert not scans(plan, "sql_counters") and "lag(" not in plan
+
+
+def test_a_one_day_report_sorts_only_the_samples_of_its_days_and_their_baselines(spark, monkeypatch):
+    sorted_samples = []
+    monkeypatch.setattr(deltas, "difference_cursors", sorted_samples.append)
+    samples = series("executions", range(1, 11)) * 2 + series("executions", [1, 2], sql_id="rare")
+    fleet = make_fleet(spark, snapshots=snapshots_at(*range(10, 250, 24)), sql_counters=samples)
+    deltas.cursor_deltas(fleet, Period(at(170), at(180)))
+    assert rows(sorted_samples[0], "sql_id", "snap_id") == [("q1", 7), ("q1", 8), ("rare", 2)]
+
+
+def test_no_join_is_forced_and_unexecuted_cursors_stay_in_the_files(spark, sample_folder, capsys):
+    report = statements.top_statements(spark, sample_folder)
+    report.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" not in plan and "GreaterThan(executions,0)" in plan
+
+
+def test_a_stored_row_is_computed_once(spark, store):
+    computed = spark.sparkContext.accumulator(0)
+    server = F.udf(lambda number: computed.add(1) or f"s{number % 3}")
+    store.dataset("counted", None).append(spark.range(100).select(server("id").alias("server")))
+    assert computed.value == 100
+
+
 def test_all_sixteen_counters_share_one_window(spark, sample_folder, explain):
     plan = explain(statements.statement_deltas_literal(spark, sample_folder))
     windows = [line for line in plan.splitlines() if "Window [" in line and "sql_id" in line]

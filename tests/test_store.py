@@ -1,5 +1,6 @@
 """Loading, replacing, retiring, validating and purging in a fleet store."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from snaptally.plans import activity, statements, storage
 from snaptally.plans.defaults import LAST_DAY
 from snaptally.plans.definitions import sql_definition
 from snaptally.sources import registration, validation
+from snaptally.sources.retention import purge_samples
 from snaptally.sources.schemas import SchemaError
 from tests.builders import WHOLE_DAY, at, make_fleet, series, snapshots_at, write_fleet
 from tests.compare import assert_same, rows, run_sql
@@ -65,12 +67,114 @@ def test_registering_a_server_again(spark, store, two_servers, replace, snap_ids
     for _ in range(2):
         held = registration.register_server(store, source, "a", replace, TABLES)
 
-    viewed = spark.sql("SELECT server, snap_id FROM raw_snapshots")
-    assert rows(viewed) == [*[("a", snap_id) for snap_id in snap_ids], ("b", 1)]
+    shown = spark.sql("SELECT server, snap_id FROM raw_snapshots")
+    assert rows(shown) == [*[("a", snap_id) for snap_id in snap_ids], ("b", 1)]
     assert store.raw("stat_counters").read().where("server = 'a'").count() == statistics
     assert set(rows(held, "server", "added")) == {("a", True), ("b", False)}
 
 
+@pytest.fixture
+def source(tmp_path) -> str:
+    """Two servers on which a statement runs 2, 7 and 5 times, in intervals on three days."""
+    tables = {"servers": [], "instances": [], "snapshots": [], "sql_counters": []}
+    for server in "ab":
+        tables["servers"] += [{"server": server}]
+        tables["instances"] += [{"server": server}]
+        tables["snapshots"] += snapshots_at(10, 11, 35, 83, server=server)
+        tables["sql_counters"] += series("executions", [1001, 1003, 1010, 1015], server=server)
+    return write_fleet(tmp_path / "source", **tables)
+
+
+DELTAS = [(server, *delta) for server in "ab" for delta in [(2, 2), (3, 7), (4, 5)]]
+
+
+def reported(spark, store) -> list[tuple]:
+    history = statements.statement_history(spark, store, period=Period(at(0), at(999)))
+    return rows(history, "server", "snap_id", "executions")
+
+
+def viewed(spark) -> list[tuple]:
+    return rows(spark.newSession().table("statement_deltas"), "server", "snap_id", "executions")
+
+
+def test_no_delta_changes_after_a_purge_in_views_or_when_derived_again(spark, store, source):
+    storage.ingest_fleet(spark, source, store=store.location)
+    storage.purge_history(spark, store, at(36))
+    storage.publish_fleet_views(spark, store)
+    assert viewed(spark) == DELTAS
+
+    statements.statement_deltas(spark, store)
+    assert reported(spark, store) == viewed(spark) == DELTAS
+    assert rows(spark.table("sql_counters"), "snap_id") == [(3,), (3,), (4,), (4,)]
+    assert rows(statements.statement_deltas_literal(spark, store), "executions") == [(5,), (5,)]
+
+
+def test_reports_derive_the_servers_days_and_rows_that_a_dataset_lacks(spark, store, source):
+    storage.ingest_fleet(spark, source, store=store.location)
+    statements.statement_deltas(spark, store, ["a"], WHOLE_DAY)
+    assert reported(spark, store) == DELTAS
+
+    statements.statement_deltas(spark, store)
+    late = make_fleet(spark, sql_counters=[{"snap_id": 4, "sql_id": "late", "executions": 9}])
+    store.load(late, ["sql_counters"])
+    deltas = store.derived("statement_deltas")
+    assert rows(deltas.gaps.read(), "server", "first_day") == [("a", at(48).date())]
+    assert reported(spark, store) == sorted([*DELTAS, ("a", 4, 9)])
+
+    with stopped_before_commit_to("statement_deltas.gaps"):
+        deltas.refresh()
+    deltas.refresh()
+    assert deltas.gaps.read().isEmpty() and reported(spark, store) == sorted([*DELTAS, ("a", 4, 9)])
+
+
+def test_a_partial_dataset_without_raw_tables_is_refused(spark, store, source):
+    statements.statement_deltas(spark, source, ["a"], store=store.location)
+    assert statements.statement_history(spark, store, ["a"], WHOLE_DAY).count() == 1
+    with pytest.raises(ValueError, match="lacks days of server 'b'"):
+        reported(spark, store)
+
+
+def test_an_added_server_is_in_every_report_and_lasting_view(spark, store, source, capsys):
+    for server in "ab":
+        storage.register_server(spark, source, server, store=store.location)
+    assert reported(spark, store) == viewed(spark) == DELTAS
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    other.sql("SELECT * FROM statement_deltas WHERE day = DATE '2024-01-11'").explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ = 2024-01-11", plan) and "lag(" not in plan
+
+
+def test_a_corrected_zone_moves_the_rows_of_its_server_only(spark, store, source, tmp_path):
+    storage.ingest_fleet(spark, source, store=store.location)
+    statements.statement_deltas(spark, store)
+    files = set(store.dataset("statement_deltas").read().inputFiles())
+    zones = [{"time_zone": "Pacific/Auckland"}, {"server": "b", "error_message": "down"}]
+    corrected = write_fleet(tmp_path / "corrected", servers=zones)
+    with stopped_before_commit_to("datasets/statement_deltas"):
+        storage.restate_history(spark, corrected, store.location)
+
+    changes = rows(storage.restate_history(spark, corrected, store.location))
+    assert [(server, day.day, *counts) for _, server, day, *counts in changes] == [
+        *[("a", 9, 0, 1, 0, 0, 2), ("a", 10, 1, 1, 0, 2, 7), ("a", 11, 1, 0, 0, 7, 0)],
+        *[("a", 12, 0, 1, 0, 0, 5), ("a", 13, 1, 0, 0, 5, 0)],
+        *[("b", 10, 1, 1, 1, 2, 2), ("b", 11, 1, 1, 1, 7, 7), ("b", 13, 1, 1, 1, 5, 5)],
+    ]
+    written = set(store.dataset("statement_deltas").read().inputFiles()) - files
+    assert set(rows(spark.read.parquet(*written), "server")) == {("a",)}
+
+
+def test_a_reload_and_a_purge_leave_untouched_days_alone(spark, store):
+    samples = [{**row, "collected_at": at(24 * row["snap_id"])} for row in series("executions", [1, 2, 3])]
+    fleet = make_fleet(spark, snapshots=snapshots_at(24, 48, 72), sql_counters=samples)
+    store.load(fleet, ["sql_counters"])
+    files = sorted(store.raw("sql_counters").read().inputFiles())
+    store.load(fleet, ["sql_counters"])
+    purge_samples(store, timed_snapshots(fleet), at(60))
+    assert sorted(store.raw("sql_counters").read().inputFiles()) == files[1:]
+
+
 def test_reports_show_a_replaced_server_as_it_is_now(spark, store, tmp_path):
     def source(name: str, totals: list[int]) -> str:
         samples = series("executions", totals)

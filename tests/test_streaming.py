@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
 from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
@@ -11,15 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from snaptally.model import SNAPSHOT
 from snaptally.operators import activity, load, statements
+from snaptally.operators.ranking import latest
 from snaptally.operators.statement_rankings import daily_top_statements
 from snaptally.plans.activity import hourly_activity
 from snaptally.sources.fleet import Fleet
 from snaptally.sources.schemas import POLLED_TABLES
 from snaptally.sources.store import FleetStore
-from snaptally.streaming.activity import ActivityJob, LoadAlertsJob, WaitDeltasJob
+from snaptally.streaming.activity import ActivityJob, LoadAlertsJob, StatisticFeedJob, WaitDeltasJob
 from snaptally.streaming.arrivals import CompletenessJob, CountersJob
 from snaptally.streaming.job import read_streams
-from snaptally.streaming.settled import settled_statistic_deltas
 from snaptally.streaming.statements import (
     PlanCatalogJob,
     StatementDeltasJob,
@@ -28,16 +27,9 @@ from snaptally.streaming.statements import (
 )
 from tests.ahead import run_cases
 from tests.awkward_fleet import awkward_tables
-from tests.builders import (
-    arrow_table,
-    at,
-    make_fleet,
-    raw_frame,
-    restart_at_half_past_twelve,
-    series,
-    snapshots_at,
-)
+from tests.builders import arrow_table, at, make_fleet, raw_frame, series, snapshots_at
 from tests.compare import assert_same, rows
+from tests.stops import stopped_before_commit_to
 
 BATCH_REPORTS = {
     WaitDeltasJob: activity.wait_deltas,
@@ -213,21 +205,69 @@ def test_the_plan_catalog_widens_its_ranges_and_ignores_replays(store):
     ]
 
 
-def test_settled_deltas_wait_for_stragglers_and_flag_those_too_late(spark, inbox, tmp_path):
-    fleet = make_fleet(spark, **restart_at_half_past_twelve(16))
-    totals = [2**62 + value for value in (100, 160, 200, 10, 50, 80)]
-    samples = dict(enumerate(series("value", [*totals, None]), 1))
-    sink, checkpoint = str(tmp_path / "deltas"), str(tmp_path / "checkpoint")
-
-    def collect(*arrivals: tuple[int, float]) -> list[tuple]:
-        new = [{**samples[snap_id], "collected_at": at(hour)} for snap_id, hour in arrivals]
-        stream = inbox.drop(stat_counters=new)["stat_counters"]
-        writer = settled_statistic_deltas(stream, fleet, timedelta(hours=3)).writeStream
-        query = writer.trigger(availableNow=True).start(sink, checkpointLocation=checkpoint)
-        query.awaitTermination()
-        return rows(spark.read.parquet(sink), "snap_id", "delta", "too_late")
-
-    assert collect((1, 10), (3, 12)) == []
-    settled = [(2, 60, False), (3, 40, False), (6, 70, False)]
-    assert collect((2, 13), (2, 13), (3, 12), (4, 13), (6, 15), (7, 19.5)) == settled
-    assert collect((6, 15), (5, 30)) == sorted([*settled, (5, None, True), (7, None, False)])
+def test_the_statistic_feed_corrects_what_a_late_sample_changes_and_removes_nothing(spark, store):
+    job = StatisticFeedJob(store, make_fleet(spark, snapshots=snapshots_at(10, 11, 12, 13, 14)))
+    totals = series("value", [2**62 + value for value in (100, 160, 200, 260, 300)])
+    first, second, third, fourth, fifth = [{**it, "collected_at": at(9 + it["snap_id"])} for it in totals]
+    for number, samples in enumerate([[first, third, fourth], [second, fourth], [fifth]], 1):
+        deliver(job, number, stat_counters=samples)
+
+    assert rows(job.result(), "snap_id", "revision", "delta", "correction") == [
+        (2, 1, 60, 60),
+        (3, 1, 100, 100),
+        (3, 2, 40, -60),
+        (4, 1, 60, 60),
+        (5, 1, 40, 40),
+    ]
+
+
+@pytest.mark.parametrize("job_type", [StatisticFeedJob])
+def test_the_last_revisions_of_a_shuffled_feed_are_the_batch_result(
+    spark, drained, awkward_folder, job_type
+):
+    last = latest(drained[(job_type,)].result(), [*SNAPSHOT, "name"], ["revision"])
+    expected = load.statistic_deltas(Fleet.from_folder(spark, awkward_folder))
+    assert_same(*[deltas.select(load.STATISTIC_DELTA_COLUMNS) for deltas in (last, expected)])
+
+
+def test_a_sample_gets_its_row_once_its_snapshot_reaches_the_store(spark, store):
+    snapshots, samples = snapshots_at(10, 11, 12, 13), series("executions", [1, 3, 10, 15])
+    lookups = ["servers", "instances", "command_names", "snapshots"]
+    store.load(make_fleet(spark, snapshots=snapshots[:2]), lookups)
+    job = StatementDeltasJob(store)
+    deliver(job, 1, sql_counters=samples[:3])
+    store.load(make_fleet(spark, snapshots=snapshots), ["snapshots"])
+    with stopped_before_commit_to("datasets/statement_deltas"):
+        deliver(job, 2, sql_counters=samples[3:])
+    deliver(job, 2, sql_counters=samples[3:])
+    assert rows(job.result(), "snap_id", "executions") == [(2, 2), (3, 7), (4, 5)]
+
+
+def test_a_run_that_seemed_to_have_ended_can_still_go_on(spark, store):
+    snapshots = snapshots_at(10, 34, 58, 82, 106)
+    snapshots[2]["startup_time"] = at(50)
+    job, samples = WaitDeltasJob(store, make_fleet(spark)), series("total_waits", [1, 3, 1, 10, 15])
+    for number, part in enumerate([slice(0, 2), slice(2, 3), slice(3, 5)], 1):
+        arrivals = {"snapshots": snapshots[part], "wait_counters": samples[part]}
+        job.deliver(number, {name: raw_frame(spark, name, new) for name, new in arrivals.items()})
+        if number == 2:
+            assert rows(job.state("samples").read().where("year(day) = 9999"), "snap_id") == [(3,)]
+    assert rows(job.result(), "snap_id", "waits") == [(2, 2), (4, 7), (5, 5)]
+
+
+def test_the_samples_that_a_batch_scans_do_not_grow_with_the_history(spark):
+    def scanned(days: int) -> int:
+        """The instance restarts every day, and 20 events are sampled twice a day."""
+        hours = [24 * day + hour for day in range(days) for hour in (10, 11)]
+        snapshots = [{**it, "startup_time": at(h // 24 * 24)} for it, h in zip(snapshots_at(*hours), hours)]
+        samples = [it for n in range(20) for it in series("total_waits", hours, event=f"e{n}")]
+        job = WaitDeltasJob(FleetStore(spark), make_fleet(spark, snapshots=snapshots))
+        deliver(job, 1, wait_counters=samples[:-1])
+        with patch.object(job, "_stored_ends", wraps=job._stored_ends) as reading:
+            deliver(job, 2, wait_counters=samples[-1:])
+        recent = reading.call_args.args[0]
+        recent.collect()
+        scans = recent._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+    assert scanned(3) == scanned(30) > 0
