@@ -33,24 +33,27 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def document_key() -> Column:
-    """A join key that sorts by ``doc_id`` and tells texts with a null or repeated id apart."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """A join key that sorts by ``doc_id`` and tells texts with a null or repeated id apart.
+
+    Its fields are nullable, as they are once written down. Otherwise a join with a written key
+    would cast this one, and shuffle rows again that are already partitioned by it.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
-def annotate(
-    rows: DataFrame, key: Column, facts: DataFrame, columns: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
+def annotate(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     """Add or replace columns of ``rows`` from the row of ``facts`` whose column ``key`` matches.
 
-    ``columns`` is given that row as a struct, or null, so its names cannot clash with any other.
+    The facts travel under names that no column of ``rows`` has, so the join is never ambiguous.
+    The columns that they replace are not shuffled.
     """
-    taken = {name.lower() for name in rows.columns}
-    name = "facts"
-    while name in taken:
-        name += "_"
-    found = F.col(name)
-    packed = facts.select(F.struct(*facts.columns).alias(name))
-    return rows.join(packed, key == found["key"], "left").withColumns(columns(found)).drop(name)
+    prefix = "fact_"
+    while any(name.lower().startswith(prefix) for name in rows.columns):
+        prefix += "_"
+    renamed = facts.toDF(*[prefix + name for name in facts.columns])
+    added = {name: F.col(prefix + name) for name in facts.columns if name != "key"}
+    joined = rows.withColumn(f"{prefix}key", key).join(renamed, f"{prefix}key", "left")
+    return joined.withColumns(added).drop(*renamed.columns)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -29,11 +29,13 @@ def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int
     document and get the same result. An empty table gives an empty table.
 
     Hashes only nominate chunks. The bytes of the nominated ones decide, so a collision removes
-    nothing, and a chunk is reduced to one row per task before either is shuffled.
+    nothing, and a chunk is reduced to one row per task before either is shuffled. The texts are
+    shuffled once, which serves both the comparison and the rewriting.
     """
     chunks = line_chunks(F.col("text"), min_lines, window)
-    texts = documents.select(document_key().alias("key"), "text")
-    suspects = _sharing_a_hash(texts, chunks)
+    keyed = documents.select(document_key().alias("key"), "text")
+    suspects = _sharing_a_hash(keyed, chunks)
+    texts = keyed.groupBy("key").agg(F.max("text").alias("text"))
 
     def pick(numbers: Column) -> Column:
         return let(chunks, lambda found: F.transform(numbers, lambda number: found[number]))
@@ -45,18 +47,16 @@ def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int
         .agg(F.min(F.struct("key", F.col("numbers").alias("number"))).alias("first"))
         .select("first.*")
     )
-    repeats = settle(_by_document(suspects.join(firsts, ["key", "number"], "left_anti")))
+    repeats = _by_document(suspects.join(firsts, ["key", "number"], "left_anti"))
 
-    def shortened(found: Column) -> dict[str, Column]:
-        kept = F.array_except(F.sequence(F.lit(0), found["n_chunks"] - 1), found["numbers"])
-        text = F.when(found.isNull(), F.col("text")).otherwise(F.array_join(pick(kept), "\n"))
-        return {
-            "text": text,
-            "removed_chunks": F.coalesce(F.array_size(found["numbers"]), F.lit(0)),
-            "removed_chars": F.least(F.coalesce(found["chars"], F.lit(0)), F.length("text")),
-        }
-
-    return annotate(documents, document_key(), repeats, shortened)
+    kept = F.array_join(pick(F.array_except(F.sequence(F.lit(0), "last_number"), "numbers")), "\n")
+    results = {
+        "text": F.when(F.col("numbers").isNull(), F.col("text")).otherwise(kept),
+        "removed_chunks": F.coalesce(F.array_size("numbers"), F.lit(0)),
+        "removed_chars": F.least(F.coalesce("chars", F.lit(0)), F.length("text")),
+    }
+    shortened = texts.join(repeats, "key", "left").withColumns(results).select("key", *results)
+    return annotate(documents, document_key(), shortened)
 
 
 def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
@@ -121,7 +121,7 @@ def _sharing_a_hash(texts: DataFrame, chunks: Column) -> DataFrame:
             found,
             lambda chunk, number: F.struct(
                 number.alias("number"),
-                F.size(found).alias("n_chunks"),
+                (F.size(found) - 1).alias("last_number"),
                 (F.length(chunk) + 1).alias("chars"),
                 _chunk_hash(chunk).alias("hash"),
             ),
@@ -135,6 +135,6 @@ def _sharing_a_hash(texts: DataFrame, chunks: Column) -> DataFrame:
 def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("key").agg(
         F.collect_list("number").alias("numbers"),
-        F.max("n_chunks").alias("n_chunks"),
+        F.max("last_number").alias("last_number"),
         F.sum("chars").alias("chars"),
     )

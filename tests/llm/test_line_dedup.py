@@ -1,5 +1,7 @@
 """Content-defined chunks of lines, and their removal against a plain pass over the corpus."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from snaptally.llm import line_dedup
@@ -78,7 +80,7 @@ def test_very_long_texts_that_repeat_themselves(spark):
     assert monotonous.split("\n") == ["again"] * 6
 
 
-def test_the_sample_corpus_keeps_first_occurrences_and_needs_no_python(spark, sample_folder):
+def test_the_sample_corpus_keeps_first_occurrences(spark, sample_folder):
     corpus = read_table(spark, sample_folder, "documents")
     seen, expected = set(), []
     for doc_id, text, chunks in rows(corpus.select("doc_id", "text", line_chunks(F.col("text")))):
@@ -88,4 +90,13 @@ def test_the_sample_corpus_keeps_first_occurrences_and_needs_no_python(spark, sa
     found = texts_without_repeated_chunks(spark, sample_folder)
     assert rows(found, "doc_id", "text", "removed_chunks") == expected
     assert sum(row[2] for row in expected) > 0
-    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_are_shuffled_once_and_never_reach_python(spark, sample_folder, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.enabled", False)
+    remove_repeated_chunks(read_table(spark, sample_folder, "documents")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("partial_max(text#") == 1 and "ReusedExchange" in plan
+    assert not re.search(r"\) Exchange\nInput.*text#", plan)
+    assert "Python" not in plan
