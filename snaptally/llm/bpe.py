@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding and decoding with a published vocabulary.
 
-Both directions are column functions: they need no shuffle, treat every row by itself, repeated or
+These are column functions: they need no shuffle, treat every row by itself, repeated or
 not, and look at no other column. Only the vocabulary, whose size its file fixes, is broadcast.
 """
 
@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,28 @@ CACHED_PIECES = 400_000
 LONGEST_CACHED_PIECE = 32
 DECODED_AT_ONCE = 1 << 20
 
-Merges = dict[tuple[int, int], tuple[int, int]]
+
+class Merges(NamedTuple):
+    """``ranks[left][right]`` is the rank of a merge of two ids, and ``results[rank]`` its id.
+
+    The last entry of ``ranks`` is empty, so that the id -1 merges with nothing.
+    """
+
+    ranks: list[dict[int, int]]
+    results: list[int]
+
+    @classmethod
+    def of(cls, merges: Sequence[tuple[int, int, int]], id_count: int) -> Merges:
+        """From the left, right and resulting id of each merge, in the order of their ranks."""
+        ranks: list[dict[int, int]] = [{} for _ in range(id_count + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            ranks[left][right] = rank
+        return cls(ranks, [result for _, _, result in merges])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token id, and for each pair of ids its merge's rank and resulting id."""
+    """The bytes of each token id, the id of each byte, the merges and the special tokens."""
 
     tokens: list[bytes]
     byte_ids: list[int]
@@ -57,10 +74,8 @@ class Vocabulary:
             spelled = token.encode() if token in added_ids else bytes(map(byte_of.get, token))
             tokens[token_id] = spelled
 
-        merges: Merges = {}
-        for rank, merge in enumerate(layout["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            merges[ids[left], ids[right]] = rank, ids[left + right]
+        pairs = [it.split(" ") if isinstance(it, str) else it for it in layout["model"]["merges"]]
+        merges = Merges.of([(ids[a], ids[b], ids[a + b]) for a, b in pairs], len(tokens))
         return cls(tokens, [ids[character] for character in alphabet], merges, added_ids)
 
 
@@ -69,16 +84,11 @@ def encode(spark: SparkSession, text: ColumnOrName, vocabulary: Vocabulary) -> C
 
     No special token is added, but one that is spelled out in the text gets its own id.
     """
-    shared = spark.sparkContext.broadcast((vocabulary.byte_ids, vocabulary.merges))
-    added_ids = vocabulary.added_ids
+    shared = spark.sparkContext.broadcast(_encoder_tables(vocabulary))
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(*shared.value, added_ids)
-        for texts in batches:
-            for run in text_runs(texts):
-                found = [encoder.text_ids(text or "") for text in texts[run].to_pylist()]
-                yield list_array(np.concatenate(found), [len(ids) for ids in found])
+        return _Encoder(*shared.value).encode(batches)
 
     return encode_texts(text)
 
@@ -88,48 +98,66 @@ def decode(spark: SparkSession, token_ids: ColumnOrName, vocabulary: Vocabulary)
 
     Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    shared = spark.sparkContext.broadcast(vocabulary.tokens)
+    shared = spark.sparkContext.broadcast(_spellings(vocabulary))
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown = len(shared.value)
-        tokens = pa.array([*shared.value, b""])
         for lists in batches:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for run in runs(lengths, DECODED_AT_ONCE):
-                ids = lists[run].flatten().fill_null(unknown).to_numpy()
-                spelled = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-                joined = pc.binary_join(list_array(spelled, lengths[run]), b"").to_pylist()
-                yield pa.array([data.decode(errors="replace") for data in joined], pa.string())
+            for run in runs(_lengths(lists), DECODED_AT_ONCE):
+                yield _spell(lists[run], shared.value)
 
     return decode_ids(token_ids)
 
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
+def round_trip(spark: SparkSession, text: ColumnOrName, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``token_ids`` and what they are ``decoded`` to.
+
+    It equals :func:`decode` of :func:`encode`, with one Python worker per task instead of two.
+    """
+    shared = spark.sparkContext.broadcast((_encoder_tables(vocabulary), _spellings(vocabulary)))
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables, spellings = shared.value
+        for ids in _Encoder(*tables).encode(batches):
+            yield pa.StructArray.from_arrays(
+                [ids, _spell(ids, spellings)], ["token_ids", "decoded"]
+            )
+
+    return encode_and_decode(text)
+
+
+def merge_symbols(symbols: Iterable[int], merges: Merges) -> list[int]:
     """Apply merges, lowest rank and then leftmost first, in O(n log n) time.
 
-    The symbols form a doubly linked list and the possible merges wait in a heap. A merge leaves
-    the entries of its neighbours in the heap; they are recognised as stale when they come up.
+    The symbols form a doubly linked list. The possible merges wait in a heap, each as one number
+    made of its rank and place. A merge leaves the entries of its neighbours in the heap; they are
+    recognised as stale when they come up.
     """
+    ranks, results = merges
     gone = -1
     symbols = [gone, *symbols, gone]
-    before = list(range(-1, len(symbols) - 1))
-    after = list(range(1, len(symbols) + 1))
-    pairs = enumerate(map(merges.get, zip(symbols, symbols[1:])))
-    queue = [(merge, left) for left, merge in pairs if merge]
+    size = len(symbols)
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    queue = [
+        rank * size + left
+        for left in range(1, size - 2)
+        if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+    ]
     heapify(queue)
     while queue:
-        merge, left = heappop(queue)
+        rank, left = divmod(heappop(queue), size)
         right = after[left]
-        if merges.get((symbols[left], symbols[right])) is not merge:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        symbols[left], symbols[right] = merge[1], gone
+        merged = symbols[left] = results[rank]
+        symbols[right] = gone
         previous, following = before[left], after[right]
         after[left], before[following] = following, left
-        if merge := merges.get((symbols[previous], symbols[left])):
-            heappush(queue, (merge, previous))
-        if merge := merges.get((symbols[left], symbols[following])):
-            heappush(queue, (merge, left))
+        if (rank := ranks[symbols[previous]].get(merged)) is not None:
+            heappush(queue, rank * size + previous)
+        if (rank := ranks[merged].get(symbols[following])) is not None:
+            heappush(queue, rank * size + left)
     return [symbol for symbol in symbols if symbol != gone]
 
 
@@ -137,21 +165,27 @@ class _Encoder(dict):
     """Maps pieces of text to their packed ids, remembering a bounded number of short ones."""
 
     def __init__(self, byte_ids: list[int], merges: Merges, added_ids: dict[str, int]) -> None:
-        self._byte_ids, self._merges, self._added_ids = byte_ids, merges, added_ids
+        self._byte_id, self._merges, self._added_ids = byte_ids.__getitem__, merges, added_ids
         self._pieces = regex.compile(PIECE_PATTERN)
         longest_first = map(regex.escape, sorted(added_ids, key=len, reverse=True))
         self._added = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def __missing__(self, piece: str) -> bytes:
-        symbols = [self._byte_ids[byte] for byte in piece.encode()]
-        packed = array("i", merge_symbols(symbols, self._merges)).tobytes()
+        ids = merge_symbols(map(self._byte_id, piece.encode()), self._merges)
+        packed = array("i", ids).tobytes()
         if len(self) >= CACHED_PIECES:
             self.clear()
         if len(piece) <= LONGEST_CACHED_PIECE:
             self[piece] = packed
         return packed
 
-    def text_ids(self, text: str) -> np.ndarray:
+    def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        for texts in batches:
+            for run in text_runs(texts):
+                found = [self._text_ids(text or "") for text in texts[run].to_pylist()]
+                yield list_array(np.concatenate(found), [len(ids) for ids in found])
+
+    def _text_ids(self, text: str) -> np.ndarray:
         packed: list[bytes] = []
         for part in self._added.split(text):
             if part in self._added_ids:
@@ -161,6 +195,27 @@ class _Encoder(dict):
         return np.frombuffer(b"".join(packed), np.int32)
 
 
+def _encoder_tables(vocabulary: Vocabulary) -> tuple:
+    return vocabulary.byte_ids, tuple(vocabulary.merges), vocabulary.added_ids
+
+
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, followed by the none of an unknown id."""
+    return pa.array([*vocabulary.tokens, b""])
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+def _spell(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    unknown = len(spellings) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    pieces = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    joined = pc.binary_join(list_array(pieces, _lengths(lists)), b"").to_pylist()
+    return pa.array([data.decode(errors="replace") for data in joined], pa.string())
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself, or one from U+0100 on."""
     substitutes = map(chr, range(256, 512))

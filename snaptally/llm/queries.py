@@ -55,7 +55,9 @@ def token_round_trips(
     return with_tokens(documents, tokenizer_dir).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(
+            F.array_join(F.col("token_ids").cast("array<string>"), ","), 256
+        ).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -111,14 +113,14 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
 
 def with_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``decoded``. The folder defaults to $TOKENIZER_DIR."""
-    spark = documents.sparkSession
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     vocabulary = bpe.Vocabulary.load(folder / TOKENIZER_FILE)
-    return documents.withColumn("token_ids", bpe.encode(spark, "text", vocabulary)).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded": bpe.decode(spark, "token_ids", vocabulary),
-        }
+    both = documents.withColumn(
+        "token_ids", bpe.round_trip(documents.sparkSession, "text", vocabulary)
+    )
+    ids, decoded = F.col("token_ids.token_ids"), F.col("token_ids.decoded")
+    return both.withColumns(
+        {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded": decoded}
     )
 
 

@@ -45,11 +45,22 @@ def test_odd_texts_get_the_ids_of_the_tokenizers_library_and_come_back(spark, pa
     assert with_tokens(documents(spark, [])).collect() == []
 
 
+def test_encoding_alone_gives_the_same_ids_and_a_round_trip_runs_once(spark, path, capsys):
+    texts = documents(spark, list(enumerate(ODD_TEXTS[:8])))
+    both = with_tokens(texts)
+    alone = texts.select(bpe.encode(spark, "text", bpe.Vocabulary.load(path)))
+    assert rows(alone) == rows(both, "token_ids")
+    both.explain()
+    assert capsys.readouterr().out.count("encode_and_decode(") == 1
+
+
 def test_any_ids_decode_as_in_the_tokenizers_library(spark, path):
     tokenizer = Tokenizer.from_file(str(path))
     lists = [[160], [160, 121, 15496], [50256, 999_999, 0], []]
     ids = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1]]], "ids array<int>")
-    found = [row[0] for row in ids.select(bpe.decode(spark, "ids", bpe.Vocabulary.load(path))).collect()]
+    found = [
+        row[0] for row in ids.select(bpe.decode(spark, "ids", bpe.Vocabulary.load(path))).collect()
+    ]
     assert found == [*(tokenizer.decode(ids, skip_special_tokens=False) for ids in lists), "", ""]
 
 
@@ -59,11 +70,14 @@ def test_the_heap_merges_as_rescanning_would(symbols):
     merges = {pair: (rank, rank + 2) for rank, pair in enumerate(pairs)}
     expected = list(symbols)
     while options := [
-        (merges[pair], place) for place, pair in enumerate(zip(expected, expected[1:])) if pair in merges
+        (merges[pair], place) for place, pair in enumerate(
+            zip(expected, expected[1:])
+        ) if pair in merges
     ]:
         (_, merged), place = min(options)
         expected[place : place + 2] = [merged]
-    assert bpe.merge_symbols(symbols, merges) == expected
+    table = bpe.Merges.of([(*pair, merged) for pair, (_, merged) in merges.items()], 10)
+    assert bpe.merge_symbols(symbols, table) == expected
 
 
 def test_a_tokenizer_of_another_kind_is_refused(path):
