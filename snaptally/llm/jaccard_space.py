@@ -50,7 +50,9 @@ def region_links(sets: Sets, guest: np.ndarray, threshold: Fraction) -> list[np.
         pivots = members[~guest][:pivot_count]
         if len(members) < 2 or not len(pivots):
             continue
-        similarity, linked = measure([sets[p] for p in pivots], [sets[m] for m in members], threshold)
+        similarity, linked = measure(
+            [sets[p] for p in pivots], [sets[m] for m in members], threshold
+        )
         other = ~np.isin(members, pivots)
         pivot, member = np.nonzero(linked & (other | (pivots[:, None] < members)))
         found.append((pivots[pivot], members[member], similarity[pivot, member]))

@@ -31,7 +31,8 @@ def repeating_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame
     sources = documents.select("source", F.col("source").isNull().alias("unnamed")).distinct()
     turn = (F.col("position") - 1) % len(cycle)
     weight = F.array(*[F.lit(float(weight)) for weight in cycle])[turn.cast("int")]
-    return with_position(sources, [], ["unnamed", "source"]).select("source", weight.alias("weight"))
+    ordered = with_position(sources, [], ["unnamed", "source"])
+    return ordered.select("source", weight.alias("weight"))
 
 
 def plan_mix(

@@ -33,7 +33,7 @@ def pseudonymize(documents: DataFrame, key: bytes | None = None) -> DataFrame:
 
     Runs with the same secret ``key`` agree on an entity unless it collides with one that only one
     of them has. The key appears in query plans, so keep those private. Without a key, one is
-    derived from all entities found: reruns agree, and only holders of the raw corpus can compute it.
+    derived from all entities found: reruns agree, and computing it takes the raw corpus.
 
     Every row comes back with its new ``text``, ``n_replaced`` and the ``replaced_kinds`` in reading
     order, which replace columns of those names; other columns pass through. Null and empty texts,
@@ -51,7 +51,9 @@ def pseudonymize(documents: DataFrame, key: bytes | None = None) -> DataFrame:
     roles = names.groupBy(F.lit("name").alias("kind"), "value").agg(
         F.max("is_given").alias("is_given"), F.min("gender").alias("gender")
     )
-    entities = settle(found.select("kind", "value").distinct().join(roles, ["kind", "value"], "left"))
+    entities = settle(
+        found.select("kind", "value").distinct().join(roles, ["kind", "value"], "left")
+    )
     surrogates = assign_surrogates(entities, _corpus_key(entities) if key is None else key)
 
     surrogate = written_like(F.col("kind"), F.col("surrogate"), F.col("written"))

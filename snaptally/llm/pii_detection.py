@@ -68,7 +68,7 @@ PERSON_PATTERN = f"(?![a-z ]){START}{PERSON}{END}"
 
 
 def parse_mention(mention: Column) -> Column:
-    """The ``kind`` and ``lead`` of a match. Both are null for a mere word or a false card number."""
+    """The ``kind`` and ``lead`` of a match. Null for a mere word or a false card number."""
     cases = []
     for shape in SHAPES:
         pattern = f"^({shape.lead})(?:{shape.value})$"
@@ -96,7 +96,9 @@ def name_words(texts: DataFrame) -> DataFrame:
     if it is a known given name, else that of its title or first name, else null.
     """
     person, word = F.col("person"), F.col("word")
-    words = F.regexp_extract_all(F.regexp_replace(person, f"^(?:{TITLE})+", ""), F.lit(NAME_WORD), 0)
+    words = F.regexp_extract_all(
+        F.regexp_replace(person, f"^(?:{TITLE})+", ""), F.lit(NAME_WORD), 0
+    )
     genders = ("female", "male")
     given = {g: _any_of(v for (_, of), v in GIVEN_NAMES.items() if of == g) for g in genders}
     own = F.coalesce(*[F.when(word.rlike(f"(?iu)^{given[g]}$"), g) for g in genders])

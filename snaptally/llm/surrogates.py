@@ -90,7 +90,9 @@ def _candidate(attempt: int) -> Column:
     growth = F.lit("0" * max(0, attempt + 1 - SAME_LENGTH_ATTEMPTS))
 
     # The first digit tells a card's network or a phone's trunk prefix, and stays.
-    number = F.concat(F.left(value, F.lit(1)), _scramble(F.concat(F.substr(value, F.lit(2)), growth)))
+    number = F.concat(
+        F.left(value, F.lit(1)), _scramble(F.concat(F.substr(value, F.lit(2)), growth))
+    )
     ending = F.regexp_extract(value, r"\.[^.]+$", 0)
     mailbox = F.left(value, F.length(value) - F.length(ending))
     return (

@@ -14,7 +14,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from snaptally.functions import ColumnOrName
@@ -104,7 +104,7 @@ def _over_tiles(
     counts = {"query_block": query_count, "candidate_block": candidate_count}
     blocks = {side: max(1, -(-count // block_size)) for side, count in counts.items()}
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.withColumn(own, F.pmod(F.hash("row"), F.lit(blocks[own])))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))

@@ -32,6 +32,9 @@ from snaptally.operators.ranking import top_n
 CAPACITY = 1 << 19
 SET_OVERHEAD = 512
 
+_PLACED = """region long, doc_id long, n_shingles long, parent_size long, pivot_id long,
+    similarity double, linked boolean, inside boolean, guest boolean"""
+
 
 def voronoi_join(
     members: DataFrame,
@@ -123,27 +126,31 @@ def _split(members: DataFrame, sets: DataFrame, threshold: Fraction, capacity: i
         pivots = block.filter(pc.is_valid(block["rank"])).sort_by("rank")
         similarity, linked = measure(_sets(pivots), _sets(block), threshold)
         inside, host = voronoi_cells(similarity, block["guest"].to_numpy(), threshold)
-        inside &= ~pc.is_in(block["doc_id"], pivots["doc_id"]).to_numpy()
-        linked &= pc.is_null(block["rank"]).to_numpy() & (similarity < 1)
+        itself = pivots["doc_id"].to_numpy()[:, None] == block["doc_id"].to_numpy()
+        inside &= ~itself.any(axis=0)
+        linked &= ~itself & pc.is_null(block["rank"]).to_numpy()
         pairs = pivot, member = np.nonzero(inside | linked)
-        carried = block.select(["region", "doc_id", "n_shingles", "size"]).take(member)
-        found = pivots["doc_id"].take(pivot), similarity[pairs], linked[pairs], inside[pairs]
-        return pa.table([*carried.columns, *found, ~host[pairs]], names=list(columns))
+        return pa.table(
+            {
+                **{name: block[name].take(member) for name in ("region", "doc_id", "n_shingles")},
+                "parent_size": block["size"].take(member),
+                "pivot_id": pivots["doc_id"].take(pivot),
+                "similarity": similarity[pairs],
+                "linked": linked[pairs],
+                "inside": inside[pairs],
+                "guest": ~host[pairs],
+            }
+        )
 
-    columns = {
-        **dict.fromkeys(["region", "doc_id", "n_shingles", "parent_size", "pivot_id"], "long"),
-        "similarity": "double",
-        **dict.fromkeys(["linked", "inside", "guest"], "boolean"),
-    }
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return dealt.join(sets, "doc_id").groupBy("region", "block").applyInArrow(place, schema)
+    return dealt.join(sets, "doc_id").groupBy("region", "block").applyInArrow(place, _PLACED)
 
 
 def _tiles(members: DataFrame, capacity: int) -> DataFrame:
     """A region that fits is one tile. In another, each block of hosts meets each later block."""
     fits, guest = F.col("load") <= capacity, F.col("guest")
     host_blocks = F.ceil(F.col("host_load") / capacity)
-    guest_blocks = F.when(fits, 0).otherwise(F.ceil((F.col("load") - F.col("host_load")) / capacity))
+    guest_load = F.when(fits, 0).otherwise(F.col("load") - F.col("host_load"))
+    guest_blocks = F.ceil(guest_load / capacity)
     block = (
         F.when(fits, 0)
         .when(guest, host_blocks + F.pmod(_lot(), guest_blocks))

@@ -92,7 +92,9 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
                     raise ValueError(f"{location} is damaged: {error}") from error
 
     paths = archives.select("path").dropna()
-    return paths.repartition(max(1, paths.count())).mapInArrow(read, from_arrow_schema(CHUNK_SCHEMA))
+    return paths.repartition(max(1, paths.count())).mapInArrow(
+        read, from_arrow_schema(CHUNK_SCHEMA)
+    )
 
 
 def head_field(name: str, head: str = "warc_head") -> Column:

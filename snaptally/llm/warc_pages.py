@@ -13,7 +13,9 @@ from snaptally.operators.joins import join_summary
 
 PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
+)
 
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 RADIX_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"

@@ -17,7 +17,9 @@ DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source"
 
 def document_table(rows: list[tuple]) -> pa.Table:
     """Rows of id, text and optionally source."""
-    return pa.Table.from_pylist([dict(zip(DOCUMENT_SCHEMA.names, r)) for r in rows], DOCUMENT_SCHEMA)
+    return pa.Table.from_pylist(
+        [dict(zip(DOCUMENT_SCHEMA.names, r)) for r in rows], DOCUMENT_SCHEMA
+    )
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

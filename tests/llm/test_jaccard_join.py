@@ -47,7 +47,9 @@ def tangled() -> list[tuple]:
 
     def edited(words, changes):
         places = chance.sample(range(len(words)), changes)
-        return " ".join(f"x{chance.randrange(9)}" if n in places else w for n, w in enumerate(words))
+        return " ".join(
+            f"x{chance.randrange(9)}" if n in places else w for n, w in enumerate(words)
+        )
 
     crowd, river = prose(1, 120).split(), prose(2, 900).split()
     texts = [edited(crowd, chance.randrange(5)) for _ in range(150)]
@@ -72,7 +74,9 @@ def test_recursion_around_pivots_finds_each_link_of_a_host_once(seed, threshold)
 def test_the_distributed_recursion_is_exact_from_a_single_region(spark):
     sets = {n: list(range(n, n + 40 + n % 7)) for n in range(300)}
     table = spark.createDataFrame(list(sets.items()), "doc_id long, shingles array<long>")
-    members = table.selectExpr("0L region", "doc_id", "bigint(size(shingles)) n_shingles", "false guest")
+    members = table.selectExpr(
+        "0L region", "doc_id", "bigint(size(shingles)) n_shingles", "false guest"
+    )
     links = voronoi.voronoi_join(members, table, Fraction(4, 5), False, SMALL_CAPACITY)
     expected = all_links({n: set(found) for n, found in sets.items()}, Fraction(4, 5))
     assert {(min(a, b), max(a, b), s) for a, b, s in rows(links)} == set(expected)
@@ -112,7 +116,9 @@ def test_odd_rows_ties_and_very_long_texts(spark):
 
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
-    assert [n for (n,) in rows(kept, "doc_id")] == [None, None, *sorted({g for _, _, g in expected})]
+    assert [n for (n,) in rows(kept, "doc_id")] == [
+        None, None, *sorted({g for _, _, g in expected})
+    ]
 
 
 def test_an_empty_table(spark):

@@ -50,7 +50,9 @@ def test_one_state_is_the_unigram_model_for_frequent_rare_and_unknown_words(spar
 
     # Eleven tokens of five kinds were counted, three of them ends.
     products = [3 * 4, 4 * 3 * 3 * 2 * 1 * 4, 4, 4, 4 * 4, 4 * 4]
-    assert [row[:3] for row in found] == [(None, 2, 2), (1, 6, 5), (2, 1, 1), (3, 1, 1), *[(4, 2, 2)] * 2]
+    assert [row[:3] for row in found] == [
+        (None, 2, 2), (1, 6, 5), (2, 1, 1), (3, 1, 1), *[(4, 2, 2)] * 2
+    ]
     for (_, tokens, _, base, score), product in zip(found, products):
         assert [base, score] == pytest.approx([math.log10(product / 17**tokens)] * 2)
 

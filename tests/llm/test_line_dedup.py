@@ -66,7 +66,9 @@ def test_odd_rows_and_clashing_columns(spark):
         (6, "e\nf", 0, 0),
         *[(7, "", 1, 3)] * 2,
     ]
-    assert set(rows(found, "key", "facts", "numbers", "`a.b`")) == {("key", "facts", "numbers", "a.b")}
+    assert set(
+        rows(found, "key", "facts", "numbers", "`a.b`")
+    ) == {("key", "facts", "numbers", "a.b")}
     assert remove_repeated_chunks(documents(spark, [])).collect() == []
 
 

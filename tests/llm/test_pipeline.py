@@ -24,7 +24,9 @@ PLANTED = {
 
 def write_corpus(folder, texts: list[tuple], labels: dict) -> str:
     table = document_table(texts)
-    table = table.append_column("n_chars", pa.array([t and len(t) or None for _, t, _ in texts], pa.int64()))
+    table = table.append_column(
+        "n_chars", pa.array([t and len(t) or None for _, t, _ in texts], pa.int64())
+    )
     pq.write_table(table, folder / "documents.parquet")
     columns = {"doc_id": list(labels), "quality": list(labels.values())}
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
@@ -35,9 +37,12 @@ def write_corpus(folder, texts: list[tuple], labels: dict) -> str:
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     # Every fourth text is made-up spam.
-    texts = [(n, prose(n, 60).replace(" ", " " if n % 4 else "$$$ "), "ab"[n % 2]) for n in range(80)]
+    texts = [
+        (n, prose(n, 60).replace(" ", " " if n % 4 else "$$$ "), "ab"[n % 2]) for n in range(80)
+    ]
     texts += [(doc_id, text, "c") for doc_id, text in PLANTED.items()]
-    texts += [(90, None, None), (91, "", "a"), (None, prose(92, 50), None), *[(93, prose(93, 50), "a")] * 2]
+    texts += [(90, None, None), (91, "", "a"), (None, prose(92, 50), None)]
+    texts += [(93, prose(93, 50), "a")] * 2
     labels = {n: int(n % 4 > 0) for n in range(60)} | {90: 1, 91: 1}
     folder = write_corpus(tmp_path_factory.mktemp("corpus"), texts, labels)
     docs = read_table(spark, folder, "documents").withColumns({name: F.lit(7) for name in CLASHING})

@@ -39,7 +39,9 @@ def model(labelled):
 @pytest.mark.parametrize("length", [FILTER_WIDTH, 255, 256, 257, 496, 497, 5000])
 def test_every_window_of_a_text_lies_within_a_chunk(length):
     def windows(symbols):
-        return {tuple(symbols[n : n + FILTER_WIDTH]) for n in range(len(symbols) - FILTER_WIDTH + 1)}
+        return {
+            tuple(symbols[n : n + FILTER_WIDTH]) for n in range(len(symbols) - FILTER_WIDTH + 1)
+        }
 
     data = np.random.default_rng(length).bytes(length)
     assert windows(data) <= set().union(*map(windows, byte_chunks(data).tolist()))

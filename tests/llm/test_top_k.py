@@ -52,10 +52,14 @@ def test_odd_vectors(spark, k, exclude_self):
 
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     vectors = [(n, [2**30, n]) for n in range(1, 6)]
-    assert search(spark, vectors[:2], vectors, 2, bins=2**16) == sorted_scores(vectors[:2], vectors, 2)
+    assert search(
+        spark, vectors[:2], vectors, 2, bins=2**16
+    ) == sorted_scores(vectors[:2], vectors, 2)
 
 
-@pytest.mark.parametrize("queries, candidates", [([], [(1, [1])]), ([(1, [1])], []), [[(1, [1])]] * 2])
+@pytest.mark.parametrize(
+    "queries, candidates", [([], [(1, [1])]), ([(1, [1])], []), [[(1, [1])]] * 2]
+)
 def test_nothing_to_find(spark, queries, candidates):
     assert search(spark, queries, candidates, 3) == []
 

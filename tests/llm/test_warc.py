@@ -34,14 +34,18 @@ def head(length: int) -> str:
 
 
 def index(archives):
-    return warc.record_index(warc.read_chunks(archives), warc.head_field(PAGE_ID_FIELD).cast("long"))
+    return warc.record_index(
+        warc.read_chunks(archives), warc.head_field(PAGE_ID_FIELD).cast("long")
+    )
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     odd = [(1, "http://a/", None), (2, None, ""), (3, "http://é/", LONG), (4, IMPOSTOR, IMPOSTOR)]
     odd += [(None, "", LONG), (5, "http://b/", "x"), (5, "http://b/", "x"), (-6, "http://c/", "x")]
-    pages = spark.createDataFrame(odd, PAGES).withColumns({"payload": F.lit(1), "record_id": F.lit(2)})
+    pages = spark.createDataFrame(odd, PAGES).withColumns(
+        {"payload": F.lit(1), "record_id": F.lit(2)}
+    )
     folder = tmp_path_factory.mktemp("archives")
     warc.write_archives(page_chunks(pages, CAPTURED_AT, chunk_bytes=1001), str(folder))
     return folder
