@@ -64,14 +64,17 @@ def _falls(samples: DataFrame, series: Sequence[str], counters: Sequence[str]) -
         return F.when(F.col(name) < before["value"], described)
 
     any_fell = F.greatest(F.lit(False), *[F.col(it) < previous(it)["value"] for it in counters])
+    falls = F.array_compact(F.array(*map(fall, counters)))
     return (
         samples.withColumns({f"previous_{name}": last_known(name) for name in counters})
         .where(any_fell)
-        .select(*series, "snap_id", "time", F.inline(F.array_compact(F.array(*map(fall, counters)))))
+        .select(*series, "snap_id", "time", F.inline(falls))
     )
 
 
-def cursor_churn(fleet: Fleet, times_per_cursor: int = 2, parses_per_cursor: int = 100) -> DataFrame:
+def cursor_churn(
+    fleet: Fleet, times_per_cursor: int = 2, parses_per_cursor: int = 100
+) -> DataFrame:
     """The statements whose cursors are ``reloaded``, ``invalidated`` or ``overparsed``.
 
     Every cursor needs one load, which is not counted. A statement is overparsed if it is parsed
@@ -85,10 +88,11 @@ def cursor_churn(fleet: Fleet, times_per_cursor: int = 2, parses_per_cursor: int
         "invalidations": F.col("invalidations"),
     }
     cursors, parses = F.col("cursors"), F.col("parse_calls")
+    mostly_parsed = 2 * wide(parses) >= wide("executions")
     flags = {
         "reloaded": F.col("reloads") >= times_per_cursor * cursors,
         "invalidated": F.col("invalidations") >= times_per_cursor * cursors,
-        "overparsed": (parses >= parses_per_cursor * cursors) & (2 * wide(parses) >= wide("executions")),
+        "overparsed": (parses >= parses_per_cursor * cursors) & mostly_parsed,
     }
     return (
         cursor_deltas(fleet)

@@ -57,7 +57,9 @@ def export_dashboards_by_tag(
 
 def _export(tagged: DataFrame, folder: str, report: tuple[str, DataFrame]) -> DataFrame:
     name, rows = report
-    rows = rows.join(tagged, "server").withColumn("of", F.concat(F.lit("tag-"), F.url_encode("tag")))
+    rows = rows.join(tagged, "server").withColumn(
+        "of", F.concat(F.lit("tag-"), F.url_encode("tag"))
+    )
     rows.write.partitionBy("of").parquet(f"{folder}/{name}")
     label, value = _LABEL_AND_VALUE[name]
     written = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")

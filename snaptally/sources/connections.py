@@ -62,10 +62,14 @@ class Connection:
 
 @dataclass(frozen=True)
 class MappedSource:
-    """A connection with the ``servers`` behind it, giving raw tables in their declared schemas."""
+    """A connection with the ``servers`` behind it, giving raw tables in their declared schemas.
+
+    Unless the connection is shared, its one server's name is the ``label`` of all rows.
+    """
 
     connection: Connection
     servers: DataFrame
+    label: str | None = None
 
     def read(self, table: str, snapshots: DataFrame | None = None) -> DataFrame:
         """A raw table, or its rows in some snapshots. A missing column raises ``SchemaError``.
@@ -98,5 +102,5 @@ class MappedSource:
         if self.connection.shared:
             rows = conform(rows, declared, f"the query for {table}")
             return rows.join(self.servers, "server", "left_semi")
-        labelled = rows.withColumn("server", F.lit(self.servers.first().server))
+        labelled = rows.withColumn("server", F.lit(self.label))
         return conform(labelled, declared, f"the query for {table}")

@@ -201,7 +201,9 @@ class DerivedDataset:
         else:
             firsts = rows.groupBy(*INSTANCE).agg(F.min("snap_id").alias("since"))
             affected = snapshots.join(firsts, INSTANCE).where(F.col("snap_id") >= F.col("since"))
-        return affected.select("server", F.date_sub(F.col("snap_time").cast("date"), 1).alias("day"))
+        return affected.select(
+            "server", F.date_sub(F.col("snap_time").cast("date"), 1).alias("day")
+        )
 
 
 def _dates(days: Period) -> tuple[date, date]:
@@ -223,5 +225,7 @@ def _without(gaps: DataFrame, closed: DataFrame) -> DataFrame:
     closed = closed.select("server", gap(first, last).alias("closed"))
     before = gap(first, F.least(last, F.date_sub("closed.first_day", 1)))
     after = gap(F.greatest(first, F.date_add("closed.last_day", 1)), last)
-    remainders = gaps.join(closed, "server", "left").select("server", F.inline(F.array(before, after)))
+    remainders = gaps.join(closed, "server", "left").select(
+        "server", F.inline(F.array(before, after))
+    )
     return remainders.where(first <= last).distinct()

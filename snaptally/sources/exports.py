@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,13 +22,14 @@ class ExportFolder:
 
     def query(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a query over the folder's tables."""
-        names = [name for name in Folder(spark, self.location).names() if name.endswith(".parquet")]
-        if not names:
-            raise FileNotFoundError(f"there are no tables in {self.location}")
+        words = set(re.findall(r"\w+", query.lower()))
         tables = [
-            f"`{name.removesuffix('.parquet')}` AS (SELECT * FROM parquet.`{self.location}/{name}`)"
-            for name in names
+            f"`{table}` AS (SELECT * FROM parquet.`{self.location}/{name}`)"
+            for name in Folder(spark, self.location).names()
+            if (table := name.removesuffix(".parquet")).lower() in words
         ]
+        if not tables:
+            raise FileNotFoundError(f"{self.location} has no table for the query {query!r}")
         return spark.sql(f"WITH {', '.join(tables)} SELECT * FROM ({query})")
 
     def summarize(

@@ -104,10 +104,11 @@ class Database:
         """
         instance = ["dbid", "instance_number"]
         age = F.max("snap_id").over(Window.partitionBy(*instance)) - F.col("snap_id")
-        ranges = snapshots.withColumn("era", F.floor(F.log2(age + 1))).groupBy(*instance, "era")
+        eras = snapshots.withColumn("era", F.floor(F.log2(age + 1))).groupBy(*instance, "era")
+        ranges = eras.agg(F.min("snap_id"), F.max("snap_id")).drop("era").collect()
         wanted = [
             f"dbid = {dbid} AND instance_number = {number} AND snap_id BETWEEN {first} AND {last}"
-            for dbid, number, _, first, last in ranges.agg(F.min("snap_id"), F.max("snap_id")).collect()
+            for dbid, number, first, last in ranges
         ]
         chosen = f"(SELECT * FROM ({query}) r WHERE {' OR '.join(wanted) or '1 = 0'}) q"
         return self._scan(spark, chosen, "snap_id")

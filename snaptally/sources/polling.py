@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,7 +22,7 @@ from snaptally.model import SNAPSHOT
 from snaptally.operators.unions import row_counts, row_counts_of, union_by_name
 from snaptally.scratch import materialize
 from snaptally.sources.connections import Connection, MappedSource
-from snaptally.sources.fleet import Fleet, named_servers
+from snaptally.sources.fleet import Fleet, named_servers, only_servers
 from snaptally.sources.folders import Folder
 from snaptally.sources.schemas import POLLED_TABLES, RAW_TABLES, SERVER_TABLES
 from snaptally.sources.store import FleetStore
@@ -29,11 +30,22 @@ from snaptally.sources.table import StoredTable
 from snaptally.sources.views import refresh_views
 
 
+class _Pull(NamedTuple):
+    """What one source gave: rows by table and the checksums of their snapshots, or an error."""
+
+    rows: dict[str, DataFrame]
+    checksums: list[DataFrame]
+    error: str
+
+
 def register_source(
     store: FleetStore, server: str, connection: Connection, time_zone: str | None = None
 ) -> None:
     """Store how to reach a server, in place of what was stored for that before."""
-    details = {"time_zone": F.lit(time_zone).cast("string"), "connection": F.lit(connection.to_json())}
+    details = {
+        "time_zone": F.lit(time_zone).cast("string"),
+        "connection": F.lit(connection.to_json()),
+    }
     register_sources(store, named_servers(store.spark, [server]).withColumns(details))
 
 
@@ -46,8 +58,7 @@ def register_sources(store: FleetStore, registrations: DataFrame) -> None:
 
 def ingest_sources(store: FleetStore, tables: Sequence[str] = SERVER_TABLES) -> None:
     """Load all that the registered sources hold. Unlike in a poll, any failure is an error."""
-    sources = _registered_sources(store)
-    pulled = {table: [source.read(table) for source in sources] for table in tables}
+    pulled = [{it: source.read(it) for it in tables} for source in _registered_sources(store)]
     store.load(_stamped(store, pulled, _now()), tables)
     refresh_views(store)
 
@@ -65,35 +76,28 @@ def poll(
     number, started = _begin(store)
     sources, checksums = _registered_sources(store), store.table("state", "checksums")
     known = checksums.read() if checksums.exists() else None
-    outcomes = for_each(store.spark, lambda source: _pull(source, tables, known), sources)
-    pulls = [outcome for outcome in outcomes if not isinstance(outcome, str)]
-
-    errors = [
-        source.servers.withColumn("error", F.lit(outcome if isinstance(outcome, str) else ""))
-        for source, outcome in zip(sources, outcomes)
-    ]
-    nobody = named_servers(store.spark, []).withColumn("error", F.lit(""))
-    registry = store.raw("servers").read().join(union_by_name([nobody, *errors]), "server")
-    registry = materialize(registry.select("server", "time_zone", F.col("error").alias("error_message")))
-
-    fleet = _stamped(store, {table: [pull[table][0] for pull in pulls] for table in tables}, started)
-    new = store.missing(fleet.with_tables(servers=registry), ["servers", *tables])
-    for table in set(tables).intersection(POLLED_TABLES) if inbox else ():
-        new[table].drop("day").write.mode("append").parquet(f"{inbox}/{table}")
+    pulls = for_each(store.spark, lambda source: _pull(source, tables, known), sources)
+
+    registry = _registry_after(store, sources, pulls)
+    fleet = _stamped(store, [pull.rows for pull in pulls], started).with_tables(servers=registry)
+    new = store.missing(fleet, ["servers", *tables])
+    if inbox:
+        for table in set(tables).intersection(POLLED_TABLES):
+            new[table].drop("day").write.mode("append").parquet(f"{inbox}/{table}")
     store.add(new)
-    if changed := [sums for pull in pulls for _, sums in pull.values() if sums is not None]:
+    if changed := [sums for pull in pulls for sums in pull.checksums]:
         checksums.upsert(union_by_name(changed), ["dataset", *SNAPSHOT])
     refresh_views(store)
 
     stored = row_counts_of(registry, {table: store.raw(table).read() for table in tables})
-    added = row_counts({table: new[table] for table in tables}).withColumnRenamed("row_count", "new")
+    added = row_counts({table: new[table] for table in tables})
     poll_log(store).append(
         stored.join(added, ["server", "dataset"], "left").select(
             "server",
             "dataset",
             F.lit(number).alias("poll"),
-            F.coalesce("new", F.lit(0)).alias("new_rows"),
-            F.col("row_count").alias("stored_rows"),
+            F.zeroifnull(added["row_count"]).alias("new_rows"),
+            stored["row_count"].alias("stored_rows"),
             (F.col("error_message") != "").alias("failed"),
             "error_message",
         )
@@ -128,45 +132,55 @@ def _registered_sources(store: FleetStore) -> list[MappedSource]:
     registrations = _connections(store).read()
     is_own = F.get_json_object("connection", "$.shared") == "false"
     distinct = registrations.select("connection", F.when(is_own, F.col("server"))).distinct()
-    return [
-        MappedSource(
-            Connection.from_json(text),
-            registrations.where(F.col("connection") == text).select("server")
-            if server is None
-            else named_servers(store.spark, [server]),
-        )
-        for text, server in distinct.collect()
-    ]
 
+    def source(text: str, label: str | None) -> MappedSource:
+        behind = (F.col("connection") == text) if label is None else (F.col("server") == label)
+        servers = registrations.where(behind).select("server")
+        return MappedSource(Connection.from_json(text), servers, label)
 
-def _pull(
-    source: MappedSource, tables: Sequence[str], known: DataFrame | None
-) -> dict[str, tuple[DataFrame, DataFrame | None]] | str:
-    """Copy a source's changes to the shared folder, as rows and checksums, or say why that failed."""
+    return [source(*row) for row in distinct.collect()]
 
-    def pull_table(table: str) -> tuple[DataFrame, DataFrame | None]:
-        if table not in POLLED_TABLES:
-            return materialize(source.read(table)), None
-        changed = source.checksums(table).withColumn("dataset", F.lit(table))
+
+def _pull(source: MappedSource, tables: Sequence[str], known: DataFrame | None) -> _Pull:
+    """Copy what has changed at a source to the shared folder."""
+    spark, samples = source.servers.sparkSession, [it for it in tables if it in POLLED_TABLES]
+
+    def changed_snapshots(table: str) -> DataFrame:
+        found = source.checksums(table).withColumn("dataset", F.lit(table))
         if known is not None:
-            own = known.join(source.servers, "server", "left_semi")
-            changed = changed.join(own, changed.columns, "left_anti")
-        changed = materialize(changed)
-        return materialize(source.read(table, changed)), changed
+            own = known if source.label is None else only_servers(known, [source.label])
+            found = found.join(own, found.columns, "left_anti")
+        return materialize(found)
 
     try:
-        return dict(zip(tables, for_each(source.servers.sparkSession, pull_table, tables)))
+        changed = dict(zip(samples, for_each(spark, changed_snapshots, samples)))
+        rows = for_each(spark, lambda it: materialize(source.read(it, changed.get(it))), tables)
+        return _Pull(dict(zip(tables, rows)), list(changed.values()), error="")
     except Py4JJavaError as error:
-        return source.connection.open().redact(error.java_exception.toString())
+        message = error.java_exception.toString()
     except (PySparkException, OSError, ValueError) as error:
-        return source.connection.open().redact(f"{type(error).__name__}: {error}")
+        message = f"{type(error).__name__}: {error}"
+    return _Pull({}, [], source.connection.open().redact(message))
+
+
+def _registry_after(
+    store: FleetStore, sources: list[MappedSource], pulls: list[_Pull]
+) -> DataFrame:
+    """The polled servers' entries, each with the outcome of this poll as its ``error_message``."""
+    outcomes = [(source.servers, pull.error) for source, pull in zip(sources, pulls)]
+    errors = union_by_name(
+        servers.withColumn("error_message", F.lit(error))
+        for servers, error in outcomes or [(named_servers(store.spark, []), "")]
+    )
+    return materialize(store.raw("servers").read().drop("error_message").join(errors, "server"))
 
 
-def _stamped(store: FleetStore, pulled: dict[str, list[DataFrame]], time: datetime) -> Fleet:
+def _stamped(store: FleetStore, pulled: list[dict[str, DataFrame]], time: datetime) -> Fleet:
     """The sources' rows as one fleet, collected at ``time`` unless they say otherwise."""
 
     def read(table: str) -> DataFrame:
-        rows = union_by_name(pulled[table] or [store.spark.createDataFrame([], RAW_TABLES[table].schema)])
+        parts = [tables[table] for tables in pulled if table in tables]
+        rows = union_by_name(parts or [store.spark.createDataFrame([], RAW_TABLES[table].schema)])
         if table not in POLLED_TABLES:
             return rows
         return rows.withColumn("collected_at", F.coalesce("collected_at", moment(time)))

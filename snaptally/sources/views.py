@@ -6,6 +6,7 @@ query them. They read stored rows only, and a filter on ``day`` skips the folder
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,11 @@ def point_views(store: FleetStore, datasets: Collection[str] | None = None) -> N
 
     def create(view: tuple[str, str]) -> None:
         name, rows = view
-        target = f"{_name(database)}.{name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM ({rows}) WHERE {registered}")
+        target, query = f"{_name(database)}.{name}", f"SELECT * FROM ({rows}) WHERE {registered}"
+        version = f"snaptally {hashlib.sha256(query.encode()).hexdigest()}"
+        if not spark.catalog.tableExists(target) or _version(spark, target) != version:
+            properties = f"TBLPROPERTIES ('version' = '{version}')"
+            spark.sql(f"CREATE OR REPLACE VIEW {target} {properties} AS {query}")
 
     for_each(spark, create, _view_texts(store, datasets).items())
 
@@ -90,6 +94,10 @@ def _record(store: FleetStore) -> Folder:
     return Folder(store.spark, f"{store.location}/published")
 
 
+def _version(spark: SparkSession, view: str) -> str:
+    return spark.sql(f"SHOW TBLPROPERTIES {view} ('version')").collect()[0]["value"]
+
+
 def _view_texts(store: FleetStore, datasets: Collection[str] | None) -> dict[str, str]:
     chosen = [it for it in store.derived_datasets() if datasets is None or it.name in datasets]
     texts = {it.name: _live_rows(it.table) for it in chosen if it.table.exists()}
@@ -125,7 +133,8 @@ def _live_rows(table: StoredTable) -> str:
             for write, its_key in manifest.replaced_keys.items()
             if tuple(its_key) == key
         )
-        supersedes = ["'write=' || kept.write < gone.folder", *[f"kept.{n} = gone.{n}" for n in key]]
+        supersedes = [f"kept.{name} = gone.{name}" for name in key]
+        supersedes.append("'write=' || kept.write < gone.folder")
         conditions.append(
             f"NOT EXISTS (SELECT 1 FROM ({replaced}) AS gone WHERE {' AND '.join(supersedes)})"
         )

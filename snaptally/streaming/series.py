@@ -76,7 +76,9 @@ class SeriesJob(IncrementalJob):
         waiting = _WaitingRoom(self.state("waiting", None), batch, arrived, self.snapshots(fleet))
         new = arrived.unionByName(waiting.released)
 
-        first_changes = _first_changes(union_by_name([*arrivals.values(), waiting.released]), INSTANCE)
+        first_changes = _first_changes(
+            union_by_name([*arrivals.values(), waiting.released]), INSTANCE
+        )
         known = known.join(first_changes, INSTANCE, "left_semi")
         snapshots = _with_run_end(self.snapshots(fleet.with_tables(snapshots=known)))
         with cached(snapshots):

@@ -100,9 +100,13 @@ def test_passwords_stay_out_of_messages(url):
 
 def test_failing_servers_are_logged_while_the_others_load(store, database, monkeypatch):
     monkeypatch.setenv("MADE_UP_PASSWORD", PASSWORD)
-    register_source(store, "unreachable", Connection("jdbc:derby:memory:gone", "me", "MADE_UP_PASSWORD"))
+    register_source(
+        store, "unreachable", Connection("jdbc:derby:memory:gone", "me", "MADE_UP_PASSWORD")
+    )
     register_source(store, "healthy", Connection(URL), "Europe/Lisbon")
-    register_source(store, "half", Connection(URL, queries={"event_names": "SELECT * FROM snapshots"}))
+    register_source(
+        store, "half", Connection(URL, queries={"event_names": "SELECT * FROM snapshots"})
+    )
     for _ in range(2):
         log = poll(store, ["snapshots", "event_names"])
 
@@ -111,7 +115,9 @@ def test_failing_servers_are_logged_while_the_others_load(store, database, monke
         *[("healthy", 0, 1, False), ("healthy", 0, 40, False)],
         *[("unreachable", 0, 0, True)] * 2,
     ]
-    assert "lacks the declared columns event_id" in log.where("server = 'half'").first().error_message
+    assert "lacks the declared columns event_id" in log.where(
+        "server = 'half'"
+    ).first().error_message
     assert not any(PASSWORD in str(rows(table.read())) for table in store.tables())
 
 
@@ -131,9 +137,13 @@ def test_a_mapped_source_that_lacks_a_column_fails_a_load_clearly(store, databas
         ingest_sources(store, ["event_names"])
 
 
-def test_later_polls_of_another_layout_move_only_changed_snapshots(spark, store, database, tmp_path):
+def test_later_polls_of_another_layout_move_only_changed_snapshots(
+    spark, store, database, tmp_path
+):
     statement = spark._jvm.java.sql.DriverManager.getConnection(URL).createStatement()
-    statement.execute("CREATE TABLE totals (snap DECIMAL(20), label VARCHAR(9), amount DECIMAL(20))")
+    statement.execute(
+        "CREATE TABLE totals (snap DECIMAL(20), label VARCHAR(9), amount DECIMAL(20))"
+    )
     for number in range(50):
         statement.execute(f"INSERT INTO totals VALUES ({number}, 'x', {number})")
     query = "SELECT 1 dbid, 1 instance_number, snap snap_id, label name, amount value FROM totals"
@@ -148,7 +158,9 @@ def test_later_polls_of_another_layout_move_only_changed_snapshots(spark, store,
         poll(store, ["stat_counters"], inbox)
     moved, query_snapshots = [], Database.query_snapshots
     with patch.object(
-        Database, "query_snapshots", lambda *given: moved.append(query_snapshots(*given)) or moved[-1]
+        Database, "query_snapshots", lambda *given: moved.append(
+            query_snapshots(*given)
+        ) or moved[-1]
     ):
         log = poll(store, ["stat_counters"], inbox)
 

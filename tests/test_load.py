@@ -89,7 +89,9 @@ def test_every_spike_has_consecutive_ranks_in_order_of_excess(spark, awkward_fol
 def spike_at_snapshot_21(spark, **tables) -> list[tuple]:
     """The causes of one hour at six sessions among 29 hours at one."""
     db_time = series("value", totals([1] * 19 + [6] + [1] * 9, HOUR_CS))
-    fleet = make_fleet(spark, snapshots=snapshots_at(*range(10, 40)), stat_counters=db_time, **tables)
+    fleet = make_fleet(
+        spark, snapshots=snapshots_at(*range(10, 40)), stat_counters=db_time, **tables
+    )
     return rows(incident_diagnosis(fleet), "rank", "cause", "excess_sessions")
 
 

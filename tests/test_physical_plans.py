@@ -56,12 +56,16 @@ def test_reports_stay_in_the_jvm_force_no_broadcast_and_scan_counters_once(
         assert len(scans(plan, table)) <= 1
 
 
-def test_the_history_of_statements_reads_its_deltas_from_one_computation(spark, sample_folder, explain):
+def test_the_history_of_statements_reads_its_deltas_from_one_computation(
+    spark, sample_folder, explain
+):
     plan = explain(statements.statement_history(spark, sample_folder))
     assert not scans(plan, "sql_counters") and "lag(" not in plan
 
 
-def test_a_one_day_report_sorts_only_the_samples_of_its_days_and_their_baselines(spark, monkeypatch):
+def test_a_one_day_report_sorts_only_the_samples_of_its_days_and_their_baselines(
+    spark, monkeypatch
+):
     sorted_samples = []
     monkeypatch.setattr(deltas, "difference_cursors", sorted_samples.append)
     samples = series("executions", range(1, 11)) * 2 + series("executions", [1, 2], sql_id="rare")

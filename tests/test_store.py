@@ -166,7 +166,9 @@ def test_a_corrected_zone_moves_the_rows_of_its_server_only(spark, store, source
 
 
 def test_a_reload_and_a_purge_leave_untouched_days_alone(spark, store):
-    samples = [{**row, "collected_at": at(24 * row["snap_id"])} for row in series("executions", [1, 2, 3])]
+    samples = [
+        {**row, "collected_at": at(24 * row["snap_id"])} for row in series("executions", [1, 2, 3])
+    ]
     fleet = make_fleet(spark, snapshots=snapshots_at(24, 48, 72), sql_counters=samples)
     store.load(fleet, ["sql_counters"])
     files = sorted(store.raw("sql_counters").read().inputFiles())

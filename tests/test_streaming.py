@@ -208,7 +208,9 @@ def test_the_plan_catalog_widens_its_ranges_and_ignores_replays(store):
 def test_the_statistic_feed_corrects_what_a_late_sample_changes_and_removes_nothing(spark, store):
     job = StatisticFeedJob(store, make_fleet(spark, snapshots=snapshots_at(10, 11, 12, 13, 14)))
     totals = series("value", [2**62 + value for value in (100, 160, 200, 260, 300)])
-    first, second, third, fourth, fifth = [{**it, "collected_at": at(9 + it["snap_id"])} for it in totals]
+    first, second, third, fourth, fifth = [
+        {**it, "collected_at": at(9 + it["snap_id"])} for it in totals
+    ]
     for number, samples in enumerate([[first, third, fourth], [second, fourth], [fifth]], 1):
         deliver(job, number, stat_counters=samples)
 
@@ -259,7 +261,9 @@ def test_the_samples_that_a_batch_scans_do_not_grow_with_the_history(spark):
     def scanned(days: int) -> int:
         """The instance restarts every day, and 20 events are sampled twice a day."""
         hours = [24 * day + hour for day in range(days) for hour in (10, 11)]
-        snapshots = [{**it, "startup_time": at(h // 24 * 24)} for it, h in zip(snapshots_at(*hours), hours)]
+        snapshots = [
+            {**it, "startup_time": at(h // 24 * 24)} for it, h in zip(snapshots_at(*hours), hours)
+        ]
         samples = [it for n in range(20) for it in series("total_waits", hours, event=f"e{n}")]
         job = WaitDeltasJob(FleetStore(spark), make_fleet(spark, snapshots=snapshots))
         deliver(job, 1, wait_counters=samples[:-1])
@@ -268,6 +272,8 @@ def test_the_samples_that_a_batch_scans_do_not_grow_with_the_history(spark):
         recent = reading.call_args.args[0]
         recent.collect()
         scans = recent._jdf.queryExecution().executedPlan().collectLeaves()
-        return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+        return sum(
+            scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())
+        )
 
     assert scanned(3) == scanned(30) > 0

@@ -32,12 +32,16 @@ def waits(sessions: list[float], each_hour: int, **shared) -> list[dict]:
 
 
 def cursor(snap_id: int, executions: int, minutes: int, **more) -> dict:
-    return {"snap_id": snap_id, "executions": executions, "elapsed_time": minutes * MINUTE_US, **more}
+    return {
+        "snap_id": snap_id, "executions": executions, "elapsed_time": minutes * MINUTE_US, **more
+    }
 
 
 def plan(number: int, operation: str, object_name: str) -> list[dict]:
     steps = [{"operation": "SELECT"}, {"operation": operation, "object_name": object_name}]
-    return [{"plan_hash_value": number, "step_id": n, "depth": n, **it} for n, it in enumerate(steps)]
+    return [
+        {"plan_hash_value": number, "step_id": n, "depth": n, **it} for n, it in enumerate(steps)
+    ]
 
 
 SALES = {"db_name": "sales", "version": "19", "platform_name": "Linux"}
@@ -56,7 +60,9 @@ FLEET = {
         *snapshots_at(10, 11, **SECOND),
         *snapshots_at(19, 20, **B),
     ],
-    "event_names": [{}, {"event_id": 2, "wait_class": "Idle"}, {"event_id": 3, "wait_class": "Lock"}],
+    "event_names": [
+        {}, {"event_id": 2, "wait_class": "Idle"}, {"event_id": 3, "wait_class": "Lock"}
+    ],
     "wait_counters": [
         *waits([1, 2, 3, 29], 1_000),
         *waits([5], 1, event="sleep", event_id=2),
@@ -123,12 +129,14 @@ ANSWERS = {
         ("b", None, "", 0.875, at(11), "CPU", 0.5, "q1", 4),
         ("c", None, "down", *[None] * 6),
     ],
-    "publish_fleet_views": [(v, *it) for v, counts in VIEW_ROWS.items() for it in zip("abc", counts)],
+    "publish_fleet_views": [
+        (v, *it) for v, counts in VIEW_ROWS.items() for it in zip("abc", counts)
+    ],
     "event_activity_by_host": [
-        *[("a", 1, 1, n, at(9 + n), "sales", "h1", "CPU", "CPU", "Active", 1) for n in (2, 3, 4, 5)],
         *[
-            ("a", 1, 1, n, at(9 + n), "sales", "h1", "User I/O", "read", "Active", sessions)
-            for n, sessions in enumerate([1, 2, 3, 29], 2)
+            ("a", 1, 1, n, at(9 + n), "sales", "h1", *event, "Active", sessions)
+            for n, reading in enumerate([1, 2, 3, 29], 2)
+            for *event, sessions in [("CPU", "CPU", 1), ("User I/O", "read", reading)]
         ],
         ("a", 1, 1, 2, at(11), "sales", "h1", "Idle", "sleep", "Inactive", 5),
         ("a", 1, 2, 2, at(11), "sales", "h2", "Lock", "lock", "Active", 5),
@@ -190,7 +198,9 @@ ANSWERS = {
         ("a", 1, 2, DAY, 13 * HOUR, 0, 0),
         ("b", 1, 1, DAY, 0.5 * HOUR, 240, 2 / 15),
     ],
-    "plan_differences": [("a", 7, 8, "FULL SCAN", "t", 0, 1), ("a", 7, 8, "INDEX SCAN", "ix", 1, 0)],
+    "plan_differences": [
+        ("a", 7, 8, "FULL SCAN", "t", 0, 1), ("a", 7, 8, "INDEX SCAN", "ix", 1, 0)
+    ],
     "full_scan_objects": [("a", "t", 1, 1, 10)],
     "counter_resets": [
         ("a", 1, 1, 3, "statistic", "commits", None, None, "value", at(12), 1, 2 * HOUR, 90, 40)
@@ -212,7 +222,9 @@ def report(spark, tmp_path_factory):
 
     def run(name: str, **options) -> list[tuple]:
         accepted = usual.keys() & inspect.signature(REPORTS[name]).parameters.keys()
-        return rows(REPORTS[name](spark, folder, **{key: usual[key] for key in accepted}, **options))
+        return rows(
+            REPORTS[name](spark, folder, **{key: usual[key] for key in accepted}, **options)
+        )
 
     return run
 
