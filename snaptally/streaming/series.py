@@ -39,7 +39,7 @@ class SeriesJob(IncrementalJob):
     """A job whose result derives from the deltas of counter series.
 
     Snapshots come from the fleet, unless they arrive with the samples. Either way a sample waits
-    for its snapshot. A snapshot that arrives late also revises the interval after it.
+    for its snapshot. A late snapshot also revises the interval after it.
     """
 
     # What tells samples apart within a snapshot, and series within a run.
@@ -74,18 +74,20 @@ class SeriesJob(IncrementalJob):
         fleet = self.fleet.with_tables(**{**arrivals, "snapshots": known})
         arrived, history = self.samples(fleet), self.state("samples")
         waiting = _WaitingRoom(self.state("waiting", None), batch, arrived, self.snapshots(fleet))
-        new = arrived.unionByName(waiting.released)
+        new, new_snapshots = arrived, [arrivals["snapshots"]] if "snapshots" in arrivals else []
+        if not waiting.released.isEmpty():
+            new = arrived.unionByName(waiting.released)
+            new_snapshots.append(waiting.released.select(SNAPSHOT))
 
-        first_changes = _first_changes(
-            union_by_name([*arrivals.values(), waiting.released]), INSTANCE
-        )
+        changes = union_by_name([*arrivals.values(), *new_snapshots])
+        first_changes = _first_changes(changes, INSTANCE)
         known = known.join(first_changes, INSTANCE, "left_semi")
         snapshots = _with_run_end(self.snapshots(fleet.with_tables(snapshots=known)))
         with cached(snapshots):
             first_day, stored = BEGINNING, None
             if history.exists():
                 first_day, recent = _affected_history(history.read(), snapshots, first_changes)
-                stored = self._stored_ends(recent, _touched(new, recent, arrivals, known))
+                stored = self._stored_ends(recent, _touched(new, recent, new_snapshots, known))
                 stored = stored.unionByName(_open_in_ended_runs(recent, snapshots))
 
             ends = with_snapshot(_once_each(new, stored), snapshots, "left")
@@ -175,11 +177,13 @@ def _first_changes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     return rows.groupBy(*scope).agg(F.min("snap_id").alias("since"))
 
 
-def _touched(new: DataFrame, recent: DataFrame, arrivals: Arrivals, known: DataFrame) -> DataFrame:
+def _touched(
+    new: DataFrame, recent: DataFrame, new_snapshots: list[DataFrame], known: DataFrame
+) -> DataFrame:
     """The new samples, and the stored ones in the snapshot after one that arrived."""
-    if "snapshots" not in arrivals:
+    if not new_snapshots:
         return new
-    arrived = arrivals["snapshots"].select(SNAPSHOT)
+    arrived = union_by_name(new_snapshots).select(SNAPSHOT)
     as_predecessors = arrived.withColumnRenamed("snap_id", "previous_snap_id")
     linked = with_previous(known.select(SNAPSHOT), INSTANCE, ["snap_id"])
     successors = linked.join(as_predecessors, as_predecessors.columns, "left_semi").select(SNAPSHOT)

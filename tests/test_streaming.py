@@ -245,6 +245,15 @@ def test_a_sample_gets_its_row_once_its_snapshot_reaches_the_store(spark, store)
     assert rows(job.result(), "snap_id", "executions") == [(2, 2), (3, 7), (4, 5)]
 
 
+def test_a_snapshot_that_reaches_the_fleet_late_shortens_the_next_interval_of_all(spark, store):
+    first, second, third = snapshots_at(10, 11, 12)
+    samples = series("executions", [1, 3]) + series("executions", [1, ..., 5], sql_id="other")
+    for number, known in enumerate([[first, third], [first, second, third]], 1):
+        job = StatementDeltasJob(store, make_fleet(spark, snapshots=known))
+        deliver(job, number, sql_counters=samples if number == 1 else [])
+    assert rows(job.result(), "sql_id", "elapsed_s") == [("other", 3_600), ("q1", 3_600)]
+
+
 def test_a_run_that_seemed_to_have_ended_can_still_go_on(spark, store):
     snapshots = snapshots_at(10, 34, 58, 82, 106)
     snapshots[2]["startup_time"] = at(50)
