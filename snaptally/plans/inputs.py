@@ -69,7 +69,8 @@ class Inputs:
         It goes to the store in the given location, else to the source store, else to a new one.
         """
         target = self._target(store)
-        target.derived(name).derive(open_fleet(self._spark, self._source), self._servers, period)
+        source = None if target is self._source else open_fleet(self._spark, self._source)
+        target.derived(name).derive(source, self._servers, period)
         refresh_views(target)
         return target.read_dataset(name, self._servers, period)
 
@@ -82,7 +83,7 @@ class Inputs:
         return target.read_dataset(name, self._servers, period)
 
     def _target(self, store: str | None) -> FleetStore:
-        in_source = store is None and isinstance(self._source, FleetStore)
+        in_source = isinstance(self._source, FleetStore) and store in (None, self._source.location)
         return self._source if in_source else FleetStore(self._spark, store)
 
     def _dataset(self, name: str, derive: Derivation, period: Period | None) -> DataFrame:

@@ -100,28 +100,30 @@ class DerivedDataset:
         derived = self._within(self._rows(fleet, days), gaps)
         return self._within(stored, gaps, "left_anti").unionByName(derived)
 
-    def derive(self, fleet: Fleet, servers: Servers = None, days: Period | None = None) -> None:
-        """Store what ``fleet`` gives for some or all of its servers and days."""
+    def derive(
+        self, source: Fleet | None = None, servers: Servers = None, days: Period | None = None
+    ) -> None:
+        """Store what a source, or else the store itself, gives for some or all servers and days."""
+        fleet = source or self._store.fleet()
+        origins = [fleet, self._store.fleet()] if source and self.can_be_derived() else [fleet]
         rows = self._rows(fleet.for_servers(servers), days)
-        is_whole = servers is None and days is None
+        is_whole = servers is None and days is None and len(origins) == 1
         if is_whole and (self._purges() is None or not self.table.exists()):
             self.table.overwrite(rows)
             if self.gaps.exists():
                 self.gaps.overwrite(self.gaps.read().limit(0))
             return
 
-        origins = [fleet, *([self._store.fleet()] if self.can_be_derived() else [])]
-        known = union_by_name(it.raw(self._definition.needs[0]).select("server") for it in origins)
+        known = [origin.raw(self._definition.needs[0]).select("server") for origin in origins]
         if not self.table.exists():
-            self.gaps.overwrite(_spanning(known.distinct(), ALL_TIME))
-        given = fleet.raw(self._definition.needs[0]).select("server").distinct()
-        chosen = given if servers is None else named_servers(self._store.spark, servers)
-        self._replace(_spanning(chosen, days or ALL_TIME), rows)
+            self.gaps.overwrite(_spanning(union_by_name(known).distinct(), ALL_TIME))
+        chosen = known[0] if servers is None else named_servers(self._store.spark, servers)
+        self._replace(_spanning(chosen.distinct(), days or ALL_TIME), rows)
 
     def refresh(self) -> None:
         """Derive the dataset from the store's raw tables, or only its gaps if it exists."""
         if not self.table.exists():
-            self.derive(self._store.fleet())
+            self.derive()
         elif (gaps := self._open_gaps()) is not None:
             start = datetime.combine(gaps.agg(F.min("first_day")).first()[0], time.min)
             days = Period(start, ALL_TIME.end) if start > ALL_TIME.start else None
@@ -161,7 +163,7 @@ class DerivedDataset:
         gaps = only_servers(self.gaps.read(), servers)
         gaps = gaps.where((F.col("first_day") <= last) & (F.col("last_day") >= first))
         ends = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
-        return None if gaps.isEmpty() else gaps.groupBy("server").agg(*ends).hint("rebalance")
+        return None if gaps.isEmpty() else gaps.groupBy("server").agg(*ends)
 
     def _within(self, rows: DataFrame, scope: DataFrame, how: str = "left_semi") -> DataFrame:
         """The rows that lie in their server's days of ``scope`` and are not final."""
@@ -171,7 +173,7 @@ class DerivedDataset:
         if (purges := self._purges()) is not None:
             scope = scope.join(purges, "server", "left")
             replaceable &= F.coalesce(F.col("time") >= F.col("cutoff"), F.lit(True))
-        scope = scope.withColumnRenamed("server", "chosen")
+        scope = scope.withColumnRenamed("server", "chosen").hint("rebalance")
         return rows.join(scope, (F.col("server") == F.col("chosen")) & replaceable, how)
 
     def _replace(self, scope: DataFrame, rows: DataFrame) -> None:

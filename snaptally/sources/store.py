@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snaptally.concurrency import for_each
 from snaptally.functions.clock import day_of
+from snaptally.operators.intervals import timed_snapshots, with_snapshot
 from snaptally.period import Period
 from snaptally.scratch import materialize, scratch_folder
 from snaptally.sources.datasets import DEFINITIONS, DerivedDataset
@@ -78,7 +80,10 @@ class FleetStore:
         self.add(self.missing(source, tables))
 
     def missing(self, source: Fleet, tables: Sequence[str]) -> dict[str, DataFrame]:
-        """The rows of a source that are not stored. Only samples near them are searched."""
+        """The rows of a source that are not stored. Only samples near them are searched.
+
+        Cursor samples from before a purge are not wanted back.
+        """
 
         def missing_rows(name: str) -> DataFrame:
             table, rows = self.raw(name), _storable(source, name)
@@ -86,6 +91,8 @@ class FleetStore:
                 return rows
             if name not in POLLED_TABLES:
                 return materialize(not_in(rows, table.read(), rows.columns))
+            if name == "sql_counters":
+                rows = self._not_purged(rows)
             identity = [column for column in RAW_TABLES[name].key if column != "collected_at"]
             return materialize(not_in(rows, near(table.read(), source.raw(name)), identity))
 
@@ -172,6 +179,13 @@ class FleetStore:
         """A stored dataset. The scan skips other servers and days."""
         return _slice(self.dataset(name).read(), servers, days)
 
+    def _not_purged(self, samples: DataFrame) -> DataFrame:
+        fleet = self.fleet()
+        if fleet.purges is None or not {"servers", "snapshots"}.issubset(self.raw_names()):
+            return samples
+        snapshots = timed_snapshots(fleet).join(fleet.purges, "server")
+        return with_snapshot(samples, snapshots.where(F.col("time") < F.col("cutoff")), "left_anti")
+
     def _expect(self, changes: Mapping[str, DataFrame]) -> None:
         """Tell the datasets of coming changes. In the registry, only time zones concern them."""
         if "servers" in changes and self.raw("servers").exists():

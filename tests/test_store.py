@@ -12,6 +12,7 @@ from snaptally.plans import activity, statements, storage
 from snaptally.plans.defaults import LAST_DAY
 from snaptally.plans.definitions import sql_definition
 from snaptally.sources import registration, validation
+from snaptally.sources.fleet import Fleet
 from snaptally.sources.retention import purge_samples
 from snaptally.sources.schemas import SchemaError
 from tests.builders import WHOLE_DAY, at, make_fleet, series, snapshots_at, write_fleet
@@ -103,6 +104,7 @@ def test_no_delta_changes_after_a_purge_in_views_or_when_derived_again(spark, st
     storage.publish_fleet_views(spark, store)
     assert viewed(spark) == DELTAS
 
+    store.load(Fleet.from_folder(spark, source), ["sql_counters"])
     statements.statement_deltas(spark, store)
     assert reported(spark, store) == viewed(spark) == DELTAS
     assert rows(spark.table("sql_counters"), "snap_id") == [(3,), (3,), (4,), (4,)]
