@@ -52,12 +52,11 @@ def token_round_trips(
 ) -> DataFrame:
     """Encode and decode every text, and give digests by which to compare with other tokenizers."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return with_tokens(documents, tokenizer_dir).select(
         "doc_id",
         "n_tokens",
-        F.sha2(
-            F.array_join(F.col("token_ids").cast("array<string>"), ","), 256
-        ).alias("ids_sha256"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
