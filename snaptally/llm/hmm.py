@@ -50,11 +50,11 @@ class Hmm(NamedTuple):
         longest_first = np.argsort(-lengths, kind="stable")
         starts = offsets_of(lengths)[longest_first]
         reaching = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        expected = self.start[:, None]
+        by_symbol = np.ascontiguousarray(self.emission.T)
+        expected = np.repeat(self.start[:, None], len(lengths), axis=1)
         for position, count in enumerate(reaching):
             seen = symbols[starts[:count] + position].astype(np.intp)
-            belief = self.emission.take(seen, axis=1)
-            belief *= expected[:, :count]
+            belief = np.multiply(expected[:, :count], by_symbol.take(seen, axis=0).T, order="C")
             scales = belief.sum(axis=0)
             belief *= 1 / scales
             expected = self.transition.T @ belief

@@ -63,7 +63,8 @@ def fit_language_model(
     counts = settle(counted.groupBy("token").agg(F.sum("count").alias("count")))
 
     is_word = F.col("token") != END_TOKEN
-    totals = counts.agg(F.sum("count"), F.sum(F.when(~is_word, F.col("count"))), F.count_if(is_word))
+    end_count = F.when(~is_word, F.col("count"))
+    totals = counts.agg(F.sum("count"), F.sum(end_count), F.count_if(is_word))
     tokens, ends, distinct_words = [total or 0 for total in totals.first()]
     frequent = (
         counts.where(F.octet_length("token").between(1, LONGEST_FREQUENT_WORD))
@@ -73,13 +74,16 @@ def fit_language_model(
         .toArrow()
     )
     words = frequent["token"].to_pylist()
-    masses = np.concatenate([[ends + 1, 0], frequent["count"].to_numpy() + 1])
-    masses[RARE] = tokens + distinct_words + 2 - masses.sum()
+    seen = np.concatenate([[ends, 0], frequent["count"].to_numpy()])
+    seen[RARE] = tokens - seen.sum()
+    added = np.ones_like(seen)
+    added[RARE] += distinct_words - len(words)
+    masses = seen + added
 
     segments = settle(_segments(texts, words))
     hmm = _initial_hmm(segments, masses, states, seed)
     for _ in range(passes if tokens else 0):
-        hmm = _maximize(_expected_counts(segments, hmm), masses)
+        hmm = _maximize(_expected_counts(segments, hmm), added)
     return LanguageModel(hmm, words, masses, counts, tokens)
 
 
@@ -178,8 +182,12 @@ def _initial_hmm(segments: DataFrame, masses: np.ndarray, states: int, seed: int
 
 
 def _expected_counts(segments: DataFrame, hmm: Hmm) -> Hmm:
-    """The expectation step, with the counts of starts, moves and emissions side by side."""
-    shared = segments.sparkSession.sparkContext.broadcast(tuple(hmm))
+    """The expectation step, with the counts of starts, moves and emissions side by side.
+
+    Single precision is enough within a segment. The sums over segments are kept in double.
+    """
+    tables = [np.asfortranarray(table, np.float32) for table in hmm]
+    shared = segments.sparkSession.sparkContext.broadcast(tables)
 
     def count(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.column_stack(Hmm(*shared.value).expected_counts(symbols, lengths))
@@ -217,9 +225,8 @@ def _add_up(
     return totals
 
 
-def _maximize(counts: Hmm, masses: np.ndarray) -> Hmm:
+def _maximize(counts: Hmm, added: np.ndarray) -> Hmm:
     """The maximisation step. The states share the count added to each token by their own weight."""
-    added = masses - counts.emission.sum(axis=0)
     emission = counts.emission + np.outer(_normalize(counts.emission.sum(axis=1) + 1), added)
     prior = 1 / len(counts.start)
     return Hmm(*map(_normalize, (counts.start + prior, counts.transition + prior, emission)))
