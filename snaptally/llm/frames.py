@@ -24,12 +24,13 @@ def settle(rows: DataFrame) -> DataFrame:
     job of several passes over a corpus would need the disk of all of them at once.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    if conf.get(SHUFFLE_CLEANUP_SETTING) == "true":
+        return materialize(rows)
     conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         return materialize(rows)
     finally:
-        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def document_key() -> Column:

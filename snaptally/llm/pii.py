@@ -73,7 +73,7 @@ def pseudonymize(documents: DataFrame, key: bytes | None = None) -> DataFrame:
     rewritten = flagged.join(edits, ["key", "has_people"]).select(
         [value.alias(name) for name, value in columns.items()]
     )
-    clean = documents.where(_verdict().isNull())
+    clean = documents.where(_finding().isNull())
     return clean.withColumns(_report(F.array().cast("array<string>"))).union(rewritten)
 
 
@@ -81,7 +81,7 @@ def _report(kinds: Column) -> dict[str, Column]:
     return {"n_replaced": F.size(kinds), "replaced_kinds": kinds}
 
 
-def _verdict() -> Column:
+def _finding() -> Column:
     """Null for a text in which nothing matches, else a list of whether it names people."""
     text = F.col("text")
     names_people = F.when(text.rlike(PERSON_PATTERN), F.lit([True]))
@@ -89,9 +89,9 @@ def _verdict() -> Column:
 
 
 def _flagged(documents: DataFrame) -> DataFrame:
-    """Exploding the verdict both filters by it and keeps it, with a single search."""
+    """Exploding the finding both filters by it and keeps it, with a single search."""
     packed = documents.select(document_key().alias("key"), F.struct("*").alias("row"), "text")
-    return packed.select("key", "row", F.explode(_verdict()).alias("has_people"))
+    return packed.select("key", "row", F.explode(_finding()).alias("has_people"))
 
 
 def _by_pattern(has_people: Column, search: Callable[[str], Column]) -> Column:
