@@ -1,12 +1,18 @@
-"""Running the cases of a slow test side by side. Small Spark jobs leave most cores idle."""
+"""Running slow tests and their cases side by side. Small Spark jobs leave most cores idle."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+# A test that takes no other fixtures than these changes nothing that another test could notice.
+SHARED_FIXTURES = {"spark", "sample_folder", "awkward_folder"}
+
+OUTCOME = pytest.StashKey[Future]()
+
 
 def run_cases(request: pytest.FixtureRequest, work: Callable, *names: str) -> dict[tuple, Future]:
     """Call ``work`` with the named parameters of each selected test that uses the fixture.
@@ -17,3 +23,18 @@ def run_cases(request: pytest.FixtureRequest, work: Callable, *names: str) -> di
     cases = [tuple(test.callspec.params[name] for name in names) for test in tests]
     with ThreadPoolExecutor(8) as pool:
         return {case: pool.submit(work, *case) for case in cases}
+
+
+def run_independent_tests(request: pytest.FixtureRequest) -> None:
+    """Run those selected Spark tests of a module that only read, and stash each one's outcome."""
+    with ThreadPoolExecutor(8) as pool:
+        for test in (test for test in request.session.items if test.module is request.module):
+            if hasattr(test.obj, "hypothesis"):
+                continue
+            marks = test.iter_markers("parametrize")
+            listed = [name for mark in marks for name in mark.args[0].split(", ")]
+            fixtures = inspect.signature(test.obj).parameters.keys() - listed
+            if "spark" in fixtures and fixtures <= SHARED_FIXTURES:
+                arguments = {name: request.getfixturevalue(name) for name in fixtures}
+                arguments |= {name: test.callspec.params[name] for name in listed}
+                test.stash[OUTCOME] = pool.submit(test.obj, **arguments)

@@ -8,6 +8,7 @@ import pytest
 
 from snaptally.session import build_session
 from snaptally.sources.store import FleetStore
+from tests.ahead import OUTCOME, run_independent_tests
 from tests.awkward_fleet import awkward_tables
 from tests.builders import write_fleet
 
@@ -16,6 +17,19 @@ from tests.builders import write_fleet
 JVM_OPTIONS = "-Duser.timezone=UTC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def independent_tests(request):
+    run_independent_tests(request)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that has been run ahead passes or fails with its outcome."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
