@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import pytest
+import regex
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ ODD_TEXTS = [
     "It's  they'LL\tdo\r\n\n  it 123,456.7 \x00\x1c\x85\xa0  ",
     "naïve Ωμέγα Привет 你好 👩‍👩‍👧 é �",
     "a<|endoftext|> b <|endoftext|><|endoftext|>  <|endoftext",
+    "\u088f's \U000323b0'll \U00011de0'd",
     "a" * 100_001,
     prose(1, 200_000),
 ]
@@ -54,6 +56,16 @@ def test_encoding_alone_gives_the_same_ids_and_a_round_trip_runs_once(spark, pat
     assert capsys.readouterr().out.count("encode_and_decode(") == 1
 
 
+def test_every_code_point_is_split_as_in_the_tokenizers_library(path):
+    splitter = Tokenizer.from_file(str(path)).pre_tokenizer
+    pieces = regex.compile(bpe.PIECE_PATTERN)
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    for start in range(0, len(characters), 1024):
+        text = "".join(f"a{character}1" for character in characters[start : start + 1024])
+        expected = [span for _, span in splitter.pre_tokenize_str(text)]
+        assert [piece.span() for piece in pieces.finditer(text)] == expected
+
+
 def test_any_ids_decode_as_in_the_tokenizers_library(spark, path):
     tokenizer = Tokenizer.from_file(str(path))
     lists = [[160], [160, 121, 15496], [50256, 999_999, 0], []]
