@@ -2,10 +2,18 @@
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
-    ("Latin", "female"): "Alice Anna Carmen Claire Elizabeth Emma Jane Julia Laura Linda Maria "
-    "Mary Olivia Sarah Sophie Susan",
-    ("Latin", "male"): "Carlos Daniel David Hans James John José Juan Michael Paul Peter Pierre "
-    "Richard Robert Thomas William",
+    ("Latin", "female"): "Aisha Alice Amanda Angela Anna Barbara Brigitte Carmen Caroline "
+    "Catherine Chiara Christine Claire Claudia Deborah Dorothy Elizabeth Emily Emma Fatima "
+    "Francesca Françoise Giulia Hannah Helen Helga Ingrid Isabel Isabelle Jane Jennifer Jessica "
+    "Julia Karen Katarzyna Katharina Kimberly Laura Linda Lisa Lucía Margaret Maria Marie Mary "
+    "María Melissa Michelle Monika Nancy Nathalie Nicole Olivia Patricia Priya Rachel Rebecca "
+    "Sabine Sandra Sarah Sofia Sophie Stephanie Susan Sylvie Ursula",
+    ("Latin", "male"): "Ahmed Alejandro Alexander Andreas Andrew Anthony Antonio Benjamin Brian "
+    "Carlos Charles Christopher Daniel David Edward Fernando François George Giovanni Giuseppe "
+    "Hans Henry Hiroshi Jacques James Jason Javier John Joseph Joshua José Juan Jürgen Kenneth "
+    "Kevin Klaus Luis Manuel Matthew Michael Michel Miguel Mohammed Nicolas Pablo Patrick Paul "
+    "Peter Philippe Pierre Piotr Rahul Richard Robert Stefan Stephen Steven Thomas William "
+    "Wolfgang",
     ("Cyrillic", "female"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей",
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",

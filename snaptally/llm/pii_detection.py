@@ -27,6 +27,7 @@ ALPHANUMERIC = r"\p{L}\p{M}\p{N}"
 START, END = f"(?<![{ALPHANUMERIC}])", f"(?![{ALPHANUMERIC}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}"
+HEX_BYTE = "[0-9A-Fa-f]{2}"
 SECRET_LABEL = "(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|secret[_-]?key)"
 
 # Where two shapes match at the same place, the earlier one counts.
@@ -44,15 +45,24 @@ SHAPES = (
         r"""[^\s"',;]{6,}(?<![.!?])""",
     ),
     Shape("secret", "AKIA|ASIA|AIza|gh[oprsu]_|sk_live_|sk-|xox[abp]-", r"[\w-]{16,}+"),
+    Shape("secret", "eyJ", r"(?:[\w-]{8,4096}+\.){2}[\w-]{8,}+"),
+    Shape("secret", "BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]{40,}+"),
     Shape("ipv4", "", rf"(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.\d)"),
     Shape("ipv6", "", f"(?:{HEXTET}:){{7}}{HEXTET}|(?:{HEXTET}:){{2,6}}(?::{HEXTET}){{1,5}}"),
+    Shape("mac", "", f"{HEX_BYTE}(?:(?::{HEX_BYTE}){{5}}|(?:-{HEX_BYTE}){{5}})"),
+    Shape(
+        "iban",
+        "",
+        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}+"
+        r"| [A-Z\d]{4}(?: (?![A-Z]{4})[A-Z\d]{4}){2,6}(?: \d[A-Z\d]{0,2})?(?![.,-]\d))",
+    ),
     Shape("card", "", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
     Shape("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Shape("phone", r"(?:\+1[ .-]?)?", r"\(\d{3}\)[ -]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"),
     Shape("phone", r"\+(?:[17]|\d\d)[ .-]?", r"\(?\d(?:[ .()-]{0,2}\d){6,11}(?![.-]\d)"),
 )
 NUMBER_KINDS = ("card", "phone", "ssn")
-CASELESS_KINDS = ("email", "ipv6", "name")
+CASELESS_KINDS = ("email", "ipv6", "mac", "name")
 
 NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’-](?=\p{Lu})){1,40}+"
 TITLE = rf"{_any_of(TITLES.values())}\.? "
@@ -68,13 +78,18 @@ PERSON_PATTERN = f"(?![a-z ]){START}{PERSON}{END}"
 
 
 def parse_mention(mention: Column) -> Column:
-    """The ``kind`` and ``lead`` of a match. Null for a mere word or a false card number."""
+    """The ``kind`` and ``lead`` of a match. Null for a mere word or for wrong check digits.
+
+    An IBAN in groups counts unchecked, since a number after it may be taken for its last group.
+    """
     cases = []
     for shape in SHAPES:
         pattern = f"^({shape.lead})(?:{shape.value})$"
         matches = mention.rlike(pattern)
         if shape.kind == "card":
             matches &= luhn_sum(digits_of(mention)) % 10 == 0
+        if shape.kind == "iban":
+            matches &= mention.contains(" ") | (iban_remainder(mention) == 1)
         lead = F.regexp_extract(mention, pattern, 1)
         cases.append(F.when(matches, F.struct(F.lit(shape.kind).alias("kind"), lead.alias("lead"))))
     return F.coalesce(*cases)
@@ -84,6 +99,7 @@ def canonical(kind: Column, written: Column) -> Column:
     """One spelling for all ways to write the same entity."""
     return (
         F.when(kind.isin(*NUMBER_KINDS), digits_of(written))
+        .when(kind == "iban", F.replace(written, F.lit(" ")))
         .when(kind.isin(*CASELESS_KINDS), F.lower(written))
         .otherwise(written)
     )
@@ -132,3 +148,14 @@ def luhn_sum(digits: Column) -> Column:
 
     terms = F.transform(F.split(F.reverse(digits), ""), term)
     return F.aggregate(terms, F.lit(0), lambda total, value: total + value)
+
+
+def iban_remainder(account: Column) -> Column:
+    """The ISO 7064 remainder modulo 97 of an account without spaces, which for an IBAN is 1."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).try_cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
+    return F.aggregate(F.split(rotated, ""), F.lit(0), append)

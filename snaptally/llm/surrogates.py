@@ -15,7 +15,7 @@ from snaptally.llm.person_names import (
     GIVEN_NAMES,
     SYLLABLE_LETTERS,
 )
-from snaptally.llm.pii_detection import NUMBER_KINDS, luhn_sum
+from snaptally.llm.pii_detection import NUMBER_KINDS, iban_remainder, luhn_sum
 
 # Classes of characters, each with the first and last of the characters that stand in for it.
 ALPHABETS = (
@@ -65,6 +65,7 @@ def written_like(kind: Column, surrogate: Column, written: Column) -> Column:
     shouted = written == F.upper(written)
     return (
         F.when(kind.isin(*NUMBER_KINDS), interleave(F.split(written, "[0-9]"), letters))
+        .when(kind == "iban", interleave(F.split(written, "[^ ]"), letters))
         .when(kind == "secret", surrogate)
         .when(shouted, F.upper(surrogate))
         .when(kind == "name", F.initcap(surrogate))
@@ -93,6 +94,7 @@ def _candidate(attempt: int) -> Column:
     number = F.concat(
         F.left(value, F.lit(1)), _scramble(F.concat(F.substr(value, F.lit(2)), growth))
     )
+    account = _scramble(F.concat(F.substr(value, F.lit(5)), growth))
     ending = F.regexp_extract(value, r"\.[^.]+$", 0)
     mailbox = F.left(value, F.length(value) - F.length(ending))
     return (
@@ -100,6 +102,7 @@ def _candidate(attempt: int) -> Column:
         .when(kind == "ipv4", _address(keep_lengths=attempt < SAME_LENGTH_ATTEMPTS))
         .when(kind == "card", let(number, _with_check_digit))
         .when(kind.isin(*NUMBER_KINDS), number)
+        .when(kind == "iban", let(account, lambda drawn: _iban(F.left(value, F.lit(2)), drawn)))
         .when(kind == "email", F.concat(_scramble(F.concat(growth, mailbox)), ending))
         .otherwise(_scramble(F.concat(value, growth)))
     )
@@ -139,6 +142,11 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
 
+def _iban(country: Column, account: Column) -> Column:
+    check = 98 - iban_remainder(F.concat(country, F.lit("00"), account))
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
 def _address(keep_lengths: bool) -> Column:
     def redraw(octet: Column, place: Column) -> Column:
         same_length = (
