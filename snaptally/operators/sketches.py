@@ -68,6 +68,16 @@ def daily_statement_sketches(fleet: Fleet) -> DataFrame:
     )
 
 
+def with_purged_days(daily_sketches: DataFrame, stored: DataFrame, purges: DataFrame) -> DataFrame:
+    """Merge in the ``stored`` sketches of the days that have lost samples to a server's purge."""
+    purged = stored.join(purges, "server").where(F.col("day") <= F.col("cutoff").cast("date"))
+    return (
+        daily_sketches.unionByName(purged.drop("cutoff"))
+        .groupBy("server", "day")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
+
+
 def distinct_statements(daily_sketches: DataFrame) -> DataFrame:
     """Different statements per server and day. A null server or day stands for all of them."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))

@@ -238,9 +238,14 @@ def approx_distinct_statements(
     period: Period | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """Store a sketch of statements per server and day, and estimate distinct counts from them."""
+    """Store a sketch of statements per server and day, and estimate distinct counts from them.
+
+    Statements that were sketched before a purge go on counting after it.
+    """
     inputs = Inputs(spark, source, servers)
-    daily = sketches.daily_statement_sketches(inputs.fleet)
+    daily, purges = sketches.daily_statement_sketches(inputs.fleet), inputs.fleet.purges
+    if purges is not None and source.dataset(SKETCH_DATASET).exists():
+        daily = sketches.with_purged_days(daily, source.read_dataset(SKETCH_DATASET), purges)
     return sketches.distinct_statements(inputs.save(SKETCH_DATASET, daily, store, period))
 
 

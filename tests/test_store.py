@@ -245,6 +245,18 @@ def test_a_purge_survives_a_stop_and_leaves_later_deltas_unchanged(spark, store,
     ]
 
 
+def test_statements_sketched_before_a_purge_go_on_counting(spark, store):
+    samples = series("executions", [1, 2, 3]) + series("executions", [0, 0], sql_id="parsed")
+    fleet = make_fleet(spark, snapshots=snapshots_at(10, 34, 40), sql_counters=samples)
+    store.load(fleet, ["servers", "snapshots", "sql_counters"])
+    before = rows(statements.approx_distinct_statements(spark, store))
+    purge_samples(store, timed_snapshots(fleet), at(36))
+
+    assert set(rows(store.raw("sql_counters").read(), "sql_id")) == {("q1",)}
+    assert rows(statements.approx_distinct_statements(spark, store)) == before
+    assert {count for *_, count in before} == {2}
+
+
 def test_reports_on_stored_datasets_equal_those_on_raw_tables(spark, store, awkward_folder):
     activity.event_activity(spark, awkward_folder, store=store.location)
     statements.statement_deltas(spark, awkward_folder, store=store.location)
