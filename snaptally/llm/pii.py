@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from snaptally.llm.frames import document_key, settle
 from snaptally.llm.pii_detection import (
-    PERSON_PATTERN,
     SHAPE_OR_WORD_PATTERN,
     SHAPE_PATTERN,
     canonical,
+    has_person,
+    has_shape,
     name_words,
     parse_mention,
 )
@@ -84,8 +85,8 @@ def _report(kinds: Column) -> dict[str, Column]:
 def _finding() -> Column:
     """Null for a text in which nothing matches, else a list of whether it names people."""
     text = F.col("text")
-    names_people = F.when(text.rlike(PERSON_PATTERN), F.lit([True]))
-    return names_people.when(text.rlike(SHAPE_PATTERN), F.lit([False]))
+    names_people = F.when(has_person(text), F.lit([True]))
+    return names_people.when(has_shape(text), F.lit([False]))
 
 
 def _flagged(documents: DataFrame) -> DataFrame:

@@ -74,7 +74,29 @@ PERSON = (
 _ANY_SHAPE = "|".join(f"(?:{shape.lead})(?:{shape.value})" for shape in SHAPES)
 SHAPE_PATTERN = f"{START}(?:{_ANY_SHAPE}){END}"
 SHAPE_OR_WORD_PATTERN = f"{START}(?:{_ANY_SHAPE}|{NAME_WORD}){END}"
-PERSON_PATTERN = f"(?![a-z ]){START}{PERSON}{END}"
+PERSON_PATTERN = rf"(?![a-z ]){START}(?=\p{{L}}++\.? \p{{Lu}}){PERSON}{END}"
+
+# Every shape has one of these signs before its first space, unless spaces lead up to "=" or ":".
+# The capitals are those of "AKIA", "Bearer", "BEGIN", "eyJ" and the like.
+SHAPE_SIGNS = "0123456789@=:_ABJ-"
+SMALL_TITLE_INITIALS = "".join(
+    sorted({title[0] for titles in TITLES.values() for title in titles.split() if title.islower()})
+)
+
+
+def has_shape(text: Column) -> Column:
+    """Whether ``SHAPE_PATTERN`` matches anywhere, trying it only in words with its signs."""
+    return _occurs(text, SHAPE_PATTERN, barren=f" (?! )[^{SHAPE_SIGNS}]*(?= [^ =:])")
+
+
+def has_person(text: Column) -> Column:
+    """Whether ``PERSON_PATTERN`` matches anywhere, trying it only where a name could start."""
+    return _occurs(text, PERSON_PATTERN, barren=rf"[^\p{{Lu}}{SMALL_TITLE_INITIALS}]++")
+
+
+def _occurs(text: Column, pattern: str, barren: str) -> Column:
+    """Walk up to the first match, taking in one step each ``barren`` stretch, where none starts."""
+    return text.rlike(rf"\A(?:{barren}|(?!{pattern})(?s:.))*+(?s:.)")
 
 
 def parse_mention(mention: Column) -> Column:
