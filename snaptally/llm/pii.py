@@ -25,12 +25,12 @@ from snaptally.llm.surrogates import assign_surrogates, interleave, written_like
 
 
 def pseudonymize(documents: DataFrame, key: bytes | None = None) -> DataFrame:
-    """Replace names, e-mail and IP addresses, phone, card and social security numbers, and secrets.
+    """Replace names, network and e-mail addresses, personal and account numbers, and secrets.
 
     An entity gets the same surrogate throughout the corpus, however it is spaced or capitalised,
     and no surrogate equals another or any entity found. Once a text has introduced a name, its
     words are also replaced where they stand alone. Surrogates keep format and script, names their
-    gender, and card numbers a valid check digit.
+    gender, and card and account numbers valid check digits.
 
     Runs with the same secret ``key`` agree on an entity unless it collides with one that only one
     of them has. The key appears in query plans, so keep those private. Without a key, one is
