@@ -1,12 +1,14 @@
 """Removing passages of several lines that a corpus repeats, with built-in functions only.
 
 Texts are cut into chunks where a rolling hash of their lines has a local minimum. Such a cut
-depends on a few lines around it and not on its position, so a passage falls into the same chunks
-wherever it stands; only the lines at its edges are bound up with their surroundings.
+depends on a few lines around it and not on its position, so a long passage falls into the same
+chunks wherever it stands. Its edges, and all of a short passage, are bound up with their
+surroundings. They are found by windows of a few lines, one of which starts at every line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,42 +22,42 @@ LINE_BREAK = r"\n(?=[^\r\n])"
 
 
 def remove_repeated_chunks(documents: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Keep the first occurrence of each chunk, by ``doc_id`` and position, and remove the others.
+    """Remove each passage of ``min_lines`` lines or more that came before, by ``doc_id`` and place.
 
     Every row comes back with its ``text`` shortened and with ``removed_chunks`` and
-    ``removed_chars``, which replace columns of those names; other columns pass through. A copy of
-    an earlier text of ``min_lines`` lines or more becomes empty. Null and empty texts and those
-    with fewer lines stay as they are. A null id comes first. Rows equal in id and text are one
-    document and get the same result. An empty table gives an empty table.
-
-    Hashes only nominate chunks. The bytes of the nominated ones decide, so a collision removes
-    nothing, and a chunk is reduced to one row per task before either is shuffled. The texts are
-    shuffled once, which serves both the comparison and the rewriting.
+    ``removed_chars``, which replace columns of those names; other columns pass through. A run of
+    lines removed outside the repeated chunks counts as one more chunk. A copy of an earlier text
+    of ``min_lines`` lines or more becomes empty. Null and empty texts and those with fewer lines
+    stay as they are. A null id comes first. Rows equal in id and text are one document and get the
+    same result. An empty table gives an empty table.
+
+    Hashes only nominate passages. The bytes of the nominated ones decide, so a collision removes
+    nothing, and a passage is reduced to one row per task before either is shuffled. The texts are
+    shuffled once, which serves both the comparisons and the rewriting.
     """
-    chunks = line_chunks(F.col("text"), min_lines, window)
     keyed = documents.select(document_key().alias("key"), "text")
-    suspects = _sharing_a_hash(keyed, chunks)
+    suspects = _sharing_a_hash(keyed, min_lines, window)
     texts = keyed.groupBy("key").agg(F.max("text").alias("text"))
 
-    def pick(numbers: Column) -> Column:
-        return let(chunks, lambda found: F.transform(numbers, lambda number: found[number]))
-
-    firsts = (
-        texts.join(_by_document(suspects), "key")
-        .select("key", F.inline(F.arrays_zip("numbers", pick(F.col("numbers")).alias("chunk"))))
-        .groupBy("chunk")
-        .agg(F.min(F.struct("key", F.col("numbers").alias("number"))).alias("first"))
-        .select("first.*")
+    chunks = _repeats(texts, suspects.where(F.col("is_chunk")), min_lines)
+    # A window within a repeated chunk goes with it, and cannot be a first occurrence.
+    undecided = suspects.where(~F.col("is_chunk")).join(chunks, ["key", "chunk_start"], "left_anti")
+    repeats = _by_document(chunks.unionByName(_repeats(texts, undecided, min_lines)))
+
+    def rewrite(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    text, untouched = F.col("text"), F.col("numbers").isNull()
+    kept = F.when(untouched, text).otherwise(let(F.split(text, LINE_BREAK), rewrite))
+    lost = F.when(untouched, 0).otherwise(F.length(text) - F.length("kept"))
+    rewritten = texts.join(repeats, "key", "left").withColumn("kept", kept)
+    shortened = rewritten.select(
+        "key",
+        F.col("kept").alias("text"),
+        F.coalesce("pieces", F.lit(0)).alias("removed_chunks"),
+        lost.cast("long").alias("removed_chars"),
     )
-    repeats = _by_document(suspects.join(firsts, ["key", "number"], "left_anti"))
-
-    kept = F.array_join(pick(F.array_except(F.sequence(F.lit(0), "last_number"), "numbers")), "\n")
-    results = {
-        "text": F.when(F.col("numbers").isNull(), F.col("text")).otherwise(kept),
-        "removed_chunks": F.coalesce(F.array_size("numbers"), F.lit(0)),
-        "removed_chars": F.least(F.coalesce("chars", F.lit(0)), F.length("text")),
-    }
-    shortened = texts.join(repeats, "key", "left").withColumns(results).select("key", *results)
     return annotate(documents, document_key(), shortened)
 
 
@@ -65,13 +67,18 @@ def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
     Each has at least ``min_lines`` lines, and about twice as many on average. The rolling hash
     spans ``window`` lines. A text with too few lines, or a null text, has no chunks.
     """
+    return _map_chunks(text, min_lines, window, _joined)
+
+
+def _map_chunks(
+    text: Column, min_lines: int, window: int, each: Callable[[Column, Column, Column], Column]
+) -> Column:
+    """``each(lines, start, size)`` for every chunk, where ``lines`` are all those of the text."""
 
     def cut(lines: Column) -> Column:
         def between(starts: Column) -> Column:
             ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(lines))
-            return F.zip_with(
-                starts, ends, lambda a, b: F.array_join(F.slice(lines, a + 1, b - a), "\n")
-            )
+            return F.zip_with(starts, ends, lambda a, b: each(lines, a, b - a))
 
         starts = let(_rolling_hashes(lines, window), lambda marks: _chunk_starts(marks, min_lines))
         return F.when(F.size(lines) >= min_lines, let(starts, between)).otherwise(F.array())
@@ -79,6 +86,15 @@ def line_chunks(text: Column, min_lines: int = 2, window: int = 2) -> Column:
     return let(F.split(text, LINE_BREAK), cut)
 
 
+def _joined(lines: Column, start: Column, size: Column) -> Column:
+    return F.array_join(F.slice(lines, start + 1, size), "\n")
+
+
+def _passage(lines: Column, start: Column, size: Column) -> Column:
+    """Some lines without the breaks at their end, which depend on what follows them."""
+    return F.rtrim(_joined(lines, start, size), F.lit("\r\n"))
+
+
 def _rolling_hashes(lines: Column, window: int) -> Column:
     """For each line, the cyclic polynomial hash of the line hashes in the window that it ends."""
 
@@ -113,28 +129,71 @@ def _chunk_hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
-def _sharing_a_hash(texts: DataFrame, chunks: Column) -> DataFrame:
-    """The place and length of every chunk whose hash occurs more than once."""
+def _sharing_a_hash(texts: DataFrame, min_lines: int, window: int) -> DataFrame:
+    """The place of every chunk, and every window of ``min_lines`` lines, whose hash is repeated.
+
+    ``chunk_start`` tells which chunk holds it, and is null for a window that spans a cut.
+    """
+
+    def describe(lines: Column, chunk_start: Column, chunk_size: Column) -> Column:
+        end = chunk_start + chunk_size
 
-    def describe(found: Column) -> Column:
-        return F.transform(
-            found,
-            lambda chunk, number: F.struct(
-                number.alias("number"),
-                (F.size(found) - 1).alias("last_number"),
-                (F.length(chunk) + 1).alias("chars"),
-                _chunk_hash(chunk).alias("hash"),
-            ),
-        )
+        def place(start: Column, size: Column, is_chunk: bool) -> Column:
+            return F.struct(
+                start.alias("start"),
+                size.alias("size"),
+                F.lit(is_chunk).alias("is_chunk"),
+                F.when(start + size <= end, chunk_start).alias("chunk_start"),
+                _chunk_hash(_passage(lines, start, size)).alias("hash"),
+            )
 
-    hashed = settle(texts.select("key", F.inline(let(chunks, describe))).distinct())
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
-    return settle(join_summary(hashed, repeated, ["hash"], "left_semi").drop("hash"))
+        starts = F.sequence(chunk_start, F.least(end - 1, F.size(lines) - min_lines))
+        windows = F.transform(starts, lambda start: place(start, F.lit(min_lines), is_chunk=False))
+        return F.concat(F.array(place(chunk_start, chunk_size, is_chunk=True)), windows)
 
+    places = F.flatten(_map_chunks(F.col("text"), min_lines, window, describe))
+    hashed = settle(texts.select("key", F.inline(places)).distinct())
+    repeated = hashed.groupBy("hash", "is_chunk").count().where(F.col("count") > 1)
+    return settle(join_summary(hashed, repeated, ["hash", "is_chunk"], "left_semi").drop("hash"))
 
-def _by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy("key").agg(
-        F.collect_list("number").alias("numbers"),
-        F.max("last_number").alias("last_number"),
-        F.sum("chars").alias("chars"),
+
+def _repeats(texts: DataFrame, suspects: DataFrame, min_lines: int) -> DataFrame:
+    """The suspects with the bytes of an earlier one, except those that overlap the first."""
+
+    def read(lines: Column, place: Column) -> Column:
+        start, size = place["start"], place["size"]
+
+        def with_starts(passage: Column) -> Column:
+            nearby = F.sequence(start, start + min_lines - 1)
+            same = F.filter(nearby, lambda n: (n == start) | (_passage(lines, n, size) == passage))
+            return F.struct(passage.alias("passage"), same.alias("starts"))
+
+        return let(_passage(lines, start, size), with_starts)
+
+    def read_all(lines: Column) -> Column:
+        return F.transform("places", lambda place: read(lines, place))
+
+    places = suspects.groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    firsts = (
+        texts.join(places, "key")
+        .select("key", F.inline(let(F.split("text", LINE_BREAK), read_all)))
+        .groupBy("passage")
+        .agg(F.min(F.struct("key", "starts")).alias("first"))
+        .select("first.key", F.explode("first.starts").alias("start"))
+    )
+    return suspects.join(firsts, ["key", "start"], "left_anti")
+
+
+def _by_document(repeats: DataFrame) -> DataFrame:
+    """The ``numbers`` of the lines that each text loses, and in how many ``pieces`` they go."""
+    numbers = F.sequence("start", F.col("start") + F.col("size") - 1)
+    gathered = repeats.groupBy("key").agg(
+        F.flatten(F.collect_list(numbers)).alias("numbers"),
+        F.collect_list(F.when(F.col("is_chunk"), numbers)).alias("chunks"),
     )
+
+    def count_runs(lines: Column) -> Column:
+        return F.size(F.array_except(lines, F.transform(lines, lambda number: number + 1)))
+
+    pieces = F.size("chunks") + let(F.array_except("numbers", F.flatten("chunks")), count_runs)
+    return gathered.select("key", "numbers", pieces.alias("pieces"))

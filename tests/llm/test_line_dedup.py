@@ -1,12 +1,14 @@
 """Content-defined chunks of lines, and their removal against a plain pass over the corpus."""
 
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from snaptally.llm import line_dedup
 from snaptally.llm.frames import read_table
-from snaptally.llm.line_dedup import line_chunks, remove_repeated_chunks
+from snaptally.llm.line_dedup import LINE_BREAK, line_chunks, remove_repeated_chunks
 from snaptally.llm.queries import texts_without_repeated_chunks
 from tests.compare import rows
 from tests.llm.corpora import documents
@@ -21,6 +23,29 @@ def chunks_of(spark, texts, **options):
     return [row[0] for row in found.collect()]
 
 
+def plain_pass(corpus, least=2):
+    """Each text without the windows of ``least`` lines seen before, and what it has lost."""
+    firsts, seen_chunks, expected = {}, set(), []
+    cut = corpus.select("doc_id", "text", line_chunks(F.col("text"), least))
+    for doc_id, text, chunks in rows(cut):
+        parts, gone = re.split(LINE_BREAK, text), set()
+        for start in range(len(parts) - least + 1):
+            passage = "\n".join(parts[start : start + least]).rstrip("\r\n")
+            if firsts.setdefault(passage, (doc_id, start)) <= (doc_id, start - least):
+                gone.update(range(start, start + least))
+        kept = "\n".join(line for number, line in enumerate(parts) if number not in gone)
+        pieces = end = 0
+        for chunk in (it.rstrip("\r\n") for it in chunks):
+            start, end = end, end + len(re.split(LINE_BREAK, chunk))
+            if chunk in seen_chunks:
+                pieces += 1
+                gone -= set(range(start, end))
+            seen_chunks.add(chunk)
+        pieces += sum(number - 1 not in gone for number in gone)
+        expected.append((doc_id, kept, pieces, len(text) - len(kept)))
+    return expected
+
+
 def test_chunks_give_the_text_back_and_have_enough_lines(spark):
     texts = ["\n".join(lines("a", count)) for count in range(3, 40)]
     texts += ["\n".join(["same"] * 31), "a\r\n\r\nb\n\n\nc\nd\n"]
@@ -30,7 +55,7 @@ def test_chunks_give_the_text_back_and_have_enough_lines(spark):
             assert all(chunk.count("\n") >= least - 1 for chunk in chunks)
 
 
-def test_a_shifted_passage_is_cut_alike_and_removed_but_for_its_edges(spark):
+def test_a_shifted_passage_is_removed_with_its_edges(spark):
     passage = lines("shared", 60)
     texts = [[*lines(f"before{n}", 5 + n), *passage, *lines(f"after{n}", 5)] for n in range(6)]
     corpus = documents(spark, [(n, "\n".join(text)) for n, text in enumerate(texts)])
@@ -40,7 +65,38 @@ def test_a_shifted_passage_is_cut_alike_and_removed_but_for_its_edges(spark):
         assert [line for line in kept if line not in passage] == [
             line for line in text if line not in passage
         ]
-        assert not set(kept) & set(passage[7:-7])
+        assert not set(kept) & set(passage)
+
+
+def test_short_passages_inside_other_texts_stay_only_in_the_first(spark):
+    texts, expected = [], []
+    for length in range(2, 7):
+        passage = lines(f"shared{length}", length)
+        for n in range(5):
+            before, after = lines(f"before{length}.{n}", n), lines(f"after{length}.{n}", 4 - n)
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if n else texts[-1])
+    found = remove_repeated_chunks(documents(spark, list(enumerate(texts))))
+    assert rows(found, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_the_line_breaks_after_a_passage_do_not_hide_it(spark):
+    texts = ["a\n\nb", "c\n\na\n\nb\n\nd", "e\r\nf\r\ng", "h\ne\r\nf"]
+    found = remove_repeated_chunks(documents(spark, list(enumerate(texts))))
+    assert rows(found, "doc_id", "text") == list(enumerate([texts[0], "c\n\nd", texts[2], "h"]))
+
+
+@pytest.mark.parametrize("least, collide", [(2, False), (3, False), (2, True)])
+def test_overlapping_repeats_go_as_in_a_plain_pass(spark, monkeypatch, least, collide):
+    if collide:
+        monkeypatch.setattr(line_dedup, "_chunk_hash", lambda chunk: F.lit(0))
+    chance, texts = random.Random(least), []
+    for n in range(300):
+        choices = [f"a{n // 4}", f"b{n // 4}", f"b{n // 4}\n", "c"]
+        texts.append((n, "\n".join(chance.choices(choices, k=chance.randrange(25)))))
+    corpus = documents(spark, texts)
+    found = remove_repeated_chunks(corpus, least).drop("source")
+    assert rows(found) == plain_pass(corpus, least)
 
 
 def test_bytes_decide_even_if_all_hashes_collide(spark, monkeypatch):
@@ -76,21 +132,14 @@ def test_very_long_texts_that_repeat_themselves(spark):
     half = lines("long", 60_000)
     corpus = documents(spark, [(1, "\n".join(half * 2)), (2, "\n".join(["again"] * 50_000))])
     (_, doubled), (_, monotonous) = rows(remove_repeated_chunks(corpus), "doc_id", "text")
-    assert doubled.split("\n")[: len(half)] == half
-    assert doubled.count("\n") < len(half) + 20
-    # The plateau starts once the window is full, so the first chunk has four lines, the rest two.
-    assert monotonous.split("\n") == ["again"] * 6
+    assert doubled.split("\n") == half
+    assert monotonous.split("\n") == ["again"] * 2
 
 
 def test_the_sample_corpus_keeps_first_occurrences(spark, sample_folder):
-    corpus = read_table(spark, sample_folder, "documents")
-    seen, expected = set(), []
-    for doc_id, text, chunks in rows(corpus.select("doc_id", "text", line_chunks(F.col("text")))):
-        kept = [chunk for chunk in dict.fromkeys(chunks) if chunk not in seen]
-        seen.update(kept)
-        expected.append((doc_id, "\n".join(kept) if chunks else text, len(chunks) - len(kept)))
+    expected = plain_pass(read_table(spark, sample_folder, "documents"))
     found = texts_without_repeated_chunks(spark, sample_folder)
-    assert rows(found, "doc_id", "text", "removed_chunks") == expected
+    assert rows(found, "doc_id", "text", "removed_chunks", "removed_chars") == expected
     assert sum(row[2] for row in expected) > 0
 
 
