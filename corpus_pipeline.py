@@ -28,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove chunks of lines that occur earlier in the corpus, and texts of which nothing is left.
+    """Remove passages of two lines or more that came before, and texts of which nothing is left.
 
     ``n_chars`` follows a shortened text. Texts that were null or empty stay, as do repeated rows.
     """

@@ -12,6 +12,7 @@ from tests.llm.corpora import document_table, prose
 
 CLASHING = ("row", "key", "score", "rank", "removed_chunks", "copies", "token_ids")
 PASSAGE = "\n".join(prose(500 + n, 12) for n in range(30))
+SHORT_PASSAGE = "\n".join(prose(600 + n, 20) for n in range(3))
 PLANTED = {
     100: f"{prose(100, 200)}\n{PASSAGE}",
     101: f"{prose(101, 200)}\n{PASSAGE}",
@@ -19,6 +20,7 @@ PLANTED = {
     103: prose(103, 300),
     104: prose(103, 301),
     105: prose(105, 100_000),
+    **{n: f"{prose(n, 80)}\n{SHORT_PASSAGE}\n{prose(n + 100, 80)}" for n in (106, 107, 108)},
 }
 
 
@@ -74,6 +76,15 @@ def test_a_repeated_passage_stays_only_where_it_came_first(results):
     found = {row.doc_id: row for row in results["line_dedup"].collect()}
     assert found[100].text == PLANTED[100]
     assert found[101].n_chars == len(found[101].text) < len(PLANTED[101]) - len(PASSAGE) * 0.7
+    assert found[101].text == prose(101, 200)
+
+
+def test_a_short_passage_inside_different_documents_stays_only_in_the_first(results):
+    found = {row.doc_id: row for row in results["line_dedup"].collect()}
+    assert found[106].text == PLANTED[106]
+    for n in (107, 108):
+        assert found[n].text == f"{prose(n, 80)}\n{prose(n + 100, 80)}"
+        assert found[n].n_chars == len(found[n].text)
 
 
 def test_the_mix_repeats_rows_and_each_is_tokenized(results):
