@@ -79,17 +79,18 @@ class MappedSource:
         spark, source, query = self.servers.sparkSession, self.connection.open(), self._query(table)
         declared = RAW_TABLES[table].schema
         if snapshots is None:
-            return self._labelled(source.query(spark, query), declared, table)
+            return self._labelled(source.query(spark, query, _split_column(table)), declared, table)
         rows = self._labelled(source.query_snapshots(spark, query, snapshots), declared, table)
         return rows.join(snapshots, SNAPSHOT, "left_semi")
 
     def checksums(self, table: str) -> DataFrame:
         """A ``checksum`` of each snapshot's rows in a table of samples, computed at the source."""
-        declared = self.read(table).schema
+        spark, source, query = self.servers.sparkSession, self.connection.open(), self._query(table)
+        unread = source.query(spark, query)
+        declared = self._labelled(unread, RAW_TABLES[table].schema, table).schema
         group = SNAPSHOT if self.connection.shared else SNAPSHOT[1:]
         content = StructType([it for it in declared if it.name not in (*SNAPSHOT, "collected_at")])
-        source = self.connection.open()
-        summary = source.summarize(self.servers.sparkSession, self._query(table), group, content)
+        summary = source.summarize(spark, query, group, content)
         layout = StructType([declared[name] for name in SNAPSHOT]).add("checksum", INTEGER)
         return self._labelled(summary, layout, table)
 
@@ -104,3 +105,10 @@ class MappedSource:
             return rows.join(self.servers, "server", "left_semi")
         labelled = rows.withColumn("server", F.lit(self.label))
         return conform(labelled, declared, f"the query for {table}")
+
+
+def _split_column(table: str) -> str | None:
+    """An integer of the key. Any other column could change and move a row between two ranges."""
+    raw = RAW_TABLES[table]
+    integers = [name for name in raw.key if raw.schema[name].dataType == INTEGER]
+    return "snap_id" if "snap_id" in integers else next(iter(integers), None)

@@ -20,8 +20,8 @@ class ExportFolder:
 
     location: str
 
-    def query(self, spark: SparkSession, query: str) -> DataFrame:
-        """The result of a query over the folder's tables."""
+    def query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
+        """The result of a query over the folder's tables, whose files need no ``split_by``."""
         words = set(re.findall(r"\w+", query.lower()))
         tables = [
             f"`{table}` AS (SELECT * FROM parquet.`{self.location}/{name}`)"

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from snaptally.sources.schemas import INTEGER, conform
 
@@ -75,9 +75,12 @@ class Database:
         rows = self._scan(spark, f"({query}) q", split_by, bounds_from and _identifier(bounds_from))
         return conform(rows, schema, "the remote query")
 
-    def query(self, spark: SparkSession, query: str) -> DataFrame:
-        """The result of a query as the database reports it, over one connection."""
-        return self._scan(spark, f"({query}) q", None)
+    def query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
+        """The result of a query as the database reports it.
+
+        If it has the integer column ``split_by``, ranges of that are read side by side.
+        """
+        return self._scan(spark, f"({query}) q", split_by)
 
     def summarize(
         self, spark: SparkSession, query: str, group: Sequence[str], columns: StructType
@@ -136,12 +139,13 @@ class Database:
     ) -> DataFrame:
         """Clock times travel as text, because JDBC would shift them by the zone of the JVM."""
         reader = self._reader(spark, relation)
-        columns = reader.load().dtypes
-        times = [name for name, kind in columns if kind == "timestamp_ntz"]
+        found = reader.load()
+        times = [name for name, kind in found.dtypes if kind == "timestamp_ntz"]
         reader = reader.option("customSchema", ", ".join(f"`{name}` string" for name in times))
-        names = [name.lower() for name, _ in columns]
-        if split_by in names:
-            rows = self._load_in_ranges(spark, reader, bounds or relation, _identifier(split_by))
+        names = [name.lower() for name in found.columns]
+        split = dict(zip(names, found.schema)).get(split_by)
+        if split and isinstance(split.dataType, NumericType):
+            rows = self._load_in_ranges(spark, reader, bounds or relation, _identifier(split.name))
         else:
             rows = reader.load()
         return rows.withColumns({name: F.to_timestamp_ntz(name) for name in times}).toDF(*names)
@@ -150,7 +154,9 @@ class Database:
         self, spark: SparkSession, reader: DataFrameReader, relation: str, column: str
     ) -> DataFrame:
         """Ranges are separate transactions, so all of them stop at the greatest value seen now."""
-        bounds = f"(SELECT MIN({column}) lowest, MAX({column}) highest FROM {relation}) bounds"
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier(column)
+        bounds = f"(SELECT MIN({quoted}) lowest, MAX({quoted}) highest FROM {relation}) bounds"
         lowest, highest = self._reader(spark, bounds).load().first()
         if lowest is None:
             return reader.load()

@@ -5,9 +5,10 @@ from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snaptally.sources.connections import Connection
+from snaptally.sources.connections import Connection, MappedSource
 from snaptally.sources.jdbc import Database
 from snaptally.sources.polling import ingest_sources, poll, register_source
 from snaptally.sources.remote_plans import last_plan_use
@@ -61,6 +62,38 @@ def test_allowed_tables_arrive_unchanged_with_lower_case_names(spark, database):
     assert imported["snapshots"].rdd.getNumPartitions() == 4
 
 
+@pytest.mark.parametrize(
+    "table, key, others",
+    [
+        ("stat_counters", "snap_id", "dbid, instance_number, 'x' name, 1 value"),
+        ("stat_counters", '"snap_id"', "dbid, instance_number, 'x' name, 1 value"),
+        ("text_pieces", "piece", "'q' sql_id, 'x' sql_text, 1 last_snap_id"),
+        (
+            "plan_steps",
+            "plan_hash_value",
+            "1 step_id, 0 parent_id, 1 depth, 'x' operation, 'y' object_name, 1 cost",
+        ),
+    ],
+)
+def test_a_whole_mapped_table_is_read_in_ranges(spark, database, table, key, others):
+    connection = Connection(URL, queries={table: f"SELECT snap_id {key}, {others} FROM snapshots"})
+    found = MappedSource(connection, raw_frame(spark, "servers", []), "a").read(table)
+
+    assert rows(found, key.strip('"')) == rows(database.read_table(spark, "snapshots"), "snap_id")
+    assert len(set(rows(found.select(F.spark_partition_id())))) == connection.open().connections
+
+
+def test_mapped_tables_with_odd_keys_arrive_whole(spark, database):
+    as_text = (
+        "SELECT dbid, instance_number, CAST(snap_id AS CHAR(9)) snap_id, snap_time, startup_time, "
+        "collected_at FROM snapshots"
+    )
+    connection = Connection(URL, queries={"snapshots": as_text})
+    source = MappedSource(connection, raw_frame(spark, "servers", []), "a")
+    for name, held in HELD.items():
+        assert_same(source.read(name), raw_frame(spark, name, held))
+
+
 def test_the_database_reduces_plan_usage_comparing_text_exactly(spark, database):
     assert rows(last_plan_use(spark, database)) == [
         ("a", "Q", 2**40, date(2024, 1, 10)),
