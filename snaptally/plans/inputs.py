@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snaptally.operators.activity import event_activity
 from snaptally.operators.inventory import server_status, servers_by_tag
 from snaptally.operators.load import loads, statistic_deltas
-from snaptally.operators.statements import cursor_deltas, statement_deltas
+from snaptally.operators.statements import cursor_deltas, dealt_cursor_deltas, statement_deltas
 from snaptally.period import Period
 from snaptally.scratch import materialize
 from snaptally.sources.datasets import ACTIVITY_DATASET, STATEMENT_DATASET, Derivation
@@ -47,6 +47,11 @@ class Inputs:
         self.fleet = self.fleet.among(servers)
         return self
 
+    def of_statement(self, sql_id: str | None) -> Inputs:
+        """Read only one statement from the raw tables, or all for None."""
+        self.fleet = self.fleet.for_statement(sql_id)
+        return self
+
     def activity(self, period: Period | None = None) -> DataFrame:
         """Sessions per interval and event, for at least the period."""
         return self._dataset(ACTIVITY_DATASET, event_activity, period)
@@ -59,6 +64,10 @@ class Inputs:
         """The work of cursors, for at least the period."""
         return self._dataset(STATEMENT_DATASET, cursor_deltas, period)
 
+    def wide_cursor_deltas(self, period: Period | None = None) -> DataFrame:
+        """:meth:`cursor_deltas` for a report on all counters, which are too many to move twice."""
+        return self._dataset(STATEMENT_DATASET, dealt_cursor_deltas, period)
+
     def loads(self) -> DataFrame:
         """The active sessions of every instance per interval."""
         return loads(statistic_deltas(self.fleet))

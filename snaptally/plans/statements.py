@@ -26,7 +26,8 @@ ROLLUP_DATASET = "daily_statement_rollup"
 SKETCH_DATASET = "daily_statement_sketches"
 
 
-def _of_statement(deltas: DataFrame, sql_id: str | None) -> DataFrame:
+def _deltas_of(inputs: Inputs, period: Period, sql_id: str | None) -> DataFrame:
+    deltas = inputs.of_statement(sql_id).cursor_deltas(period)
     return deltas if sql_id is None else deltas.where(F.col("sql_id") == sql_id)
 
 
@@ -139,7 +140,7 @@ def statement_header(
     tag: str | None = None,
 ) -> DataFrame:
     """The hashes and opening words by which each statement is known on each server."""
-    deltas = _of_statement(Inputs(spark, source, servers, tag).cursor_deltas(period), sql_id)
+    deltas = _deltas_of(Inputs(spark, source, servers, tag), period, sql_id)
     return reports.statement_header(deltas, period)
 
 
@@ -152,7 +153,7 @@ def statement_profile(
     tag: str | None = None,
 ) -> DataFrame:
     """The totals, rates and per-execution measures of each statement on each server."""
-    deltas = _of_statement(Inputs(spark, source, servers, tag).cursor_deltas(period), sql_id)
+    deltas = _deltas_of(Inputs(spark, source, servers, tag), period, sql_id)
     return reports.statement_profile(deltas, period)
 
 
@@ -165,7 +166,7 @@ def statement_history(
     tag: str | None = None,
 ) -> DataFrame:
     """The work of each statement interval by interval, numbered from the newest."""
-    deltas = _of_statement(Inputs(spark, source, servers, tag).cursor_deltas(period), sql_id)
+    deltas = _deltas_of(Inputs(spark, source, servers, tag), period, sql_id)
     return reports.statement_history(deltas, period)
 
 
@@ -177,7 +178,7 @@ def statement_detail(
     sql_id: str = DETAIL_SQL_ID,
 ) -> DataFrame:
     """One statement's totals, text and plans on every registered server."""
-    inputs = Inputs(spark, source, servers)
+    inputs = Inputs(spark, source, servers).of_statement(sql_id)
     return drilldowns.statement_detail(inputs.cursor_deltas(period), inputs.fleet, sql_id, period)
 
 
@@ -190,7 +191,7 @@ def daily_statement_rollup(
 ) -> DataFrame:
     """Store each statement's daily totals. With a period, only the days it touches are replaced."""
     inputs = Inputs(spark, source, servers)
-    rollup = reports.daily_statement_rollup(inputs.cursor_deltas(period))
+    rollup = reports.daily_statement_rollup(inputs.wide_cursor_deltas(period))
     return inputs.save(ROLLUP_DATASET, rollup, store, period)
 
 
