@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from snaptally.concurrency import for_each
 from snaptally.model import INSTANCE, RUN, SNAPSHOT
 from snaptally.operators.counters import with_previous
-from snaptally.operators.intervals import timed_snapshots, with_snapshot
+from snaptally.operators.intervals import dealt_with_snapshot, timed_snapshots, with_snapshot
+from snaptally.operators.lanes import lane_of
 from snaptally.operators.unions import union_by_name
 from snaptally.scratch import materialize
 from snaptally.sources.fleet import Fleet, only_servers
@@ -62,6 +63,7 @@ class SeriesJob(IncrementalJob):
         """Replace the results of the ``reopened`` samples; the others are their baselines.
 
         The samples have been given their snapshots, and no reopened one is before ``first_day``.
+        They are grouped by instance, and can be differenced without another shuffle.
         """
 
     def reopened_keys(self, samples: DataFrame) -> DataFrame:
@@ -90,12 +92,13 @@ class SeriesJob(IncrementalJob):
                 stored = self._stored_ends(recent, _touched(new, recent, new_snapshots, known))
                 stored = stored.unionByName(_open_in_ended_runs(recent, snapshots))
 
-            ends = with_snapshot(_once_each(new, stored), snapshots, "left")
+            ends = dealt_with_snapshot(_together(new, stored), snapshots, "left")
             with cached(self._refiled(ends)) as samples:
                 placed = samples.dropna(subset="time")
                 moved = placed.where("moved").select(*new.columns, "next_snap_id", "day")
+                key = [*SNAPSHOT, *self.sample_key]
                 writes = [
-                    lambda: history.upsert(moved, [*SNAPSHOT, *self.sample_key], batch),
+                    lambda: history.upsert(moved, key, batch, grouped=True),
                     lambda: waiting.admit(samples.where(F.col("time").isNull())),
                 ]
                 for_each(self.store.spark, lambda write: write(), writes)
@@ -105,7 +108,7 @@ class SeriesJob(IncrementalJob):
         if "snapshots" not in arrivals:
             return self.fleet.table("snapshots")
         landed = self.state("snapshots")
-        landed.append(unseen(arrivals["snapshots"], landed, SNAPSHOT), batch)
+        landed.append(unseen(arrivals["snapshots"], landed, SNAPSHOT), batch, grouped=True)
         return landed.read()
 
     def _stored_ends(self, recent: DataFrame, touched: DataFrame) -> DataFrame:
@@ -120,14 +123,20 @@ class SeriesJob(IncrementalJob):
         )
 
     def _refiled(self, samples: DataFrame) -> DataFrame:
-        """Give each sample its successor and filing day, and say if it is new or has ``moved``."""
-        in_order = Window.partitionBy(*self.series_key, *RUN).orderBy("snap_id")
+        """Give each sample its successor and filing day, and say if it is new or has ``moved``.
+
+        Of the copies of a sample only the last stays: a stored one if any, and a reopened one.
+        """
+        series = [*self.series_key, *RUN, *lane_of(samples)]
+        samples = samples.withColumn("series_hash", F.xxhash64(*series))
+        in_order = Window.partitionBy("series_hash", *series).orderBy("snap_id", "day", "reopened")
         next_day = F.lead("time").over(in_order).cast("date")
         successor = F.lead("snap_id").over(in_order)
         day = F.coalesce(next_day, "run_end", F.lit(STILL_OPEN))
         stays = successor.eqNullSafe(F.col("next_snap_id")) & day.eqNullSafe(F.col("day"))
         filing = {"moved": ~stays, "next_snap_id": successor, "day": day}
-        return samples.withColumns(filing).drop("run_end")
+        is_copy = F.col("next_snap_id").eqNullSafe(F.col("snap_id"))
+        return samples.withColumns(filing).where(~is_copy).drop("run_end", "series_hash")
 
 
 class _WaitingRoom:
@@ -190,17 +199,15 @@ def _touched(
     return union_by_name([new, recent.join(successors, SNAPSHOT, "left_semi")])
 
 
-def _once_each(new: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Merge new samples with their copies, among each other and in the history."""
+def _together(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The new samples, as reopened and not yet filed, and the stored ones."""
     marks = {
         "reopened": F.lit(True),
         "next_snap_id": F.lit(None).cast("long"),
         "day": F.lit(None).cast("date"),
     }
     samples = new.withColumns(marks)
-    if stored is not None:
-        samples = samples.union(stored.select(samples.columns))
-    return samples.groupBy(new.columns).agg(*[F.max(mark).alias(mark) for mark in marks])
+    return samples if stored is None else samples.union(stored.select(samples.columns))
 
 
 def _affected_history(

@@ -11,6 +11,7 @@ from snaptally.functions.clock import day_of
 from snaptally.model import CURSOR, CURSOR_SAMPLE, SNAPSHOT
 from snaptally.operators import statements
 from snaptally.operators.joins import join_summary
+from snaptally.operators.lanes import LANE, deal_with
 from snaptally.operators.plan_listings import STATEMENT_PLAN
 from snaptally.operators.statement_rankings import daily_top_statements
 from snaptally.sources.fleet import Fleet
@@ -38,7 +39,7 @@ class StatementDeltasJob(_CursorJob):
     columns = statements.STATEMENT_DELTA_COLUMNS
 
     def revise(self, samples: DataFrame, first_day: date, batch: Batch) -> None:
-        self.output.replace(self.reopened_keys(samples), self._deltas(samples), batch)
+        self.output.replace(self.reopened_keys(samples), self._deltas(samples), batch, grouped=True)
 
     def _deltas(self, samples: DataFrame) -> DataFrame:
         deltas = statements.difference_cursors(samples).where("reopened")
@@ -58,14 +59,11 @@ class TrackedStatementDeltasJob(StatementDeltasJob):
     def revise(self, samples: DataFrame, first_day: date, batch: Batch) -> None:
         rows, changed_in = self._deltas(samples), F.lit(batch.number)
         if self.output.exists():
-            content = F.struct([name for name in rows.columns if name not in CURSOR_SAMPLE])
             stored = self.output.read().where(F.col("day") >= first_day)
-            unchanged = stored.select(*CURSOR_SAMPLE, content.alias("content"), "changed_in")
-            rows = rows.withColumn("content", content)
-            rows = rows.join(unchanged, [*CURSOR_SAMPLE, "content"], "left").drop("content")
+            rows = deal_with(rows, stored, rows.columns, "left").drop(LANE)
             changed_in = F.coalesce("changed_in", changed_in)
         rows = rows.withColumn("changed_in", changed_in)
-        self.output.replace(self.reopened_keys(samples), rows, batch)
+        self.output.replace(self.reopened_keys(samples), rows, batch, grouped=True)
 
 
 class TopStatementsJob(_CursorJob):
@@ -82,7 +80,7 @@ class TopStatementsJob(_CursorJob):
         revised = statements.difference_cursors(samples, self._counters).where("reopened")
         revised = revised.select(*CURSOR_SAMPLE, "time", *self._counters, day_of())
         deltas = self.state("deltas")
-        deltas.replace(self.reopened_keys(samples), revised, batch)
+        deltas.replace(self.reopened_keys(samples), revised, batch, grouped=True)
 
         days = samples.where("reopened").select("server", day_of()).dropna().distinct()
         recent = deltas.read().where(F.col("day") >= first_day)

@@ -98,3 +98,11 @@ def test_loading_and_deriving_after_a_purge_each_move_samples_once(spark, store,
     storage.purge_history(spark, store, at(11.5))
     assert rows(statements.statement_deltas(spark, store), "snap_id", "executions") == DELTAS
     assert writes("datasets/statement_deltas/rows") == [1, 1]
+
+
+def test_a_delivery_files_its_samples_without_moving_them_again(store, fleet, moved):
+    job, writes = jobs.TrackedStatementDeltasJob(store, fleet), moved("text_subset")
+    job.deliver(1, {name: fleet.raw(name) for name in job.streamed})
+
+    assert rows(job.state("samples").read(), "snap_id") == [(1,), (2,), (3,)]
+    assert writes(".samples/rows") == writes(f"datasets/{job.name}/rows") == [0]
