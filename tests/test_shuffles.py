@@ -106,3 +106,15 @@ def test_a_delivery_files_its_samples_without_moving_them_again(store, fleet, mo
 
     assert rows(job.state("samples").read(), "snap_id") == [(1,), (2,), (3,)]
     assert writes(".samples/rows") == writes(f"datasets/{job.name}/rows") == [0]
+
+
+def test_a_restated_server_is_replaced_by_its_name_alone(store, fleet):
+    store.load(fleet, [*DEFINITIONS["statement_deltas"].needs, "event_names"])
+    deltas = store.derived("statement_deltas")
+    deltas.refresh()
+    zoned = fleet.table("servers").withColumn("time_zone", F.lit("Europe/Paris"))
+    store.correct(fleet.with_tables(servers=zoned), upkeep.CORRECTABLE_TABLES)
+    deltas.refresh()
+
+    assert rows(deltas.table.read(), "time", "executions") == [(at(10), 2), (at(11), 7)]
+    assert list(deltas.table.manifest().replaced_keys.values()) == [["server"]]
