@@ -118,3 +118,11 @@ def test_a_restated_server_is_replaced_by_its_name_alone(store, fleet):
 
     assert rows(deltas.table.read(), "time", "executions") == [(at(10), 2), (at(11), 7)]
     assert list(deltas.table.manifest().replaced_keys.values()) == [["server"]]
+
+
+def test_a_batch_stores_its_deltas_without_moving_them_again(store, fleet, moved):
+    job, writes = jobs.StatementDeltasJob(store, fleet), moved("text_subset")
+    job.deliver(1, {"sql_counters": fleet.raw("sql_counters")})
+
+    assert rows(job.result(), "snap_id", "executions") == DELTAS
+    assert writes("datasets/statement_deltas/rows") == [0]
