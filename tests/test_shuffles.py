@@ -126,3 +126,9 @@ def test_a_batch_stores_its_deltas_without_moving_them_again(store, fleet, moved
 
     assert rows(job.result(), "snap_id", "executions") == DELTAS
     assert writes("datasets/statement_deltas/rows") == [0]
+
+
+def test_stored_activity_moves_its_samples_once(spark, source, moved):
+    writes = moved("event")
+    assert rows(activity.event_activity(spark, source), "snap_id", "sessions") == [(2, 2), (3, 1)]
+    assert writes() == [1]
