@@ -25,6 +25,12 @@ _LABEL_AND_VALUE = {
     "statement_profile": ("sql_id", "elapsed_ms"),
 }
 
+# What the three reports on statements read of their deltas.
+_REPORTED = [
+    *("server", "time", "elapsed_s", "sql_id", "old_hash_value", "command_name", "text_subset"),
+    *("executions", "elapsed_time", "rows_processed", "buffer_gets", "disk_reads", "fetches"),
+]
+
 
 def export_dashboards_by_tag(
     spark: SparkSession,
@@ -43,11 +49,13 @@ def export_dashboards_by_tag(
     tagged = materialize(tagged if tags is None else tagged.where(F.col("tag").isin(list(tags))))
     inputs, folder = Inputs(spark, source).among(tagged), folder or scratch_folder(spark, "export")
     month, day, half_year = (period or usual for usual in (LAST_30_DAYS, LAST_DAY, LAST_SIX_MONTHS))
+    # The longest period holds the others, so its deltas serve all reports on statements.
+    deltas = materialize(inputs.statement_deltas(half_year).select(_REPORTED))
     reports = [
         activity_reports.activity_by_wait_class(inputs.activity(month), month),
-        statement_reports.execution_rate(inputs.statement_deltas(month.recent()), month),
-        statement_rankings.top_statements(inputs.statement_deltas(day), day),
-        statement_reports.statement_profile(inputs.cursor_deltas(half_year), half_year),
+        statement_reports.execution_rate(deltas, month),
+        statement_rankings.top_statements(deltas, day),
+        statement_reports.statement_profile(deltas, half_year),
     ]
     written = for_each(spark, partial(_export, tagged, folder), zip(_LABEL_AND_VALUE, reports))
     return stacked(dict(zip(_LABEL_AND_VALUE, written))).select(

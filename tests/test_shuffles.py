@@ -132,3 +132,15 @@ def test_stored_activity_moves_its_samples_once(spark, source, moved):
     writes = moved("event")
     assert rows(activity.event_activity(spark, source), "snap_id", "sessions") == [(2, 2), (3, 1)]
     assert writes() == [1]
+
+
+def test_an_export_differences_the_cursors_once_for_all_reports(spark, source):
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        exported = dashboards.export_dashboards_by_tag(spark, source, period=WHOLE_DAY)
+
+    inputs = [" ".join(call.args[0]._df.inputFiles()) for call in writes.call_args_list]
+    assert sum("sql_counters" in files for files in inputs) == 1
+    assert {("statement_profile", "q1"), ("top_statements", "q1")} <= set(
+        rows(exported, "report", "label")
+    )
