@@ -144,3 +144,11 @@ def test_an_export_differences_the_cursors_once_for_all_reports(spark, source):
     assert {("statement_profile", "q1"), ("top_statements", "q1")} <= set(
         rows(exported, "report", "label")
     )
+
+
+def test_a_ranking_keeps_its_deltas_without_moving_them_again(store, fleet, moved):
+    job, writes = jobs.TopStatementsJob(store, fleet), moved("address")
+    job.deliver(1, {"sql_counters": fleet.raw("sql_counters")})
+
+    assert rows(job.state("deltas").read(), "snap_id", "executions") == DELTAS
+    assert writes(".deltas/rows") == [0]
