@@ -80,7 +80,7 @@ def poll(
 
     registry = _registry_after(store, sources, pulls)
     fleet = _stamped(store, [pull.rows for pull in pulls], started).with_tables(servers=registry)
-    new = store.missing(fleet, ["servers", *tables])
+    new, loaded = store.missing(fleet, ["servers", *tables]), store.raw_names()
     if inbox:
         for table in set(tables).intersection(POLLED_TABLES):
             new[table].drop("day").write.mode("append").parquet(f"{inbox}/{table}")
@@ -89,8 +89,10 @@ def poll(
         checksums.upsert(union_by_name(changed), ["dataset", *SNAPSHOT])
     refresh_views(store)
 
-    stored = row_counts_of(registry, {table: store.raw(table).read() for table in tables})
-    added = row_counts({table: new[table] for table in tables})
+    held = {table: store.raw(table).read() for table in tables}
+    stored = row_counts_of(registry, held)
+    # All that a new table holds was added, and counting it there spares finding it again.
+    added = row_counts({table: (new if table in loaded else held)[table] for table in tables})
     poll_log(store).append(
         stored.join(added, ["server", "dataset"], "left").select(
             "server",
@@ -154,7 +156,9 @@ def _pull(source: MappedSource, tables: Sequence[str], known: DataFrame | None)
 
     try:
         changed = dict(zip(samples, for_each(spark, changed_snapshots, samples)))
-        rows = for_each(spark, lambda it: materialize(source.read(it, changed.get(it))), tables)
+        # A first poll wants every row, so none need be matched with its snapshot.
+        wanted = {} if known is None else changed
+        rows = for_each(spark, lambda it: materialize(source.read(it, wanted.get(it))), tables)
         return _Pull(dict(zip(tables, rows)), list(changed.values()), error="")
     except Py4JJavaError as error:
         message = error.java_exception.toString()

@@ -152,3 +152,10 @@ def test_a_ranking_keeps_its_deltas_without_moving_them_again(store, fleet, move
 
     assert rows(job.state("deltas").read(), "snap_id", "executions") == DELTAS
     assert writes(".deltas/rows") == [0]
+
+
+def test_a_first_poll_moves_its_samples_once(store, source, moved):
+    polling.register_source(store, "a", Connection(source))
+    writes = moved("text_subset")
+    assert rows(polling.poll(store, ["sql_counters"]), "new_rows", "stored_rows") == [(3, 3)]
+    assert writes("raw/sql_counters/rows") == [1] and sum(writes()) == 1
