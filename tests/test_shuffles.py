@@ -159,3 +159,10 @@ def test_a_first_poll_moves_its_samples_once(store, source, moved):
     writes = moved("text_subset")
     assert rows(polling.poll(store, ["sql_counters"]), "new_rows", "stored_rows") == [(3, 3)]
     assert writes("raw/sql_counters/rows") == [1] and sum(writes()) == 1
+
+
+def test_a_purge_finds_the_needless_samples_in_one_shuffle(spark, source, moved, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    writes = moved("text_subset")
+    assert rows(storage.purge_history(spark, source, at(11.5))) == [("a", 3, 2, 1)]
+    assert writes("raw/sql_counters/replaced") == [1]
