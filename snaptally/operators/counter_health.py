@@ -11,7 +11,8 @@ from snaptally.functions.clock import seconds_between
 from snaptally.functions.numbers import ratio, wide
 from snaptally.model import INSTANCE, RUN, SNAPSHOT, STATEMENT, STATEMENT_COUNTERS, UNKNOWN
 from snaptally.operators.counters import previous
-from snaptally.operators.intervals import timed_snapshots, with_snapshot
+from snaptally.operators.intervals import dealt_with_snapshot, timed_snapshots
+from snaptally.operators.lanes import lane_of
 from snaptally.operators.statements import CURSOR_SERIES, cursor_deltas
 from snaptally.operators.unions import union_by_name
 from snaptally.sources.fleet import Fleet
@@ -31,7 +32,7 @@ def counter_resets(fleet: Fleet) -> DataFrame:
     snapshots = timed_snapshots(fleet)
 
     def resets(kind: str, table: str, series: Sequence[str], counters: Sequence[str]) -> DataFrame:
-        falls = _falls(with_snapshot(fleet.table(table), snapshots), [*RUN, *series], counters)
+        falls = _falls(dealt_with_snapshot(fleet.raw(table), snapshots), [*RUN, *series], counters)
         return falls.withColumns({"kind": F.lit(kind), "name": F.col(series[0])})
 
     return union_by_name(
@@ -44,8 +45,11 @@ def counter_resets(fleet: Fleet) -> DataFrame:
 
 
 def _falls(samples: DataFrame, series: Sequence[str], counters: Sequence[str]) -> DataFrame:
-    """All counters share one sort, and a sample becomes several rows only where they fell."""
-    in_order = Window.partitionBy(*series).orderBy("snap_id")
+    """All counters share one sort, and a sample becomes several rows only where they fell.
+
+    A copy follows the sample that it repeats, and so never falls.
+    """
+    in_order = Window.partitionBy("series_hash", *series, *lane_of(samples)).orderBy("snap_id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def last_known(name: str) -> Column:
@@ -66,7 +70,8 @@ def _falls(samples: DataFrame, series: Sequence[str], counters: Sequence[str]) -
     any_fell = F.greatest(F.lit(False), *[F.col(it) < previous(it)["value"] for it in counters])
     falls = F.array_compact(F.array(*map(fall, counters)))
     return (
-        samples.withColumns({f"previous_{name}": last_known(name) for name in counters})
+        samples.withColumn("series_hash", F.xxhash64(*series))
+        .withColumns({f"previous_{name}": last_known(name) for name in counters})
         .where(any_fell)
         .select(*series, "snap_id", "time", F.inline(falls))
     )

@@ -166,3 +166,10 @@ def test_a_purge_finds_the_needless_samples_in_one_shuffle(spark, source, moved,
     writes = moved("text_subset")
     assert rows(storage.purge_history(spark, source, at(11.5))) == [("a", 3, 2, 1)]
     assert writes("raw/sql_counters/replaced") == [1]
+
+
+def test_resets_are_found_in_one_shuffle_and_not_again_in_copies(spark, source, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    resets = inventory.counter_resets(spark, source)
+    assert rows(resets, "snap_id", "counter", "previous_snap_id") == [(3, "time_waited_micro", 2)]
+    assert shuffles([resets], "text_subset") == shuffles([resets], "event") == 1
