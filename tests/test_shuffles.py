@@ -173,3 +173,9 @@ def test_resets_are_found_in_one_shuffle_and_not_again_in_copies(spark, source,
     resets = inventory.counter_resets(spark, source)
     assert rows(resets, "snap_id", "counter", "previous_snap_id") == [(3, "time_waited_micro", 2)]
     assert shuffles([resets], "text_subset") == shuffles([resets], "event") == 1
+
+
+def test_stored_deltas_move_their_samples_once(spark, source, moved):
+    writes = moved("text_subset")
+    assert rows(statements.statement_deltas(spark, source), "snap_id", "executions") == DELTAS
+    assert writes() == [1]
