@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snaptally.concurrency import for_each
 from snaptally.model import RUN, SNAPSHOT
-from snaptally.operators.intervals import with_snapshot
+from snaptally.operators.intervals import dealt_with_snapshot
 from snaptally.operators.unions import stacked
 from snaptally.sources.fleet import Fleet
 from snaptally.sources.store import FleetStore
@@ -40,12 +40,12 @@ def with_verdict(fleet: Fleet, name: str) -> DataFrame:
         .join(present("instances", RUN, "has_run"), RUN, "left")
         .select(*SNAPSHOT, F.lit(True).alias("has_snapshot"), "has_run")
     )
+    placed = dealt_with_snapshot(samples, snapshots, "left")
     rows = (
-        samples.groupBy(samples.columns)
+        placed.groupBy(placed.columns)
         .agg((F.count("*") - 1).alias("repeats"))
         .join(present("servers", ["server"], "registered"), "server", "left")
     )
-    rows = with_snapshot(rows, snapshots, "left")
     verdict = (
         F.when(F.isnull("registered"), "unregistered")
         .when(F.isnull("has_snapshot"), "no_snapshot")
@@ -74,7 +74,7 @@ def validate(store: FleetStore, source: Fleet) -> DataFrame:
     def sort_out(name: str) -> DataFrame:
         outcome = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
         table = _checked(store, name)
-        table.overwrite(with_verdict(source, name).withColumn("outcome", outcome))
+        table.overwrite(with_verdict(source, name).withColumn("outcome", outcome), grouped=True)
         return table.read().select("server", "verdict", "repeats")
 
     checked = for_each(store.spark, sort_out, ESSENTIAL_VALUES)

@@ -179,3 +179,10 @@ def test_stored_deltas_move_their_samples_once(spark, source, moved):
     writes = moved("text_subset")
     assert rows(statements.statement_deltas(spark, source), "snap_id", "executions") == DELTAS
     assert writes() == [1]
+
+
+def test_validation_moves_samples_once(spark, source, moved):
+    writes = moved("text_subset")
+    verdicts = storage.validate_samples(spark, source)
+    assert ("a", "sql_counters", "null_value", 3, 3) in rows(verdicts)
+    assert writes("checked/sql_counters") == [1]
