@@ -42,15 +42,17 @@ class CompletenessJob(IncrementalJob):
     columns = (*SNAPSHOT, "has_snapshot", *_COUNTS, "complete", "first_collected", "last_collected")
     partition_by = None
 
+    def needed(self, arrivals: Arrivals) -> Arrivals:
+        return {
+            name: rows.select(*RAW_TABLES[name].key, "collected_at")
+            for name, rows in arrivals.items()
+        }
+
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
-        keys = stacked(
-            {
-                name: rows.select(*RAW_TABLES[name].key, "collected_at")
-                for name, rows in arrivals.items()
-            }
-        )
+        keys = stacked(self.needed(arrivals))
         seen, label = self.state("seen"), f"{batch.feed}/{batch.number}"
-        seen.append(unseen(keys, seen, keys.columns).withColumn("batch", F.lit(label)), batch)
+        labelled = unseen(keys, seen, keys.columns).withColumn("batch", F.lit(label))
+        seen.append(labelled, batch, grouped=True)
         new = arrived_with(keys, seen).where(F.col("batch") == label)
 
         source = F.col("dataset")

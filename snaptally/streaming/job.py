@@ -66,6 +66,10 @@ class IncrementalJob(ABC):
     def merge(self, arrivals: Arrivals, batch: Batch) -> None:
         """Bring :attr:`output` up to date with one batch."""
 
+    def needed(self, arrivals: Arrivals) -> Arrivals:
+        """The arrivals with only the columns that :meth:`merge` uses."""
+        return arrivals
+
     def state(self, name: str, partition_by: str | None = "day") -> StoredTable:
         """A table in which the job keeps what it must remember between batches."""
         return self.store.table("state", f"{self.name}.{name}", partition_by)
@@ -86,6 +90,7 @@ class IncrementalJob(ABC):
         With ``every``, such as "5 minutes", it goes on looking for new rows. Without, it stops
         once it has applied those that are there.
         """
+        streams = self.needed(streams)
         layouts = {name: stream.columns for name, stream in streams.items()}
 
         def apply_batch(rows: DataFrame, number: int) -> None:

@@ -186,3 +186,16 @@ def test_validation_moves_samples_once(spark, source, moved):
     verdicts = storage.validate_samples(spark, source)
     assert ("a", "sql_counters", "null_value", 3, 3) in rows(verdicts)
     assert writes("checked/sql_counters") == [1]
+
+
+def test_completeness_holds_only_keys_and_moves_them_once(spark, store, fleet, moved, tmp_path):
+    job, inbox = CompletenessJob(store), str(tmp_path / "inbox")
+    for name in job.streamed:
+        fleet.raw(name).write.parquet(f"{inbox}/{name}")
+    writes = moved("address")
+    with patch.object(job, "merge", wraps=job.merge) as merge:
+        job.drain(read_streams(spark, inbox, job.streamed))
+
+    assert merge.call_args.args[0]["sql_counters"].columns == [*CURSOR_SAMPLE, "collected_at"]
+    assert rows(job.result(), "wait_rows", "sql_rows") == [(1, 1)] * 3
+    assert writes(".seen/rows") == [1]
