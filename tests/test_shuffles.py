@@ -199,3 +199,10 @@ def test_completeness_holds_only_keys_and_moves_them_once(spark, store, fleet, m
     assert merge.call_args.args[0]["sql_counters"].columns == [*CURSOR_SAMPLE, "collected_at"]
     assert rows(job.result(), "wait_rows", "sql_rows") == [(1, 1)] * 3
     assert writes(".seen/rows") == [1]
+
+
+def test_the_rollup_moves_its_samples_once(spark, source, moved):
+    writes = moved("text_subset")
+    rollup = statements.daily_statement_rollup(spark, source)
+    assert rows(rollup, "samples", "executions") == [(2, 9)]
+    assert writes() == [1]
