@@ -206,3 +206,10 @@ def test_the_rollup_moves_its_samples_once(spark, source, moved):
     rollup = statements.daily_statement_rollup(spark, source)
     assert rows(rollup, "samples", "executions") == [(2, 9)]
     assert writes() == [1]
+
+
+def test_the_history_of_statements_moves_its_samples_once(spark, source, moved):
+    writes = moved("text_subset")
+    history = statements.statement_history(spark, source, period=WHOLE_DAY)
+    assert rows(history, "recency", "executions") == [(1, 7), (2, 2)]
+    assert writes() == [1]
