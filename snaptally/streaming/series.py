@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -21,8 +22,10 @@ from snaptally.concurrency import for_each
 from snaptally.model import INSTANCE, RUN, SNAPSHOT
 from snaptally.operators.counters import with_previous
 from snaptally.operators.intervals import dealt_with_snapshot, timed_snapshots, with_snapshot
+from snaptally.operators.joins import with_floor
 from snaptally.operators.lanes import lane_of
 from snaptally.operators.unions import union_by_name
+from snaptally.partitioning import partitioned_for_join, tasks_for
 from snaptally.scratch import materialize
 from snaptally.sources.fleet import Fleet, only_servers
 from snaptally.sources.landing import unseen
@@ -58,6 +61,10 @@ class SeriesJob(IncrementalJob):
         """The snapshots that samples need, with at least their run and UTC ``time``."""
         return timed_snapshots(fleet)
 
+    def placed(self, samples: DataFrame) -> DataFrame:
+        """What to hold of the samples once they have been given their snapshots."""
+        return samples
+
     @abstractmethod
     def revise(self, samples: DataFrame, first_day: date, batch: Batch) -> None:
         """Replace the results of the ``reopened`` samples; the others are their baselines.
@@ -85,15 +92,17 @@ class SeriesJob(IncrementalJob):
         first_changes = _first_changes(changes, INSTANCE)
         known = known.join(first_changes, INSTANCE, "left_semi")
         snapshots = _with_run_end(self.snapshots(fleet.with_tables(snapshots=known)))
-        with cached(snapshots):
-            first_day, stored = BEGINNING, None
+        with cached(snapshots), ExitStack() as caches:
+            first_day, stored, inputs = BEGINNING, None, [new]
             if history.exists():
                 first_day, recent = _affected_history(history.read(), snapshots, first_changes)
+                inputs.append(caches.enter_context(cached(recent)))
                 stored = self._stored_ends(recent, _touched(new, recent, new_snapshots, known))
                 stored = stored.unionByName(_open_in_ended_runs(recent, snapshots))
+                snapshots = _snapshots_of(inputs, snapshots)
 
-            ends = dealt_with_snapshot(_together(new, stored), snapshots, "left")
-            with cached(self._refiled(ends)) as samples:
+            ends = dealt_with_snapshot(_together(new, stored), snapshots, "left", inputs)
+            with cached(self._refiled(self.placed(ends))) as samples:
                 placed = samples.dropna(subset="time")
                 moved = placed.where("moved").select(*new.columns, "next_snap_id", "day")
                 key = [*SNAPSHOT, *self.sample_key]
@@ -115,8 +124,12 @@ class SeriesJob(IncrementalJob):
         """The stored samples from the first touched one on, and the baseline before that."""
         scope = INSTANCE if self.spans_series else [*INSTANCE, *self.sample_key]
         since, successor = F.col("since"), F.col("next_snap_id")
+        changes = partitioned_for_join(_first_changes(touched, scope), scope, tasks_for(recent))
         return (
-            recent.join(_first_changes(touched, scope), scope)
+            with_floor(recent, touched)
+            .where(F.coalesce(successor, "floor") >= F.col("floor"))
+            .drop("floor")
+            .join(changes, scope)
             .where(successor.isNull() | (successor >= since))
             .withColumn("reopened", F.col("snap_id") >= since)
             .drop("since")
@@ -182,6 +195,12 @@ def _open_in_ended_runs(recent: DataFrame, snapshots: DataFrame) -> DataFrame:
     return ended.withColumn("reopened", F.lit(False))
 
 
+def _snapshots_of(samples: Sequence[DataFrame], snapshots: DataFrame) -> DataFrame:
+    """Only the snapshots that have samples, so that the others are not sent to every lane."""
+    sampled = union_by_name(part.select(SNAPSHOT) for part in samples).distinct()
+    return snapshots.join(sampled, SNAPSHOT, "left_semi")
+
+
 def _first_changes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
     return rows.groupBy(*scope).agg(F.min("snap_id").alias("since"))
 

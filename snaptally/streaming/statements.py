@@ -38,12 +38,18 @@ class StatementDeltasJob(_CursorJob):
     name = "statement_deltas"
     columns = statements.STATEMENT_DELTA_COLUMNS
 
+    def snapshots(self, fleet: Fleet) -> DataFrame:
+        return statements.with_commands(super().snapshots(fleet), fleet)
+
+    def placed(self, samples: DataFrame) -> DataFrame:
+        return statements.name_commands(samples)
+
     def revise(self, samples: DataFrame, first_day: date, batch: Batch) -> None:
         self.output.replace(self.reopened_keys(samples), self._deltas(samples), batch, grouped=True)
 
     def _deltas(self, samples: DataFrame) -> DataFrame:
         deltas = statements.difference_cursors(samples).where("reopened")
-        return statements.with_command_names(deltas, self.fleet).withColumn("day", day_of())
+        return deltas.select(*statements.STATEMENT_DELTA_COLUMNS, day_of())
 
 
 class TrackedStatementDeltasJob(StatementDeltasJob):
