@@ -2,16 +2,18 @@
 
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from snaptally import partitioning
 from snaptally.model import CURSOR_SAMPLE
 from snaptally.operators import joins
+from snaptally.plans import statements, storage
 from snaptally.sources import table as tables
 from snaptally.sources.fleet import Fleet
 from snaptally.streaming import statements as jobs
-from tests.builders import raw_frame, series, snapshots_at, write_fleet
+from tests.builders import WHOLE_DAY, raw_frame, series, snapshots_at, write_fleet
 from tests.compare import rows
 
 SESSION_PARTITIONS = 2
@@ -115,3 +117,26 @@ def test_only_rows_near_replaced_ones_are_shuffled(spark, store, monkeypatch, gr
     (shuffle,) = exchanges(live, "executions")
     assert shuffle.metrics().apply("shuffleRecordsWritten").value() == shuffled
     assert tasks(live, "executions") == [4]
+
+
+def test_publishing_loads_and_derives_in_one_sized_shuffle_each(spark, store, tmp_path, written):
+    shuffles = written("text_subset")
+    source = fleet_of(tmp_path / "source", 20)
+    counts = storage.publish_fleet_views(spark, source, "sized", store.location)
+
+    assert ("statement_deltas", "a", 40) in rows(counts)
+    for folder in ("raw/sql_counters/rows", "datasets/statement_deltas/rows"):
+        (size,) = shuffles(folder)
+        assert size > SESSION_PARTITIONS
+    named = spark.table("sized.statement_deltas").groupBy("command_name").count()
+    assert rows(named) == [("SELECT", 2), ("unknown", 38)]
+
+
+def test_stored_samples_are_packed_series_by_series(spark, store):
+    samples = [it for name in "pq" for it in series("executions", [1, 2], sql_id=name)]
+    table = store.dataset("samples", None)
+    table.append(raw_frame(spark, "sql_counters", samples))
+
+    (file,) = [pq.ParquetFile(it.removeprefix("file://")) for it in table.read().inputFiles()]
+    assert file.read()["sql_id"].to_pylist() == ["p", "p", "q", "q"]
+    assert file.metadata.row_group(0).column(0).compression == "ZSTD"
