@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptally.functions.clock import day_of
-from snaptally.model import CURSOR, CURSOR_SAMPLE, SNAPSHOT
+from snaptally.model import CURSOR, CURSOR_SAMPLE, RUN, SNAPSHOT
 from snaptally.operators import statements
 from snaptally.operators.joins import join_summary
 from snaptally.operators.lanes import LANE, deal_with
@@ -82,6 +82,9 @@ class TopStatementsJob(_CursorJob):
     def samples(self, fleet: Fleet) -> DataFrame:
         return super().samples(fleet).select(*SNAPSHOT, *self.series_key, *self._counters)
 
+    def snapshots(self, fleet: Fleet) -> DataFrame:
+        return super().snapshots(fleet).select(*RUN, "snap_id", "time", "valid")
+
     def revise(self, samples: DataFrame, first_day: date, batch: Batch) -> None:
         revised = statements.difference_cursors(samples, self._counters).where("reopened")
         revised = revised.select(*CURSOR_SAMPLE, "time", *self._counters, day_of())
@@ -90,8 +93,9 @@ class TopStatementsJob(_CursorJob):
 
         days = samples.where("reopened").select("server", day_of()).dropna().distinct()
         recent = deltas.read().where(F.col("day") >= first_day)
-        of_those_days = join_summary(recent, days, ["server", "day"], "left_semi")
-        self.output.replace(days, daily_top_statements(of_those_days), batch)
+        # Deltas are summed where they are read, so only daily totals travel to meet the days.
+        ranking = join_summary(daily_top_statements(recent), days, ["server", "day"], "left_semi")
+        self.output.replace(days, ranking, batch)
 
 
 class PlanCatalogJob(IncrementalJob):

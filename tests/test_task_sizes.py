@@ -140,3 +140,12 @@ def test_stored_samples_are_packed_series_by_series(spark, store):
     (file,) = [pq.ParquetFile(it.removeprefix("file://")) for it in table.read().inputFiles()]
     assert file.read()["sql_id"].to_pylist() == ["p", "p", "q", "q"]
     assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_ranking_shuffles_daily_totals_and_no_deltas(spark, store, tmp_path, written):
+    fleet = Fleet.from_folder(spark, fleet_of(tmp_path / "source", 2))
+    job, shuffles = jobs.TopStatementsJob(store, fleet), written("elapsed_time")
+    job.deliver(1, {"sql_counters": fleet.raw("sql_counters")})
+
+    assert rows(job.result(), "rank", "sql_id", "elapsed_us") == [(1, "q1", 18), (2, "q0", 9)]
+    assert shuffles("datasets/top_statements/rows") == []
