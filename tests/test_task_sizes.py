@@ -149,3 +149,12 @@ def test_a_ranking_shuffles_daily_totals_and_no_deltas(spark, store, tmp_path, w
 
     assert rows(job.result(), "rank", "sql_id", "elapsed_us") == [(1, "q1", 18), (2, "q0", 9)]
     assert shuffles("datasets/top_statements/rows") == []
+
+
+def test_twice_the_samples_are_rolled_up_in_twice_the_tasks(spark, tmp_path, written):
+    shuffles = written("text_subset")
+    for cursors in (20, 40):
+        source = fleet_of(tmp_path / str(cursors), cursors)
+        rollup = statements.daily_statement_rollup(spark, source)
+        assert rows(rollup, "samples", "executions") == [(2, 9)] * cursors
+    assert shuffles("daily_statement_rollup") == [5, 10]
