@@ -17,6 +17,7 @@ from snaptally.functions.clock import (
 from snaptally.functions.numbers import band, in_units, ratio, rounded_ratio, wide, wide_sum
 from snaptally.model import CURSOR_SAMPLE, INSTANCE, STATEMENT, STATEMENT_COUNTERS, UNKNOWN
 from snaptally.operators.statements import was_executed
+from snaptally.partitioning import partitioned_for_join, tasks_for
 from snaptally.period import Period
 from snaptally.scratch import materialize
 
@@ -125,7 +126,8 @@ def statement_history(deltas: DataFrame, period: Period) -> DataFrame:
         F.posexplode(F.sort_array("times")).alias("earlier_that_day", "time"),
     )
     recency = (F.col("times_from_day_on") - F.col("earlier_that_day")).cast("int")
-    return rows.join(ranked_times, [*STATEMENT, "time"]).select(
+    key = [*STATEMENT, "time"]
+    return rows.join(partitioned_for_join(ranked_times, key, tasks_for(rows)), key).select(
         *CURSOR_SAMPLE, "time", recency.alias("recency"), *measures
     )
 

@@ -158,3 +158,9 @@ def test_twice_the_samples_are_rolled_up_in_twice_the_tasks(spark, tmp_path, wri
         rollup = statements.daily_statement_rollup(spark, source)
         assert rows(rollup, "samples", "executions") == [(2, 9)] * cursors
     assert shuffles("daily_statement_rollup") == [5, 10]
+
+
+def test_a_long_history_is_numbered_in_more_tasks_than_the_session_has(spark, tmp_path):
+    history = statements.statement_history(spark, fleet_of(tmp_path, 60), period=WHOLE_DAY)
+    assert tasks(history, "fetches") == [4]
+    assert rows(history, "recency", "executions") == [(1, 7)] * 60 + [(2, 2)] * 60
