@@ -19,7 +19,8 @@ def run_cases(request: pytest.FixtureRequest, work: Callable, *names: str) -> di
 
     An error stays in its future, so that it fails only the test it belongs to.
     """
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    in_module = [test for test in request.session.items if test.module is request.module]
+    tests = [test for test in in_module if request.fixturename in test.fixturenames]
     cases = [tuple(test.callspec.params[name] for name in names) for test in tests]
     with ThreadPoolExecutor(8) as pool:
         return {case: pool.submit(work, *case) for case in cases}
