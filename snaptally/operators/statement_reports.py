@@ -16,8 +16,9 @@ from snaptally.functions.clock import (
 )
 from snaptally.functions.numbers import band, in_units, ratio, rounded_ratio, wide, wide_sum
 from snaptally.model import CURSOR_SAMPLE, INSTANCE, STATEMENT, STATEMENT_COUNTERS, UNKNOWN
+from snaptally.operators.lanes import lane_of
 from snaptally.operators.statements import was_executed
-from snaptally.partitioning import partitioned_for_join, tasks_for
+from snaptally.partitioning import partitioned_for_join, partitioned_summary, tasks_for
 from snaptally.period import Period
 from snaptally.scratch import materialize
 
@@ -133,11 +134,19 @@ def statement_history(deltas: DataFrame, period: Period) -> DataFrame:
 
 
 def daily_statement_rollup(deltas: DataFrame) -> DataFrame:
-    """All counters summed per server, statement and the UTC day on which the interval ends."""
-    return deltas.groupBy("server", day_of(), "sql_id").agg(
-        F.count("*").alias("samples"),
+    """All counters summed per server, statement and the UTC day on which the interval ends.
+
+    Each cursor's days are summed within its lane. One shuffle of those totals then serves to count
+    the cursors, to add them up and to store the result.
+    """
+    key = ["server", "day", "sql_id"]
+    sums = [F.sum(name).alias(name) for name in STATEMENT_COUNTERS]
+    cursor_days = deltas.groupBy(*INSTANCE, *lane_of(deltas), day_of(), "sql_id", "address")
+    totals = partitioned_summary(cursor_days.agg(F.count("*").alias("samples"), *sums), key)
+    return totals.groupBy(key).agg(
+        F.sum("samples").alias("samples"),
         F.count_distinct("dbid", "instance_number", "address").alias("cursors"),
-        *[F.sum(name).alias(name) for name in STATEMENT_COUNTERS],
+        *sums,
     )
 
 

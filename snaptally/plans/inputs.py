@@ -84,11 +84,16 @@ class Inputs:
         return target.read_dataset(name, self._servers, period)
 
     def save(
-        self, name: str, rows: DataFrame, store: str | None, period: Period | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        store: str | None,
+        period: Period | None = None,
+        grouped: bool = False,
     ) -> DataFrame:
         """Store a daily summary in the same way, and read it back."""
         target = self._target(store)
-        target.save_dataset(name, rows, self._servers, period)
+        target.save_dataset(name, rows, self._servers, period, grouped)
         return target.read_dataset(name, self._servers, period)
 
     def _target(self, store: str | None) -> FleetStore:

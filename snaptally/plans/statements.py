@@ -192,7 +192,7 @@ def daily_statement_rollup(
     """Store each statement's daily totals. With a period, only the days it touches are replaced."""
     inputs = Inputs(spark, source, servers)
     rollup = reports.daily_statement_rollup(inputs.wide_cursor_deltas(period))
-    return inputs.save(ROLLUP_DATASET, rollup, store, period)
+    return inputs.save(ROLLUP_DATASET, rollup, store, period, grouped=True)
 
 
 def module_workload(spark: SparkSession, source: Source, servers: Servers = None) -> DataFrame:

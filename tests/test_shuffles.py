@@ -208,6 +208,14 @@ def test_the_rollup_moves_its_samples_once(spark, source, moved):
     assert writes() == [1]
 
 
+def test_the_rollup_takes_one_more_shuffle_for_its_daily_totals(spark, store, source, moved):
+    writes = moved("sql_id")
+    for period in (None, WHOLE_DAY):
+        rollup = statements.daily_statement_rollup(spark, source, None, period, store.location)
+        assert rows(rollup, "samples", "cursors", "executions") == [(2, 1, 9)]
+    assert writes("daily_statement_rollup/rows") == [2, 2]
+
+
 def test_the_history_of_statements_moves_its_samples_once(spark, source, moved):
     writes = moved("text_subset")
     history = statements.statement_history(spark, source, period=WHOLE_DAY)

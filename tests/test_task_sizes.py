@@ -160,6 +160,31 @@ def test_twice_the_samples_are_rolled_up_in_twice_the_tasks(spark, tmp_path, wri
     assert shuffles("daily_statement_rollup") == [5, 10]
 
 
+def test_the_daily_totals_of_a_larger_fleet_start_in_more_parts(
+    spark, tmp_path, written, monkeypatch
+):
+    monkeypatch.setattr(partitioning, "INPUT_BYTES_PER_PART", 2**10)
+    shuffles = written("day")
+    for cursors in (20, 400):
+        source = fleet_of(tmp_path / str(cursors), cursors)
+        rollup = statements.daily_statement_rollup(spark, source)
+        assert rows(rollup, "samples", "cursors", "executions") == [(2, 1, 9)] * cursors
+    smaller, larger = shuffles("daily_statement_rollup")
+    assert SESSION_PARTITIONS < smaller < larger
+
+
+def test_a_hot_statement_is_rolled_up_whole_and_counts_each_address_once(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    samples = [
+        sample
+        for n in range(40)
+        for sample in series("executions", [1, 3, 10], old_hash_value=n, address=f"x{n % 3}")
+    ]
+    source = write_fleet(tmp_path, snapshots=snapshots_at(10, 11, 12), sql_counters=samples)
+    rollup = statements.daily_statement_rollup(spark, source)
+    assert rows(rollup, "samples", "cursors", "executions", "sorts") == [(80, 3, 360, None)]
+
+
 def test_a_long_history_is_numbered_in_more_tasks_than_the_session_has(spark, tmp_path):
     history = statements.statement_history(spark, fleet_of(tmp_path, 60), period=WHOLE_DAY)
     assert tasks(history, "fetches") == [4]
